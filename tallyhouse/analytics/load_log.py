@@ -45,7 +45,7 @@ def step_durations(log: DataFrame) -> DataFrame:
         F.regexp_extract("log_entry", _ENTRY_PATTERN, 2).alias("step"),
     )
     # Walking a run backwards, the previous row is the entry that ends the step.
-    backwards = sequence_rows(steps, [F.bitwise_not("log_id")], group=["run_id"], previous=["log_date"])
+    backwards = sequence_rows(steps, [F.desc("log_id")], group=["run_id"], previous=["log_date"])
     timed = backwards.withColumn("seconds", seconds_between(F.col("log_date"), F.col("previous_log_date")))
 
     group, seconds = ["version", "step"], F.col("seconds")

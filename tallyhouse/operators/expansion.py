@@ -3,92 +3,108 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.ranking import count_histogram
-from tallyhouse.session import inline_table
+from tallyhouse.session import inline_table, run_together
 from tallyhouse.storage.layout import task_count
+from tallyhouse.storage.scratch import Scratch
 
 CHUNK_SIZE = 1024
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+class PeriodSize(NamedTuple):
+    period: int
+    counts: int
+    total: int
+    largest: int
+
+
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str, tasks: int) -> DataFrame:
     """Repeat each row once for every number from ``first`` to ``last``; not at all if that range is empty or null.
 
     Ranges are cut into chunks, which are spread over ``tasks`` before they are expanded. So a huge range is shared
     by all tasks and never becomes one huge array.
     """
-    chunks = rows.where(first <= last).withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(CHUNK_SIZE))))
+    chunks = _each_number(rows, first, last, "_chunk", step=CHUNK_SIZE)
     chunk_end = F.col("_chunk") + F.least(last - F.col("_chunk"), F.lit(CHUNK_SIZE - 1))
-    spread = chunks.repartition(tasks, *chunks.columns)
-    return spread.withColumn(name, F.explode(F.sequence("_chunk", chunk_end))).drop("_chunk")
+    return _each_number(chunks.repartition(tasks, *chunks.columns), F.col("_chunk"), chunk_end, name).drop("_chunk")
 
 
 def expand_with_positions(
-    counts: DataFrame,
-    period: str,
-    count: str,
-    tie_order: Sequence[str],
-    period_totals: Mapping[int, int],
-    derived: Mapping[str, Column],
-) -> DataFrame:
-    """Expand each positive count c into rows with ``number`` 1 to c, and give all rows a dense ``position`` from 1.
+    scratch: Scratch, counts: DataFrame, period: str, count: str, tie_order: Sequence[str], derived: Mapping[str, Column]
+) -> tuple[DataFrame, list[PeriodSize]]:
+    """Expand each count c into rows with ``number`` 1 to c, and give all rows a dense ``position`` from 1.
 
     Positions follow ``period``, then ``number``. They are computed, not sorted for: once the counts of a period
     are ranked from the largest down, those that reach a number n are exactly the first few ranks. A row's position
-    is then the rows that precede its period and number, plus its count's rank.
+    is then its count's rank plus an offset that depends only on the period and n.
 
     Args:
-        counts: Rows with a ``count`` of 1 or more. They are read several times.
+        scratch: Where the ranked counts are kept while the result is in use.
+        counts: Rows with a ``count`` of 1 or more.
         period: An integer column with few values, such as a year.
         count: The column with the number of rows to make.
         tie_order: Columns that tell the counts of one period apart.
-        period_totals: The sum of the counts of each period.
         derived: Further columns to add. They may use only ``period`` and ``number`` and are computed once per pair.
+
+    Returns:
+        The rows, and the size of each period.
     """
     spark = counts.sparkSession
-    tasks = task_count(spark, sum(period_totals.values()))
-    ranked = number_rows(counts, [-F.col(count), *tie_order], "_rank", group=[period])
-    bands = _bands(counts, period, count, period_totals)
+    ranked, sizes = run_together(
+        spark,
+        lambda: number_rows(counts, [period, F.desc(count), *tie_order], "_rank", scratch=scratch),
+        lambda: counts.groupBy(period).agg(F.count("*"), F.sum(count), F.max(count)).collect(),
+    )
+    sizes = sorted(PeriodSize(*size) for size in sizes)
+    tasks = task_count(spark, sum(size.total for size in sizes))
+    bands = _bands(counts, period, count, sizes)
 
-    def offsets(first: Column, last: Column) -> DataFrame:
-        rows_before = F.col("_rows_below") + (F.col("number") - 1) * F.col("_reaching")
-        numbers = expand_range(bands, first, last, "number", tasks)
-        return numbers.select(period, "number", rows_before.alias("_rows_before")).withColumns(dict(derived))
+    def offsets(numbers: DataFrame) -> DataFrame:
+        offset = F.col("_base") + (F.col("number") - 1) * F.col("_reaching")
+        return numbers.select(period, "number", offset.alias("_offset")).withColumns(dict(derived))
 
     # Nearly every count reaches the low numbers, which makes them hot join keys; but they are few, so their offsets
-    # are broadcast. Any higher number is reached by under a thousandth of the rows and can be shuffled.
+    # are broadcast. Any higher number is in under a thousandth of its period's rows and can be shuffled.
     low_end, high_start = F.least(F.col(count), F.lit(CHUNK_SIZE)), F.lit(CHUNK_SIZE + 1)
-    few_periods = len(period_totals) * CHUNK_SIZE <= MAX_BROADCAST_ROWS
-    low_offsets = offsets(F.col("_first_number"), low_end).hint("broadcast" if few_periods else "merge")
-    high_offsets = offsets(F.greatest("_first_number", high_start), F.col(count)).hint("merge")
+    low_offsets = offsets(_each_number(bands, F.col("_first_number"), low_end, "number"))
+    strategy = "broadcast" if len(sizes) * CHUNK_SIZE <= MAX_BROADCAST_ROWS else "merge"
+    rows = expand_range(ranked, F.lit(1), low_end, "number", tasks).join(low_offsets.hint(strategy), [period, "number"])
+    if any(size.largest > CHUNK_SIZE for size in sizes):
+        high_numbers = expand_range(bands, F.greatest("_first_number", high_start), F.col(count), "number", tasks)
+        high_rows = expand_range(ranked, high_start, F.col(count), "number", tasks)
+        rows = rows.unionByName(high_rows.join(offsets(high_numbers).hint("merge"), [period, "number"]))
+    position = (F.col("_offset") + F.col("_rank")).alias("position")
+    return rows.select(*counts.columns, "number", *derived, position), sizes
+
 
-    low = expand_range(ranked, F.lit(1), low_end, "number", tasks).join(low_offsets, [period, "number"])
-    high = expand_range(ranked, high_start, F.col(count), "number", tasks).join(high_offsets, [period, "number"])
-    position = (F.col("_rows_before") + F.col("_rank")).alias("position")
-    return low.unionByName(high).select(*counts.columns, "number", *derived, position)
+def _each_number(rows: DataFrame, first: Column, last: Column, name: str, step: int = 1) -> DataFrame:
+    return rows.where(first <= last).withColumn(name, F.explode(F.sequence(first, last, F.lit(step))))
 
 
-def _bands(counts: DataFrame, period: str, count: str, period_totals: Mapping[int, int]) -> DataFrame:
+def _bands(counts: DataFrame, period: str, count: str, sizes: Sequence[PeriodSize]) -> DataFrame:
     """One row per period and distinct count, covering the numbers from ``_first_number`` up to that count.
 
-    The same ``_reaching`` counts reach all those numbers. ``_rows_below`` is the sum of all smaller counts and of
-    all earlier periods.
+    The same ``_reaching`` counts reach all those numbers. ``_base`` is the sum of the period's smaller counts and
+    of all earlier periods, less the ranks that the earlier periods have used up.
     """
-    periods = sorted(period_totals)
-    totals_so_far = list(zip(periods, accumulate(period_totals[value] for value in periods), strict=True))
-    period_ends = inline_table(counts.sparkSession, totals_so_far, f"`{period}` int, _period_end bigint")
+    period_ends, rows_so_far, ranks_so_far = [], 0, 0
+    for size in sizes:
+        rows_so_far += size.total
+        period_ends.append((size.period, rows_so_far - ranks_so_far))
+        ranks_so_far += size.counts
     next_smaller = F.lead(count, 1, 0).over(Window.partitionBy(period).orderBy(F.desc(count)))
     histogram = count_histogram(counts, [period], count).withColumn("_first_number", next_smaller + 1)
-    return histogram.join(period_ends, period).select(
+    return histogram.join(inline_table(counts.sparkSession, period_ends, f"`{period}` int, _end bigint"), period).select(
         period,
         "_first_number",
         count,
         (F.col("rows_above") + F.col("tied_rows")).alias("_reaching"),
-        (F.col("_period_end") - F.col("total_above") - F.col("tied_rows") * F.col(count)).alias("_rows_below"),
+        (F.col("_end") - F.col("total_above") - F.col("tied_rows") * F.col(count)).alias("_base"),
     )

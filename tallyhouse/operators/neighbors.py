@@ -77,7 +77,7 @@ def _search(scratch: Scratch, vectors: DataFrame, count: int, attempt: int) -> D
 
     keyed = scratch.save(vectors.mapInArrow(add_sort_key, vectors.withColumn("sort_key", F.col("id")).schema))
     blocks = ceil(count / BLOCK_SIZES[attempt])
-    placed = number_rows(keyed, ["sort_key", "id"], "place", start=0)
+    placed = number_rows(keyed, ["sort_key", "id"], "place", start=0, scratch=scratch)
     in_blocks = placed.select(*vectors.columns, divide_whole(F.col("place") * blocks, count).alias("block"))
     return in_blocks.groupBy("block").applyInArrow(_best_in_block, _RESULT)
 

@@ -1,36 +1,42 @@
 """Row numbers and previous values over a whole table, or over groups of any size.
 
-An ordinary window sends each group to one task. Here the sort order is first cut into pieces of similar size, at
-keys drawn from a sample. Windows run inside a piece, and only the few groups that cross a cut carry a count and a
-last value over from their earlier pieces. The cuts are literals in the plan, so a task that is run again sees the
-same rows. The sample only balances the work; the result is exact and does not depend on it.
+An ordinary window sends each group to one task. Here the sort order is first cut into pieces of similar size by a
+range partitioning. Each piece is numbered alone, and a summary with a row or two per piece links them up.
 
-The input is counted, sampled and scanned twice, so save it first if it is costly to compute.
+Range partitioning samples anew whenever it is planned. So the numbered pieces are saved in the shared folder
+before anything builds on them, and neither a second action nor a lost executor can shift a row to another piece.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-ROWS_PER_PIECE = 1_000_000
-PIECES_PER_CORE = 4
-MAX_PIECES = 65_536
-SAMPLES_PER_PIECE = 16
+from tallyhouse.storage.scratch import Scratch
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, *, group: Sequence[str] = (), start: int = 1
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, scratch: Scratch | None = None
 ) -> DataFrame:
-    """Add a 64-bit number that runs from ``start`` without gaps in each ``group``, or in the whole table.
+    """Add a 64-bit number that runs from ``start`` without gaps, in an ``order`` that tells all rows apart.
 
-    ``order`` is ascending with nulls first, and must tell the rows of a group apart.
+    The result is cheap to read again. It lives in ``scratch``, or without one in a folder that is left in place.
     """
-    return sequence_rows(rows, order, group=group, position=name).withColumn(name, F.col(name) + (start - 1))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = in_order.withColumns({"_piece": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
+    saved = (scratch or Scratch(rows.sparkSession)).save(tagged)
+
+    # Slots are consecutive within a piece, so one shift per piece closes the gaps between the pieces.
+    pieces = sorted(saved.groupBy("_piece").agg(F.min("_slot"), F.count("*")).collect())
+    shifts = [0] * (pieces[-1][0] + 1 if pieces else 0)
+    for piece, first_slot, size in pieces:
+        shifts[piece] = start - first_slot
+        start += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_piece")]
+    return saved.select(*rows.columns, (F.col("_slot") + shift).alias(name))
 
 
 def sequence_rows(
@@ -41,81 +47,41 @@ def sequence_rows(
     position: str | None = None,
     previous: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each row's ``position`` from 1, and for every column ``c`` in ``previous`` a column ``previous_c``.
+    """Add each row's ``position`` in its ``group``, from 1, and for each column ``c`` in ``previous`` a ``previous_c``.
 
-    ``previous_c`` is ``c`` of the row before, or null in the first row of a group. ``order`` is as in
-    ``number_rows``.
+    ``previous_c`` is ``c`` of the row before, or null in a group's first row. ``order`` must tell the rows of a
+    group apart.
     """
-    group_key = _struct([F.lit(0), *group])
-    pieces = _cut_into_pieces(rows.withColumn("_key", F.struct(group_key.alias("group"), _struct(order).alias("order"))))
-
-    in_piece = Window.partitionBy(*group, "_piece").orderBy(*order)
-    local = pieces.select(
-        *rows.columns,
-        "_piece",
-        F.row_number().over(in_piece).alias("_row"),
-        *(F.lag(column).over(in_piece).alias(f"_lag_{column}") for column in previous),
+    in_piece = Window.partitionBy("_piece").orderBy(*group, *order)
+    in_part = Window.partitionBy("_piece", *group).orderBy(*order)
+    at_edge = F.lag("_piece").over(in_piece).isNull() | F.lead("_piece").over(in_piece).isNull()
+    pieces = rows.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id())
+    local = Scratch(rows.sparkSession).save(
+        pieces.select(
+            "*",
+            F.struct(F.lit(0), *group).alias("_group"),
+            at_edge.alias("_at_edge"),
+            F.row_number().over(in_part).alias("_row"),
+            *(F.lag(column).over(in_part).alias(f"_lag_{column}") for column in previous),
+        )
     )
 
-    # At most two rows per piece, which bounds the window below and the broadcast.
-    crossing = (
-        pieces.where("_at_cut")
-        .groupBy(F.col("_key.group").alias("_group"), "_piece")
-        .agg(F.count("*").alias("_rows"), *(F.max_by(column, "_key.order").alias(column) for column in previous))
+    # Only a piece's first and last group can reach into another piece, which bounds the window and the broadcast.
+    parts = (
+        local.where("_at_edge")
+        .groupBy("_group", "_piece")
+        .agg(F.max("_row").alias("_rows"), *(F.max_by(column, "_row").alias(column) for column in previous))
     )
-    in_group = Window.partitionBy("_group").orderBy("_piece")
-    carried = crossing.select(
+    across_pieces = Window.partitionBy("_group").orderBy("_piece")
+    carried = parts.select(
         "_group",
         "_piece",
-        (F.sum("_rows").over(in_group) - F.col("_rows")).alias("_rows_before"),
-        *(F.lag(column).over(in_group).alias(f"_carried_{column}") for column in previous),
+        (F.sum("_rows").over(across_pieces) - F.col("_rows")).alias("_rows_before"),
+        *(F.lag(column).over(across_pieces).alias(f"_carried_{column}") for column in previous),
     )
 
     added = [(F.coalesce("_rows_before", F.lit(0)) + F.col("_row")).alias(position)] if position else []
     for column in previous:
         value = F.when(F.col("_row") > 1, F.col(f"_lag_{column}")).otherwise(F.col(f"_carried_{column}"))
         added.append(value.alias(f"previous_{column}"))
-    joined = local.withColumn("_group", group_key).join(F.broadcast(carried), ["_group", "_piece"], "left")
-    return joined.select(*rows.columns, *added)
-
-
-def _struct(columns: Sequence[Column | str]) -> Column:
-    columns = [F.col(column) if isinstance(column, str) else column for column in columns]
-    return F.struct(*(column.alias(f"f{index}") for index, column in enumerate(columns)))
-
-
-def _cut_into_pieces(keyed: DataFrame) -> DataFrame:
-    """Add ``_piece``, which rises with ``_key``, and ``_at_cut``, true where the row's group may cross a cut."""
-    row_count = keyed.count()
-    wanted = max(row_count / ROWS_PER_PIECE, PIECES_PER_CORE * keyed.sparkSession.sparkContext.defaultParallelism)
-    depth = ceil(log2(min(wanted, MAX_PIECES)))
-    cuts = _sample_cuts(keyed, row_count, 2**depth)
-    array_type = ArrayType(keyed.schema["_key"].dataType)
-
-    def literal(keys: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(keys)}]"), array_type)
-
-    # A binary search, one projection per step: each step halves the pieces that a row may belong to.
-    key, piece = F.col("_key"), F.col("_piece")
-    pieces = keyed.withColumn("_piece", F.lit(0))
-    for level in reversed(range(depth)):
-        middle = F.get(literal(cuts[2**level - 1 :: 2 ** (level + 1)]), piece)
-        pieces = pieces.withColumn("_piece", 2 * piece + (key >= middle).cast("int"))
-
-    all_cuts = literal(cuts)
-    below, above = F.get(all_cuts, piece - 1), F.get(all_cuts, piece)
-    return pieces.withColumn("_at_cut", (key["group"] == below["group"]) | (key["group"] == above["group"]))
-
-
-def _sample_cuts(keyed: DataFrame, row_count: int, piece_count: int) -> list[str]:
-    """``piece_count - 1`` evenly spaced keys as JSON, from a sample of at most about a million."""
-    if row_count == 0:
-        return []
-    share = min(1.0, piece_count * SAMPLES_PER_PIECE / row_count)
-    sample = keyed.select("_key").sample(share, seed=0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-
-    def cut(number: Column) -> Column:
-        key = F.get("keys", (number / piece_count * F.size("keys")).cast("int"))
-        return F.to_json(key, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-
-    return sample.select(F.transform(F.sequence(F.lit(1), F.lit(piece_count - 1)), cut)).first()[0]
+    return local.join(F.broadcast(carried), ["_group", "_piece"], "left").select(*rows.columns, *added)

@@ -28,6 +28,7 @@ from tallyhouse.plans.run_log import LOAD_VERSION, RunLog
 from tallyhouse.session import run_together
 from tallyhouse.storage.layout import by_dense_id, task_count
 from tallyhouse.storage.ranges import retire_ranges, split_ranges, write_ranges
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -40,25 +41,28 @@ class Expansion:
     next_id: int
 
 
-def expand_births(state_facts: DataFrame, first_id: int = 1, max_per_count: int = MAX_BIRTHS_PER_COUNT) -> Expansion:
+def expand_births(
+    scratch: Scratch, state_facts: DataFrame, first_id: int = 1, max_per_count: int = MAX_BIRTHS_PER_COUNT
+) -> Expansion:
     """Turn each count c into c births, or none if it is below 1, with dense ids by report year and then stamp.
 
     The n-th birth of a count is stamped 5.1 n minutes into its year. A count above ``max_per_count`` is taken to be
-    mistyped and gives that many births.
+    mistyped and gives that many births. The births can be read as long as ``scratch`` exists.
     """
     counts = state_facts.where("name_count >= 1").select(
         *STATE_FACTS.key, F.least("name_count", F.lit(max_per_count)).alias("name_count")
     )
-    births_by_year = dict(sorted(counts.groupBy("report_year").sum("name_count").collect()))
-    total = sum(births_by_year.values())
-    births = expand_with_positions(
+    rows, sizes = expand_with_positions(
+        scratch,
         counts,
         period="report_year",
         count="name_count",
         tie_order=["state_code", "first_name_id", "gender"],
-        period_totals=births_by_year,
         derived={"birth_stamp": birth_stamp(F.col("report_year"), F.col("number"))},
-    ).select(*STATE_FACTS.key, "birth_stamp", (F.col("position") + (first_id - 1)).alias("birth_id"))
+    )
+    births = rows.select(*STATE_FACTS.key, "birth_stamp", (F.col("position") + (first_id - 1)).alias("birth_id"))
+    births_by_year = {size.period: size.total for size in sizes}
+    total = sum(births_by_year.values())
     return Expansion(by_dense_id(births, "birth_id", first_id, total), births_by_year, first_id + total)
 
 
@@ -85,8 +89,9 @@ def write_detail(
     """The steps of ``load_birth_detail``, for jobs that keep their own log. All years are expanded in one plan."""
     table = detail_table(first_year, last_year, namespace)
     log.step("expand counts", table.name)
-    expansion = expand_births(state_facts.where(F.col("report_year").between(first_year, last_year)))
-    warehouse.write(table, expansion.births, shuffle=False, check=check_birth_key)
+    with Scratch(warehouse.spark) as scratch:
+        expansion = expand_births(scratch, state_facts.where(F.col("report_year").between(first_year, last_year)))
+        warehouse.write(table, expansion.births, shuffle=False, check=check_birth_key)
     for year in range(first_year, last_year + 1):
         log.step("year loaded", f"{year}, {expansion.births_by_year.get(year, 0)} births")
     return warehouse.read(table.name)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import require_unique_ids
 from tallyhouse.plans.detail import expand_births
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -53,8 +54,9 @@ def load_detail_years(
     missing = [year for year in range(first_year, last_year + 1) if year not in complete]
     for years in batched(missing, years_per_commit):
         first_id = table.properties["next_birth_id"]
-        expansion = expand_births(state_facts.where(F.col("report_year").isin(*years)), first_id)
-        warehouse.replace_slices(table, expansion.births, shuffle=False)
+        with Scratch(warehouse.spark) as scratch:
+            expansion = expand_births(scratch, state_facts.where(F.col("report_year").isin(*years)), first_id)
+            warehouse.replace_slices(table, expansion.births, shuffle=False)
         # Only ids from here on can collide with the new ones, and file statistics skip all the others.
         require_unique_ids(warehouse.read(table.name).where(F.col("birth_id") >= first_id), "birth_id")
         complete.update(years)

@@ -22,7 +22,7 @@ def summarize_names(national_counts: DataFrame) -> DataFrame:
 
 def assign_ids(scratch: Scratch, names: DataFrame, first_id: int = 1) -> DataFrame:
     """Number distinct ``name_key`` rows in code point order, so the same names get the same ids in every run."""
-    return scratch.save(number_rows(scratch.save(names), ["name_key"], "first_name_id", start=first_id))
+    return number_rows(names, ["name_key"], "first_name_id", first_id, scratch)
 
 
 def largest_id(names: DataFrame) -> int:

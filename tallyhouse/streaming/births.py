@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import FIRST_DETAIL_YEAR, LAST_DETAIL_YEAR, detail_table
 from tallyhouse.plans.detail import expand_births
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.sinks import append_batch, batch_table, cached, is_new_batch, start_stream, upsert_batch
@@ -40,8 +41,9 @@ def follow_state_counts(
         if not is_new_batch(warehouse, LIVE_BIRTHS.name, batch_id):
             return
         table = warehouse.table(LIVE_BIRTHS.name) if batch_id else LIVE_BIRTHS.with_properties(last_batch=-1, next_id=1)
-        expansion = expand_births(batch, first_id=table.properties["next_id"])
-        append_batch(warehouse, table, batch_id, expansion.births)
+        with Scratch(warehouse.spark) as scratch:
+            expansion = expand_births(scratch, batch, first_id=table.properties["next_id"])
+            append_batch(warehouse, table, batch_id, expansion.births)
         warehouse.record(table.with_properties(last_batch=batch_id, next_id=expansion.next_id))
 
     in_years = state_facts.where(F.col("report_year").between(first_year, last_year))
