@@ -5,8 +5,6 @@ State files leave out counts under 5, so a name's state counts usually add up to
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,8 @@ from tallyhouse.model import YEAR_FACTS
 from tallyhouse.operators.sets import union_all
 from tallyhouse.session import run_together
 from tallyhouse.sources.states import state_codes
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.layout import task_count
+from tallyhouse.storage.scratch import cached, materialize
 
 LARGEST_WITHHELD_COUNT = 4
 
@@ -53,51 +52,33 @@ def rake_state_counts(year_facts: DataFrame, state_facts: DataFrame, sweeps: int
 
     This is iterative proportional fitting within each year: every sweep scales the states to their targets and then
     the names to theirs. A fitted count is always the published one times a factor of its state and one of its name,
-    and the name's factor follows from the state factors. So the cells are written once, packed by name, and a sweep
-    is one scan of them that updates only the small table of state factors.
+    and the name's factor follows from the state factors. So the cells are shuffled once, by name, and a sweep is a
+    scan of them that updates only the small table of state factors.
     """
     if sweeps < 1:
         raise ValueError("raking needs at least one sweep")
-    packed = materialize(_pack_cells(year_facts, state_facts))
-    # A state's target is its published total times one constant per year, which scaling the names cancels. So the
-    # published totals serve as targets, and the first sweep leaves all state factors at 1.
-    fitted = _scale_names(packed, lambda state_code: F.lit(1.0))
-    for _ in range(sweeps - 1):
-        factor = F.max("factor") * F.sum("published_count") / F.sum("fitted_count")
-        by_state = fitted.groupBy("report_year", "state_code").agg(factor.alias("factor"))
-        by_year = materialize(by_state.groupBy("report_year").agg(_state_map("factor").alias("factors")))
-        fitted = _scale_names(packed.join(by_year, "report_year"), lambda state_code: F.col("factors")[state_code])
-    return fitted.drop("factor")
-
-
-def _pack_cells(year_facts: DataFrame, state_facts: DataFrame) -> DataFrame:
-    """One row per year and name with its ``national_count`` and its ``cells``, of which each state has one at most."""
-    key = ["report_year", "first_name_id"]
-    national = reported(year_facts).groupBy(*key).agg(F.sum("name_count").alias("national_count"))
-    return (
+    name, state = ["first_name_id", "report_year"], ["report_year", "state_code"]
+    national = reported(year_facts).groupBy(*name).agg(F.sum("name_count").alias("national_count"))
+    cells = (
         reported(state_facts)
-        .repartition(*key)
-        .groupBy(*key, "state_code")
+        .repartition(*name)
+        .groupBy(*name, "state_code")
         .agg(F.sum("name_count").alias("published_count"))
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("state_code", "published_count")).alias("cells"))
-        .join(national, key)
+        .join(national, name)
+        .sortWithinPartitions(*name)
     )
+    scaled = F.col("published_count") * F.col("factor")
+    fitted_count = scaled * F.col("national_count") / F.sum(scaled).over(Window.partitionBy(*name))
 
-
-def _scale_names(packed: DataFrame, state_factor: Callable[[Column], Column]) -> DataFrame:
-    """One row per cell, scaled by its state's ``factor`` and then so that each name meets its national count."""
-    cells = F.transform("cells", lambda cell: cell.withField("factor", state_factor(cell["state_code"])))
-    name_sum = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["published_count"] * cell["factor"])
-    scaled = packed.withColumn("cells", cells).withColumn("name_factor", F.col("national_count") / name_sum)
-    return scaled.select("report_year", "first_name_id", "name_factor", F.inline("cells")).select(
-        "report_year",
-        "state_code",
-        "first_name_id",
-        "published_count",
-        "factor",
-        (F.col("published_count") * F.col("factor") * F.col("name_factor")).alias("fitted_count"),
-    )
+    # A state's target is its published total times one constant per year, which scaling the names cancels. So the
+    # published totals serve as targets, and the first sweep leaves all state factors at 1.
+    next_factor = F.max("factor") * F.sum("published_count") / F.sum("fitted_count")
+    with cached(cells):
+        fitted = cells.withColumn("factor", F.lit(1.0)).withColumn("fitted_count", fitted_count)
+        for _ in range(sweeps - 1):
+            factors = materialize(fitted.groupBy(*state).agg(next_factor.alias("factor")))
+            fitted = cells.join(factors, state, "left").withColumn("fitted_count", fitted_count)
+    return fitted.select(*state, "first_name_id", "published_count", "fitted_count")
 
 
 def estimate_withheld_counts(
@@ -108,78 +89,102 @@ def estimate_withheld_counts(
     A state's weight is its size in that year times its liking for the name, both learned from published counts. Its
     ``estimated_count`` is an expectation and so a fraction. None exceeds ``largest_withheld``, as the state would
     have published it; the excess goes to the other states. The estimates add up to the remainder wherever the silent
-    states can hold it.
+    states can hold it. Years without state counts get none.
     """
-    codes = F.lit(state_codes(states)).cast("array<string>")
-    # Counts whose states add up to more than the nation are mistyped, and would distort the weights.
-    published = reported(state_facts).groupBy(*_NATIONAL_KEY).agg(
-        F.sum("name_count").alias("state_total"), F.collect_list(F.struct("state_code", "name_count")).alias("cells")
-    )
-    remainder = F.col("name_count") - F.coalesce("state_total", F.lit(0))
-    counts = reported(year_facts).join(published, _NATIONAL_KEY, "left")
-    counts = materialize(counts.select(*_NATIONAL_KEY, "cells", remainder.alias("remainder")).where("remainder >= 0"))
-    cells = counts.select("report_year", "first_name_id", F.inline("cells"))
-    sizes, affinities = run_together(
-        states.sparkSession, lambda: materialize(_state_sizes(cells)), lambda: materialize(_affinities(cells))
+    spark, codes = states.sparkSession, state_codes(states)
+    listed = F.lit(codes).cast("array<string>")
+    counts = materialize(_with_remainders(year_facts, state_facts))
+    cells, short = counts.select("report_year", "first_name_id", F.inline("cells")), counts.where("remainder > 0")
+    sizes, affinities, short_count = run_together(
+        spark,
+        lambda: materialize(_state_sizes(cells, listed)),
+        lambda: materialize(_affinities(cells, listed)),
+        short.count,
     )
 
-    def weigh(code: Column) -> Column:
-        size = F.coalesce(F.col("sizes")[code], F.lit(0)) + 1
-        return F.struct((size * F.coalesce(F.col("affinities")[code], F.lit(1.0))).alias("weight"), code.alias("state_code"))
+    def weight(code: Column, slot: Column) -> Column:
+        expected = F.col("sizes")[slot] * F.coalesce(F.col("affinities")[slot], F.lit(1.0))
+        return F.when(F.array_contains("publishers", code), 0.0).otherwise(expected)
 
-    silent = F.when(F.col("cells").isNull(), codes).otherwise(F.array_except(codes, F.col("cells.state_code")))
-    candidates = (
-        counts.where("remainder > 0")
+    # Each row is about to become one per state, so the tasks are sized for the output.
+    weighted = (
+        short.select(*_NATIONAL_KEY, "remainder", F.col("cells.state_code").alias("publishers"))
+        .repartition(task_count(spark, short_count * len(codes)), "first_name_id")
         .join(affinities, "first_name_id", "left")
         .join(sizes, "report_year")
-        .select(*_NATIONAL_KEY, "remainder", F.sort_array(F.transform(silent, weigh)).alias("candidates"))
+        .select(*_NATIONAL_KEY, "remainder", F.explode(F.array(F.transform(listed, weight))).alias("weights"))
+        .withColumn("scale", _capped_scale(F.col("weights"), F.col("remainder"), largest_withheld))
+        .select(*_NATIONAL_KEY, "remainder", "scale", F.posexplode("weights").alias("slot", "weight"))
     )
-    scale = _capped_scale(F.col("candidates.weight"), F.col("remainder"), largest_withheld)
-    estimate = F.least(F.col("scale") * F.col("weight"), F.lit(float(largest_withheld)))
-    return (
-        candidates.withColumn("scale", scale)
-        .select(*_NATIONAL_KEY, "remainder", "scale", F.inline("candidates"))
-        .select("report_year", "state_code", "first_name_id", "gender", "remainder", estimate.alias("estimated_count"))
+    return weighted.where("weight > 0").select(
+        "report_year",
+        listed[F.col("slot")].alias("state_code"),
+        "first_name_id",
+        "gender",
+        "remainder",
+        F.least(F.col("scale") * F.col("weight"), F.lit(float(largest_withheld))).alias("estimated_count"),
     )
 
 
-def _state_sizes(cells: DataFrame) -> DataFrame:
-    """For each year, a map from state to its published births."""
+def _with_remainders(year_facts: DataFrame, state_facts: DataFrame) -> DataFrame:
+    """National counts with their published ``cells``, one per state at most, and the ``remainder`` beyond those.
+
+    Counts whose states add up to more than the nation are mistyped. They would distort the weights and are left out.
+    """
+    published = (
+        reported(state_facts)
+        .groupBy(*_NATIONAL_KEY)
+        .agg(F.sum("name_count").alias("total"), F.collect_list(F.struct("state_code", "name_count")).alias("cells"))
+    )
+    remainder = (F.col("name_count") - F.coalesce("total", F.lit(0))).alias("remainder")
+    counts = reported(year_facts).join(published, _NATIONAL_KEY, "left")
+    return counts.select(*_NATIONAL_KEY, "cells", remainder).where("remainder >= 0")
+
+
+def _state_sizes(cells: DataFrame, listed: Column) -> DataFrame:
+    """For each year, the published births of every listed state."""
     by_state = cells.groupBy("report_year", "state_code").agg(F.sum("name_count").alias("births"))
-    return by_state.groupBy("report_year").agg(_state_map("births").alias("sizes"))
+    return _per_listed_state(by_state, "report_year", "births", listed).toDF("report_year", "sizes")
 
 
-def _affinities(cells: DataFrame) -> DataFrame:
-    """For each name, a map from state to its births there over those that the state's size would lead one to expect."""
+def _affinities(cells: DataFrame, listed: Column) -> DataFrame:
+    """For each name, its births in every listed state over those that the state's size would lead one to expect."""
     by_state = cells.groupBy("state_code").agg(F.sum("name_count").alias("state_births"))
     state_share = F.col("state_births") / by_state.agg(F.sum("state_births")).scalar()
     expected = F.sum("births").over(Window.partitionBy("first_name_id")) * F.col("state_share")
-    return (
+    affinities = (
         cells.groupBy("first_name_id", "state_code")
         .agg(F.sum("name_count").alias("births"))
         .join(by_state.withColumn("state_share", state_share), "state_code")
         .withColumn("affinity", (F.col("births") + AFFINITY_PRIOR) / (expected + AFFINITY_PRIOR))
-        .groupBy("first_name_id")
-        .agg(_state_map("affinity").alias("affinities"))
     )
+    return _per_listed_state(affinities, "first_name_id", "affinity", listed).toDF("first_name_id", "affinities")
 
 
-def _state_map(value: str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct("state_code", value)))
+def _per_listed_state(rows: DataFrame, group: str, value: str, listed: Column) -> DataFrame:
+    """Each group's values as an array in the order of the ``listed`` states, with 1 for a state that has none."""
+    by_state = F.map_from_entries(F.collect_list(F.struct("state_code", value))).alias("by_state")
+    values = F.transform(listed, lambda code: F.coalesce(F.col("by_state")[code], F.lit(1.0)))
+    return rows.groupBy(group).agg(by_state).select(group, values)
 
 
-def _capped_scale(rising_weights: Column, total: Column, cap: int) -> Column:
-    """The factor t for which the shares min(t x weight, cap) add up to ``total``, or all reach the cap.
+def _capped_scale(weights: Column, total: Column, cap: int) -> Column:
+    """The factor t for which the shares min(t x weight, cap) add up to ``total``, or else all reach the cap.
 
     Supposing that the k lightest shares stay under the cap and the rest are at it gives a lower bound for t. The
-    right k gives t itself, so t is the largest of those bounds.
+    right k gives t itself, so t is the largest of those bounds. Mostly no share reaches the cap, which needs no sort.
     """
 
     def add(state: Column, weight: Column) -> Column:
         weight_sum, left = state["weight_sum"] + weight, state["left"] + cap
-        best = F.greatest(state["best"], left / weight_sum)
+        best = F.greatest(state["best"], F.try_divide(left, weight_sum))
         return F.struct(weight_sum.alias("weight_sum"), left.alias("left"), best.alias("best"))
 
-    all_capped = (total - cap * F.size(rising_weights)).cast("double")
+    all_capped = (total - cap * F.size(weights)).cast("double")
     start = F.struct(F.lit(0.0).alias("weight_sum"), all_capped.alias("left"), F.lit(0.0).alias("best"))
-    return F.aggregate(rising_weights, start, add, lambda state: state["best"])
+    capped = F.aggregate(F.sort_array(weights), start, add, lambda state: state["best"])
+
+    def choose(weight_sum: Column) -> Column:
+        return F.when(total * F.array_max(weights) < cap * weight_sum, total / weight_sum).otherwise(capped)
+
+    return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight, choose)

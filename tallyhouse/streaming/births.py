@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import FIRST_DETAIL_YEAR, LAST_DETAIL_YEAR, detail_table
 from tallyhouse.plans.detail import expand_births
-from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.scratch import Scratch, cached
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.sinks import append_batch, batch_table, cached, is_new_batch, start_stream, upsert_batch
+from tallyhouse.streaming.sinks import append_batch, batch_table, is_new_batch, start_stream, upsert_batch
 
 LIVE_BIRTHS = batch_table(detail_table(FIRST_DETAIL_YEAR, LAST_DETAIL_YEAR).named("live/births"))
 

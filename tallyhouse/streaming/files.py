@@ -15,9 +15,10 @@ from tallyhouse.plans.names import ids_by_key, refused_rows, to_facts
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import NATIONAL, STATE, file_year, state_file_names
 from tallyhouse.sources.lines import select_files
+from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.sinks import cached, quarantine_batch, start_stream, upsert_batch
+from tallyhouse.streaming.sinks import quarantine_batch, start_stream, upsert_batch
 
 LIVE_NAMES = Table(
     "live/names",
