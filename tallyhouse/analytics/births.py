@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import id_bits, id_block
 from tallyhouse.functions.stamps import seconds_between
 from tallyhouse.operators.ordering import number_rows, sequence_rows
 
@@ -56,9 +57,21 @@ def name_birth_sequence(births: DataFrame) -> DataFrame:
 
 
 def id_gaps(births: DataFrame) -> DataFrame:
-    """Every run of unused ids between the lowest and the highest ``birth_id``."""
-    ids = sequence_rows(births.select("birth_id"), ["birth_id"], previous=["birth_id"])
-    gaps = ids.where(F.col("previous_birth_id") + 1 < F.col("birth_id")).select(
-        (F.col("previous_birth_id") + 1).alias("gap_start"), (F.col("birth_id") - 1).alias("gap_end")
+    """Every run of unused ids between the lowest and the highest ``birth_id``.
+
+    The ids are first packed 64 to an integer. Only those that open or close a run in their block are then sorted.
+    """
+    blocks = births.groupBy(id_block("birth_id").alias("block")).agg(id_bits("birth_id").alias("bits"))
+    opens_run = F.getbit(F.shiftleft("bits", 1), "bit") == 0
+    closes_run = F.getbit(F.shiftrightunsigned("bits", 1), "bit") == 0
+    run_ends = (
+        blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where((F.getbit("bits", "bit") == 1) & (opens_run | closes_run))
+        .select((F.col("block") * 64 + F.col("bit")).alias("id"), opens_run.alias("opens_run"))
+    )
+    gaps = (
+        sequence_rows(run_ends, ["id"], previous=["id"])
+        .where(F.col("opens_run") & (F.col("previous_id") + 1 < F.col("id")))
+        .select((F.col("previous_id") + 1).alias("gap_start"), (F.col("id") - 1).alias("gap_end"))
     )
     return gaps.withColumn("missing_ids", F.col("gap_end") - F.col("gap_start") + 1)

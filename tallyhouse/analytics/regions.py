@@ -24,20 +24,21 @@ def top_names_by_state_decade(state_facts: DataFrame, names: DataFrame, states:
 def births_cube(state_facts: DataFrame) -> DataFrame:
     """Births, fact rows and distinct names by state, decade and gender, with every subtotal.
 
-    A cube multiplies its input by eight, so the years of a decade are added up before it.
+    ``cube`` with a distinct count would shuffle every name eight times over. Here the rows are shuffled once, by
+    name, and each name's subtotals are formed where it lies; a group's distinct names are then simply its rows.
     """
     dimensions = ["state_code", "decade", "gender"]
+    totals = [F.sum("births").alias("births"), F.sum("fact_rows").alias("fact_rows")]
     by_name = (
         _by_decade(state_facts)
         .repartition("first_name_id")
-        .groupBy(*dimensions, "first_name_id")
+        .groupBy("first_name_id", *dimensions)
         .agg(F.sum("name_count").alias("births"), F.count("*").alias("fact_rows"))
     )
-    return by_name.cube(*dimensions).agg(
-        F.sum("births").alias("births"),
-        F.sum("fact_rows").alias("fact_rows"),
-        F.count_distinct("first_name_id").alias("distinct_names"),
-    )
+    for dimension in dimensions:
+        by_name = by_name.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
+    subtotals = by_name.groupBy("first_name_id", *dimensions).agg(*totals)
+    return subtotals.groupBy(*dimensions).agg(*totals, F.count("*").alias("distinct_names"))
 
 
 def name_diversity(state_facts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import reported
@@ -53,11 +53,11 @@ def _single_edit_links(keys: DataFrame) -> DataFrame:
     A key is filed under each pattern with one wildcard that it can make, by blanking a character or by opening a
     gap: "ann" under "?nn", "a?n", "an?", "?ann", "a?nn", "an?n" and "ann?". Two keys are one edit apart exactly if
     they share a pattern. So linking each to the pattern's smallest key is enough, and no pairs are compared.
+    The alphabet bounds the number of keys under one pattern.
     """
     cuts = keys.withColumn("before", F.explode(F.sequence(F.lit(0), F.length("name_key"))))
     edits = cuts.withColumn("blanked", F.explode(F.array(F.lit(0), F.lit(1))))
     rest = F.overlay("name_key", F.lit(""), F.col("before") + 1, F.col("blanked"))
     patterns = edits.where(F.col("before") + F.col("blanked") <= F.length("name_key")).withColumn("rest", rest)
-    shared = patterns.groupBy("before", "rest").agg(F.min("name_key").alias("smallest"), F.count("*").alias("keys"))
-    # Spark underestimates what an explode yields and would broadcast the patterns.
-    return patterns.join(shared.where("keys > 1").hint("merge"), ["before", "rest"]).select("name_key", "smallest")
+    smallest = F.min("name_key").over(Window.partitionBy("rest", "before"))
+    return patterns.select("name_key", smallest.alias("smallest"))

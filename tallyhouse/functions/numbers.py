@@ -15,6 +15,16 @@ def clamp(value: Column, lowest: Column | int, highest: Column | int) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
 
 
+def id_block(id_column: str) -> Column:
+    """The number of an id's block of 64 consecutive ids."""
+    return F.shiftright(id_column, 6)
+
+
+def id_bits(id_column: str) -> Column:
+    """An aggregate that turns the ids of one ``id_block`` into the bits of one integer."""
+    return F.bit_or(F.expr(f"shiftleft(1L, CAST(`{id_column}` & 63 AS int))"))
+
+
 def fraction_digits(part: Column, whole: Column) -> list[Column]:
     """Two sort keys that order fractions between 0 and 1 exactly: their first and next 18 decimals.
 

@@ -66,6 +66,7 @@ STAMPED_BIRTHS = Table(
     BIRTHS.name,
     {**BIRTHS.columns, "birth_year": "int"},
     key=["birth_id", "birth_stamp"],
+    order=["birth_id"],
     computed={"birth_year": "year(birth_stamp)"},
     parents=BIRTHS.parents,
 )

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import id_bits, id_block
 from tallyhouse.functions.text import text_length
 from tallyhouse.operators.sets import union_all
 
@@ -90,9 +91,8 @@ def id_blocks(rows: DataFrame, id_column: str, group: Sequence[Column | str] = (
     Each block's ids are the bits of one integer. Ids that are stored in order therefore shrink up to 64-fold
     before the shuffle, where a plain distinct count would shuffle every row.
     """
-    bit = F.expr(f"shiftleft(1L, CAST(`{id_column}` & 63 AS int))")
-    return rows.groupBy(*group, F.shiftright(id_column, 6).alias("id_block")).agg(
-        F.count("*").alias("row_count"), F.bit_count(F.bit_or(bit)).alias("distinct_ids"), *details
+    return rows.groupBy(*group, id_block(id_column).alias("id_block")).agg(
+        F.count("*").alias("row_count"), F.bit_count(id_bits(id_column)).alias("distinct_ids"), *details
     )
 
 

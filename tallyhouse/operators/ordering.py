@@ -1,7 +1,7 @@
 """Row numbers and previous values over a whole table, or over groups of any size.
 
 An ordinary window sends each group to one task. Here the sort order is first cut into pieces of similar size by a
-range partitioning. Each piece is numbered alone, and a summary with a row or two per piece links them up.
+range partitioning. Each piece is numbered alone, and a summary with one row per piece links them up.
 
 Range partitioning samples anew whenever it is planned. So the numbered pieces are saved in the shared folder
 before anything builds on them, and neither a second action nor a lost executor can shift a row to another piece.
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.scratch import Scratch, materialize
 
 
 def number_rows(
@@ -52,32 +52,30 @@ def sequence_rows(
     ``previous_c`` is ``c`` of the row before, or null in a group's first row. ``order`` must tell the rows of a
     group apart.
     """
-    in_piece = Window.partitionBy("_piece").orderBy(*group, *order)
-    in_part = Window.partitionBy("_piece", *group).orderBy(*order)
-    at_edge = F.lag("_piece").over(in_piece).isNull() | F.lead("_piece").over(in_piece).isNull()
+    # A part is what one piece holds of one group.
+    in_part = Window.partitionBy(*group, "_piece").orderBy(*order)
     pieces = rows.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id())
-    local = Scratch(rows.sparkSession).save(
+    local = materialize(
         pieces.select(
             "*",
             F.struct(F.lit(0), *group).alias("_group"),
-            at_edge.alias("_at_edge"),
             F.row_number().over(in_part).alias("_row"),
+            F.lead("_piece").over(in_part).isNull().alias("_ends_part"),
             *(F.lag(column).over(in_part).alias(f"_lag_{column}") for column in previous),
         )
     )
 
-    # Only a piece's first and last group can reach into another piece, which bounds the window and the broadcast.
-    parts = (
-        local.where("_at_edge")
-        .groupBy("_group", "_piece")
-        .agg(F.max("_row").alias("_rows"), *(F.max_by(column, "_row").alias(column) for column in previous))
-    )
-    across_pieces = Window.partitionBy("_group").orderBy("_piece")
-    carried = parts.select(
-        "_group",
-        "_piece",
-        (F.sum("_rows").over(across_pieces) - F.col("_rows")).alias("_rows_before"),
-        *(F.lag(column).over(across_pieces).alias(f"_carried_{column}") for column in previous),
+    # Only a piece's first group can have begun in an earlier piece, so at most one row per piece is broadcast.
+    across_parts = Window.partitionBy("_group").orderBy("_piece")
+    carried = (
+        local.where("_ends_part")
+        .select(
+            "_group",
+            "_piece",
+            (F.sum("_row").over(across_parts) - F.col("_row")).alias("_rows_before"),
+            *(F.lag(column).over(across_parts).alias(f"_carried_{column}") for column in previous),
+        )
+        .where("_rows_before > 0")
     )
 
     added = [(F.coalesce("_rows_before", F.lit(0)) + F.col("_row")).alias(position)] if position else []

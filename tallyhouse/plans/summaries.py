@@ -35,15 +35,8 @@ def facts_per_name(warehouse: Warehouse) -> DataFrame:
 
 def births_per_range(warehouse: Warehouse, name: str) -> DataFrame:
     """For every range of a partitioned detail, also an empty one: its rows, names, and span of stamps and ids."""
-    by_name = read_ranges(warehouse, name).groupBy("partition_id", "first_name_id").agg(*_birth_spans())
-    filled = by_name.groupBy("partition_id").agg(
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("name_ids"),
-        F.min("first_stamp").alias("first_stamp"),
-        F.max("last_stamp").alias("last_stamp"),
-        F.min("first_birth_id").alias("first_birth_id"),
-        F.max("last_birth_id").alias("last_birth_id"),
-    )
+    name_ids = F.count_distinct("first_name_id").alias("name_ids")
+    filled = read_ranges(warehouse, name).groupBy("partition_id").agg(_row_count(), name_ids, *_birth_spans())
     range_count = len(boundaries_of(warehouse.table(name))) + 1
     every_range = warehouse.spark.range(1, range_count + 1).select(F.col("id").cast("int").alias("partition_id"))
     return every_range.join(filled, "partition_id", "left").fillna(0, ["row_count", "name_ids"])
@@ -51,13 +44,13 @@ def births_per_range(warehouse: Warehouse, name: str) -> DataFrame:
 
 def spans_per_range(warehouse: Warehouse, name: str) -> DataFrame:
     """For the ranges of a partitioned detail that hold rows: their number, and their span of stamps and ids."""
-    return read_ranges(warehouse, name).groupBy("partition_id").agg(*_birth_spans())
+    return read_ranges(warehouse, name).groupBy("partition_id").agg(_row_count(), *_birth_spans())
 
 
 def births_per_report_year(births: DataFrame) -> DataFrame:
     """What shows lost, doubled or misnumbered births in each report year, and how many spill into a later year."""
     spilled = F.count_if(F.year("birth_stamp") > F.col("report_year")).alias("spilled_rows")
-    blocks = id_blocks(births, "birth_id", ["report_year"], *_birth_spans()[1:], spilled)
+    blocks = id_blocks(births, "birth_id", ["report_year"], *_birth_spans(), spilled)
     return blocks.groupBy("report_year").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("distinct_ids").alias("distinct_ids"),
@@ -99,9 +92,12 @@ def numbers_per_block(numbers: DataFrame, block_size: int = 10_000) -> DataFrame
     )
 
 
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")
+
+
 def _birth_spans() -> list[Column]:
     return [
-        F.count("*").alias("row_count"),
         F.min("birth_stamp").alias("first_stamp"),
         F.max("birth_stamp").alias("last_stamp"),
         F.min("birth_id").alias("first_birth_id"),

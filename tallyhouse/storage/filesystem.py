@@ -18,6 +18,10 @@ class Folder:
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path_class = self._hadoop.Path
         self._fs = self._resolve("").getFileSystem(self._conf)
+        self._is_local = self._fs.getUri().getScheme() == "file"
+        if self._is_local:
+            # Hadoop's local checksums are separate files, which would make a rename two steps.
+            self._fs = self._hadoop.FileSystem.getLocal(self._conf).getRaw()
 
     @property
     def uri(self) -> str:
@@ -60,11 +64,16 @@ class Folder:
             stream.write(bytearray(json.dumps(content, indent=2).encode()))
         finally:
             stream.close()
+        self._rename_over(draft, self._resolve(name))
+
+    def _rename_over(self, source, target) -> None:
+        """Replace a file in one step. Only on a local disk does a plain rename do that."""
+        if self._is_local and self._fs.rename(source, target):
+            return
         rename = self._hadoop.Options.Rename
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        context.rename(draft, self._resolve(name), options)
+        self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf).rename(source, target, options)
 
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")
