@@ -42,7 +42,8 @@ def forecast_name_counts(year_facts: DataFrame, target_year: int = LAST_YEAR) ->
         )
     )
     steps = steps.withColumn("features", array_to_vector(F.array(*_features())))
-    past, latest = steps.where(F.col("report_year") < target_year - 1), steps.where(F.col("report_year") == target_year - 1)
+    past = steps.where(F.col("report_year") < target_year - 1)
+    latest = steps.where(F.col("report_year") == target_year - 1)
 
     if past.count() < MIN_TRAINING_ROWS:
         changes = latest.withColumn("prediction", F.lit(0.0))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +59,7 @@ def frequent_names(births: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     candidates = births.freqItems(["first_name_id"], min_share / 2).first()[0]
     counts = births.where(F.col("first_name_id").isin(candidates)).groupBy("first_name_id")
-    # Rounded down, so that a name exactly at the share is never lost to floating-point error.
-    min_births = int(min_share * births.count())
+    min_births = ceil(Fraction(str(min_share)) * births.count())
     return counts.agg(F.count("*").alias("approx_births")).where(F.col("approx_births") >= min_births)
 
 

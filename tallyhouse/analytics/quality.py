@@ -7,6 +7,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.facts import reported
+from tallyhouse.functions.text import name_key, text_length
+from tallyhouse.model import STATE_FACTS
 from tallyhouse.operators import constraints
 from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.names import with_name_key
@@ -83,6 +86,53 @@ def dropped_state_names(national_rows: DataFrame, state_rows: DataFrame) -> Data
     return by_name.join(national_names, "name_key", "left_anti")
 
 
+def truncated_state_names(national_rows: DataFrame, state_rows: DataFrame) -> DataFrame:
+    """The dropped state names that look like a longer national name cut to the state files' narrower column.
+
+    ``full_name_key`` is that name where only one fits; otherwise ``candidates`` says how many do.
+    """
+    width = STATE.widths["first_name"]
+    national = with_name_key(national_rows.where(text_length("first_name") >= width))
+    by_cut = national.groupBy(name_key(F.left("first_name", F.lit(width))).alias("cut_key")).agg(
+        F.count_distinct("name_key").alias("candidates"), F.min("name_key").alias("full_key")
+    )
+    cut = (
+        state_rows.groupBy(name_key("first_name").alias("name_key"))
+        .agg(F.count("*").alias("row_count"), F.coalesce(F.sum("name_count"), F.lit(0)).alias("total_count"))
+        .join(with_name_key(national_rows).select("name_key").distinct(), "name_key", "left_anti")
+    )
+    full_name_key = F.when(F.col("candidates") == 1, F.col("full_key")).alias("full_name_key")
+    return cut.join(by_cut, F.col("name_key") == F.col("cut_key")).select(*cut.columns, "candidates", full_name_key)
+
+
+def detail_against_facts(births: DataFrame, state_facts: DataFrame) -> DataFrame:
+    """For each year and state, how far a birth detail is from the state fact that it should add up to.
+
+    Births are compared per name and gender, so that a shortfall of one is not hidden by a surplus of another. A
+    birth counts in its ``report_year`` if the detail has that column, and otherwise in the year of its stamp.
+    """
+    if "report_year" not in births.columns:
+        births = births.withColumn("report_year", F.year("birth_stamp"))
+    key = list(STATE_FACTS.key)
+    found = births.where(F.col("report_year").isNotNull()).select(*key)
+    by_key = (
+        union_all([reported(state_facts), found])
+        .groupBy(*key)
+        .agg(
+            F.coalesce(F.sum("name_count"), F.lit(0)).alias("counted"),
+            F.count_if(F.col("name_count").isNull()).alias("found"),
+        )
+    )
+    surplus = F.col("found") - F.col("counted")
+    return by_key.groupBy("report_year", "state_code").agg(
+        F.sum("counted").alias("counted_births"),
+        F.sum("found").alias("detail_births"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_births"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("surplus_births"),
+        F.count_if(surplus != 0).alias("differing_keys"),
+    )
+
+
 def _check_feeds(
     national_rows: DataFrame, state_rows: DataFrame, check: Callable[[Feed, DataFrame], DataFrame]
 ) -> DataFrame:

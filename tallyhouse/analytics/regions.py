@@ -83,14 +83,16 @@ def state_signature_names(state_facts: DataFrame, names: DataFrame, limit: int =
     order = [*by_lift, F.desc("births"), "first_name_id"]
     leaders = top_per_group(candidates, ["state_code"], order, limit, "name_rank").join(state_totals, "state_code")
     lift = F.col("births") / F.col("state_births") / (F.col("name_births") / all_births)
-    return with_spelling(leaders.select("state_code", "name_rank", "first_name_id", "births", lift.alias("lift")), names)
+    signatures = leaders.select("state_code", "name_rank", "first_name_id", "births", lift.alias("lift"))
+    return with_spelling(signatures, names)
 
 
 def state_similarity(state_facts: DataFrame) -> DataFrame:
     """For each decade and every two states that share a name, the cosine of their counts per name."""
     products = dot_products(_by_decade(state_facts), "decade", "state_code", "first_name_id", "name_count")
     squared_norm = F.max(F.when(F.col("vector_a") == F.col("vector_b"), F.col("dot")))
-    norm_a, norm_b = (F.sqrt(squared_norm.over(Window.partitionBy("decade", side))) for side in ("vector_a", "vector_b"))
+    norm_a = F.sqrt(squared_norm.over(Window.partitionBy("decade", "vector_a")))
+    norm_b = F.sqrt(squared_norm.over(Window.partitionBy("decade", "vector_b")))
     return products.select(
         "decade",
         F.col("vector_a").alias("state_a"),

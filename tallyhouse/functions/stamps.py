@@ -32,8 +32,14 @@ def birth_stamp(year: Column, number: Column, step: Fraction = BIRTH_STEP_MINUTE
     return F.timestamp_add("MINUTE", minute_offset(number, step), year_start(year))
 
 
+def births_within_year(year: Column, step: Fraction = BIRTH_STEP_MINUTES) -> Column:
+    """The highest number whose ``birth_stamp`` still falls into ``year``."""
+    minutes = F.dayofyear(F.make_date(year, F.lit(12), F.lit(31))) * (24 * 60)
+    return divide_whole(minutes * step.denominator - 1, step.numerator)
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
-    """Whole seconds from one stamp to another; negative if they are the other way round."""
+    """Whole seconds from one stamp to another; negative if ``later`` is in fact earlier."""
     return (later - earlier).cast("long")
 
 

@@ -37,7 +37,12 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str, tasks:
 
 
 def expand_with_positions(
-    scratch: Scratch, counts: DataFrame, period: str, count: str, tie_order: Sequence[str], derived: Mapping[str, Column]
+    scratch: Scratch,
+    counts: DataFrame,
+    period: str,
+    count: str,
+    tie_order: Sequence[str],
+    derived: Mapping[str, Column],
 ) -> tuple[DataFrame, list[PeriodSize]]:
     """Expand each count c into rows with ``number`` 1 to c, and give all rows a dense ``position`` from 1.
 
@@ -101,7 +106,8 @@ def _bands(counts: DataFrame, period: str, count: str, sizes: Sequence[PeriodSiz
         ranks_so_far += size.counts
     next_smaller = F.lead(count, 1, 0).over(Window.partitionBy(period).orderBy(F.desc(count)))
     histogram = count_histogram(counts, [period], count).withColumn("_first_number", next_smaller + 1)
-    return histogram.join(inline_table(counts.sparkSession, period_ends, f"`{period}` int, _end bigint"), period).select(
+    ends = inline_table(counts.sparkSession, period_ends, f"`{period}` int, _end bigint")
+    return histogram.join(ends, period).select(
         period,
         "_first_number",
         count,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tallyhouse.model import NAME_IDS, STATE_FACTS, STATES, YEAR_FACTS
 from tallyhouse.plans.names import assign_ids, with_name_key
 from tallyhouse.plans.publishing import publish, quarantine
 from tallyhouse.session import run_together
+from tallyhouse.storage.filesystem import Folder
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
@@ -29,8 +31,9 @@ def rekey_warehouse(target: Warehouse, names: DataFrame, year_facts: DataFrame,
     """Fold names that are stored twice, number all from 1 in name order, and write both facts with the new ids.
 
     Fact rows that come to share a key are added up, so counts widen to 64 bits. Rows with an id that ``names``
-    lacks are quarantined. ``target`` should not be the warehouse that the tables come from.
+    lacks are quarantined.
     """
+    _require_elsewhere(target, names)
     with Scratch(target.spark) as scratch:
         old_names = with_name_key(names).withColumnRenamed("first_name_id", "old_id")
         folded = old_names.groupBy("name_key").agg(F.min(F.rtrim("first_name")).alias("first_name"))
@@ -69,9 +72,17 @@ def sample_warehouse(
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
+    _require_elsewhere(target, names)
     is_drawn = F.pmod(F.xxhash64(F.lit(seed), "first_name_id"), F.lit(_LOTS)) < round(share * _LOTS)
     chosen = names.where(is_drawn)
     contents = [(STATES, states), (NAME_IDS, chosen)]
     for table, facts in ((YEAR_FACTS, year_facts), (STATE_FACTS, state_facts)):
         contents.append((table, facts.where(is_drawn).join(chosen, "first_name_id", "left_semi")))
     publish(target, contents)
+
+
+def _require_elsewhere(target: Warehouse, names: DataFrame) -> None:
+    """Refuse to write over the very tables that are being read."""
+    sources = [Folder(target.spark, unquote(file)).uri for file in names.inputFiles()[:1]]
+    if any(source.startswith(f"{target.folder.uri}/") for source in sources):
+        raise ValueError("the new warehouse needs a folder other than the one it is made from")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ranges import yearly_boundaries
-from tallyhouse.functions.stamps import birth_stamp
+from tallyhouse.functions.stamps import birth_stamp, births_within_year
 from tallyhouse.model import (
     BIRTH_BOUNDARIES,
     FIRST_DETAIL_YEAR,
@@ -50,7 +50,7 @@ def expand_births(
     mistyped and gives that many births. The births can be read as long as ``scratch`` exists.
     """
     counts = state_facts.where("name_count >= 1").select(
-        *STATE_FACTS.key, F.least("name_count", F.lit(max_per_count)).alias("name_count")
+        *STATE_FACTS.key, F.least("name_count", F.lit(max_per_count)).cast("int").alias("name_count")
     )
     rows, sizes = expand_with_positions(
         scratch,
@@ -66,6 +66,26 @@ def expand_births(
     return Expansion(by_dense_id(births, "birth_id", first_id, total), births_by_year, first_id + total)
 
 
+def preview_expansion(state_facts: DataFrame, max_per_count: int = MAX_BIRTHS_PER_COUNT) -> DataFrame:
+    """What expanding each report year would give, worked out from the counts alone.
+
+    ``spilled_births`` would be stamped in a later year and ``births_cut_off`` lie beyond ``max_per_count``. Either
+    points at mistyped counts, which are cheaper to correct before the expansion than after it.
+    """
+    year, births = F.col("report_year"), F.least("name_count", F.lit(max_per_count))
+    return (
+        state_facts.where("name_count >= 1")
+        .groupBy(year)
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.sum(births).alias("births"),
+            F.sum(F.greatest(births - births_within_year(year), F.lit(0))).alias("spilled_births"),
+            F.sum(F.col("name_count") - births).alias("births_cut_off"),
+            birth_stamp(year, F.max(births)).alias("last_stamp"),
+        )
+    )
+
+
 def check_birth_key(births: DataFrame) -> None:
     require_unique_ids(births, *STAMPED_BIRTHS.key)
 
@@ -84,7 +104,12 @@ def load_birth_detail(
 
 
 def write_detail(
-    warehouse: Warehouse, log: RunLog, state_facts: DataFrame, first_year: int, last_year: int, namespace: str = "detail"
+    warehouse: Warehouse,
+    log: RunLog,
+    state_facts: DataFrame,
+    first_year: int,
+    last_year: int,
+    namespace: str = "detail",
 ) -> DataFrame:
     """The steps of ``load_birth_detail``, for jobs that keep their own log. All years are expanded in one plan."""
     table = detail_table(first_year, last_year, namespace)

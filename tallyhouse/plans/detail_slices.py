@@ -23,7 +23,8 @@ YEARS_PER_COMMIT = 25
 def adopt_births(warehouse: Warehouse, table: Table, births: DataFrame) -> None:
     """Start the table from births loaded elsewhere. They have no report year, so no later load replaces them."""
     last_id = births.agg(F.coalesce(F.max("birth_id"), F.lit(0))).first()[0]
-    warehouse.write(_growing(table, last_id + 1), births.withColumn("report_year", F.lit(None)), shuffle=False)
+    adopted = births.withColumn("report_year", F.lit(None))
+    warehouse.write(_growing(table, last_id + 1), adopted, shuffle=False, check=_check_ids)
 
 
 def load_detail_years(
@@ -58,12 +59,16 @@ def load_detail_years(
             expansion = expand_births(scratch, state_facts.where(F.col("report_year").isin(*years)), first_id)
             warehouse.replace_slices(table, expansion.births, shuffle=False)
         # Only ids from here on can collide with the new ones, and file statistics skip all the others.
-        require_unique_ids(warehouse.read(table.name).where(F.col("birth_id") >= first_id), "birth_id")
+        _check_ids(warehouse.read(table.name).where(F.col("birth_id") >= first_id))
         complete.update(years)
         table = table.with_properties(complete_years=sorted(complete), next_birth_id=expansion.next_id)
         warehouse.record(table)
     return missing
 
 
+def _check_ids(births: DataFrame) -> None:
+    require_unique_ids(births, "birth_id")
+
+
 def _growing(table: Table, next_id: int) -> Table:
     return table.sliced_by("report_year").with_properties(complete_years=[], next_birth_id=next_id)

@@ -62,4 +62,6 @@ def _expand_and_partition(warehouse: Warehouse, log: RunLog, first_year: int, la
     detail = write_detail(warehouse, log, warehouse.read(STATE_FACTS.name), first_year, last_year)
     log.step("copy into ranges", STAMPED_BIRTHS.name)
     # Id order is nearly time order, so each file of the detail feeds few ranges and the copy needs no shuffle.
-    write_ranges(warehouse, STAMPED_BIRTHS, detail, "birth_stamp", BIRTH_BOUNDARIES, shuffle=False, check=check_birth_key)
+    write_ranges(
+        warehouse, STAMPED_BIRTHS, detail, "birth_stamp", BIRTH_BOUNDARIES, shuffle=False, check=check_birth_key
+    )

@@ -54,7 +54,9 @@ def import_gate(
     return GateOutcome(passed=verdicts.where("verdict != 'ok'").isEmpty(), verdicts=verdicts)
 
 
-def quarantine_bad_lines(warehouse: Warehouse, archives: Mapping[Feed, DataFrame], expected: ExpectedFiles) -> DataFrame:
+def quarantine_bad_lines(
+    warehouse: Warehouse, archives: Mapping[Feed, DataFrame], expected: ExpectedFiles
+) -> DataFrame:
     """Replace the table of archived lines that cannot be loaded, each with its place and the reason."""
     rejected = union_all(
         feed.judge_lines(select_files(archives[feed], names))

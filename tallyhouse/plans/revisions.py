@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import NAMES, STATE_FACTS
 from tallyhouse.operators.constraints import any_null
-from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.editions import replace_years, years_of
 from tallyhouse.plans.names import ids_by_key, refused_rows, to_facts, with_name_key
 from tallyhouse.plans.publishing import quarantine

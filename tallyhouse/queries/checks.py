@@ -40,6 +40,11 @@ def dropped_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dropped_state_names(*read_tables(spark, data_dir, "national_counts", "state_counts"))
 
 
+def truncated_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dropped state names that are longer national names cut to 15 characters."""
+    return quality.truncated_state_names(*read_tables(spark, data_dir, "national_counts", "state_counts"))
+
+
 def spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spellings that a load merges into one name."""
     return spellings.spelling_conflicts(*read_tables(spark, data_dir, "national_counts", "state_counts"))
@@ -50,6 +55,11 @@ def reconcile_state_national(spark: SparkSession, data_dir: str) -> DataFrame:
     return withheld.reconcile(*read_tables(spark, data_dir, "stored_year_facts", "stored_state_facts"))
 
 
+def reconcile_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored births with the state fact, per year and state."""
+    return quality.detail_against_facts(*read_tables(spark, data_dir, "stored_births", "stored_state_facts"))
+
+
 def detail_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every run of unused birth ids."""
     return births.id_gaps(read_table(spark, data_dir, "stored_births"))

@@ -35,6 +35,13 @@ def load_birth_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return births.select(*STATE_FACTS.key, "birth_stamp", "birth_year", "birth_id")
 
 
+def preview_detail_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out what expanding each year from 1966 to 2015 would give, without making a single birth."""
+    state_facts = read_table(spark, data_dir, "stored_state_facts")
+    in_years = F.col("report_year").between(FIRST_DETAIL_YEAR, LAST_DETAIL_YEAR)
+    return detail.preview_expansion(state_facts.where(in_years))
+
+
 def append_detail_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the births of 2016 and 2017 to the stored ones, continuing their ids; return the new ids per stamp."""
     warehouse, table = new_warehouse(spark), detail_table(FIRST_DETAIL_YEAR, LAST_YEAR)
@@ -52,7 +59,8 @@ def append_detail_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_birth_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored births into yearly ranges, keeping their ids."""
     births = read_ranges(_partitioned_births(spark, data_dir), STAMPED_BIRTHS.name)
-    return births.select("birth_id", "birth_stamp", "birth_year", "state_code", "first_name_id", "gender", "partition_id")
+    columns = ["birth_id", "birth_stamp", "birth_year", "state_code", "first_name_id", "gender", "partition_id"]
+    return births.select(*columns)
 
 
 def read_birth_range(

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import NAMES, STATE_FACTS, YEAR_FACTS
-from tallyhouse.plans import intake, staging, star
+from tallyhouse.plans import export, intake, staging, star
 from tallyhouse.plans.names import with_name_key
 from tallyhouse.plans.summaries import facts_per_name, facts_with_name_keys
 from tallyhouse.queries.workspace import line_archives, new_warehouse, unpack_source_files
 from tallyhouse.sources.feeds import NATIONAL, STATE, state_file_names, year_file_names
+from tallyhouse.sources.lines import list_files
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage.scratch import new_folder
 
@@ -60,6 +61,14 @@ def load_state_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("report_year", "state_code", "name_key", "gender", "first_name_id", "name_count")
 
 
+def export_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored national fact out as yearly source files; return what a strict read of them gives."""
+    folder = new_folder(spark, "export")
+    year_facts, names = read_tables(spark, data_dir, "stored_year_facts", "stored_names")
+    export.export_year_files(new_warehouse(spark), year_facts, names, folder)
+    return NATIONAL.read_strictly(spark, folder, list_files(spark, folder))
+
+
 def import_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every expected source file before a strict load."""
     expected = intake.expected_files(read_table(spark, data_dir, "state_list"))

@@ -6,7 +6,8 @@ WITH totals AS (
     GROUP BY 1, 2, 3, 4
 )
 SELECT state_code, decade, gender,
-       row_number() OVER (PARTITION BY state_code, decade, gender ORDER BY births DESC, first_name_id)::INT AS name_rank,
+       row_number() OVER (PARTITION BY state_code, decade, gender ORDER BY births DESC, first_name_id)::INT
+           AS name_rank,
        state_name, first_name_id, first_name, births
 FROM totals JOIN state_list USING (state_code) LEFT JOIN stored_names USING (first_name_id)
 QUALIFY name_rank <= 5

@@ -1,5 +1,6 @@
 WITH years AS (
-    SELECT first_name_id, report_year, sum(if(gender = 'F', name_count, 0)) AS f, sum(if(gender = 'M', name_count, 0)) AS m
+    SELECT first_name_id, report_year,
+           sum(if(gender = 'F', name_count, 0)) AS f, sum(if(gender = 'M', name_count, 0)) AS m
     FROM stored_year_facts
     WHERE name_count >= 1
     GROUP BY 1, 2

@@ -8,7 +8,7 @@ from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.intake import ExpectedFiles
 from tallyhouse.plans.publishing import write_tables
 from tallyhouse.sources.feeds import NATIONAL, STATE, Feed
-from tallyhouse.sources.lines import select_files, unpack_lines
+from tallyhouse.sources.lines import select_files, write_lines
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.scratch import new_folder
 from tallyhouse.storage.table import Table
@@ -34,7 +34,8 @@ def unpack_source_files(spark: SparkSession, data_dir: str, expected: ExpectedFi
     """Unpack the expected files from the data folder's line archives, and return the new source folder."""
     source_dir = new_folder(spark, "source")
     lines = union_all(
-        select_files(read_table(spark, data_dir, f"{feed.file_kind}_file_lines"), names) for feed, names in expected.items()
+        select_files(read_table(spark, data_dir, f"{feed.file_kind}_file_lines"), names)
+        for feed, names in expected.items()
     )
-    unpack_lines(lines, source_dir)
+    write_lines(lines, source_dir, ["line_id"])
     return source_dir

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import parse_int32
@@ -54,9 +54,12 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_fields")
 
 
-def read_delimited(spark: SparkSession, paths: str | list[str], fields: Sequence[Field]) -> DataFrame:
-    """Read files strictly into typed columns: a missing file raises at once, and a bad line when it is read."""
-    lines = spark.read.text(paths, lineSep="\n").selectExpr("_metadata.file_name", "value AS line_text")
-    problem = F.concat_ws(": ", "file_name", "reason", "line_text")
-    checked = parse_lines(lines, fields).where(F.assert_true(F.col("reason").isNull(), problem).isNull())
-    return checked.select(*(field.name for field in fields))
+def parse_strictly(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add one typed column per field. Any action on the result, even a count, fails at the first bad line."""
+    problem = F.concat_ws(": ", "reason", *lines.columns)
+    return parse_lines(lines, fields).where(F.assert_true(F.col("reason").isNull(), problem).isNull()).drop("reason")
+
+
+def format_line(fields: Sequence[Field]) -> Column:
+    """The line that holds a row's fields."""
+    return F.concat_ws(",", *(field.name for field in fields))

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import name_key
 from tallyhouse.model import FIRST_YEAR, LAST_YEAR
 from tallyhouse.operators.constraints import any_null, any_too_wide
-from tallyhouse.sources.delimited import Field, parse_lines, widths_of
+from tallyhouse.sources.delimited import Field, parse_lines, parse_strictly, widths_of
+from tallyhouse.sources.lines import list_files, read_lines
 from tallyhouse.sources.states import state_codes
 
+YEAR_FILE_FORMAT = "yob%04d.txt"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -43,8 +46,15 @@ class Feed:
 
     def judge_lines(self, lines: DataFrame) -> DataFrame:
         """Add the typed columns of each line, and the ``reason`` why it cannot be loaded, if there is one."""
-        parsed = parse_lines(lines, self.fields)
-        return parsed if self.year in parsed.columns else parsed.withColumn(self.year, file_year("file_name"))
+        return self._with_year(parse_lines(lines, self.fields))
+
+    def read_strictly(self, spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
+        """The typed rows of the named files. A missing file raises at once, and a bad line when it is read."""
+        missing = sorted(set(file_names).difference(list_files(spark, folder)))
+        if missing:
+            raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
+        parsed = parse_strictly(read_lines(spark, folder, file_names), self.fields)
+        return self._with_year(parsed).select(*self.required)
 
     def judge_rows(self, rows: DataFrame) -> DataFrame:
         """Add the ``reason`` why a typed row cannot be loaded, if there is one."""
@@ -67,6 +77,9 @@ class Feed:
             )
         )
 
+    def _with_year(self, parsed: DataFrame) -> DataFrame:
+        return parsed if self.year in parsed.columns else parsed.withColumn(self.year, file_year("file_name"))
+
 
 NATIONAL = Feed(
     name="national",
@@ -79,14 +92,20 @@ NATIONAL = Feed(
 STATE = Feed(
     name="state",
     file_kind="state",
-    fields=(Field("state_code", 2), Field("gender", 1), Field("birth_year"), Field("first_name", 15), Field("name_count")),
+    fields=(
+        Field("state_code", 2),
+        Field("gender", 1),
+        Field("birth_year"),
+        Field("first_name", 15),
+        Field("name_count"),
+    ),
     key=("state_code", "birth_year", "name_key", "gender"),
     year="birth_year",
 )
 
 
 def year_file_names(first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> list[str]:
-    return [f"yob{year}.txt" for year in range(first_year, last_year + 1)]
+    return [YEAR_FILE_FORMAT % year for year in range(first_year, last_year + 1)]
 
 
 def state_file_names(states: DataFrame) -> list[str]:

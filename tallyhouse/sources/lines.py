@@ -19,6 +19,12 @@ from tallyhouse.storage.layout import by_key_range
 _PLAIN_COLUMNS = ["_metadata.file_name AS file_name", "value AS line_text"]
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the source files in a folder, leaving out hidden ones as Spark does."""
+    entries = Folder(spark, folder).children()
+    return [entry.removeprefix("file_name=") for entry in entries if not entry.startswith((".", "_"))]
+
+
 def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
     """The lines of the named files, in one splittable scan. Other files are not opened; a missing one adds nothing."""
     present = set(Folder(spark, folder).children())
@@ -44,8 +50,8 @@ def select_files(lines: DataFrame, file_names: Sequence[str]) -> DataFrame:
     return lines.where(F.col("file_name").isin(list(file_names)))
 
 
-def unpack_lines(archive: DataFrame, folder: str) -> None:
-    """Write the files of a line archive to a new source folder. A large file is written in parallel parts."""
-    order = ["file_name", "line_id"]
-    lines = by_key_range(archive, order, sliced=True).sortWithinPartitions(*order)
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(folder, lineSep="\n")
+def write_lines(lines: DataFrame, folder: str, line_order: Sequence[str]) -> None:
+    """Write lines as the files of a new source folder. A large file is written in parallel parts."""
+    order = ["file_name", *line_order]
+    in_order = by_key_range(lines, order, sliced=True).sortWithinPartitions(*order)
+    in_order.select("file_name", "line_text").write.partitionBy("file_name").text(folder, lineSep="\n")

@@ -26,7 +26,13 @@ _INPUTS = [
     Table("state_file_lines", _LINE_COLUMNS),
     Table(
         "national_counts",
-        {"first_name": "string", "gender": "string", "name_count": "int", "report_year": "int", "source_file": "string"},
+        {
+            "first_name": "string",
+            "gender": "string",
+            "name_count": "int",
+            "report_year": "int",
+            "source_file": "string",
+        },
     ),
     Table("state_counts", _STATE_COUNT_COLUMNS),
     Table(

@@ -74,14 +74,12 @@ def retire_ranges(warehouse: Warehouse, name: str, before: datetime, archive_nam
     warehouse.recover(name)
     live = warehouse.table(name)
     boundaries = boundaries_of(live)
-    if warehouse.has(archive_name) and before <= boundaries[0]:
-        return
-    if before not in boundaries[1:]:
-        raise ValueError(f"{before} is not a boundary of {name} after its first")
-    archive = live.named(archive_name)
+    if before not in boundaries:
+        raise ValueError(f"{before} is not a boundary of {name}")
     if not warehouse.has(archive_name):
-        warehouse.create(archive)
-    elif warehouse.table(archive_name) != archive:
+        warehouse.create(live.named(archive_name).with_properties(retired_before=before.isoformat()))
+    archive = warehouse.table(archive_name)
+    if archive.properties.get("retired_before") != before.isoformat():
         raise ValueError(f"{archive_name} is already in use")
     for start in warehouse.slices(live):
         if start < _label(before):

@@ -20,8 +20,13 @@ from tallyhouse.storage.layout import by_key_range
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 
-# Version 2 pages delta-encode sorted ids and stamps.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    # Version 2 pages delta-encode sorted ids and stamps.
+    "parquet.writer.version": "v2",
+    # Such rows take a few bits each, so row groups limited only by bytes would be too coarse to split or skip.
+    "parquet.block.row.count.limit": "2000000",
+}
 
 READY, WRITING, UPDATING, DROPPED = "ready", "writing", "updating", "dropped"
 
@@ -162,6 +167,10 @@ class Warehouse:
         """Drop every table but those in ``keep``, including any whose write never finished."""
         self.drop(*(name for name in self._notes() if name not in keep))
 
+    def dropped_paths(self) -> list[str]:
+        """The folders of dropped tables, which nothing reads any more."""
+        return [self.path(name) for name, note in self._notes().items() if note["state"] == DROPPED]
+
     def _scan(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table.name)).select(*table.columns)
 

@@ -15,7 +15,7 @@ from tallyhouse.plans.names import ids_by_key, refused_rows, to_facts
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import NATIONAL, STATE, file_year, state_file_names
 from tallyhouse.sources.lines import select_files
-from tallyhouse.storage.scratch import cached
+from tallyhouse.storage.scratch import cached, materialize
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.sinks import quarantine_batch, start_stream, upsert_batch
@@ -69,7 +69,7 @@ def follow_state_files(
     warehouse: Warehouse, lines: DataFrame, states: DataFrame, names: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the listed states' lines into ``live/state_facts``; quarantine bad lines and names without an id."""
-    ids = ids_by_key(names)
+    ids = materialize(ids_by_key(names))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         judged = STATE.judge_lines(batch)

@@ -44,12 +44,8 @@ def follow_revisions(warehouse: Warehouse, revisions: DataFrame, interval: str |
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        unseen = usable_revisions(judge_revisions(batch)).distinct()
-        if batch_id:
-            seen = warehouse.read(SEEN_REVISIONS.name).where(F.col(BATCH_ID) < batch_id)
-            unseen = unseen.join(seen, "revision_id", "left_anti")
         with Scratch(warehouse.spark) as scratch:
-            unseen = scratch.save(unseen)
+            unseen = scratch.save(_unseen(warehouse, usable_revisions(judge_revisions(batch)), batch_id))
             run_together(
                 warehouse.spark,
                 lambda: upsert_batch(warehouse, LIVE_REVISIONS, batch_id, latest_revisions(unseen), latest_revisions),
@@ -57,3 +53,14 @@ def follow_revisions(warehouse: Warehouse, revisions: DataFrame, interval: str |
             )
 
     return start_stream(revisions, warehouse, "revisions", load, interval)
+
+
+def _unseen(warehouse: Warehouse, revisions: DataFrame, batch_id: int) -> DataFrame:
+    """Each revision that no earlier batch had, once."""
+    if batch_id == 0:
+        return revisions.distinct()
+    # Ids mostly rise, so file statistics skip most earlier batches.
+    lowest_id = revisions.agg(F.min("revision_id")).first()[0]
+    seen = warehouse.read(SEEN_REVISIONS.name).where((F.col(BATCH_ID) < batch_id) & (F.col("revision_id") >= lowest_id))
+    # Sorted ids compress so well that Spark, going by file size, would try to broadcast any number of them.
+    return revisions.distinct().join(seen.hint("merge"), "revision_id", "left_anti")

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.tables import TABLES
 
@@ -17,6 +24,40 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def write_data_folder(folder: Path, rows_by_table: dict[str, list[tuple]]) -> str:
+    """Write every table of a data folder; those not given are empty."""
+    for name, table in TABLES.items():
+        records = [dict(zip(table.columns, row, strict=True)) for row in rows_by_table.get(name, [])]
+        schema = to_arrow_schema(StructType.fromDDL(table.schema))
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, lines_by_file: dict[str, list[str]], line_end: str = "\n") -> str:
+    folder.mkdir(exist_ok=True)
+    for name, lines in lines_by_file.items():
+        (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
+    return str(folder)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *args: True) -> Iterator[None]:
+    """Make the enclosed job die just before a call of ``method`` whose positional arguments satisfy ``when``."""
+    original = getattr(owner, method)
+
+    def stop_or_call(self, *args, **kwargs):
+        if when(*args):
+            raise Stopped("stopped by the test")
+        return original(self, *args, **kwargs)
+
+    with mock.patch.object(owner, method, stop_or_call), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
