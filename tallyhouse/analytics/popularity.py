@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import reported, with_spelling
 from tallyhouse.functions.text import name_key, text_length
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import count_histogram, number_report
 from tallyhouse.storage.scratch import materialize
 
@@ -33,7 +34,7 @@ def top_names_by_year(year_facts: DataFrame, names: DataFrame, limit: int = 10)
     """The names ranked ``limit`` or better in each year and gender, with their share of births. Ties share a rank."""
     facts = reported(year_facts)
     top_counts = materialize(count_histogram(facts, _YEAR_AND_GENDER, "name_count").where(F.col("rows_above") < limit))
-    leaders = facts.join(top_counts, [*_YEAR_AND_GENDER, "name_count"]).select(
+    leaders = lookup(facts, top_counts, [*_YEAR_AND_GENDER, "name_count"]).select(
         *_YEAR_AND_GENDER,
         "first_name_id",
         "name_count",
@@ -54,7 +55,7 @@ def name_rank_history(year_facts: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy("first_name_id", "gender").orderBy("report_year")
     follows_a_year = F.lag("report_year").over(history) + 1 == F.col("report_year")
-    return facts.join(materialize(ranks), [*_YEAR_AND_GENDER, "name_count"]).select(
+    return lookup(facts, materialize(ranks), [*_YEAR_AND_GENDER, "name_count"]).select(
         "report_year",
         "first_name_id",
         "gender",

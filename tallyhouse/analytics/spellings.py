@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import reported
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.names import with_name_key
+from tallyhouse.storage.scratch import materialize
 
 
 def spelling_conflicts(national_rows: DataFrame, state_rows: DataFrame) -> DataFrame:
@@ -15,14 +17,15 @@ def spelling_conflicts(national_rows: DataFrame, state_rows: DataFrame) -> DataF
     uses = national_rows.select("first_name", F.lit(True).alias("is_national")).union(
         state_rows.select("first_name", F.lit(False))
     )
-    spellings = with_name_key(
+    spellings = materialize(
         uses.where(F.col("first_name").isNotNull())
         .groupBy("first_name")
         .agg(F.count_if("is_national").alias("national_rows"), F.count_if(~F.col("is_national")).alias("state_rows"))
+        .transform(with_name_key)
     )
     by_key = spellings.groupBy("name_key").agg(F.min("first_name").alias("smallest"), F.count("*").alias("spellings"))
     is_smallest = (F.col("first_name") == F.col("smallest")).alias("is_smallest")
-    conflicts = spellings.join(by_key.where("spellings > 1"), "name_key")
+    conflicts = lookup(spellings, by_key.where("spellings > 1"), ["name_key"])
     return conflicts.select("first_name", "name_key", "national_rows", "state_rows", is_smallest)
 
 
@@ -34,7 +37,7 @@ def spelling_families(names: DataFrame, year_facts: DataFrame) -> DataFrame:
     keyed = with_name_key(names)
     roots = connected_components(_single_edit_links(keyed.select("name_key").distinct())).toDF("name_key", "root")
     births_by_id = reported(year_facts).groupBy("first_name_id").agg(F.sum("name_count").alias("births"))
-    members = (
+    members = materialize(
         keyed.join(births_by_id, "first_name_id", "left")
         .groupBy("name_key")
         .agg(F.sum("births").alias("births"))
@@ -44,7 +47,7 @@ def spelling_families(names: DataFrame, year_facts: DataFrame) -> DataFrame:
     families = members.groupBy("family_key").agg(
         F.count("*").alias("family_size"), F.coalesce(F.sum("births"), F.lit(0)).alias("family_births")
     )
-    return members.join(families, "family_key").select("name_key", *families.columns)
+    return lookup(members, families, ["family_key"]).select("name_key", *families.columns)
 
 
 def _single_edit_links(keys: DataFrame) -> DataFrame:

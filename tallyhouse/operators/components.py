@@ -2,7 +2,7 @@
 and Beyond" (2014).
 
 The edges never multiply, and in practice the number of passes grows with the logarithm of the longest chain. Each
-step is an aggregate and a join, so a huge component is never gathered in one task.
+step is an aggregate and a balanced lookup, so a huge component is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import Scratch, materialize
 
 
@@ -23,21 +24,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         links = scratch.save(links.where("node != root").distinct())
         while not _forms_stars(links):
-            links = scratch.save(_small_star(_large_star(links)))
+            links = scratch.save(_large_star(links))
+            links = scratch.save(_small_star(links))
         return materialize(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Point each node's larger neighbors at its smallest neighbor. Links always run from larger to smaller."""
-    smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return links.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    """Point each node's larger neighbors at its smallest neighbor or itself. Links run from larger to smaller."""
+    ends = links.select(F.explode(F.array("node", "root")).alias("end"), "root")
+    smallest = ends.groupBy("end").agg(F.min("root")).toDF("root", "smallest")
+    return lookup(links, smallest, ["root"]).select("node", F.col("smallest").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbors at the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(smallest, "node").select(node.alias("node"), F.col("smallest").alias("root")).distinct()
+    return lookup(links, smallest, ["node"]).select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:

@@ -115,7 +115,7 @@ def reload_state_years(warehouse: Warehouse, state_rows: DataFrame, first_year:
         facts, _ = run_together(
             warehouse.spark,
             lambda: scratch.save(to_facts(STATE.counts(judged), ids)),
-            lambda: quarantine(warehouse, "reloaded_state_rows", refused_rows(judged, ids)),
+            lambda: quarantine(warehouse, "reloaded_state_rows", refused_rows(scratch, judged, ids)),
         )
         years = years_of(facts)
         replace_years(warehouse, warehouse.table(STATE_FACTS.name), facts, years)

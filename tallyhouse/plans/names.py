@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import name_key
+from tallyhouse.operators.constraints import orphans
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.storage.scratch import Scratch
 
@@ -48,11 +50,10 @@ def to_facts(counts: DataFrame, ids: DataFrame) -> DataFrame:
     return facts.withColumnRenamed("birth_year", "report_year").drop("name_key", "first_name", "copies")
 
 
-def refused_rows(judged: DataFrame, ids: DataFrame) -> DataFrame:
+def refused_rows(scratch: Scratch, judged: DataFrame, ids: DataFrame) -> DataFrame:
     """The judged rows that do not reach a fact: those with a ``reason``, and good ones whose name has no id."""
     is_good = F.col("reason").isNull()
     good = with_name_key(judged.where(is_good))
-    # The unknown names are found among distinct names. They are usually few, so Spark can broadcast them.
-    unknown_names = good.select("name_key").distinct().join(ids, "name_key", "left_anti")
-    unknown = good.join(unknown_names, "name_key", "left_semi").withColumn("reason", F.lit("unknown_name"))
+    unknown_names = scratch.save(orphans(good, ids, "name_key").select("name_key"))
+    unknown = lookup(good, unknown_names, ["name_key"]).withColumn("reason", F.lit("unknown_name"))
     return judged.where(~is_good).unionByName(unknown.drop("name_key"))

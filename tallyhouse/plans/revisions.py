@@ -66,7 +66,7 @@ def apply_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
         winners, _ = run_together(
             warehouse.spark,
             lambda: scratch.save(to_facts(latest_revisions(usable_revisions(judged)), ids)),
-            lambda: quarantine(warehouse, "revisions", refused_rows(judged, ids)),
+            lambda: quarantine(warehouse, "revisions", refused_rows(scratch, judged, ids)),
         )
         years = years_of(winners)
         revised_years = warehouse.read(table.name).where(F.col("report_year").isin(years))

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import STATE_FACTS
 from tallyhouse.plans.summaries import births_per_group, ids_per_group
 from tallyhouse.queries.workspace import new_warehouse
-from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.storage.scratch import new_folder
+from tallyhouse.sources.tables import TABLES, read_tables, table_path
 from tallyhouse.streaming.births import DAILY_BIRTHS, LIVE_BIRTHS, follow_daily_births, follow_state_counts
 from tallyhouse.streaming.files import LIVE_NAMES, LIVE_STATE_FACTS, follow_state_files, follow_year_files
 from tallyhouse.streaming.inbox import replay
@@ -17,14 +15,14 @@ from tallyhouse.streaming.revisions import LIVE_REVISIONS, follow_revisions
 
 def stream_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the names' years and totals current as national files arrive."""
-    warehouse, lines = new_warehouse(spark), _replay(spark, data_dir, "year_file_lines", "file_name", "line_id")
+    warehouse, lines = new_warehouse(spark), _replay(spark, data_dir, "year_file_lines")
     follow_year_files(warehouse, lines).awaitTermination()
     return warehouse.read(LIVE_NAMES.name)
 
 
 def stream_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load state files into a state fact as they arrive, looking names up in the stored dimension."""
-    warehouse, lines = new_warehouse(spark), _replay(spark, data_dir, "state_file_lines", "file_name", "line_id")
+    warehouse, lines = new_warehouse(spark), _replay(spark, data_dir, "state_file_lines")
     follow_state_files(warehouse, lines, *read_tables(spark, data_dir, "state_list", "stored_names")).awaitTermination()
     return warehouse.read(LIVE_STATE_FACTS.name).drop(LIVE_STATE_FACTS.slice_by)
 
@@ -32,14 +30,14 @@ def stream_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest correction of every state count from a feed with late and repeated deliveries."""
     warehouse = new_warehouse(spark)
-    follow_revisions(warehouse, _replay(spark, data_dir, "count_revisions", "revision_id")).awaitTermination()
+    follow_revisions(warehouse, _replay(spark, data_dir, "count_revisions")).awaitTermination()
     return warehouse.read(LIVE_REVISIONS.name).drop(LIVE_REVISIONS.slice_by)
 
 
 def stream_expand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand state counts into births as they arrive; return the births per year, state and gender."""
     warehouse = new_warehouse(spark)
-    follow_state_counts(warehouse, _replay(spark, data_dir, STATE_FACTS.name, *STATE_FACTS.key)).awaitTermination()
+    follow_state_counts(warehouse, _replay(spark, data_dir, "stored_state_facts")).awaitTermination()
     births, group = warehouse.read(LIVE_BIRTHS.name), ["birth_year", "state_code", "gender"]
     totals = births_per_group(births, group).join(ids_per_group(births, group), group)
     return totals.select(*group, "births", "distinct_ids", "distinct_names", "last_stamp")
@@ -48,9 +46,9 @@ def stream_expand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_births(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily birth counts current while births arrive in load order, some of them years late."""
     warehouse = new_warehouse(spark)
-    follow_daily_births(warehouse, _replay(spark, data_dir, "stored_births", "birth_id")).awaitTermination()
+    follow_daily_births(warehouse, _replay(spark, data_dir, "stored_births")).awaitTermination()
     return warehouse.read(DAILY_BIRTHS.name)
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str, *arrival_order: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name), new_folder(spark, "inbox"), list(arrival_order))
+def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, name), TABLES[name].schema)

@@ -56,6 +56,16 @@ def inline_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate: the size of the files for a stored table, and far too much after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's helpers along with the tasks that call them, so executors need not have this library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -44,9 +44,13 @@ _INPUTS = [
 TABLES = {table.name: table for table in [*_INPUTS, STATES, NAME_IDS, YEAR_FACTS, STATE_FACTS, BIRTHS, LOAD_LOG]}
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = TABLES[name]
-    return spark.read.schema(table.schema).parquet(f"{data_dir}/{name}.parquet").select(*table.columns)
+    return spark.read.schema(table.schema).parquet(table_path(data_dir, name)).select(*table.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

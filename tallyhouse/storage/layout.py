@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import divide_whole
+from tallyhouse.session import estimated_bytes
 
 MAX_ROWS_PER_TASK = 16_000_000
 MIN_ROWS_PER_TASK = 50_000
@@ -28,7 +29,7 @@ def by_key_range(rows: DataFrame, order: Sequence[str], sliced: bool = False) ->
     A large slice spans many ranges. The input split breaks ties, so that even copies of one key can be divided.
     """
     keys = [*order, F.spark_partition_id()]
-    if sliced and _estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+    if sliced and estimated_bytes(rows) <= SMALL_WRITE_BYTES:
         # Left alone, adaptive execution gives a small write to one task, which then opens every slice in turn.
         return rows.repartitionByRange(SMALL_WRITE_TASKS, *keys)
     return rows.repartitionByRange(*keys)
@@ -40,7 +41,3 @@ def by_dense_id(rows: DataFrame, id_column: str, first_id: int, row_count: int)
     ids_per_task = max(1, ceil(row_count / tasks))
     task = divide_whole(F.col(id_column) - first_id, ids_per_task)
     return rows.repartitionById(tasks, task.cast("int"))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -15,7 +15,7 @@ from tallyhouse.plans.names import ids_by_key, refused_rows, to_facts
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import NATIONAL, STATE, file_year, state_file_names
 from tallyhouse.sources.lines import select_files
-from tallyhouse.storage.scratch import cached, materialize
+from tallyhouse.storage.scratch import Scratch, cached, materialize
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.sinks import quarantine_batch, start_stream, upsert_batch
@@ -73,13 +73,17 @@ def follow_state_files(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         judged = STATE.judge_lines(batch)
-        refused = _refused(refused_rows(judged, ids), batch)
-        with cached(to_facts(STATE.counts(judged), ids)) as facts:
-            run_together(
-                warehouse.spark,
-                lambda: _keep_largest_counts(warehouse, LIVE_STATE_FACTS, facts, batch_id),
-                lambda: quarantine_batch(warehouse, "live_state_lines", batch_id, refused),
-            )
+        with Scratch(warehouse.spark) as scratch:
+
+            def upsert() -> None:
+                facts = scratch.save(to_facts(STATE.counts(judged), ids))
+                _keep_largest_counts(warehouse, LIVE_STATE_FACTS, facts, batch_id)
+
+            def quarantine() -> None:
+                refused = _refused(refused_rows(scratch, judged, ids), batch)
+                quarantine_batch(warehouse, "live_state_lines", batch_id, refused)
+
+            run_together(warehouse.spark, upsert, quarantine)
 
     return start_stream(select_files(lines, state_file_names(states)), warehouse, "state_files", load, interval)
 

@@ -5,23 +5,25 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tallyhouse.storage.layout import task_count
+from tallyhouse.storage.scratch import new_folder
 
 REPLAY_BATCHES = 3
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
+    """The rows of the Parquet files in a folder, as the files arrive."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, folder: str, arrival_order: list[str], batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Feed a stored table through a streaming job, as for a backfill: deliver it to a new folder and stream that.
+def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Feed a stored table through a streaming job in ``batches`` or a few more batches, as for a backfill.
 
-    Each file is one stretch of ``arrival_order``. The number of files grows with the table, that of batches does not.
+    A table of many files is streamed where it lies. One of too few is first cut into more, in the shared folder.
     """
-    spark = rows.sparkSession
-    files_per_batch = task_count(spark, ceil(rows.count() / batches))
-    rows.repartitionByRange(batches * files_per_batch, *arrival_order).write.parquet(folder)
-    return stream_parquet(spark, folder, rows.schema, files_per_batch)
+    rows = spark.read.schema(schema).parquet(path)
+    if len(rows.inputFiles()) < batches:
+        path = new_folder(spark, "inbox")
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+    return stream_parquet(spark, path, schema, max(1, len(rows.inputFiles()) // batches))

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             # Keep even tiny inputs in several partitions, so that the code that links partitions is exercised.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            # Some tests take shuffle output away far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )

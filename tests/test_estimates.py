@@ -36,10 +36,7 @@ def births_by(column, folder):
 
 
 def test_distinct_name_estimates_are_within_five_percent(spark, folder):
-    sql = """
-        SELECT state_code, year(birth_stamp)::INT AS birth_year, count(*) AS births, count(DISTINCT first_name_id)
-        FROM stored_births WHERE birth_stamp IS NOT NULL GROUP BY CUBE (1, 2) HAVING count(*) > 0
-    """
+    sql = statement("parts/exact_distinct_names")
     exact = sorted((tuple(row.values()) for row in run_sql(sql, folder).to_pylist()), key=nulls_first)
     for estimated, true in zip(rows_of(models.approx_distinct_names(spark, folder)), exact, strict=True):
         assert estimated[:3] == true[:3]
@@ -110,12 +107,7 @@ def test_clusters_are_settled_and_explain_half_the_variance(spark, folder):
 
 
 def test_gender_labels_and_probabilities(spark, folder):
-    sql = f"""
-        SELECT name_key, if(sum(signed) > 0, 'F', 'M') AS main_gender, min(report_year) < 1970 AS is_training
-        FROM (SELECT *, if(gender = 'F', name_count, -name_count) AS signed FROM ({POSITIVE_COUNTS}))
-        JOIN ({statement("parts/keyed_names")}) USING (first_name_id)
-        WHERE gender IN ('F', 'M') GROUP BY name_key HAVING sum(signed) <> 0
-    """
+    sql = statement("parts/main_genders")
     scored = models.predict_name_gender(spark, folder)
     assert_matches_sql(scored.select("name_key", "main_gender", "is_training"), sql, folder)
     for name in scored.collect():
@@ -143,11 +135,7 @@ def test_gender_can_be_learned_from_one_name(table):
 
 
 def test_forecast_rows_and_range(spark, folder):
-    sql = f"""
-        SELECT first_name_id, gender, max(name_count) FILTER (report_year = 2016) AS last_count,
-               coalesce(max(name_count) FILTER (report_year = 2017), 0) AS actual_count
-        FROM ({POSITIVE_COUNTS}) GROUP BY 1, 2 HAVING last_count IS NOT NULL
-    """
+    sql = statement("parts/last_and_actual_counts")
     result = models.forecast_name_counts(spark, folder)
     assert_matches_sql(result.drop("predicted_count"), sql, folder)
     assert all(0 <= row.predicted_count < np.inf for row in result.collect())
@@ -166,19 +154,9 @@ def test_forecast_beats_the_last_count_without_seeing_its_target(spark):
 
 
 def test_withheld_estimates_fill_the_remainder_in_the_silent_states(spark, folder):
-    sql = f"""
-        WITH published AS (SELECT * FROM stored_state_facts WHERE name_count >= 1), gaps AS (
-            SELECT report_year, first_name_id, gender, n.name_count - coalesce(sum(p.name_count), 0)::BIGINT AS rest,
-                   (SELECT count(*) FROM state_list) - count(state_name) AS silent
-            FROM ({POSITIVE_COUNTS}) AS n
-            LEFT JOIN published AS p USING (report_year, first_name_id, gender) LEFT JOIN state_list USING (state_code)
-            WHERE report_year IN (SELECT report_year FROM published)
-            GROUP BY 1, 2, 3, n.name_count
-        )
-        SELECT *, least(rest, 4 * silent)::DOUBLE AS total FROM gaps WHERE rest > 0 AND silent > 0
-    """
+    sql = statement("parts/withheld_totals")
     estimates = models.estimate_withheld_counts(spark, folder)
-    totals = estimates.groupBy("report_year", "first_name_id", "gender", F.col("remainder").alias("rest"))
+    totals = estimates.groupBy("report_year", "first_name_id", "gender", "remainder")
     assert_matches_sql(totals.agg(F.count("*").alias("silent"), F.sum("estimated_count").alias("total")), sql, folder)
     assert estimates.where("estimated_count <= 0 OR estimated_count > 4").isEmpty()
     published = read_table(spark, folder, STATE_FACTS.name).where("name_count >= 1")
@@ -206,12 +184,7 @@ def test_withheld_estimates_beat_an_even_split_on_counts_that_were_hidden(spark,
 
 
 def test_the_audit_log_has_a_dated_entry_per_expected_file(spark, folder):
-    sql = f"""
-        SELECT file_name, place AS log_id, '(ver 1_300) ' || file_name AS log_entry,
-               if(place <= 138, (SELECT count(*) FROM year_file_lines AS l WHERE l.file_name = f.file_name),
-                  (SELECT count(*) FROM state_file_lines AS l WHERE l.file_name = f.file_name)) AS line_count
-        FROM ({statement("parts/expected_files")}) AS f
-    """
+    sql = statement("parts/audit_entries")
     started, audit = log_time(), loading.load_audit(spark, folder)
     assert_matches_sql(audit.drop("log_date"), sql, folder)
     assert all(started <= entry.log_date <= log_time() for entry in audit.collect())
@@ -227,11 +200,7 @@ def test_clustered_files_hold_rising_keys(spark, folder):
 
 
 def test_the_storage_report_counts_rows_and_ranks_sizes(spark, folder):
-    flat = ["state_list", "stored_names", "stored_year_facts", "stored_state_facts"]
-    sql = f"""
-        SELECT 'stored_births' AS table_name, partition_id, count(*) AS row_count
-        FROM ({statement("parts/ranged_births")}) GROUP BY 2
-    """ + "".join(f" UNION ALL SELECT '{name}', 1, count(*) FROM {name} HAVING count(*) > 0" for name in flat)
+    sql = statement("parts/partition_row_counts")
     report = maintenance.storage_report(spark, folder)
     assert_matches_sql(report.drop("size_mb", "size_rank"), sql, folder)
     ranked = rows_of(report.select("size_rank", "size_mb"))
@@ -246,15 +215,8 @@ def test_reported_sizes_are_those_of_the_files(warehouse, table):
 
 
 def test_sampled_names_have_the_facts_of_the_full_warehouse(spark, folder):
-    sample = maintenance.sample_warehouse(spark, folder)
-    sql = f"""
-        SELECT n.*, count(name_count) AS national_rows,
-               (SELECT count(*) FROM stored_state_facts AS s WHERE s.first_name_id = n.first_name_id) AS state_rows,
-               coalesce(sum(name_count), 0)::BIGINT AS national_total
-        FROM stored_names AS n LEFT JOIN stored_year_facts USING (first_name_id)
-        WHERE list_contains({[row.first_name_id for row in sample.collect()]}::BIGINT[], n.first_name_id)
-        GROUP BY 1, 2
-    """
-    assert_matches_sql(sample, sql, folder)
-    name_count = read_table(spark, folder, "stored_names").count()
-    assert abs(sample.count() - name_count / 10) <= 1.5 * name_count**0.5
+    sample = maintenance.sample_warehouse(spark, folder).toArrow().to_pylist()
+    everyone = run_sql(statement("parts/facts_per_name"), folder).to_pylist()
+    assert all(name in everyone for name in sample)
+    assert len({name["first_name_id"] for name in sample}) == len(sample)
+    assert abs(len(sample) - len(everyone) / 10) <= 1.5 * len(everyone) ** 0.5

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import constraints, neighbors
+from tallyhouse.operators import constraints, joins, neighbors
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.expansion import CHUNK_SIZE, expand_range, expand_with_positions
 from tallyhouse.operators.gram import dot_products
@@ -69,6 +69,17 @@ def test_computed_positions_equal_those_of_a_sort(spark, table, counts):
     assert actual == [(position, index, 2 * n) for position, (_, n, _, index) in enumerate(births, start=1)]
 
 
+def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEYS", 5)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(9000).selectExpr("CASE WHEN id % 2 = 0 THEN -1 WHEN id > 9 THEN id % 1000 END AS key", "id")
+    sizes = rows.groupBy("key").count().where("key < 900")
+    found = joins.lookup(rows, sizes, ["key"])
+    assert rows_of(found) == rows_of(rows.join(sizes, "key"))
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 1500
+
+
 def test_histogram_gives_ranks_and_totals(table):
     rows = table("key int, size int", (1, 9), (1, 5), (1, 5), (1, 2), (2, 4))
     assert rows_of(count_histogram(rows, ["key"], "size")) == [

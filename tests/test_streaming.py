@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.queries.plain_sql import statement
 from tallyhouse.sources.lines import stream_lines
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.sources.tables import TABLES, read_table, read_tables
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import births, files, revisions
 from tallyhouse.streaming.inbox import replay
@@ -22,8 +22,9 @@ def shuffled(spark, awkward, tmp_path):
     """Replay an awkward table in random order, so that copies of a key fall into different batches."""
 
     def stream(name):
-        rows = read_table(spark, awkward, name).withColumn("arrival", F.rand(1))
-        return replay(rows, str(tmp_path / "inbox"), ["arrival"]).drop("arrival")
+        inbox = str(tmp_path / "inbox")
+        read_table(spark, awkward, name).repartition(3, F.rand(1)).write.parquet(inbox)
+        return replay(spark, inbox, TABLES[name].schema)
 
     return stream
 
