@@ -58,13 +58,13 @@ def rake_state_counts(year_facts: DataFrame, state_facts: DataFrame, sweeps: int
     if sweeps < 1:
         raise ValueError("raking needs at least one sweep")
     name, state = ["first_name_id", "report_year"], ["report_year", "state_code"]
-    national = reported(year_facts).groupBy(*name).agg(F.sum("name_count").alias("national_count"))
+    # Adaptive execution does not size the partitions of cached rows.
+    tasks = task_count(state_facts.sparkSession, state_facts.count())
+    national, by_state = (reported(facts).repartition(tasks, *name) for facts in (year_facts, state_facts))
     cells = (
-        reported(state_facts)
-        .repartition(*name)
-        .groupBy(*name, "state_code")
+        by_state.groupBy(*name, "state_code")
         .agg(F.sum("name_count").alias("published_count"))
-        .join(national, name)
+        .join(national.groupBy(*name).agg(F.sum("name_count").alias("national_count")), name)
         .sortWithinPartitions(*name)
     )
     scaled = F.col("published_count") * F.col("factor")

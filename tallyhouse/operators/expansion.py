@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import divide_whole
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.ranking import count_histogram
 from tallyhouse.session import inline_table, run_together
@@ -25,15 +26,19 @@ class PeriodSize(NamedTuple):
     largest: int
 
 
-def expand_range(rows: DataFrame, first: Column, last: Column, name: str, tasks: int) -> DataFrame:
+def expand_range(
+    rows: DataFrame, first: Column, last: Column, name: str, tasks: int, spread_by: Sequence[Column | str] = ()
+) -> DataFrame:
     """Repeat each row once for every number from ``first`` to ``last``; not at all if that range is empty or null.
 
     Ranges are cut into chunks, which are spread over ``tasks`` before they are expanded. So a huge range is shared
-    by all tasks and never becomes one huge array.
+    by all tasks and never becomes one huge array. Rows that agree in ``spread_by``, by default in everything, have
+    their chunks sent to the same tasks.
     """
     chunks = _each_number(rows, first, last, "_chunk", step=CHUNK_SIZE)
+    spread = chunks.repartition(tasks, *(spread_by or rows.columns), "_chunk")
     chunk_end = F.col("_chunk") + F.least(last - F.col("_chunk"), F.lit(CHUNK_SIZE - 1))
-    return _each_number(chunks.repartition(tasks, *chunks.columns), F.col("_chunk"), chunk_end, name).drop("_chunk")
+    return _each_number(spread, F.col("_chunk"), chunk_end, name).drop("_chunk")
 
 
 def expand_with_positions(
@@ -68,9 +73,16 @@ def expand_with_positions(
         lambda: counts.groupBy(period).agg(F.count("*"), F.sum(count), F.max(count)).collect(),
     )
     sizes = sorted(PeriodSize(*size) for size in sizes)
-    tasks = task_count(spark, sum(size.total for size in sizes))
+    total = sum(size.total for size in sizes)
+    tasks = task_count(spark, total)
     bands = _bands(counts, period, count, sizes)
 
+    def expanded(first: Column, last: Column) -> DataFrame:
+        # Adjacent ranks get adjacent positions. Keeping runs of them together, each worth an eighth of a task at
+        # most, lets a later shuffle by position move few large blocks in place of a tiny one between any two tasks.
+        run = divide_whole(F.col("_rank"), max(1, total // (8 * tasks * CHUNK_SIZE)))
+        return expand_range(ranked, first, last, "number", tasks, spread_by=[run])
+
     def offsets(numbers: DataFrame) -> DataFrame:
         offset = F.col("_base") + (F.col("number") - 1) * F.col("_reaching")
         return numbers.select(period, "number", offset.alias("_offset")).withColumns(dict(derived))
@@ -80,11 +92,11 @@ def expand_with_positions(
     low_end, high_start = F.least(F.col(count), F.lit(CHUNK_SIZE)), F.lit(CHUNK_SIZE + 1)
     low_offsets = offsets(_each_number(bands, F.col("_first_number"), low_end, "number"))
     strategy = "broadcast" if len(sizes) * CHUNK_SIZE <= MAX_BROADCAST_ROWS else "merge"
-    rows = expand_range(ranked, F.lit(1), low_end, "number", tasks).join(low_offsets.hint(strategy), [period, "number"])
+    rows = expanded(F.lit(1), low_end).join(low_offsets.hint(strategy), [period, "number"])
     if any(size.largest > CHUNK_SIZE for size in sizes):
         high_numbers = expand_range(bands, F.greatest("_first_number", high_start), F.col(count), "number", tasks)
-        high_rows = expand_range(ranked, high_start, F.col(count), "number", tasks)
-        rows = rows.unionByName(high_rows.join(offsets(high_numbers).hint("merge"), [period, "number"]))
+        high_rows = expanded(high_start, F.col(count)).join(offsets(high_numbers).hint("merge"), [period, "number"])
+        rows = rows.unionByName(high_rows)
     position = (F.col("_offset") + F.col("_rank")).alias("position")
     return rows.select(*counts.columns, "number", *derived, position), sizes
 

@@ -16,14 +16,16 @@ HOT_KEYS = 10_000
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The inner join of ``rows`` with a ``table`` that has at most one row per key.
 
-    A table under the session's broadcast threshold is broadcast. Of a larger one only the rows of the most frequent
-    keys are, and the rest is shuffled, where no key has more than one row in ``HOT_KEYS``. That reads ``rows`` three
-    times. Adaptive execution alone would not do: it cannot split a key when the other side is an aggregate on it.
+    A table under the session's broadcast threshold is broadcast. Otherwise a key is hot if it has more than one row
+    in ``HOT_KEYS``, so there are fewer than that many. Their part of the table is broadcast and only the other rows
+    are shuffled, at the price of reading ``rows`` again. Adaptive execution alone would not do: it cannot split a
+    key when the other side is an aggregate on that key.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on)
-    hot_keys = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(*on)
-    hot_keys = F.broadcast(materialize(hot_keys))
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    is_hot = F.col("_rows") * HOT_KEYS > counts.agg(F.sum("_rows")).scalar()
+    hot_keys = F.broadcast(materialize(counts.where(is_hot).select(*on)))
     hot = rows.join(F.broadcast(table.join(hot_keys, on, "left_semi")), on)
     return hot.unionByName(rows.join(hot_keys, on, "left_anti").join(table, on))

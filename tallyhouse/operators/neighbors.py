@@ -49,7 +49,9 @@ def nearest_neighbors(vectors: DataFrame, tolerance: float = 0.05, min_share: fl
         if count < 2:
             return inline_table(spark, [], _RESULT)
         exact, found = run_together(
-            spark, lambda: scratch.save(_exact_best(vectors)), lambda: materialize(_search(scratch, vectors, count, 0))
+            spark,
+            lambda: scratch.save(_exact_best(vectors, count)),
+            lambda: materialize(_search(scratch, vectors, count, attempt=0)),
         )
         is_good = F.col("similarity") >= F.col("best") - tolerance
         attempt = 1
@@ -64,7 +66,7 @@ def nearest_neighbors(vectors: DataFrame, tolerance: float = 0.05, min_share: fl
 
 
 def _search(scratch: Scratch, vectors: DataFrame, count: int, attempt: int) -> DataFrame:
-    sample = _draw(vectors, PIVOTS, seed=attempt)
+    sample = _draw(vectors, count, PIVOTS, seed=attempt)
     axes = _axes(sample)
     pivots = _unit_rows(sample, axes)
     # Numbering the pivots by their center of mass puts similar ones next to each other in the sort order.
@@ -92,9 +94,9 @@ def _best_in_block(block: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "neighbor_id": ids[best], "similarity": (rows * rows[best]).sum(axis=1).clip(-1, 1)})
 
 
-def _exact_best(vectors: DataFrame) -> DataFrame:
+def _exact_best(vectors: DataFrame, count: int) -> DataFrame:
     """The ``best`` similarity that any other vector has to each audited one, from one scan."""
-    audited = _draw(vectors, AUDIT_SIZE, seed=-1)
+    audited = _draw(vectors, count, AUDIT_SIZE, seed=-1)
     axes = _axes(audited)
     ids, queries = audited["id"].to_numpy(), _unit_rows(audited, axes)
 
@@ -107,8 +109,10 @@ def _exact_best(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(best_in_batch, "id bigint, best double").groupBy("id").agg(F.max("best").alias("best"))
 
 
-def _draw(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "id")).limit(size).toArrow()
+def _draw(vectors: DataFrame, count: int, size: int, seed: int) -> pa.Table:
+    """``size`` of the ``count`` vectors at random. Only about twice that many leave the scan."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(count))
+    return vectors.where(lot < 2 * size).orderBy(lot, "id").limit(size).toArrow()
 
 
 def _axes(vectors: pa.Table) -> np.ndarray:

@@ -81,8 +81,8 @@ def merge_names(warehouse: Warehouse, national_rows: DataFrame) -> DataFrame:
 def take_in_years(warehouse: Warehouse, national_rows: DataFrame, last_year: int) -> None:
     """Extend the name dimension and the national fact by the years after their last one, up to ``last_year``.
 
-    The result equals a full rebuild, except that old names keep their ids and new ones follow. The dimension goes
-    first, so the fact never holds an id without a name.
+    The result equals a full rebuild, except that old names keep their ids and spellings and new ones follow. The
+    dimension goes first, so the fact never holds an id without a name.
     """
     warehouse.recover(NAMES.name)
     warehouse.recover(YEAR_FACTS.name)

@@ -7,6 +7,7 @@ A source file is either a plain file ``<folder>/<name>`` or, where it is too lar
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +17,25 @@ from tallyhouse.session import inline_table
 from tallyhouse.storage.filesystem import Folder
 from tallyhouse.storage.layout import by_key_range
 
+_PARTS_PREFIX = "file_name="
 _PLAIN_COLUMNS = ["_metadata.file_name AS file_name", "value AS line_text"]
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the source files in a folder, leaving out hidden ones as Spark does."""
-    entries = Folder(spark, folder).children()
-    return [entry.removeprefix("file_name=") for entry in entries if not entry.startswith((".", "_"))]
+def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The source files in a folder, each with the entry that holds it. Hidden ones are left out, as Spark does."""
+    return {
+        unquote(entry.removeprefix(_PARTS_PREFIX)) if entry.startswith(_PARTS_PREFIX) else entry: entry
+        for entry in Folder(spark, folder).children()
+        if not entry.startswith((".", "_"))
+    }
 
 
 def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
     """The lines of the named files, in one splittable scan. Other files are not opened; a missing one adds nothing."""
-    present = set(Folder(spark, folder).children())
-    plain = [f"{folder}/{name}" for name in file_names if name in present]
-    in_parts = [f"{folder}/file_name={name}" for name in file_names if f"file_name={name}" in present]
+    entries = list_files(spark, folder)
+    present = [name for name in file_names if name in entries]
+    plain = [f"{folder}/{name}" for name in present if entries[name] == name]
+    in_parts = [f"{folder}/{entries[name]}" for name in present if entries[name] != name]
     scans = []
     if plain:
         scans.append(spark.read.text(plain, lineSep="\n").selectExpr(*_PLAIN_COLUMNS))

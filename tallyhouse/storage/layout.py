@@ -13,7 +13,7 @@ from tallyhouse.session import estimated_bytes
 
 MAX_ROWS_PER_TASK = 16_000_000
 MIN_ROWS_PER_TASK = 50_000
-SMALL_WRITE_BYTES = 256 * 1024 * 1024
+SMALL_WRITE_BYTES = 64 * 1024 * 1024
 SMALL_WRITE_TASKS = 8
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import FIRST_DETAIL_YEAR, LAST_DETAIL_YEAR, detail_table
 from tallyhouse.plans.detail import expand_births
-from tallyhouse.storage.scratch import Scratch, cached
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.sinks import append_batch, batch_table, is_new_batch, start_stream, upsert_batch
@@ -53,31 +53,27 @@ def follow_state_counts(
 def follow_daily_births(warehouse: Warehouse, births: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the births per day and gender current in ``live/daily_births``.
 
-    There is no watermark, because rows come years late. None is needed: the calendar bounds both state and table.
+    Rows come years late, so no watermark could ever close a day. Each batch is reduced to its days and added to the
+    table, whose size the calendar bounds.
     """
-    days = (
-        births.where(F.col("birth_stamp").isNotNull())
-        .groupBy(F.col("birth_stamp").cast("date").alias("birth_date"), "gender")
-        .agg(
-            F.count("*").alias("births"),
-            F.min("birth_stamp").alias("first_stamp"),
-            F.max("birth_stamp").alias("last_stamp"),
-        )
+    stamp = F.col("birth_stamp")
+    single_births = births.where(stamp.isNotNull()).select(
+        stamp.cast("date").alias("birth_date"),
+        "gender",
+        F.lit(1).alias("births"),
+        stamp.alias("first_stamp"),
+        stamp.alias("last_stamp"),
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed_days:
-            # Spark commits the state only as the batch is computed, so compute it even if the table has it already.
-            changed_days.count()
-            upsert_batch(warehouse, DAILY_BIRTHS, batch_id, changed_days, _newest_totals)
+        upsert_batch(warehouse, DAILY_BIRTHS, batch_id, _add_up_days(batch), _add_up_days)
 
-    return start_stream(days, warehouse, "daily_births", load, interval)
+    return start_stream(single_births, warehouse, "daily_births", load, interval)
 
 
-def _newest_totals(days: DataFrame) -> DataFrame:
-    """A day's totals only ever widen, so the widest are the newest."""
+def _add_up_days(days: DataFrame) -> DataFrame:
     return days.groupBy(*DAILY_BIRTHS.key).agg(
-        F.max("births").alias("births"),
+        F.sum("births").alias("births"),
         F.min("first_stamp").alias("first_stamp"),
         F.max("last_stamp").alias("last_stamp"),
     )

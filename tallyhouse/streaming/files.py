@@ -15,7 +15,7 @@ from tallyhouse.plans.names import ids_by_key, refused_rows, to_facts
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import NATIONAL, STATE, file_year, state_file_names
 from tallyhouse.sources.lines import select_files
-from tallyhouse.storage.scratch import Scratch, cached, materialize
+from tallyhouse.storage.scratch import Scratch, materialize
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.sinks import quarantine_batch, start_stream, upsert_batch
@@ -55,10 +55,10 @@ def follow_year_files(warehouse: Warehouse, lines: DataFrame, interval: str | No
 
     def load(batch: DataFrame, batch_id: int) -> None:
         judged = NATIONAL.judge_lines(batch)
-        with cached(NATIONAL.counts(judged)) as counts:
+        with Scratch(warehouse.spark) as scratch:
             run_together(
                 warehouse.spark,
-                lambda: _take_national_counts(warehouse, counts, batch_id),
+                lambda: _take_national_counts(warehouse, scratch.save(NATIONAL.counts(judged)), batch_id),
                 lambda: quarantine_batch(warehouse, "live_national_lines", batch_id, _refused(judged, batch)),
             )
 

@@ -51,14 +51,14 @@ def test_repeated_keys_keep_the_largest_count_and_the_smallest_spelling(table):
 
 def test_lines_survive_a_round_trip_and_a_large_file_is_written_in_parts(spark, table, tmp_path):
     lines = [("big", f"line {number}") for number in range(500)]
-    lines += [("odd", text) for text in ["", "a\r", "b\rc", "", '"é']]
+    lines += [("odd: 5%*", text) for text in ["", "a\r", "b\rc", "", '"é']]
     folder = tmp_path / "source"
     write_lines(table("year_file_lines", *((n, *line) for n, line in enumerate(lines))), str(folder), ["line_id"])
     write_files(folder, {"plain": ["x"]})
 
-    assert sorted(list_files(spark, str(folder))) == ["big", "odd", "plain"]
+    assert sorted(list_files(spark, str(folder))) == ["big", "odd: 5%*", "plain"]
     assert len(list((folder / "file_name=big").glob("part-*"))) > 1
-    read_back = read_lines(spark, str(folder), ["big", "odd", "plain", "absent"])
+    read_back = read_lines(spark, str(folder), ["big", "odd: 5%*", "plain", "absent"])
     assert rows_of(read_back) == sorted([*lines, ("plain", "x")])
 
 
