@@ -52,6 +52,8 @@ def expand(spark: SparkSession, args: Namespace) -> None:
     """Expand the state fact into one row per birth. After a stop, run it again to resume."""
     warehouse = Warehouse(spark, args.warehouse)
     table = model.detail_table(*args.detail_years)
+    if args.reload_from:
+        detail_slices.reopen_years(warehouse, table.name, args.reload_from)
     detail_slices.load_detail_years(warehouse, table, warehouse.read(model.STATE_FACTS.name), *args.detail_years)
 
 
@@ -145,6 +147,7 @@ _ARGUMENTS = {
     "--states": {"help": "Parquet table of state_code and state_name (default: the US states)"},
     "--file-years": _year_range("national files to load", model.FIRST_YEAR, model.LAST_YEAR),
     "--detail-years": _year_range("years to expand", model.FIRST_DETAIL_YEAR, model.LAST_DETAIL_YEAR),
+    "--reload-from": {"type": int, "metavar": "YEAR", "help": "expand this and the later years again"},
     "--interval": {"help": "keep running and look for files this often, as in '5 minutes'"},
     "--output": {"help": "write the result to this new Parquet folder in place of showing it"},
 }
@@ -152,7 +155,7 @@ _ARGUMENTS = {
 _COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], list[str]] = {
     gate: ["source", "warehouse", "--states", "--file-years"],
     build: ["source", "warehouse", "--states", "--file-years"],
-    expand: ["warehouse", "--detail-years"],
+    expand: ["warehouse", "--detail-years", "--reload-from"],
     partition: ["warehouse", "--detail-years"],
     run_all: ["source", "warehouse", "--states", "--file-years", "--detail-years"],
     add_years: ["rows", "warehouse", "last_year"],

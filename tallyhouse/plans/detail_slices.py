@@ -1,12 +1,13 @@
 """A detail table that grows year by year, and whose load can stop at any point and be resumed.
 
-The table has one slice per report year. Its note records which years are complete and the next free id. A year
-counts only once it is recorded there, so whatever a stopped run left behind is replaced by the next.
+The table has one slice per report year. Its note records the next free id and the complete years, in loading order
+and with their numbers of births. A year counts only once it is recorded there, so whatever a stopped run left behind
+is replaced by the next.
 """
 
 from __future__ import annotations
 
-from itertools import batched
+from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +44,9 @@ def load_detail_years(
     if not warehouse.has(table.name):
         warehouse.require_settled(table.name)
         warehouse.create(_growing(table, next_id=1))
-    table = warehouse.table(table.name)
-    if "complete_years" not in table.properties:
-        raise ValueError(f"{table.name} was not loaded year by year; copy it into a new table with adopt_births")
-
-    complete = set(table.properties["complete_years"])
-    partly_written = set(warehouse.slices(table)) - complete
+    table = _recorded(warehouse, table.name)
+    complete = dict(table.properties["complete_years"])
+    partly_written = set(warehouse.slices(table)).difference(complete)
     if partly_written:
         warehouse.update(table, warehouse.read(table.name).limit(0), slices=partly_written)
 
@@ -60,12 +58,32 @@ def load_detail_years(
             warehouse.replace_slices(table, expansion.births, shuffle=False)
         # Only ids from here on can collide with the new ones, and file statistics skip all the others.
         _check_ids(warehouse.read(table.name).where(F.col("birth_id") >= first_id))
-        complete.update(years)
-        table = table.with_properties(complete_years=sorted(complete), next_birth_id=expansion.next_id)
+        complete |= {year: expansion.births_by_year.get(year, 0) for year in years}
+        table = table.with_properties(complete_years=list(complete.items()), next_birth_id=expansion.next_id)
         warehouse.record(table)
     return missing
 
 
+def reopen_years(warehouse: Warehouse, name: str, from_year: int) -> None:
+    """Have the next load expand ``from_year`` and the later years again, after their counts were corrected.
+
+    A changed count shifts all ids after it, so every year that was loaded later is reopened too.
+    """
+    warehouse.recover(name)
+    table = _recorded(warehouse, name)
+    complete = table.properties["complete_years"]
+    kept = list(takewhile(lambda entry: entry[0] < from_year, complete))
+    next_id = table.properties["next_birth_id"] - sum(births for _, births in complete[len(kept) :])
+    warehouse.record(table.with_properties(complete_years=kept, next_birth_id=next_id))
+
+
+def _recorded(warehouse: Warehouse, name: str) -> Table:
+    table = warehouse.table(name)
+    if "complete_years" not in table.properties:
+        raise ValueError(f"{name} was not loaded year by year; copy it into a new table with adopt_births")
+    return table
+
+
 def _check_ids(births: DataFrame) -> None:
     require_unique_ids(births, "birth_id")
 

@@ -22,10 +22,16 @@ _PLAIN_COLUMNS = ["_metadata.file_name AS file_name", "value AS line_text"]
 
 
 def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The source files in a folder, each with the entry that holds it. Hidden ones are left out, as Spark does."""
+    """The source files in a folder, each with the entry that holds it. Hidden ones are left out, as Spark does.
+
+    A folder that does not exist is an error, so that a mistyped path cannot pass for an empty delivery.
+    """
+    source = Folder(spark, folder)
+    if not source.exists():
+        raise FileNotFoundError(f"source folder {folder} does not exist")
     return {
         unquote(entry.removeprefix(_PARTS_PREFIX)) if entry.startswith(_PARTS_PREFIX) else entry: entry
-        for entry in Folder(spark, folder).children()
+        for entry in source.children()
         if not entry.startswith((".", "_"))
     }
 

@@ -25,7 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tallyhouse/{label}-{uuid4().hex}"
+    return f"{_own_area(spark)}/{label}-{uuid4().hex}"
+
+
+def _own_area(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tallyhouse"
 
 
 @contextmanager
@@ -46,7 +50,8 @@ class Scratch(Folder):
     """A new, uniquely named folder for intermediate tables. As a context manager it removes itself at the end."""
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
-        super().__init__(spark, f"{parent}/{uuid4().hex}" if parent else new_folder(spark, "scratch"))
+        self.name = f"scratch-{uuid4().hex}"
+        super().__init__(spark, f"{parent or _own_area(spark)}/{self.name}")
 
     def __enter__(self) -> Scratch:
         return self

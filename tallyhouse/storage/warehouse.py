@@ -127,7 +127,7 @@ class Warehouse:
         except BaseException:
             journal.discard()
             raise
-        pending = {"rows": f"{journal.path}/rows", "slices": None if slices is None else sorted(slices)}
+        pending = {"rows": f"_pending/{journal.name}/rows", "slices": None if slices is None else sorted(slices)}
         self._set_note(table, UPDATING, pending=pending)
         self.recover(table.name)
         journal.discard()
@@ -138,7 +138,7 @@ class Warehouse:
         if note.get("state") != UPDATING:
             return
         table, slices = Table(**note["table"]), note["pending"]["slices"]
-        rows = self.spark.read.schema(table.schema).parquet(note["pending"]["rows"])
+        rows = self.spark.read.schema(table.schema).parquet(f"{self.folder.path}/{note['pending']['rows']}")
         self._save(table, rows, "static" if slices is None else "dynamic", shuffle=True)
         if slices:
             # Spark replaces only the slices that get rows; the others' new content is empty.

@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
     session = start_session(
         local_cores=4,
         settings={
-            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, which no result may depend on.

@@ -27,6 +27,7 @@ def test_a_warehouse_is_built_maintained_and_queried_from_the_command_line(spark
         ["add-years", parquet("national_counts", ("Al", "M", 9, 1967, "yob1967.txt")), root, "1967"],
         ["reload-years", parquet("state_counts", ("AK", "M", 1967, "Al", 6)), root, "1967", "1967"],
         ["revise", parquet("count_revisions", (1, datetime(2020, 1, 1), "set", "AK", "F", 1966, "Ann", 1)), root],
+        ["expand", root, "--detail-years", "1966", "1967", "--reload-from", "1966"],
         ["follow", "state", source, root],
         ["sizes", root],
     ]
@@ -34,6 +35,7 @@ def test_a_warehouse_is_built_maintained_and_queried_from_the_command_line(spark
     assert "archive/births_before_1970" in capsys.readouterr().out
     assert rows_of(spark.read.parquet(result)) == [("AK", 1966, 1, "Alaska", 2, 2, 1, 1, "Ann")]
     assert rows_of(warehouse.read(STATE_FACTS.name)) == [(1966, "AK", 1, "F", 1, 1), (1967, "AK", 3, "M", 6, None)]
+    assert warehouse.read("detail/births_1966_1967").count() == 7
 
     assert main(["restore", saved, root]) == 0
     assert warehouse.read(NAMES.name).count() == 2

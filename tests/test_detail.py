@@ -7,7 +7,7 @@ from tallyhouse.analytics.quality import detail_against_facts
 from tallyhouse.model import STAMPED_BIRTHS, detail_table
 from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.plans import detail
-from tallyhouse.plans.detail_slices import adopt_births, load_detail_years
+from tallyhouse.plans.detail_slices import adopt_births, load_detail_years, reopen_years
 from tallyhouse.storage.warehouse import Warehouse
 from tests.support import data_files, rows_of, stopped_at
 
@@ -44,7 +44,7 @@ def test_a_count_gives_no_more_births_than_the_limit(scratch, facts):
 
 def test_a_resumed_load_equals_one_that_never_stopped(spark, warehouse, facts, tmp_path):
     expected = rows_of(detail.load_birth_detail(Warehouse(spark, str(tmp_path / "other")), facts, 1966, 1969))
-    with stopped_at(Warehouse, "record", lambda table: 1968 in table.properties["complete_years"]):
+    with stopped_at(Warehouse, "record", lambda table: 1968 in dict(table.properties["complete_years"])):
         load_detail_years(warehouse, DETAIL, facts, 1966, 1969, years_per_commit=2)
     written = data_files(warehouse.path(DETAIL.name))
     complete = {file: time for file, time in written.items() if "=1966" in file or "=1967" in file}
@@ -66,6 +66,17 @@ def test_a_partly_written_year_goes_even_if_the_next_run_loads_others(warehouse,
     assert rows_of(warehouse.read(DETAIL.name).select("report_year", "birth_id")) == [(1967, 1), (1967, 2)]
 
 
+def test_reopened_years_follow_corrected_counts_and_keep_the_ids_dense(warehouse, facts):
+    load_detail_years(warehouse, DETAIL, facts, 1966, 1969)
+    earlier_files = data_files(warehouse.path(DETAIL.name) + "/report_year=1967")
+    corrected = facts.where("report_year != 1968")
+    reopen_years(warehouse, DETAIL.name, 1968)
+    assert load_detail_years(warehouse, DETAIL, corrected, 1966, 1969) == [1968, 1969]
+    rebuilt = detail.load_birth_detail(warehouse, corrected, 1966, 1969, namespace="rebuilt")
+    assert rows_of(warehouse.read(DETAIL.name)) == rows_of(rebuilt)
+    assert data_files(warehouse.path(DETAIL.name) + "/report_year=1967") == earlier_files
+
+
 def test_appended_years_continue_the_ids_and_keep_stored_births_of_those_years(warehouse, table, facts):
     stored = table("stored_births", (2**33, datetime(1967, 5, 5), "AK", 1, "F"), (4, None, "AK", 1, "F"))
     adopt_births(warehouse, DETAIL, stored)

@@ -89,6 +89,13 @@ def test_a_broken_key_leaves_the_earlier_star_schema_and_is_logged(build, wareho
     assert "ConstraintError" in runs[1].last_entry
 
 
+def test_a_mistyped_source_folder_does_not_empty_the_warehouse(spark, build, source, warehouse):
+    build()
+    with pytest.raises(FileNotFoundError):
+        star.build_warehouse(spark, source + "s", warehouse.folder.path)
+    assert rows_of(warehouse.read(NAMES.name)) == DIMENSION
+
+
 def test_a_rerun_after_a_stop_replaces_everything(spark, source, warehouse, states):
     def run(**years):
         files_to_partitions(spark, source, warehouse.folder.path, states=states, **years)
