@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.facts import reported
 from tallyhouse.functions.stamps import decade
 from tallyhouse.operators.neighbors import nearest_neighbors
+from tallyhouse.operators.sets import distinct_values
 from tallyhouse.storage.scratch import materialize
 
 
@@ -41,7 +42,7 @@ def cluster_name_curves(year_facts: DataFrame, clusters: int = 8, seed: int = 0)
         )
     )
     described = ["first_name_id", "total_count", "peak_decade"]
-    decades = sorted(names.select(F.explode(F.map_keys("by_decade"))).agg(F.collect_set("col")).first()[0])
+    decades = distinct_values(names.select(F.explode(F.map_keys("by_decade")).alias("decade")), "decade")
     if not decades:
         return names.select(*described, F.lit(1).alias("cluster_no"))
 

@@ -58,6 +58,7 @@ def sequence_rows(
     local = materialize(
         pieces.select(
             "*",
+            # The constant keeps the struct valid when there are no group columns.
             F.struct(F.lit(0), *group).alias("_group"),
             F.row_number().over(in_part).alias("_row"),
             F.lead("_piece").over(in_part).isNull().alias("_ends_part"),

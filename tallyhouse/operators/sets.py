@@ -1,4 +1,4 @@
-"""Combining tables."""
+"""Set operations on tables."""
 
 from __future__ import annotations
 
@@ -6,8 +6,14 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The sorted non-null values of a column that has few of them, such as a year."""
+    return sorted(rows.agg(F.collect_set(column)).first()[0])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import name_key, text_length
 from tallyhouse.model import FIRST_YEAR, NAMES, STATE_FACTS, YEAR_FACTS
-from tallyhouse.operators.sets import union_all
+from tallyhouse.operators.sets import distinct_values, union_all
 from tallyhouse.plans.names import (
     assign_ids,
     ids_by_key,
@@ -100,7 +100,7 @@ def take_in_years(warehouse: Warehouse, national_rows: DataFrame, last_year: int
         if not uncounted.isEmpty():
             _add_to_dimension(warehouse, scratch, summarize_names(uncounted))
         facts = scratch.save(to_facts(counts, ids_by_key(warehouse.read(NAMES.name))))
-        replace_years(warehouse, warehouse.table(YEAR_FACTS.name), facts, years_of(facts))
+        replace_years(warehouse, warehouse.table(YEAR_FACTS.name), facts, distinct_values(facts, "report_year"))
 
 
 def reload_state_years(warehouse: Warehouse, state_rows: DataFrame, first_year: int, last_year: int) -> list[int]:
@@ -117,15 +117,11 @@ def reload_state_years(warehouse: Warehouse, state_rows: DataFrame, first_year:
             lambda: scratch.save(to_facts(STATE.counts(judged), ids)),
             lambda: quarantine(warehouse, "reloaded_state_rows", refused_rows(scratch, judged, ids)),
         )
-        years = years_of(facts)
+        years = distinct_values(facts, "report_year")
         replace_years(warehouse, warehouse.table(STATE_FACTS.name), facts, years)
     return years
 
 
-def years_of(facts: DataFrame) -> list[int]:
-    return sorted(facts.agg(F.collect_set("report_year")).first()[0])
-
-
 def replace_years(warehouse: Warehouse, table: Table, rows: DataFrame, years: Collection[int]) -> None:
     """Make ``rows`` the whole content of a fact's ``years``. An unsliced fact has to be rewritten entirely."""
     if not years:

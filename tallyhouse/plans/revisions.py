@@ -7,14 +7,29 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import NAMES, STATE_FACTS
 from tallyhouse.operators.constraints import any_null
-from tallyhouse.plans.editions import replace_years, years_of
+from tallyhouse.operators.sets import distinct_values
+from tallyhouse.plans.editions import replace_years
 from tallyhouse.plans.names import ids_by_key, refused_rows, to_facts, with_name_key
 from tallyhouse.plans.publishing import quarantine
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import STATE
 from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
+_FACT_KEY = list(STATE_FACTS.key)
+
+APPLIED_REVISIONS = Table(
+    "applied_revisions",
+    {
+        **{column: STATE_FACTS.columns[column] for column in _FACT_KEY},
+        "issued_at": "timestamp_ntz",
+        "revision_id": "bigint",
+    },
+    key=_FACT_KEY,
+    parents=STATE_FACTS.parents,
+)
+
 _REQUIRED = ["revision_id", "issued_at", "change_kind", "state_code", "gender", "birth_year", "first_name"]
 
 
@@ -55,20 +70,41 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 def apply_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
     """Merge a feed into the state fact: a key's latest revision sets its count or withdraws its row.
 
-    The fact gains a ``revision_id`` column. Revisions that are unusable or name no known name are quarantined.
-    Pass the whole feed, since a revision is weighed only against the others in it; applying it again changes nothing.
+    The fact gains a ``revision_id`` column. Revisions that are unusable or name no known name are quarantined. The
+    winners are remembered in ``applied_revisions``, so a stale revision in a later feed cannot undo a newer one, and
+    applying a feed again changes nothing.
     """
     warehouse.recover(STATE_FACTS.name)
+    warehouse.recover(APPLIED_REVISIONS.name)
     table = warehouse.table(STATE_FACTS.name).with_columns(revision_id="bigint")
     warehouse.record(table)
     judged, ids = judge_revisions(revisions), ids_by_key(warehouse.read(NAMES.name))
     with Scratch(warehouse.spark) as scratch:
         winners, _ = run_together(
             warehouse.spark,
-            lambda: scratch.save(to_facts(latest_revisions(usable_revisions(judged)), ids)),
+            lambda: scratch.save(_not_outdated(warehouse, to_facts(latest_revisions(usable_revisions(judged)), ids))),
             lambda: quarantine(warehouse, "revisions", refused_rows(scratch, judged, ids)),
         )
-        years = years_of(winners)
+        _remember(warehouse, winners)
+        years = distinct_values(winners, "report_year")
         revised_years = warehouse.read(table.name).where(F.col("report_year").isin(years))
-        untouched = revised_years.join(winners, list(table.key), "left_anti")
+        untouched = revised_years.join(winners, _FACT_KEY, "left_anti")
         replace_years(warehouse, table, untouched.unionByName(table.conform(winners.where("NOT is_withdrawn"))), years)
+
+
+def _not_outdated(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
+    """The winners that no remembered revision beats. One that is itself remembered stays, so a rerun completes it."""
+    if not warehouse.has(APPLIED_REVISIONS.name):
+        return winners
+    version = F.struct("issued_at", "revision_id")
+    applied = warehouse.read(APPLIED_REVISIONS.name).select(*_FACT_KEY, version.alias("applied"))
+    is_current = F.col("applied").isNull() | (F.col("applied") <= version)
+    return winners.join(applied, _FACT_KEY, "left").where(is_current).drop("applied")
+
+
+def _remember(warehouse: Warehouse, winners: DataFrame) -> None:
+    if warehouse.has(APPLIED_REVISIONS.name):
+        others = warehouse.read(APPLIED_REVISIONS.name).join(winners, _FACT_KEY, "left_anti")
+        warehouse.update(APPLIED_REVISIONS, others.unionByName(APPLIED_REVISIONS.conform(winners)))
+    else:
+        warehouse.write(APPLIED_REVISIONS, winners)

@@ -12,8 +12,8 @@ from dataclasses import asdict
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyhouse.operators.sets import distinct_values
 from tallyhouse.session import inline_table
 from tallyhouse.storage.filesystem import Folder
 from tallyhouse.storage.layout import by_key_range
@@ -105,9 +105,7 @@ class Warehouse:
 
     def replace_slices(self, table: Table, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Replace the slices that ``rows`` fall into and leave the others' files alone. Safe to repeat."""
-        self.table(table.name)
-        if not table.slice_by:
-            raise ValueError(f"table {table.name} is not sliced")
+        self._require_same_slices(table, sliced=True)
         self._save(table, rows, "dynamic", shuffle)
 
     def update(
@@ -118,7 +116,7 @@ class Warehouse:
         The rows are saved and checked first, and noted together with the table's new properties. From then on the
         update happens exactly once: if it is interrupted, ``recover`` finishes it.
         """
-        self.table(table.name)
+        self._require_same_slices(table, sliced=slices is not None)
         journal = Scratch(self.spark, parent=f"{self.folder.path}/_pending")
         try:
             saved = journal.save(table.conform(rows), "rows")
@@ -142,7 +140,7 @@ class Warehouse:
         self._save(table, rows, "static" if slices is None else "dynamic", shuffle=True)
         if slices:
             # Spark replaces only the slices that get rows; the others' new content is empty.
-            filled = rows.agg(F.collect_set(table.slice_by)).first()[0]
+            filled = distinct_values(rows, table.slice_by)
             for value in set(slices).intersection(self.slices(table)).difference(filled):
                 empty = rows.drop(table.slice_by).limit(0)
                 empty.write.mode("overwrite").parquet(f"{self.folder.path}/{_slice_folder(table, value)}")
@@ -171,6 +169,12 @@ class Warehouse:
         """The folders of dropped tables, which nothing reads any more."""
         return [self.path(name) for name, note in self._notes().items() if note["state"] == DROPPED]
 
+    def _require_same_slices(self, table: Table, sliced: bool) -> None:
+        if self.table(table.name).slice_by != table.slice_by:
+            raise ValueError(f"table {table.name} is stored in another layout")
+        if sliced and not table.slice_by:
+            raise ValueError(f"table {table.name} is not sliced")
+
     def _scan(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table.name)).select(*table.columns)
 

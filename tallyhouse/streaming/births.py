@@ -11,7 +11,7 @@ from tallyhouse.plans.detail import expand_births
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.sinks import append_batch, batch_table, is_new_batch, start_stream, upsert_batch
+from tallyhouse.streaming.sinks import append_batch, batch_table, start_stream, table_after, upsert_batch
 
 LIVE_BIRTHS = batch_table(detail_table(FIRST_DETAIL_YEAR, LAST_DETAIL_YEAR).named("live/births"))
 
@@ -38,16 +38,16 @@ def follow_state_counts(
     """Expand arriving state counts and append their births to ``live/births``, with ids that continue without gaps."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if not is_new_batch(warehouse, LIVE_BIRTHS.name, batch_id):
+        table = table_after(warehouse, LIVE_BIRTHS.name, batch_id)
+        if table is None:
             return
-        table = warehouse.table(LIVE_BIRTHS.name) if batch_id else LIVE_BIRTHS.with_properties(last_batch=-1, next_id=1)
         with Scratch(warehouse.spark) as scratch:
             expansion = expand_births(scratch, batch, first_id=table.properties["next_id"])
             append_batch(warehouse, table, batch_id, expansion.births)
-        warehouse.record(table.with_properties(last_batch=batch_id, next_id=expansion.next_id))
+        warehouse.record(table.with_properties(next_id=expansion.next_id))
 
     in_years = state_facts.where(F.col("report_year").between(first_year, last_year))
-    return start_stream(in_years, warehouse, "state_counts", load, interval)
+    return start_stream(in_years, warehouse, [LIVE_BIRTHS.with_properties(next_id=1)], load, interval)
 
 
 def follow_daily_births(warehouse: Warehouse, births: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -66,9 +66,9 @@ def follow_daily_births(warehouse: Warehouse, births: DataFrame, interval: str |
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(warehouse, DAILY_BIRTHS, batch_id, _add_up_days(batch), _add_up_days)
+        upsert_batch(warehouse, DAILY_BIRTHS.name, batch_id, _add_up_days(batch), _add_up_days)
 
-    return start_stream(single_births, warehouse, "daily_births", load, interval)
+    return start_stream(single_births, warehouse, [DAILY_BIRTHS], load, interval)
 
 
 def _add_up_days(days: DataFrame) -> DataFrame:

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import STATE_FACTS
+from tallyhouse.operators.sets import distinct_values
 from tallyhouse.plans.names import ids_by_key, refused_rows, to_facts
 from tallyhouse.session import run_together
-from tallyhouse.sources.feeds import NATIONAL, STATE, file_year, state_file_names
+from tallyhouse.sources.feeds import NATIONAL, STATE, Feed, file_year, state_file_names
 from tallyhouse.sources.lines import select_files
-from tallyhouse.storage.scratch import Scratch, materialize
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.sinks import quarantine_batch, start_stream, upsert_batch
+from tallyhouse.streaming.sinks import append_batch, batch_table, start_stream, upsert_batch
 
 LIVE_NAMES = Table(
     "live/names",
@@ -49,9 +50,12 @@ LIVE_STATE_FACTS = Table(
     parents=STATE_FACTS.parents,
 )
 
+LIVE_NAME_IDS = Table("live/name_ids", {"name_key": "string", "first_name_id": "bigint"})
+
 
 def follow_year_files(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``live/names`` and ``live/national_counts`` current from a stream of lines, with no fixed last year."""
+    quarantine = _quarantine_table(NATIONAL, lines)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         judged = NATIONAL.judge_lines(batch)
@@ -59,44 +63,47 @@ def follow_year_files(warehouse: Warehouse, lines: DataFrame, interval: str | No
             run_together(
                 warehouse.spark,
                 lambda: _take_national_counts(warehouse, scratch.save(NATIONAL.counts(judged)), batch_id),
-                lambda: quarantine_batch(warehouse, "live_national_lines", batch_id, _refused(judged, batch)),
+                lambda: append_batch(warehouse, quarantine, batch_id, judged.where(F.col("reason").isNotNull())),
             )
 
-    return start_stream(lines.where(file_year("file_name").isNotNull()), warehouse, "year_files", load, interval)
+    year_lines = lines.where(file_year("file_name").isNotNull())
+    return start_stream(year_lines, warehouse, [LIVE_NAMES, LIVE_NATIONAL_COUNTS, quarantine], load, interval)
 
 
 def follow_state_files(
     warehouse: Warehouse, lines: DataFrame, states: DataFrame, names: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert the listed states' lines into ``live/state_facts``; quarantine bad lines and names without an id."""
-    ids = materialize(ids_by_key(names))
+    """Upsert the listed states' lines into ``live/state_facts``; quarantine bad lines and names without an id.
+
+    The dimension ``names`` is read once, when the stream starts.
+    """
+    quarantine = _quarantine_table(STATE, lines)
+    warehouse.write(LIVE_NAME_IDS, ids_by_key(names))
+    ids = warehouse.read(LIVE_NAME_IDS.name)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         judged = STATE.judge_lines(batch)
+        facts = to_facts(STATE.counts(judged), ids)
         with Scratch(warehouse.spark) as scratch:
+            run_together(
+                warehouse.spark,
+                lambda: _keep_largest_counts(warehouse, LIVE_STATE_FACTS, scratch.save(facts), batch_id),
+                lambda: append_batch(warehouse, quarantine, batch_id, refused_rows(scratch, judged, ids)),
+            )
 
-            def upsert() -> None:
-                facts = scratch.save(to_facts(STATE.counts(judged), ids))
-                _keep_largest_counts(warehouse, LIVE_STATE_FACTS, facts, batch_id)
-
-            def quarantine() -> None:
-                refused = _refused(refused_rows(scratch, judged, ids), batch)
-                quarantine_batch(warehouse, "live_state_lines", batch_id, refused)
-
-            run_together(warehouse.spark, upsert, quarantine)
-
-    return start_stream(select_files(lines, state_file_names(states)), warehouse, "state_files", load, interval)
+    state_lines = select_files(lines, state_file_names(states))
+    return start_stream(state_lines, warehouse, [LIVE_STATE_FACTS, quarantine], load, interval)
 
 
-def _refused(judged: DataFrame, lines: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+def _quarantine_table(feed: Feed, lines: DataFrame) -> Table:
+    return batch_table(Table.like(f"quarantine/live_{feed.name}_lines", lines).with_columns(reason="string"))
 
 
 def _keep_largest_counts(warehouse: Warehouse, table: Table, counts: DataFrame, batch_id: int) -> None:
     def largest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*table.key).agg(F.max("name_count").alias("name_count"))
 
-    upsert_batch(warehouse, table, batch_id, counts, largest)
+    upsert_batch(warehouse, table.name, batch_id, counts, largest)
 
 
 def _take_national_counts(warehouse: Warehouse, counts: DataFrame, batch_id: int) -> None:
@@ -104,10 +111,8 @@ def _take_national_counts(warehouse: Warehouse, counts: DataFrame, batch_id: int
 
     In that order, a batch that is repeated before the names took it still finds the earlier counts.
     """
-    warehouse.recover(LIVE_NATIONAL_COUNTS.name)
-    kept = warehouse.read(LIVE_NATIONAL_COUNTS.name) if batch_id else counts.limit(0)
-    years = counts.agg(F.collect_set("report_year")).first()[0]
-    kept = kept.where(F.col("report_year").isin(years)).select(*NATIONAL.key, F.col("name_count").alias("kept"))
+    kept = warehouse.read(LIVE_NATIONAL_COUNTS.name).withColumnRenamed("name_count", "kept")
+    kept = kept.where(F.col("report_year").isin(distinct_values(counts, "report_year")))
     gains = counts.join(kept, list(NATIONAL.key), "left").select(
         "name_key",
         F.col("report_year").alias("first_report_year"),
@@ -115,7 +120,7 @@ def _take_national_counts(warehouse: Warehouse, counts: DataFrame, batch_id: int
         F.col("kept").isNull().cast("long").alias("fact_rows"),
         (F.greatest("name_count", "kept").cast("long") - F.coalesce("kept", F.lit(0))).alias("total_name_count"),
     )
-    upsert_batch(warehouse, LIVE_NAMES, batch_id, _add_up_names(gains), _add_up_names)
+    upsert_batch(warehouse, LIVE_NAMES.name, batch_id, _add_up_names(gains), _add_up_names)
     _keep_largest_counts(warehouse, LIVE_NATIONAL_COUNTS, counts, batch_id)
 
 

@@ -46,19 +46,18 @@ def follow_revisions(warehouse: Warehouse, revisions: DataFrame, interval: str |
     def load(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             unseen = scratch.save(_unseen(warehouse, usable_revisions(judge_revisions(batch)), batch_id))
+            winners = latest_revisions(unseen)
             run_together(
                 warehouse.spark,
-                lambda: upsert_batch(warehouse, LIVE_REVISIONS, batch_id, latest_revisions(unseen), latest_revisions),
+                lambda: upsert_batch(warehouse, LIVE_REVISIONS.name, batch_id, winners, latest_revisions),
                 lambda: append_batch(warehouse, SEEN_REVISIONS, batch_id, unseen),
             )
 
-    return start_stream(revisions, warehouse, "revisions", load, interval)
+    return start_stream(revisions, warehouse, [LIVE_REVISIONS, SEEN_REVISIONS], load, interval)
 
 
 def _unseen(warehouse: Warehouse, revisions: DataFrame, batch_id: int) -> DataFrame:
     """Each revision that no earlier batch had, once."""
-    if batch_id == 0:
-        return revisions.distinct()
     # Ids mostly rise, so file statistics skip most earlier batches.
     lowest_id = revisions.agg(F.min("revision_id")).first()[0]
     seen = warehouse.read(SEEN_REVISIONS.name).where((F.col(BATCH_ID) < batch_id) & (F.col("revision_id") >= lowest_id))

@@ -6,12 +6,16 @@ that batch's rows, so the repeat is either skipped or replaces what was half wri
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.sets import distinct_values
+from tallyhouse.session import run_together
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -21,44 +25,46 @@ BATCH_ID = "batch_id"
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
-    name: str,
+    tables: Sequence[Table],
     handle_batch: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Run a batch every ``interval``, or without one take what has arrived and stop.
+    """Fill ``tables`` with a batch every ``interval``, or without one take what has arrived and stop.
 
-    The checkpoint lies in the warehouse, so starting the same job on it again resumes.
+    The tables record which checkpoint is theirs, so starting the job again resumes it. If one of them is missing,
+    as after a rebuild of the warehouse, all start empty and the stream is read from its beginning.
     """
+    checkpoint = _resume(warehouse, tables) or _begin(warehouse, tables)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.folder.path}/_checkpoints/{name}").start()
+    writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{warehouse.folder.path}/{checkpoint}").start()
 
 
-def is_new_batch(warehouse: Warehouse, name: str, batch_id: int) -> bool:
-    """Whether the table still needs this batch. Raises if table and checkpoint do not belong together."""
-    warehouse.recover(name)
-    last_batch = warehouse.table(name).properties["last_batch"] if warehouse.has(name) else -1
+def table_after(warehouse: Warehouse, name: str, batch_id: int) -> Table | None:
+    """The table as it is to be recorded once it has this batch, or None if it has the batch already."""
+    table = warehouse.table(name)
+    last_batch = table.properties["last_batch"]
     if batch_id not in (last_batch, last_batch + 1):
         raise RuntimeError(f"table {name} is at batch {last_batch}, but its stream is at batch {batch_id}")
-    return batch_id > last_batch
+    return table.with_properties(last_batch=batch_id) if batch_id > last_batch else None
 
 
 def upsert_batch(
-    warehouse: Warehouse, table: Table, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, name: str, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Merge ``changes``, which have one row per key, into the table. Only the slices they touch are rewritten.
+    """Merge ``changes``, which have one row per key, into a table. Only the slices they touch are rewritten.
 
     ``combine`` reduces stored and changed rows to one row per key.
     """
-    if not is_new_batch(warehouse, table.name, batch_id):
+    table = table_after(warehouse, name, batch_id)
+    if table is None:
         return
-    table, changes = table.with_properties(last_batch=batch_id), table.conform(changes)
     if batch_id == 0:
         warehouse.write(table, changes)
         return
-    stored, slices = warehouse.read(table.name), None
+    changes, stored, slices = table.conform(changes), warehouse.read(name), None
     if table.slice_by:
-        slices = changes.agg(F.collect_set(table.slice_by)).first()[0]
+        slices = distinct_values(changes, table.slice_by)
         stored = stored.where(F.col(table.slice_by).isin(slices))
     warehouse.update(table, combine(stored.unionByName(changes)), slices=slices)
 
@@ -70,10 +76,23 @@ def batch_table(table: Table) -> Table:
 
 def append_batch(warehouse: Warehouse, table: Table, batch_id: int, rows: DataFrame) -> None:
     """Write ``rows`` as the batch's own slice, in place of any that an earlier attempt left."""
-    write = warehouse.replace_slices if warehouse.has(table.name) else warehouse.write
-    write(table, rows.withColumn(BATCH_ID, F.lit(batch_id)), shuffle=False)
-
-
-def quarantine_batch(warehouse: Warehouse, name: str, batch_id: int, rows: DataFrame) -> None:
-    """Add the rows that a batch refused to ``quarantine/<name>``."""
-    append_batch(warehouse, batch_table(Table.like(f"quarantine/{name}", rows)), batch_id, rows)
+    warehouse.replace_slices(table, rows.withColumn(BATCH_ID, F.lit(batch_id)), shuffle=False)
+
+
+def _begin(warehouse: Warehouse, tables: Sequence[Table]) -> str:
+    checkpoint = f"_checkpoints/{uuid4().hex}"
+    warehouse.drop(*(table.name for table in tables))
+    empty_tables = [table.with_properties(checkpoint=checkpoint, last_batch=-1) for table in tables]
+    run_together(warehouse.spark, *(partial(warehouse.create, table) for table in empty_tables))
+    return checkpoint
+
+
+def _resume(warehouse: Warehouse, tables: Sequence[Table]) -> str | None:
+    for table in tables:
+        warehouse.recover(table.name)
+    if not all(warehouse.has(table.name) for table in tables):
+        return None
+    progress = warehouse.table(tables[0].name).properties
+    if progress["last_batch"] >= 0 and not warehouse.folder.exists(progress["checkpoint"]):
+        raise RuntimeError(f"the checkpoint of {tables[0].name} is gone; drop the table to start its stream over")
+    return progress["checkpoint"]

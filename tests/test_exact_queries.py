@@ -1,5 +1,7 @@
 """Every exact query against its plain SQL statement, on supplied, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.cli import QUERIES
@@ -7,9 +9,29 @@ from tallyhouse.queries.plain_sql import statement, statement_names
 from tests.support import assert_matches_sql, run_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_folders):
+    """The selected comparisons, run a few at a time: on small tables most of a query's time goes into planning."""
+
+    def compare(name, tables):
+        assert_matches_sql(QUERIES[name](spark, data_folders[tables]), statement(name), data_folders[tables])
+
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    # PySpark's set-up of a first stream is not thread-safe, so the streams take turns.
+    pool, stream_pool = ThreadPoolExecutor(max_workers=3), ThreadPoolExecutor(max_workers=1)
+
+    def submit(name, tables):
+        return (stream_pool if name.startswith("stream_") else pool).submit(compare, name, tables)
+
+    yield {(case["name"], case["tables"]): submit(**case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+    stream_pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_statement(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", statement_names())

@@ -88,6 +88,18 @@ def test_revisions_insert_update_and_delete_and_can_be_applied_again(stored, tab
     assert rows_of(refused) == [(6, "null_value"), (7, "unknown_name")]
 
 
+def test_a_stale_revision_in_a_later_feed_does_not_undo_a_withdrawal(stored, table):
+    def count_after(revision_id, issued_at, kind):
+        apply_revisions(stored, table("count_revisions", (revision_id, issued_at, kind, "AK", "M", 2016, "Bo", 7)))
+        return [row.name_count for row in stored.read(STATE_FACTS.name).where("report_year = 2016").collect()]
+
+    with stopped_at(Warehouse, "update", lambda table, rows: table.name == STATE_FACTS.name):
+        count_after(1, LATE, "withdraw")
+    assert count_after(1, LATE, "withdraw") == []
+    assert count_after(2, EARLY, "set") == []
+    assert count_after(3, LATE, "set") == [7]
+
+
 def test_rekeying_writes_the_id_map_and_the_national_fact_and_quarantines_orphans(warehouse, table):
     names = table("stored_names", (5, "Bo"), (3, "BO "), (9, "Al"))
     facts = table("stored_year_facts", (2000, 5, "M", 2**31 - 1), (2000, 3, "M", 1), (2000, 4, "M", 1))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.queries.plain_sql import statement
 from tallyhouse.sources.lines import stream_lines
 from tallyhouse.sources.tables import TABLES, read_table, read_tables
+from tallyhouse.storage.snapshots import restore_snapshot, save_snapshot
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import births, files, revisions
 from tallyhouse.streaming.inbox import replay
@@ -93,14 +94,23 @@ def test_daily_births(warehouse, shuffled, awkward):
 
 
 def test_text_files_are_taken_in_as_they_arrive(spark, warehouse, tmp_path):
-    def deliver(lines_by_file):
+    def deliver(lines_by_file, target=warehouse):
         folder = write_files(tmp_path / "source", lines_by_file)
-        files.follow_year_files(warehouse, stream_lines(spark, folder)).awaitTermination()
-        return rows_of(warehouse.read(files.LIVE_NAMES.name))
+        files.follow_year_files(target, stream_lines(spark, folder)).awaitTermination()
+        return rows_of(target.read(files.LIVE_NAMES.name))
 
     assert deliver({"yob2017.txt": ["Ann,F,3"], "note.txt": ["Bo,M,1"]}) == [("ann", 2017, 2017, 1, 3)]
     assert deliver({"yob2031.txt": ["ANN,F,4"]}) == [("ann", 2017, 2031, 2, 7)]
 
+    # A table that is put back to an earlier batch must not silently miss the later ones.
+    save_snapshot(warehouse, str(tmp_path / "saved"))
+    deliver({"yob2032.txt": ["Ann,F,5"]})
+    restore_snapshot(str(tmp_path / "saved"), warehouse)
+    with pytest.raises(Exception, match="is at batch 1, but its stream is at batch 3"):
+        deliver({"yob2033.txt": ["Ann,F,6"]})
+
     warehouse.drop(files.LIVE_NAMES.name)
-    with pytest.raises(Exception, match="its stream is at batch 2"):
-        deliver({"yob2032.txt": ["Ann,F,5"]})
+    assert deliver({}) == [("ann", 2017, 2033, 4, 18)]
+
+    with pytest.raises(RuntimeError, match="checkpoint of live/names is gone"):
+        deliver({}, target=Warehouse(spark, str(tmp_path / "saved")))
