@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import reported
-from tallyhouse.functions.text import name_key, text_length
 from tallyhouse.model import STATE_FACTS
 from tallyhouse.operators import constraints
 from tallyhouse.operators.sets import union_all
@@ -92,17 +91,16 @@ def truncated_state_names(national_rows: DataFrame, state_rows: DataFrame) -> Da
     ``full_name_key`` is that name where only one fits; otherwise ``candidates`` says how many do.
     """
     width = STATE.widths["first_name"]
-    national = with_name_key(national_rows.where(text_length("first_name") >= width))
-    by_cut = national.groupBy(name_key(F.left("first_name", F.lit(width))).alias("cut_key")).agg(
-        F.count_distinct("name_key").alias("candidates"), F.min("name_key").alias("full_key")
-    )
-    cut = (
-        state_rows.groupBy(name_key("first_name").alias("name_key"))
-        .agg(F.count("*").alias("row_count"), F.coalesce(F.sum("name_count"), F.lit(0)).alias("total_count"))
-        .join(with_name_key(national_rows).select("name_key").distinct(), "name_key", "left_anti")
+    national = with_name_key(national_rows).select("name_key").distinct()
+    by_cut = national.groupBy(F.rtrim(F.left("name_key", F.lit(width))).alias("name_key")).agg(
+        F.count("*").alias("candidates"), F.min("name_key").alias("full_key")
     )
+    cut = with_name_key(state_rows).groupBy("name_key")
+    cut = cut.agg(F.count("*").alias("row_count"), F.sum("name_count").alias("total_count"))
+    # A national name that equals the cut one sorts first, and then nothing is dropped.
+    dropped = cut.join(by_cut, "name_key").where("full_key != name_key")
     full_name_key = F.when(F.col("candidates") == 1, F.col("full_key")).alias("full_name_key")
-    return cut.join(by_cut, F.col("name_key") == F.col("cut_key")).select(*cut.columns, "candidates", full_name_key)
+    return dropped.select(*cut.columns, "candidates", full_name_key)
 
 
 def detail_against_facts(births: DataFrame, state_facts: DataFrame) -> DataFrame:

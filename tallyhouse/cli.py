@@ -66,7 +66,13 @@ def partition(spark: SparkSession, args: Namespace) -> None:
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Build, expand and partition in one run."""
     years = {"file_years": args.file_years, "detail_years": args.detail_years}
-    end_to_end.files_to_partitions(spark, args.source, args.warehouse, states=_states(spark, args), **years)
+    states = _states(spark, args)
+    end_to_end.files_to_partitions(spark, args.source, args.warehouse, states=states, slice_by_year=True, **years)
+
+
+def numbers(spark: SparkSession, args: Namespace) -> None:
+    """Write the helper table of the integers from 1 to ten million."""
+    detail.write_numbers(Warehouse(spark, args.warehouse))
 
 
 def add_years(spark: SparkSession, args: Namespace) -> None:
@@ -122,11 +128,13 @@ def sizes(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder or a built warehouse."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(ROWS_SHOWN, truncate=False)
+    _deliver(QUERIES[args.name](spark, args.data), args)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query over the warehouse's tables."""
+    Warehouse(spark, args.warehouse).create_views()
+    _deliver(spark.sql(args.statement), args)
 
 
 def _year_range(purpose: str, first: int, last: int) -> dict:
@@ -144,6 +152,7 @@ _ARGUMENTS = {
     "feed": {"choices": ["national", "state"]},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "data": {"help": "folder with the tables to read"},
+    "statement": {"help": "as in 'SELECT count(*) FROM detail_births_1966_2015'"},
     "--states": {"help": "Parquet table of state_code and state_name (default: the US states)"},
     "--file-years": _year_range("national files to load", model.FIRST_YEAR, model.LAST_YEAR),
     "--detail-years": _year_range("years to expand", model.FIRST_DETAIL_YEAR, model.LAST_DETAIL_YEAR),
@@ -158,6 +167,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], list[str]] = {
     expand: ["warehouse", "--detail-years", "--reload-from"],
     partition: ["warehouse", "--detail-years"],
     run_all: ["source", "warehouse", "--states", "--file-years", "--detail-years"],
+    numbers: ["warehouse"],
     add_years: ["rows", "warehouse", "last_year"],
     reload_years: ["rows", "warehouse", "first_year", "last_year"],
     revise: ["rows", "warehouse"],
@@ -167,6 +177,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], list[str]] = {
     restore: ["snapshot", "warehouse"],
     sizes: ["warehouse"],
     query: ["name", "data", "--output"],
+    sql: ["warehouse", "statement", "--output"],
 }
 
 
@@ -187,5 +198,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(start_session(args.local), args) or 0
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(ROWS_SHOWN, truncate=False)
+
+
 def _states(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.states) if args.states else us_states(spark)

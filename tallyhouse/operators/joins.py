@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when a few keys hold a large part of the rows."""
+"""Finding the keys that hold a large part of the rows, and a join that stays balanced despite them."""
 
 from __future__ import annotations
 
@@ -7,25 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import fits_broadcast
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.session import fits_broadcast, most_shuffle_partitions
 
-HOT_KEYS = 10_000
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with more than half of one shuffle partition's fair share of the rows, marked for broadcast.
+
+    There cannot be more of them than twice the number of shuffle partitions.
+    """
+    spark = rows.sparkSession
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    fair_share = counts.agg(F.sum("_rows")).scalar() / most_shuffle_partitions(spark)
+    hot = counts.where(2 * F.col("_rows") > fair_share).select(*key)
+    return F.broadcast(spark.createDataFrame(hot.toArrow(), hot.schema))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The inner join of ``rows`` with a ``table`` that has at most one row per key.
 
-    A table under the session's broadcast threshold is broadcast. Otherwise a key is hot if it has more than one row
-    in ``HOT_KEYS``, so there are fewer than that many. Their part of the table is broadcast and only the other rows
-    are shuffled, at the price of reading ``rows`` again. Adaptive execution alone would not do: it cannot split a
-    key when the other side is an aggregate on that key.
+    A table under the session's broadcast threshold is broadcast. Otherwise only its rows for the hot keys are, and
+    the rest is shuffled, at the price of reading ``rows`` again. Adaptive execution alone would not do: it cannot
+    split a key when the other side is an aggregate on that key.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on)
-    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    is_hot = F.col("_rows") * HOT_KEYS > counts.agg(F.sum("_rows")).scalar()
-    hot_keys = F.broadcast(materialize(counts.where(is_hot).select(*on)))
-    hot = rows.join(F.broadcast(table.join(hot_keys, on, "left_semi")), on)
-    return hot.unionByName(rows.join(hot_keys, on, "left_anti").join(table, on))
+    hot = hot_keys(rows, on)
+    hot_matches = rows.join(F.broadcast(table.join(hot, on, "left_semi")), on)
+    return hot_matches.unionByName(rows.join(hot, on, "left_anti").join(table, on))

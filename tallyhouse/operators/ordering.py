@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import hot_keys
+from tallyhouse.session import most_shuffle_partitions
 from tallyhouse.storage.scratch import Scratch, materialize
 
 
@@ -50,11 +52,30 @@ def sequence_rows(
     """Add each row's ``position`` in its ``group``, from 1, and for each column ``c`` in ``previous`` a ``previous_c``.
 
     ``previous_c`` is ``c`` of the row before, or null in a group's first row. ``order`` must tell the rows of a
-    group apart.
+    group apart. Only the hot groups are cut into pieces; an ordinary window is cheaper for all others.
     """
+    if not group:
+        return _sequence_in_pieces(rows, order, group, position, previous)
+    hot = hot_keys(rows, group)
+    is_hot = [rows[column].eqNullSafe(hot[column]) for column in group]
+
+    in_group = Window.partitionBy(*group).orderBy(*order)
+    added = [F.row_number().over(in_group).cast("long").alias(position)] if position else []
+    added += [F.lag(column).over(in_group).alias(f"previous_{column}") for column in previous]
+    ordinary = rows.join(hot, is_hot, "left_anti").select("*", *added)
+    if hot.isEmpty():
+        return ordinary
+    return ordinary.union(_sequence_in_pieces(rows.join(hot, is_hot, "left_semi"), order, group, position, previous))
+
+
+def _sequence_in_pieces(
+    rows: DataFrame, order: Sequence[Column | str], group: Sequence[str], position: str | None, previous: Sequence[str]
+) -> DataFrame:
     # A part is what one piece holds of one group.
     in_part = Window.partitionBy(*group, "_piece").orderBy(*order)
     pieces = rows.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id())
+    # A window insists on a shuffle by its keys. This one hands each piece over whole, to a task of its own.
+    pieces = pieces.repartitionById(most_shuffle_partitions(rows.sparkSession), "_piece")
     local = materialize(
         pieces.select(
             "*",

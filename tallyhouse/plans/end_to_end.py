@@ -31,12 +31,13 @@ def files_to_partitions(
     file_years: tuple[int, int] = (FIRST_YEAR, LAST_YEAR),
     detail_years: tuple[int, int] = DETAIL_YEARS,
     states: DataFrame | None = None,
+    slice_by_year: bool = False,
     version: str = LOAD_VERSION,
 ) -> Warehouse:
     """Load source files into a star schema, expand it into births and partition them. A rerun replaces it all."""
     warehouse = Warehouse(spark, warehouse_dir)
     with RunLog(warehouse, version) as log:
-        load_star_from_files(warehouse, log, source_dir, *file_years, states)
+        load_star_from_files(warehouse, log, source_dir, *file_years, states, slice_by_year)
         _expand_and_partition(warehouse, log, *detail_years)
     return warehouse
 

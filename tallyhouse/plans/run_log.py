@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from datetime import UTC, datetime
+from itertools import count
 
 from tallyhouse.model import LOAD_LOG
 from tallyhouse.session import inline_table
@@ -13,6 +14,8 @@ from tallyhouse.storage.warehouse import Warehouse
 # The version of the load that log entries carry unless a job is given another.
 LOAD_VERSION = "1_300"
 
+FLUSH_SECONDS = 30
+
 RUN_OPENED = "run opened"
 RUN_CLOSED = "run closed"
 
@@ -31,15 +34,19 @@ def log_time() -> datetime:
 class RunLog:
     """The entries of one run, as a context manager.
 
-    Entries go to the Python logger at once, and to the warehouse's ``load_log`` table in a single write when the run
-    ends, also if it fails. ``tallyhouse.analytics.load_log`` reports on that table.
+    Entries go to the Python logger at once, and to the warehouse's ``load_log`` table when the run ends or fails.
+    They are also written at the first step after every ``FLUSH_SECONDS``, so that a long run that is killed still
+    leaves its trace. ``tallyhouse.analytics.load_log`` reports on that table.
     """
 
     def __init__(self, warehouse: Warehouse, version: str = LOAD_VERSION):
         self._warehouse = warehouse
         self._version = version
+        # Ids start at the nanosecond in which the run does, so that runs need no shared counter.
         self._run_id = time.time_ns()
-        self._entries: list[tuple[datetime, str]] = []
+        self._log_ids = count(self._run_id)
+        self._unwritten: list[tuple[int, int, datetime, str]] = []
+        self._flushed_at = time.monotonic()
 
     def __enter__(self) -> RunLog:
         self.step(RUN_OPENED)
@@ -49,12 +56,19 @@ class RunLog:
         if error_type is None:
             self.step(RUN_CLOSED)
         else:
-            self.step("run failed", repr(error))
-        rows = [(self._run_id + number, self._run_id, *entry) for number, entry in enumerate(self._entries)]
-        self._warehouse.append(LOAD_LOG, inline_table(self._warehouse.spark, rows, LOAD_LOG.schema).coalesce(1))
+            self.step("run failed", f"{error_type.__name__}: {error}")
+        self._flush()
 
     def step(self, step: str, detail: object = None) -> None:
         """Note the start of a step."""
         entry = version_prefix(self._version) + (step if detail is None else f"{step}: {detail}")
-        self._entries.append((log_time(), entry))
+        self._unwritten.append((next(self._log_ids), self._run_id, log_time(), entry))
         logger.info(entry)
+        if time.monotonic() - self._flushed_at >= FLUSH_SECONDS:
+            self._flush()
+
+    def _flush(self) -> None:
+        if self._unwritten:
+            entries = inline_table(self._warehouse.spark, self._unwritten, LOAD_LOG.schema)
+            self._warehouse.append(LOAD_LOG, entries.coalesce(1))
+        self._unwritten, self._flushed_at = [], time.monotonic()

@@ -67,6 +67,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def most_shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    return spark._jconf.numShufflePartitions()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's helpers along with the tasks that call them, so executors need not have this library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -70,6 +70,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self._scan(self.table(name))
 
+    def create_views(self) -> None:
+        """Offer every table to ``spark.sql`` as a session view, with ``_`` for the ``/`` after a namespace."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(f"`{name.replace('/', '_')}`")
+
     def slices(self, table: Table) -> list[int]:
         """The slice values that have a folder. Rows with a null slice value belong to none of them."""
         prefix = f"{table.slice_by}="

@@ -39,3 +39,15 @@ def test_a_warehouse_is_built_maintained_and_queried_from_the_command_line(spark
 
     assert main(["restore", saved, root]) == 0
     assert warehouse.read(NAMES.name).count() == 2
+
+
+def test_sql_runs_over_the_tables_of_a_whole_run(spark, warehouse, tmp_path):
+    source = write_files(tmp_path / "source", {"yob1966.txt": ["Ann,F,3"], "AK.TXT": ["AK,F,1966,Ann,2"]})
+    root, result = warehouse.folder.path, str(tmp_path / "result")
+    statement = """
+        SELECT (SELECT count(*) FROM detail_births_1966_2015) AS expanded, count(*) AS joined
+        FROM stored_state_facts JOIN numbers ON num <= name_count
+    """
+    for command in (["run-all", source, root], ["numbers", root], ["sql", root, statement, "--output", result]):
+        assert main(command) == 0
+    assert rows_of(spark.read.parquet(result)) == [(2, 2)]

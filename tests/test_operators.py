@@ -41,6 +41,14 @@ def test_sequence_equals_a_plain_window_with_hot_and_null_groups(table, group):
     assert rows_of(actual) == rows_of(expected)
 
 
+def test_no_task_sequences_a_whole_hot_group(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 > 0, -1, id) AS key", "id")
+    files = sequence_rows(rows, ["id"], group=["key"], position="place").inputFiles()
+    piece_sizes = [spark.read.parquet(file).count() for file in files]
+    assert sum(piece_sizes) == 6000
+    assert max(piece_sizes) < 2500
+
+
 def test_expand_range_skips_empty_ranges_and_reaches_the_largest_integer(table):
     top = 2**31 - 1
     rows = table("first int, last int", (1, 0), (1, -1), (1, None), (1, 2), (1, 2), (top - 1, top))
@@ -69,8 +77,7 @@ def test_computed_positions_equal_those_of_a_sort(spark, table, counts):
     assert actual == [(position, index, 2 * n) for position, (_, n, _, index) in enumerate(births, start=1)]
 
 
-def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEYS", 5)
+def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = session.range(9000).selectExpr("CASE WHEN id % 2 = 0 THEN -1 WHEN id > 9 THEN id % 1000 END AS key", "id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.load_log import run_summary
 from tallyhouse.model import NAMES, STAMPED_BIRTHS, STATE_FACTS, YEAR_FACTS
 from tallyhouse.operators.constraints import ConstraintError
-from tallyhouse.plans import intake, star
+from tallyhouse.plans import intake, run_log, star
 from tallyhouse.plans.end_to_end import files_to_partitions, restore_expand_partition
 from tallyhouse.plans.export import export_year_files
 from tallyhouse.plans.names import to_facts
@@ -89,6 +89,15 @@ def test_a_broken_key_leaves_the_earlier_star_schema_and_is_logged(build, wareho
     assert "ConstraintError" in runs[1].last_entry
 
 
+def test_a_long_run_writes_its_log_before_it_ends(warehouse, monkeypatch):
+    monkeypatch.setattr(run_log, "FLUSH_SECONDS", 0)
+    with run_log.RunLog(warehouse, "7") as log:
+        log.step("fill", "facts")
+        so_far = run_summary(warehouse.read("load_log")).first()
+        assert (so_far.is_finished, so_far.last_entry) == (False, "(ver 7) fill: facts")
+    assert warehouse.read("load_log").count() == 3
+
+
 def test_a_mistyped_source_folder_does_not_empty_the_warehouse(spark, build, source, warehouse):
     build()
     with pytest.raises(FileNotFoundError):
