@@ -11,6 +11,7 @@ from tallyhouse.operators.ordering import number_rows, sequence_rows
 
 
 def stamped(births: DataFrame) -> DataFrame:
+    """The births that have a stamp."""
     return births.where(F.col("birth_stamp").isNotNull())
 
 

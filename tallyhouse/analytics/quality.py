@@ -95,8 +95,11 @@ def truncated_state_names(national_rows: DataFrame, state_rows: DataFrame) -> Da
     by_cut = national.groupBy(F.rtrim(F.left("name_key", F.lit(width))).alias("name_key")).agg(
         F.count("*").alias("candidates"), F.min("name_key").alias("full_key")
     )
-    cut = with_name_key(state_rows).groupBy("name_key")
-    cut = cut.agg(F.count("*").alias("row_count"), F.sum("name_count").alias("total_count"))
+    cut = (
+        with_name_key(state_rows)
+        .groupBy("name_key")
+        .agg(F.count("*").alias("row_count"), F.sum("name_count").alias("total_count"))
+    )
     # A national name that equals the cut one sorts first, and then nothing is dropped.
     dropped = cut.join(by_cut, "name_key").where("full_key != name_key")
     full_name_key = F.when(F.col("candidates") == 1, F.col("full_key")).alias("full_name_key")

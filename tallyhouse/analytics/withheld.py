@@ -142,30 +142,33 @@ def _with_remainders(year_facts: DataFrame, state_facts: DataFrame) -> DataFrame
 
 
 def _state_sizes(cells: DataFrame, listed: Column) -> DataFrame:
-    """For each year, the published births of every listed state."""
-    by_state = cells.groupBy("report_year", "state_code").agg(F.sum("name_count").alias("births"))
-    return _per_listed_state(by_state, "report_year", "births", listed).toDF("report_year", "sizes")
+    """For each year, the published births of every listed state, plus one so that none is ruled out."""
+    by_year = _births_by_state(cells, listed, "report_year")
+    return by_year.select("report_year", F.transform("births", lambda births: births + 1).alias("sizes"))
 
 
 def _affinities(cells: DataFrame, listed: Column) -> DataFrame:
     """For each name, its births in every listed state over those that the state's size would lead one to expect."""
-    by_state = cells.groupBy("state_code").agg(F.sum("name_count").alias("state_births"))
-    state_share = F.col("state_births") / by_state.agg(F.sum("state_births")).scalar()
-    expected = F.sum("births").over(Window.partitionBy("first_name_id")) * F.col("state_share")
-    affinities = (
-        cells.groupBy("first_name_id", "state_code")
-        .agg(F.sum("name_count").alias("births"))
-        .join(by_state.withColumn("state_share", state_share), "state_code")
-        .withColumn("affinity", (F.col("births") + AFFINITY_PRIOR) / (expected + AFFINITY_PRIOR))
-    )
-    return _per_listed_state(affinities, "first_name_id", "affinity", listed).toDF("first_name_id", "affinities")
+    shares = F.transform("births", lambda births: births / F.col("total"))
+    state_shares = _births_by_state(cells, listed).select(shares).scalar()
+
+    def affinity(births: Column, state_share: Column) -> Column:
+        return (births + AFFINITY_PRIOR) / (F.col("total") * state_share + AFFINITY_PRIOR)
 
+    by_name = _births_by_state(cells, listed, "first_name_id").withColumn("state_shares", state_shares)
+    return by_name.select("first_name_id", F.zip_with("births", "state_shares", affinity).alias("affinities"))
 
-def _per_listed_state(rows: DataFrame, group: str, value: str, listed: Column) -> DataFrame:
-    """Each group's values as an array in the order of the ``listed`` states, with 1 for a state that has none."""
-    by_state = F.map_from_entries(F.collect_list(F.struct("state_code", value))).alias("by_state")
-    values = F.transform(listed, lambda code: F.coalesce(F.col("by_state")[code], F.lit(1.0)))
-    return rows.groupBy(group).agg(by_state).select(group, values)
+
+def _births_by_state(cells: DataFrame, listed: Column, *group: str) -> DataFrame:
+    """Each group's ``total``, and its ``births`` as an array in the order of the ``listed`` states."""
+    by_state = F.map_from_entries(F.collect_list(F.struct("state_code", "births")))
+    return (
+        cells.groupBy(*group, "state_code")
+        .agg(F.sum("name_count").alias("births"))
+        .groupBy(*group)
+        .agg(F.sum("births").alias("total"), by_state.alias("by_state"))
+        .withColumn("births", F.transform(listed, lambda code: F.coalesce(F.col("by_state")[code], F.lit(0))))
+    )
 
 
 def _capped_scale(weights: Column, total: Column, cap: int) -> Column:

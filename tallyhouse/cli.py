@@ -182,6 +182,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], list[str]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on spark-submit's master")
     commands = parser.add_subparsers(required=True, metavar="command")

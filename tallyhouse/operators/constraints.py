@@ -37,6 +37,7 @@ def any_null(columns: Sequence[str]) -> Column:
 
 
 def any_too_wide(widths: Mapping[str, int]) -> Column:
+    """Whether a text is longer than its width, not counting trailing spaces."""
     return reduce(or_, (text_length(column) > width for column, width in widths.items()), F.lit(False))
 
 

@@ -15,11 +15,15 @@ from tallyhouse.session import inline_table, run_together
 from tallyhouse.storage.layout import task_count
 from tallyhouse.storage.scratch import Scratch
 
+# The most rows that one input row becomes in one task.
 CHUNK_SIZE = 1024
+
 MAX_BROADCAST_ROWS = 1_000_000
 
 
 class PeriodSize(NamedTuple):
+    """How many counts a period has, their sum and the largest of them."""
+
     period: int
     counts: int
     total: int

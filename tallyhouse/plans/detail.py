@@ -87,6 +87,7 @@ def preview_expansion(state_facts: DataFrame, max_per_count: int = MAX_BIRTHS_PE
 
 
 def check_birth_key(births: DataFrame) -> None:
+    """Raise unless id and stamp together are unique."""
     require_unique_ids(births, *STAMPED_BIRTHS.key)
 
 

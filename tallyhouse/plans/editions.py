@@ -135,6 +135,7 @@ def replace_years(warehouse: Warehouse, table: Table, rows: DataFrame, years: Co
 
 
 def update_checked(warehouse: Warehouse, table: Table, rows: DataFrame, slices: Collection[int] | None = None) -> None:
+    """Update a table in place, unless the new rows break its primary key."""
     warehouse.update(table, rows, slices=slices, check=lambda saved: check_keys([(table, saved)]))
 
 

@@ -33,6 +33,7 @@ def largest_id(names: DataFrame) -> int:
 
 
 def with_name_key(rows: DataFrame) -> DataFrame:
+    """Add ``name_key``, the form in which ``first_name`` is compared."""
     return rows.withColumn("name_key", name_key("first_name"))
 
 

@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.constraints import orphans, primary_key_violations, require_none
-from tallyhouse.session import run_together
 from tallyhouse.storage.table import Table
-from tallyhouse.storage.warehouse import Warehouse
-
-Contents = Sequence[tuple[Table, DataFrame]]
+from tallyhouse.storage.warehouse import Contents, Warehouse
 
 
 def check_keys(contents: Contents) -> None:
@@ -27,11 +21,6 @@ def check_keys(contents: Contents) -> None:
     require_none(rules)
 
 
-def write_tables(warehouse: Warehouse, contents: Contents) -> None:
-    """Write several tables side by side."""
-    run_together(warehouse.spark, *(partial(warehouse.write, table, rows) for table, rows in contents))
-
-
 def publish(warehouse: Warehouse, contents: Contents) -> None:
     """Check the keys of tables that belong together, and replace them only if all hold.
 
@@ -42,7 +31,7 @@ def publish(warehouse: Warehouse, contents: Contents) -> None:
     replaced = {table.name for table, _ in contents}
     dependent = [name for name in warehouse.names() if replaced.intersection(warehouse.table(name).parents.values())]
     warehouse.drop(*dependent, *replaced)
-    write_tables(warehouse, contents)
+    warehouse.write_all(contents)
 
 
 def quarantine(warehouse: Warehouse, name: str, rows: DataFrame) -> None:

@@ -11,14 +11,14 @@ from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.intake import expected_files
 from tallyhouse.plans.inventory import storage_report, year_coverage
 from tallyhouse.plans.names import assign_ids, summarize_names, to_facts
-from tallyhouse.plans.publishing import Contents, check_keys, publish, write_report, write_tables
+from tallyhouse.plans.publishing import check_keys, publish, write_report
 from tallyhouse.plans.run_log import LOAD_VERSION, RunLog
 from tallyhouse.plans.staging import side_tables, stage_files, stage_rows
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import NATIONAL, STATE
 from tallyhouse.sources.states import us_states
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Contents, Warehouse
 
 
 def build_warehouse(
@@ -89,7 +89,7 @@ def load_star_from_files(
         log.step("write the star schema")
         # New names shift the ids, so tables that were derived from an earlier build must go too.
         warehouse.drop_all(keep=[LOAD_LOG.name, *side_tables(NATIONAL), *side_tables(STATE)])
-        write_tables(warehouse, contents)
+        warehouse.write_all(contents)
 
 
 def load_star_from_rows(

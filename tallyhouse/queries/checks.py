@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import births, quality, spellings, withheld
 from tallyhouse.plans.intake import expected_files
 from tallyhouse.queries.workspace import line_archives
+from tallyhouse.sources.feeds import NATIONAL, STATE
 from tallyhouse.sources.lines import select_files
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -45,10 +46,10 @@ def dropped_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncated_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names in the state files that are dropped because they are national names cut to 15 characters."""
-    archives = line_archives(spark, data_dir)
+    expected = expected_files(read_table(spark, data_dir, "state_list"))
     national_rows, state_rows = (
-        feed.judge_lines(select_files(archives[feed], file_names)).where("reason IS NULL")
-        for feed, file_names in expected_files(read_table(spark, data_dir, "state_list")).items()
+        feed.judge_lines(select_files(lines, expected[feed])).where("reason IS NULL")
+        for feed, lines in line_archives(spark, data_dir, NATIONAL, STATE).items()
     )
     return quality.truncated_state_names(national_rows, state_rows)
 

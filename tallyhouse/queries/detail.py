@@ -21,11 +21,11 @@ from tallyhouse.model import (
 )
 from tallyhouse.plans import detail, detail_slices, end_to_end, summaries
 from tallyhouse.plans.intake import expected_files
-from tallyhouse.queries.workspace import new_warehouse, unpack_source_files, warehouse_with
+from tallyhouse.queries.workspace import new_warehouse, source_files
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.ranges import read_ranges
-from tallyhouse.storage.scratch import new_folder
-from tallyhouse.storage.snapshots import save_snapshot
+from tallyhouse.storage.scratch import Scratch, new_folder
+from tallyhouse.storage.snapshots import write_snapshot
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -81,17 +81,18 @@ def slide_partition_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_expand_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore a saved star schema, expand it and partition the births; return what each range holds."""
-    snapshot_dir = new_folder(spark, "snapshot")
-    save_snapshot(warehouse_with(spark, data_dir, STATES, NAME_IDS, YEAR_FACTS, STATE_FACTS), snapshot_dir)
-    warehouse = end_to_end.restore_expand_partition(spark, snapshot_dir, new_folder(spark, "warehouse"))
+    star = [(table, read_table(spark, data_dir, table.name)) for table in (STATES, NAME_IDS, YEAR_FACTS, STATE_FACTS)]
+    with Scratch(spark) as snapshot:
+        write_snapshot(spark, star, snapshot.path)
+        warehouse = end_to_end.restore_expand_partition(spark, snapshot.path, new_folder(spark, "warehouse"))
     return summaries.births_per_range(warehouse, STAMPED_BIRTHS.name)
 
 
 def files_to_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from source files to partitioned births in one run; return the births per range, state and gender."""
     states = read_table(spark, data_dir, "state_list")
-    source_dir = unpack_source_files(spark, data_dir, expected_files(states))
-    warehouse = end_to_end.files_to_partitions(spark, source_dir, new_folder(spark, "warehouse"), states=states)
+    with source_files(spark, data_dir, expected_files(states)) as source_dir:
+        warehouse = end_to_end.files_to_partitions(spark, source_dir, new_folder(spark, "warehouse"), states=states)
     births = read_ranges(warehouse, STAMPED_BIRTHS.name)
     return summaries.births_per_group(births, ["partition_id", "state_code", "gender"])
 

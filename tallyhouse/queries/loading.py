@@ -8,7 +8,7 @@ from tallyhouse.model import NAMES, STATE_FACTS, YEAR_FACTS
 from tallyhouse.plans import export, intake, staging, star
 from tallyhouse.plans.names import with_name_key
 from tallyhouse.plans.summaries import facts_per_name, facts_with_name_keys
-from tallyhouse.queries.workspace import line_archives, new_warehouse, unpack_source_files
+from tallyhouse.queries.workspace import line_archives, new_warehouse, source_files
 from tallyhouse.sources.feeds import NATIONAL, STATE, state_file_names, year_file_names
 from tallyhouse.sources.lines import list_files
 from tallyhouse.sources.tables import read_table, read_tables
@@ -18,8 +18,8 @@ from tallyhouse.storage.scratch import new_folder
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from the source files; return each name with the size of its facts."""
     states = read_table(spark, data_dir, "state_list")
-    source_dir = unpack_source_files(spark, data_dir, intake.expected_files(states))
-    warehouse = star.build_warehouse(spark, source_dir, new_folder(spark, "warehouse"), states=states)
+    with source_files(spark, data_dir, intake.expected_files(states)) as source_dir:
+        warehouse = star.build_warehouse(spark, source_dir, new_folder(spark, "warehouse"), states=states)
     described = ["name_length", "first_report_year", "last_report_year", "total_name_count"]
     return facts_per_name(warehouse).select(
         "first_name", "first_name_id", *described, "national_rows", "state_rows", "state_total"
@@ -28,15 +28,15 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the national files into one typed staging table, each row's year taken from its file name."""
-    source_dir = unpack_source_files(spark, data_dir, {NATIONAL: year_file_names()})
-    return staging.load_year_files(new_warehouse(spark), source_dir)
+    with source_files(spark, data_dir, {NATIONAL: year_file_names()}) as source_dir:
+        return staging.load_year_files(new_warehouse(spark), source_dir)
 
 
 def load_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the file of every listed state into one typed staging table."""
     states = read_table(spark, data_dir, "state_list")
-    source_dir = unpack_source_files(spark, data_dir, {STATE: state_file_names(states)})
-    return staging.load_state_files(new_warehouse(spark), source_dir, states)
+    with source_files(spark, data_dir, {STATE: state_file_names(states)}) as source_dir:
+        return staging.load_state_files(new_warehouse(spark), source_dir, states)
 
 
 def load_name_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,19 +72,20 @@ def export_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every expected source file before a strict load."""
     expected = intake.expected_files(read_table(spark, data_dir, "state_list"))
-    return intake.import_gate(new_warehouse(spark), unpack_source_files(spark, data_dir, expected), expected).verdicts
+    with source_files(spark, data_dir, expected) as source_dir:
+        return intake.import_gate(new_warehouse(spark), source_dir, expected).verdicts
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every source line that cannot be loaded, with its place and the reason."""
     expected = intake.expected_files(read_table(spark, data_dir, "state_list"))
-    return intake.quarantine_bad_lines(new_warehouse(spark), line_archives(spark, data_dir), expected)
+    return intake.quarantine_bad_lines(new_warehouse(spark), line_archives(spark, data_dir, *expected), expected)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit log of a delivery, one entry per expected file."""
     expected = intake.expected_files(read_table(spark, data_dir, "state_list"))
-    return intake.write_audit(new_warehouse(spark), line_archives(spark, data_dir), expected)
+    return intake.write_audit(new_warehouse(spark), line_archives(spark, data_dir, *expected), expected)
 
 
 def backfill_report_year(spark: SparkSession, data_dir: str) -> DataFrame:

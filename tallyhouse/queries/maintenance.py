@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.model import BIRTH_BOUNDARIES, BIRTHS, FIRST_YEAR, LAST_YEAR, NAME_IDS, STATE_FACTS, STATES, YEAR_FACTS
 from tallyhouse.plans import derived, editions, inventory, revisions, star
 from tallyhouse.plans.names import with_name_key
-from tallyhouse.plans.publishing import write_tables
 from tallyhouse.plans.summaries import facts_per_name, facts_with_name_keys
 from tallyhouse.queries.workspace import new_warehouse, warehouse_with
 from tallyhouse.session import run_together
@@ -97,7 +96,7 @@ def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     births = read_table(spark, data_dir, BIRTHS.name).where(F.col("birth_stamp").isNotNull())
     run_together(
         spark,
-        lambda: write_tables(warehouse, flat),
+        lambda: warehouse.write_all(flat),
         lambda: write_ranges(warehouse, BIRTHS, births, "birth_stamp", BIRTH_BOUNDARIES),
     )
     return inventory.storage_report(warehouse)

@@ -13,6 +13,7 @@ _FOLDER = files(__package__) / "sql"
 
 
 def statement_names() -> list[str]:
+    """The queries whose whole result a statement gives."""
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
 
 

@@ -2,40 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.intake import ExpectedFiles
-from tallyhouse.plans.publishing import write_tables
-from tallyhouse.sources.feeds import NATIONAL, STATE, Feed
+from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.lines import select_files, write_lines
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.scratch import new_folder
+from tallyhouse.storage.scratch import Scratch, new_folder
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared folder. It stays there, because the query's result reads from it."""
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
 def warehouse_with(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse with working copies of some of the data folder's tables."""
     warehouse = new_warehouse(spark)
-    write_tables(warehouse, [(table, read_table(spark, data_dir, table.name)) for table in tables])
+    warehouse.write_all([(table, read_table(spark, data_dir, table.name)) for table in tables])
     return warehouse
 
 
-def line_archives(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
-    return {feed: read_table(spark, data_dir, f"{feed.file_kind}_file_lines") for feed in (NATIONAL, STATE)}
+def line_archives(spark: SparkSession, data_dir: str, *feeds: Feed) -> dict[Feed, DataFrame]:
+    """For each feed, the table that holds its source files line by line."""
+    return {feed: read_table(spark, data_dir, f"{feed.file_kind}_file_lines") for feed in feeds}
 
 
-def unpack_source_files(spark: SparkSession, data_dir: str, expected: ExpectedFiles) -> str:
-    """Unpack the expected files from the data folder's line archives, and return the new source folder."""
-    source_dir = new_folder(spark, "source")
-    lines = union_all(
-        select_files(read_table(spark, data_dir, f"{feed.file_kind}_file_lines"), names)
-        for feed, names in expected.items()
-    )
-    write_lines(lines, source_dir, ["line_id"])
-    return source_dir
+@contextmanager
+def source_files(spark: SparkSession, data_dir: str, expected: ExpectedFiles) -> Iterator[str]:
+    """A temporary source folder with the expected files, unpacked from the data folder's line archives."""
+    archives = line_archives(spark, data_dir, *expected)
+    lines = union_all(select_files(archives[feed], file_names) for feed, file_names in expected.items())
+    with Scratch(spark) as scratch:
+        source_dir = f"{scratch.path}/source"
+        write_lines(lines, source_dir, ["line_id"])
+        yield source_dir

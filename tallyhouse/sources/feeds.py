@@ -105,10 +105,12 @@ STATE = Feed(
 
 
 def year_file_names(first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> list[str]:
+    """The national files of a range of years, oldest first."""
     return [YEAR_FILE_FORMAT % year for year in range(first_year, last_year + 1)]
 
 
 def state_file_names(states: DataFrame) -> list[str]:
+    """The files of the listed states, in code order."""
     return [f"{code}.TXT" for code in state_codes(states)]
 
 

@@ -49,6 +49,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the ``TABLES``. Columns beyond the declared ones are not read."""
     table = TABLES[name]
     return spark.read.schema(table.schema).parquet(table_path(data_dir, name)).select(*table.columns)
 

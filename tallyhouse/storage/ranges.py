@@ -38,6 +38,7 @@ def write_ranges(
 
 
 def boundaries_of(table: Table) -> list[datetime]:
+    """The boundaries recorded with a table of ranges."""
     return [datetime.fromisoformat(boundary) for boundary in table.properties["boundaries"]]
 
 

@@ -2,43 +2,48 @@
 
 from __future__ import annotations
 
-from functools import partial
+from pyspark.sql import SparkSession
 
-from tallyhouse.session import run_together
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.filesystem import Folder
+from tallyhouse.storage.warehouse import Contents, Warehouse
 
 _MANIFEST = "_snapshot.json"
 
 
 def save_snapshot(warehouse: Warehouse, snapshot_dir: str) -> None:
-    """Copy every table to ``snapshot_dir``. The snapshot can be restored only once all of them are there."""
-    snapshot = _other_warehouse(warehouse, snapshot_dir)
+    """Copy every table of a warehouse, with its slices and properties, to ``snapshot_dir``."""
+    _require_apart(warehouse, snapshot_dir)
     warehouse.require_settled()
-    names = warehouse.names()
+    write_snapshot(warehouse.spark, _contents(warehouse, warehouse.names()), snapshot_dir)
+
+
+def write_snapshot(spark: SparkSession, contents: Contents, snapshot_dir: str) -> None:
+    """Save tables compressed and without a shuffle. The snapshot can be restored only once all of them are there."""
+    snapshot = Warehouse(spark, snapshot_dir)
+    if snapshot.names() and not snapshot.folder.exists(_MANIFEST):
+        raise FileExistsError(f"{snapshot_dir} is a warehouse and not an earlier snapshot")
     snapshot.folder.write_json(_MANIFEST, {"complete": False})
-    _copy_tables(warehouse, snapshot, names)
-    snapshot.folder.write_json(_MANIFEST, {"complete": True, "tables": names})
+    snapshot.write_all(contents, shuffle=False)
+    snapshot.folder.write_json(_MANIFEST, {"complete": True, "tables": [table.name for table, _ in contents]})
 
 
 def restore_snapshot(snapshot_dir: str, warehouse: Warehouse) -> None:
     """Make the warehouse hold exactly the snapshot's tables, whatever state it is in. The snapshot is only read."""
-    snapshot = _other_warehouse(warehouse, snapshot_dir)
+    _require_apart(warehouse, snapshot_dir)
+    snapshot = Warehouse(warehouse.spark, snapshot_dir)
     manifest = snapshot.folder.read_json(_MANIFEST) or {}
     if not manifest.get("complete"):
         raise FileNotFoundError(f"{snapshot_dir} holds no complete snapshot")
+    contents = _contents(snapshot, manifest["tables"])
     # Dropping first means that an interrupted restore leaves tables missing, never old and restored ones mixed.
     warehouse.drop_all()
-    _copy_tables(snapshot, warehouse, manifest["tables"])
+    warehouse.write_all(contents, shuffle=False)
 
 
-def _other_warehouse(warehouse: Warehouse, root: str) -> Warehouse:
-    other = Warehouse(warehouse.spark, root)
-    if other.folder.uri == warehouse.folder.uri:
+def _require_apart(warehouse: Warehouse, snapshot_dir: str) -> None:
+    if Folder(warehouse.spark, snapshot_dir).uri == warehouse.folder.uri:
         raise ValueError("a snapshot needs a folder other than its warehouse's")
-    return other
 
 
-def _copy_tables(source: Warehouse, target: Warehouse, names: list[str]) -> None:
-    """Copy rows, slices and properties. The files are laid out already, so nothing is shuffled."""
-    copies = [partial(target.write, source.table(name), source.read(name), shuffle=False) for name in names]
-    run_together(source.spark, *copies)
+def _contents(warehouse: Warehouse, names: list[str]) -> Contents:
+    return [(warehouse.table(name), warehouse.read(name)) for name in names]

@@ -44,6 +44,7 @@ class Table:
 
     @property
     def storage_order(self) -> list[str]:
+        """The columns that the files are sorted by, the slice first."""
         slices = [self.slice_by] if self.slice_by else []
         return list(dict.fromkeys([*slices, *(self.order or self.key)]))
 

@@ -7,14 +7,15 @@ never overwritten. One job at a time may write to a table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.sets import distinct_values
-from tallyhouse.session import inline_table
+from tallyhouse.session import inline_table, run_together
 from tallyhouse.storage.filesystem import Folder
 from tallyhouse.storage.layout import by_key_range
 from tallyhouse.storage.scratch import Scratch
@@ -31,6 +32,7 @@ PARQUET_OPTIONS = {
 READY, WRITING, UPDATING, DROPPED = "ready", "writing", "updating", "dropped"
 
 Check = Callable[[DataFrame], None]
+Contents = Sequence[tuple[Table, DataFrame]]
 
 
 class TableNotReady(LookupError):
@@ -58,6 +60,7 @@ class Warehouse:
             raise TableNotReady(f"unfinished writes in {self.folder.path}: {', '.join(unfinished)}")
 
     def has(self, name: str) -> bool:
+        """Whether the table exists and its last write has finished."""
         return self._note(name).get("state") == READY
 
     def table(self, name: str) -> Table:
@@ -68,6 +71,7 @@ class Warehouse:
         return Table(**note["table"])
 
     def read(self, name: str) -> DataFrame:
+        """A table under its recorded schema. Raises ``TableNotReady`` if it cannot be read."""
         return self._scan(self.table(name))
 
     def create_views(self) -> None:
@@ -96,6 +100,10 @@ class Warehouse:
             check(self._scan(table))
         self.record(table)
 
+    def write_all(self, contents: Contents, *, shuffle: bool = True) -> None:
+        """Write several tables side by side."""
+        run_together(self.spark, *(partial(self.write, table, rows, shuffle=shuffle) for table, rows in contents))
+
     def create(self, table: Table) -> None:
         """Create or replace a table without rows."""
         self.write(table, inline_table(self.spark, [], table.schema), shuffle=False)

@@ -149,7 +149,7 @@ class TestRanges:
         with stopped_at(Warehouse, "move_slice", lambda source, target, start: start > 0):
             ranges.retire_ranges(warehouse, "events", datetime(2001, 1, 1), "archive")
         ranges.retire_ranges(warehouse, "events", datetime(2001, 1, 1), "archive")
-        assert list(sorted(self.range_numbers(warehouse, "archive"))) == [1999, 2000]
+        assert sorted(self.range_numbers(warehouse, "archive")) == [1999, 2000]
         assert min(self.range_numbers(warehouse, "events")) == 2001
 
     def test_the_open_first_range_can_be_retired_alone(self, warehouse):
@@ -193,6 +193,11 @@ class TestSnapshots:
             restore_snapshot(str(tmp_path / "saved"), warehouse)
         assert warehouse.names() == ["sliced", "space/flat"]
 
+    def test_swapped_folders_do_not_overwrite_the_warehouse(self, spark, warehouse, tmp_path):
+        save_snapshot(warehouse, str(tmp_path / "saved"))
+        with pytest.raises(FileExistsError):
+            save_snapshot(Warehouse(spark, str(tmp_path / "saved")), warehouse.folder.path)
+
     def test_a_warehouse_cannot_be_its_own_snapshot(self, warehouse):
         with pytest.raises(ValueError, match="other than"):
             save_snapshot(warehouse, f"file://{warehouse.folder.path}/")
