@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.tables import TABLES
+from tallyhouse.sources.tables import TABLES, table_path
 
 
 def data_dir(scale: str) -> str:
@@ -62,7 +62,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
         for name in TABLES:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+            path = Path(table_path(folder, name))
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return pa.table(database.sql(sql).arrow())
 
 
