@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import reported
@@ -19,14 +19,12 @@ FEATURE_SLOTS = 2**14
 def predict_name_gender(year_facts: DataFrame, names: DataFrame, train_before: int = 1970) -> DataFrame:
     """Learn from the names first given before ``train_before``, and give every name a ``female_probability``.
 
-    The model is a logistic regression on how a name begins and ends. A name's ``main_gender`` is the one of F and M
+    The model is a logistic regression on a name's letter pairs and ending. Its ``main_gender`` is the one of F and M
     with more births; names with equal totals are left out.
     """
     labelled = materialize(_main_genders(year_facts, names, train_before))
-    endings = [F.concat(F.right("name_key", F.lit(size)), F.lit("$")) for size in (1, 2, 3)]
-    beginnings = [F.concat(F.lit("^"), F.left("name_key", F.lit(size))) for size in (1, 2)]
     hasher = HashingTF(inputCol="parts", outputCol="features", numFeatures=FEATURE_SLOTS)
-    examples = hasher.transform(labelled.withColumn("parts", F.array(*endings, *beginnings)))
+    examples = hasher.transform(labelled.withColumn("parts", _name_parts(F.col("name_key"))))
 
     training = examples.where("is_training").withColumn("label", (F.col("main_gender") == "F").cast("double"))
     if training.isEmpty():
@@ -39,6 +37,13 @@ def predict_name_gender(year_facts: DataFrame, names: DataFrame, train_before: i
     return scored.withColumn("predicted_gender", F.when(F.col("female_probability") >= 0.5, "F").otherwise("M"))
 
 
+def _name_parts(name: Column) -> Column:
+    """All pairs of adjacent characters, with ^ and $ for the name's ends, and its last two and three characters."""
+    marked = F.concat(F.lit("^"), name, F.lit("$"))
+    pairs = F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda start: F.substring(marked, start, 2))
+    return F.concat(pairs, F.array(F.right(marked, F.lit(3)), F.right(marked, F.lit(4))))
+
+
 def _main_genders(year_facts: DataFrame, names: DataFrame, train_before: int) -> DataFrame:
     signed_count = F.when(F.col("gender") == "F", F.col("name_count")).otherwise(-F.col("name_count"))
     by_key = (

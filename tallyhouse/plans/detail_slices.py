@@ -7,18 +7,19 @@ is replaced by the next.
 
 from __future__ import annotations
 
-from itertools import batched, takewhile
+from collections.abc import Iterator
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import require_unique_ids
-from tallyhouse.plans.detail import expand_births
+from tallyhouse.plans.detail import expand_births, preview_expansion
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
-YEARS_PER_COMMIT = 25
+BIRTHS_PER_COMMIT = 1_000_000_000
 
 
 def adopt_births(warehouse: Warehouse, table: Table, births: DataFrame) -> None:
@@ -34,11 +35,12 @@ def load_detail_years(
     state_facts: DataFrame,
     first_year: int,
     last_year: int,
-    years_per_commit: int = YEARS_PER_COMMIT,
+    births_per_commit: int = BIRTHS_PER_COMMIT,
 ) -> list[int]:
     """Expand those years of the range that the table lacks, continuing its ids. Returns the years that were added.
 
-    Years are expanded ``years_per_commit`` at a time, which is the most work that a stop can cost.
+    A year with ``births_per_commit`` births or more is expanded and recorded alone, so that a stop costs little.
+    Smaller years are taken together, since each commit has a fixed cost.
     """
     warehouse.recover(table.name)
     if not warehouse.has(table.name):
@@ -51,7 +53,7 @@ def load_detail_years(
         warehouse.update(table, warehouse.read(table.name).limit(0), slices=partly_written)
 
     missing = [year for year in range(first_year, last_year + 1) if year not in complete]
-    for years in batched(missing, years_per_commit):
+    for years in _commits(state_facts, missing, births_per_commit):
         first_id = table.properties["next_birth_id"]
         with Scratch(warehouse.spark) as scratch:
             expansion = expand_births(scratch, state_facts.where(F.col("report_year").isin(*years)), first_id)
@@ -77,6 +79,21 @@ def reopen_years(warehouse: Warehouse, name: str, from_year: int) -> None:
     warehouse.record(table.with_properties(complete_years=kept, next_birth_id=next_id))
 
 
+def _commits(state_facts: DataFrame, years: list[int], births_per_commit: int) -> Iterator[list[int]]:
+    """Cut ``years`` into the longest runs that stay within ``births_per_commit``, or else are a single year."""
+    preview = preview_expansion(state_facts.where(F.col("report_year").isin(years)))
+    births_in = dict(preview.select("report_year", "births").collect())
+    run, births = [], 0
+    for year in years:
+        if run and births + births_in.get(year, 0) > births_per_commit:
+            yield run
+            run, births = [], 0
+        run.append(year)
+        births += births_in.get(year, 0)
+    if run:
+        yield run
+
+
 def _recorded(warehouse: Warehouse, name: str) -> Table:
     table = warehouse.table(name)
     if "complete_years" not in table.properties:

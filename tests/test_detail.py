@@ -45,7 +45,7 @@ def test_a_count_gives_no_more_births_than_the_limit(scratch, facts):
 def test_a_resumed_load_equals_one_that_never_stopped(spark, warehouse, facts, tmp_path):
     expected = rows_of(detail.load_birth_detail(Warehouse(spark, str(tmp_path / "other")), facts, 1966, 1969))
     with stopped_at(Warehouse, "record", lambda table: 1968 in dict(table.properties["complete_years"])):
-        load_detail_years(warehouse, DETAIL, facts, 1966, 1969, years_per_commit=2)
+        load_detail_years(warehouse, DETAIL, facts, 1966, 1969, births_per_commit=6)
     written = data_files(warehouse.path(DETAIL.name))
     complete = {file: time for file, time in written.items() if "=1966" in file or "=1967" in file}
     assert complete and any("=1968" in file for file in written)
