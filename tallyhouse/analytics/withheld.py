@@ -52,8 +52,8 @@ def rake_state_counts(year_facts: DataFrame, state_facts: DataFrame, sweeps: int
 
     This is iterative proportional fitting within each year: every sweep scales the states to their targets and then
     the names to theirs. A fitted count is always the published one times a factor of its state and one of its name,
-    and the name's factor follows from the state factors. So the cells are shuffled once, by name, and a sweep is a
-    scan of them that updates only the small table of state factors.
+    and the name's factor follows from the state factors. So the cells stay partitioned by name, and a sweep is a
+    scan of them that shuffles only the small table of state factors.
     """
     if sweeps < 1:
         raise ValueError("raking needs at least one sweep")
@@ -106,7 +106,8 @@ def estimate_withheld_counts(
         expected = F.col("sizes")[slot] * F.coalesce(F.col("affinities")[slot], F.lit(1.0))
         return F.when(F.array_contains("publishers", code), 0.0).otherwise(expected)
 
-    # Each row is about to become one per state, so the tasks are sized for the output.
+    # Each row is about to become one per state, so the tasks are sized for the output. The one-element explode
+    # keeps Spark from computing the weights again for every use.
     weighted = (
         short.select(*_NATIONAL_KEY, "remainder", F.col("cells.state_code").alias("publishers"))
         .repartition(task_count(spark, short_count * len(codes)), "first_name_id")

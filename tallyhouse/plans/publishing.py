@@ -28,9 +28,8 @@ def publish(warehouse: Warehouse, contents: Contents) -> None:
     them, are dropped before the first new one appears: facts are never readable beside a dimension with other ids.
     """
     check_keys(contents)
-    replaced = {table.name for table, _ in contents}
-    dependent = [name for name in warehouse.names() if replaced.intersection(warehouse.table(name).parents.values())]
-    warehouse.drop(*dependent, *replaced)
+    replaced = [table.name for table, _ in contents]
+    warehouse.drop(*warehouse.children_of(replaced), *replaced)
     warehouse.write_all(contents)
 
 

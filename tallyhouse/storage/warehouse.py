@@ -53,6 +53,11 @@ class Warehouse:
         """The tables that can be read."""
         return [name for name, note in self._notes().items() if note["state"] == READY]
 
+    def children_of(self, names: Collection[str]) -> list[str]:
+        """The tables, in whatever state, that have a foreign key to one of ``names``."""
+        notes = self._notes()
+        return [name for name in notes if set(names).intersection(notes[name]["table"]["parents"].values())]
+
     def require_settled(self, *names: str) -> None:
         """Raise if a write to one of the named tables, or without names to any table, has not finished."""
         unfinished = [name for name in names or self._notes() if self._note(name).get("state") in (WRITING, UPDATING)]
