@@ -11,15 +11,15 @@ from tallyhouse.session import fits_broadcast, most_shuffle_partitions
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with more than half of one shuffle partition's fair share of the rows, marked for broadcast.
+    """The keys with more than half of one shuffle partition's fair share of the rows.
 
-    There cannot be more of them than twice the number of shuffle partitions.
+    There cannot be more of them than twice the number of shuffle partitions, so they are safe to broadcast.
     """
     spark = rows.sparkSession
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     fair_share = counts.agg(F.sum("_rows")).scalar() / most_shuffle_partitions(spark)
     hot = counts.where(2 * F.col("_rows") > fair_share).select(*key)
-    return F.broadcast(spark.createDataFrame(hot.toArrow(), hot.schema))
+    return spark.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -32,6 +32,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on)
-    hot = hot_keys(rows, on)
+    hot = F.broadcast(hot_keys(rows, on))
     hot_matches = rows.join(F.broadcast(table.join(hot, on, "left_semi")), on)
     return hot_matches.unionByName(rows.join(hot, on, "left_anti").join(table, on))

@@ -62,10 +62,11 @@ def sequence_rows(
     in_group = Window.partitionBy(*group).orderBy(*order)
     added = [F.row_number().over(in_group).cast("long").alias(position)] if position else []
     added += [F.lag(column).over(in_group).alias(f"previous_{column}") for column in previous]
-    ordinary = rows.join(hot, is_hot, "left_anti").select("*", *added)
+    ordinary = rows.join(F.broadcast(hot), is_hot, "left_anti").select("*", *added)
     if hot.isEmpty():
         return ordinary
-    return ordinary.union(_sequence_in_pieces(rows.join(hot, is_hot, "left_semi"), order, group, position, previous))
+    hot_rows = rows.join(F.broadcast(hot), is_hot, "left_semi")
+    return ordinary.union(_sequence_in_pieces(hot_rows, order, group, position, previous))
 
 
 def _sequence_in_pieces(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ from tallyhouse.storage.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 
+# PySpark's set-up for a process's first foreachBatch is not thread-safe.
+_SET_UP_LOCK = Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -36,7 +40,8 @@ def start_stream(
     """
     checkpoint = _resume(warehouse, tables) or _begin(warehouse, tables)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+    with _SET_UP_LOCK:
+        writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{warehouse.folder.path}/{checkpoint}").start()
 
 

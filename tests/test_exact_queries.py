@@ -17,15 +17,9 @@ def comparisons(request, spark, data_folders):
         assert_matches_sql(QUERIES[name](spark, data_folders[tables]), statement(name), data_folders[tables])
 
     selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
-    # PySpark's set-up of a first stream is not thread-safe, so the streams take turns.
-    pool, stream_pool = ThreadPoolExecutor(max_workers=3), ThreadPoolExecutor(max_workers=1)
-
-    def submit(name, tables):
-        return (stream_pool if name.startswith("stream_") else pool).submit(compare, name, tables)
-
-    yield {(case["name"], case["tables"]): submit(**case) for case in selected}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
-    stream_pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])

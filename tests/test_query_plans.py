@@ -6,8 +6,9 @@ import pytest
 
 from tallyhouse.cli import QUERIES
 from tallyhouse.plans.detail import expand_births
+from tallyhouse.queries.plain_sql import statement
 from tallyhouse.sources.tables import read_table
-from tests.support import executed_plan
+from tests.support import assert_matches_sql, executed_plan
 
 
 @pytest.fixture
@@ -27,6 +28,13 @@ def test_no_order_is_established_in_a_single_task(plan_of, name):
     assert "SinglePartition" not in plan_of(name)
 
 
+@pytest.mark.parametrize("name", ["name_rank_history", "spelling_conflicts", "spelling_families"])
+def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, data_folders, name):
+    session, folder = spark.newSession(), data_folders["awkward"]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_matches_sql(QUERIES[name](session, folder), statement(name), folder)
+
+
 @pytest.mark.parametrize("name", ["top_names_by_state_decade", "state_signature_names"])
 def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
