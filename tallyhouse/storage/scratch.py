@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import most_shuffle_partitions
 from tallyhouse.storage.filesystem import Folder
 
 
@@ -69,6 +70,19 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def save_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Like ``save``, but a later join or grouping on ``key`` reads the rows in place instead of shuffling them.
+
+        Spark keeps a bucket layout in its catalog, so the files are listed there until the result has been resolved.
+        """
+        spark, name = rows.sparkSession, f"scratch_{uuid4().hex}"
+        writer = rows.write.bucketBy(most_shuffle_partitions(spark), key)
+        writer.saveAsTable(name, format="parquet", path=f"{self.uri}/{name}")
+        try:
+            return spark.table(name).select(*rows.columns)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
     def discard(self) -> None:
         """Remove the folder that this object made."""
         self._fs.delete(self._resolve(""), True)
