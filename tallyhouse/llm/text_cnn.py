@@ -1,7 +1,7 @@
 """A small convolutional text classifier in NumPy, after Kim, "Convolutional Neural Networks for Sentence
 Classification" (2014).
 
-A word's embedding is the sum of two rows of a hashed table, one for the word and one for its first letters, so that
+A word's embedding is the sum of a few rows of a hashed table, for the word and for its first letters, so that
 unseen inflections resemble seen ones. Filters of several widths slide over the embeddings, each keeps its largest
 response in the text, and a logistic layer weighs those.
 """
@@ -32,12 +32,12 @@ class Architecture:
     table_rows: int = 1 << 18
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 4
-    stem_letters: int = 4
+    filters_per_width: int = 8
+    stem_letters: tuple[int, ...] = (4, 6)
 
 
 class HashedTexts(NamedTuple):
-    """Texts end to end, each padded so that no window reaches the next: two table rows per position."""
+    """Texts end to end, each padded so that no window reaches the next: the table rows of each position."""
 
     rows: np.ndarray
     bounds: np.ndarray
@@ -55,11 +55,13 @@ class HashedTexts(NamedTuple):
 def hash_texts(texts: pa.Array, shape: Architecture) -> HashedTexts:
     """Words are runs of letters and digits, in lower case."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, shape.stem_letters).dictionary_encode()
-    hashes = np.column_stack([hash_strings(words.vocabulary), ~hash_strings(stems.dictionary)[stems.indices.to_numpy()]])
+    hashes = [hash_strings(words.vocabulary)]
+    for letters in shape.stem_letters:
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, letters).dictionary_encode()
+        hashes.append((hash_strings(stems.dictionary) + letters)[stems.indices.to_numpy()])
     bounds = offsets_of(words.counts + max(shape.widths))
-    rows = np.full((bounds[-1], 2), _PADDING, np.int32)
-    vocabulary_rows = (1 + hashes % (shape.table_rows - 1)).astype(np.int32)
+    rows = np.full((bounds[-1], len(hashes)), _PADDING, np.int32)
+    vocabulary_rows = (1 + np.column_stack(hashes) % (shape.table_rows - 1)).astype(np.int32)
     rows[joined_ranges(bounds[:-1], words.counts)] = vocabulary_rows[words.codes]
     return HashedTexts(rows, bounds)
 
@@ -86,7 +88,7 @@ class TextCnn:
         taps, filters, dimensions = self.filters.shape
         for start in range(0, len(texts.rows) - taps + 1, _STRETCH):
             rows = texts.rows[start : start + _STRETCH + taps - 1]
-            embedded = self.table.take(rows[:, 0], axis=0) + self.table.take(rows[:, 1], axis=0)
+            embedded = sum(self.table.take(column, axis=0) for column in rows.T)
             by_tap = (self.filters.reshape(-1, dimensions) @ embedded.T).reshape(taps, filters, -1)
             yield start, sum(by_tap[tap, :, tap : len(rows) - taps + 1 + tap] for tap in range(taps))
 
@@ -130,7 +132,7 @@ class TextCnn:
             "filter_bias": by_filter.sum(axis=0),
             "filters": np.einsum("nf,ntfd->tfd", by_filter, windows) * self.used_taps,
         }
-        by_row = np.repeat((by_filter[:, None, :, None] * self.filters)[:, :, :, None], 2, axis=3)
+        by_row = np.repeat((by_filter[:, None, :, None] * self.filters)[:, :, :, None], rows.shape[3], axis=3)
         return dense, rows[rows != _PADDING], by_row[rows != _PADDING]
 
 
@@ -139,9 +141,9 @@ def train(
     labels: np.ndarray,
     shape: Architecture,
     *,
-    steps: int = 500,
+    steps: int = 250,
     batch_texts: int = 32,
-    learning_rate: float = 0.02,
+    learning_rate: float = 0.04,
     table_rate: float = 0.05,
     seed: int = 0,
 ) -> TextCnn:
@@ -157,10 +159,11 @@ def train(
         return model
 
     # Pooling passes the gradient to one window in thousands, so from a random start the filters would seldom meet the
-    # telling words and would memorise rare ones. They start out listening to a dimension that holds counted evidence.
-    model.table[:, 0] = _evidence(texts, labels, shape.table_rows)
-    model.filters[:, :, 0] += model.used_taps[:, :, 0]
-    model.filter_bias[:] = -np.tile(np.linspace(0, 1, shape.filters_per_width), len(shape.widths))
+    # telling words and would memorise rare ones. So each row starts with its counted evidence in one dimension, and
+    # each filter by listening to one. Different telling words then raise different filters, and add up.
+    each_row, each_filter = np.arange(shape.table_rows), np.arange(len(model.weights))
+    model.table[each_row, each_row % shape.dimensions] = _evidence(texts, labels, shape.table_rows)
+    model.filters[:, each_filter, each_filter % shape.dimensions] += model.used_taps[:, :, 0]
     model.weights[:] = 1 / len(model.weights)
 
     moments = {}
