@@ -10,6 +10,7 @@ The texts are scanned twice and never shuffled: once to count words, and once to
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,29 +121,53 @@ def _repeats(values: Column) -> Column:
 
 
 def _repeated_window_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so the time stays near linear in the longest text."""
+    """Sorting puts equal windows side by side, so the time stays near linear in the longest text.
+
+    All windows are sorted as one integer each, a short hash above the start. Only those whose hash repeats are sorted
+    again by their words.
+    """
     count = F.size(words) - 2
 
-    def covered(windows: Column) -> Column:
-        def in_pair(window: Column, place: Column) -> Column:
-            before = F.get(windows, place - 1)
-            spans = [one["start"] + step for one in (before, window) for step in range(3)]
-            return F.when(before["words"] == window["words"], F.array(*spans))
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start), F.get(words, start + 1), F.get(words, start + 2)]
+
+    def as_integer(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), 32).bitwiseOR(start)
+
+    def as_record(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start"))
+
+    suspects = _with_twins(F.transform(F.sequence(F.lit(0), count - 1), as_integer), lambda key: F.shiftright(key, 32))
+    repeated = _with_twins(F.transform(suspects, as_record), lambda window: window["words"])
+    covered = F.flatten(F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2)))
+    return F.when(count >= 2, F.size(F.array_distinct(covered))).otherwise(0)
 
-        return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(windows, in_pair)))))
 
-    def window_at(start: Column) -> Column:
-        joined = F.concat_ws(" ", *[F.get(words, start + step) for step in range(3)])
-        return F.struct(joined.alias("words"), start.alias("start"))
+def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values that share their ``leading_part`` with another, some of them twice."""
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), window_at))
-    return F.when(count >= 2, let(windows, covered)).otherwise(0)
+    def among(ordered: Column) -> Column:
+        def pair_at(value: Column, place: Column) -> Column:
+            before = F.get(ordered, place - 1)
+            return F.when(leading_part(before) == leading_part(value), F.array(before, value))
+
+        return F.flatten(F.array_compact(F.transform(ordered, pair_at)))
+
+    return let(F.sort_array(values), among)
 
 
 def _occurrences(words: Column, common: Column) -> Column:
-    """How often each of the ``common`` words is among ``words``."""
-    places = F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0)
-    return let(places, lambda hits: F.transform(common, lambda _, at: F.size(hits) - F.size(F.array_remove(hits, at + 1))))
+    """How often each of the ``common`` words is among ``words``. Most others are ruled out by their length."""
+
+    def places(longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
+        return F.array_remove(F.transform(short, lambda word: F.array_position(common, word)), 0)
+
+    def counts(hits: Column) -> Column:
+        return F.transform(common, lambda _, at: F.size(hits) - F.size(F.array_remove(hits, at + 1)))
+
+    return let(let(F.array_max(F.transform(common, lambda word: F.octet_length(word))), places), counts)
 
 
 def _shares(counts: Column, total: Column) -> Column:
