@@ -179,9 +179,9 @@ KINDS = (
         "secret",
         r"(?<![\w/+-])(?=[\w/+-]{20})(?=[A-Za-z_/+-]*+[0-9])[\w/+-]++",
         hint=_DIGIT,
-        usual_form=r"^(?=.*[A-Z])(?=.*[A-Za-z][0-9]++[A-Za-z])|^[A-Za-z]{2,4}[_-]|^[A-Z0-9]{20}$",
         listed=(f"^{any_of(SECRET_PREFIXES)}",),
         cues="bearer|key|secret|token",
+        needs_support=True,
     ),
     Kind(
         "password",
