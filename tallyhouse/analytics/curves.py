@@ -14,8 +14,11 @@ from tallyhouse.operators.sets import distinct_values
 from tallyhouse.storage.scratch import materialize
 
 
-def similar_name_curves(year_facts: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """For every name, another whose yearly counts have nearly the highest cosine with its own."""
+def similar_name_curves(year_facts: DataFrame, tolerance: float = 0.05, **search_options: float) -> DataFrame:
+    """For every name, another whose yearly counts have nearly the highest cosine with its own.
+
+    ``search_options`` go to ``nearest_neighbors``.
+    """
     curves = (
         reported(year_facts)
         .repartition("first_name_id")
@@ -25,7 +28,7 @@ def similar_name_curves(year_facts: DataFrame, tolerance: float = 0.05) -> DataF
         .agg(F.collect_list(F.struct("report_year", "births")).alias("points"))
         .select("id", F.col("points.report_year").alias("indices"), F.col("points.births").alias("values"))
     )
-    return nearest_neighbors(curves, tolerance).withColumnRenamed("id", "first_name_id")
+    return nearest_neighbors(curves, tolerance, **search_options).withColumnRenamed("id", "first_name_id")
 
 
 def cluster_name_curves(year_facts: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:

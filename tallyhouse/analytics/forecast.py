@@ -12,7 +12,9 @@ from tallyhouse.model import LAST_YEAR
 from tallyhouse.storage.scratch import materialize
 
 YEARS_OF_HISTORY = 4
-MIN_TRAINING_ROWS = 200
+
+# The ridge penalty weighs as much as this many training rows, so it rules a short history and fades in a long one.
+PENALTY_ROWS = 20
 
 # Counts under 5 are withheld, so small names often drop to nothing. The fit may bend at these levels.
 BEND_LEVELS = (7, 10, 15, 30)
@@ -22,7 +24,7 @@ def forecast_name_counts(year_facts: DataFrame, target_year: int = LAST_YEAR) ->
     """Predict ``target_year`` for each name and gender of the year before, beside the count that was published.
 
     One linear model, fitted on all earlier year-to-year steps of all names, predicts the change of ln(1 + count)
-    from the name's last years. With too little history to fit it, the forecast is the last count.
+    from the name's last years. If there is no earlier step at all, the forecast is the last count.
     """
     history = Window.partitionBy("first_name_id", "gender").orderBy("report_year")
 
@@ -45,11 +47,12 @@ def forecast_name_counts(year_facts: DataFrame, target_year: int = LAST_YEAR) ->
     past = steps.where(F.col("report_year") < target_year - 1)
     latest = steps.where(F.col("report_year") == target_year - 1)
 
-    if past.count() < MIN_TRAINING_ROWS:
-        changes = latest.withColumn("prediction", F.lit(0.0))
-    else:
+    if training_rows := past.count():
         training = past.withColumn("label", F.log1p("actual_count") - F.log1p("last_count"))
-        changes = LinearRegression(regParam=0.001, solver="normal").fit(training).transform(latest)
+        model = LinearRegression(regParam=PENALTY_ROWS / training_rows, solver="normal").fit(training)
+        changes = model.transform(latest)
+    else:
+        changes = latest.withColumn("prediction", F.lit(0.0))
     predicted = F.greatest(F.expm1(F.log1p("last_count") + F.col("prediction")), F.lit(0.0))
     return changes.select("first_name_id", "gender", "last_count", "actual_count", predicted.alias("predicted_count"))
 

@@ -88,8 +88,8 @@ def estimate_withheld_counts(
 
     A state's weight is its size in that year times its liking for the name, both learned from published counts. Its
     ``estimated_count`` is an expectation and so a fraction. None exceeds ``largest_withheld``, as the state would
-    have published it; the excess goes to the other states. The estimates add up to the remainder wherever the silent
-    states can hold it. Years without state counts get none.
+    have published it; the excess goes to the other states. What the silent states cannot hold, and the whole
+    remainder in a year without state counts, is given to a null state. So the estimates always add up to the remainder.
     """
     spark, codes = states.sparkSession, state_codes(states)
     listed = F.lit(codes).cast("array<string>")
@@ -103,27 +103,27 @@ def estimate_withheld_counts(
     )
 
     def weight(code: Column, slot: Column) -> Column:
-        expected = F.col("sizes")[slot] * F.coalesce(F.col("affinities")[slot], F.lit(1.0))
-        return F.when(F.array_contains("publishers", code), 0.0).otherwise(expected)
+        expected = F.get("sizes", slot) * F.coalesce(F.get("affinities", slot), F.lit(1.0))
+        return F.when(F.array_contains("publishers", code), 0.0).otherwise(F.coalesce(expected, F.lit(0.0)))
 
-    # Each row is about to become one per state, so the tasks are sized for the output. The one-element explode
-    # keeps Spark from computing the weights again for every use.
+    # Each row is about to become one per state, so the tasks are sized for the output. The one-element explodes
+    # keep Spark from computing the weights and the scale again for every use.
     weighted = (
         short.select(*_NATIONAL_KEY, "remainder", F.col("cells.state_code").alias("publishers"))
         .repartition(task_count(spark, short_count * len(codes)), "first_name_id")
         .join(affinities, "first_name_id", "left")
-        .join(sizes, "report_year")
+        .join(sizes, "report_year", "left")
         .select(*_NATIONAL_KEY, "remainder", F.explode(F.array(F.transform(listed, weight))).alias("weights"))
-        .withColumn("scale", _capped_scale(F.col("weights"), F.col("remainder"), largest_withheld))
-        .select(*_NATIONAL_KEY, "remainder", "scale", F.posexplode("weights").alias("slot", "weight"))
+        .withColumn("scale", F.explode(F.array(_capped_scale(F.col("weights"), F.col("remainder"), largest_withheld))))
     )
-    return weighted.where("weight > 0").select(
-        "report_year",
-        listed[F.col("slot")].alias("state_code"),
-        "first_name_id",
-        "gender",
-        "remainder",
-        F.least(F.col("scale") * F.col("weight"), F.lit(float(largest_withheld))).alias("estimated_count"),
+    shares = F.transform("weights", lambda weight: F.least(F.col("scale") * weight, F.lit(float(largest_withheld))))
+    unplaced = F.col("remainder") - largest_withheld * F.size(F.array_remove("weights", 0.0))
+    estimates = F.posexplode(F.array_append(shares, unplaced.cast("double"))).alias("slot", "estimated_count")
+    return (
+        weighted.select(*_NATIONAL_KEY, "remainder", estimates)
+        .where("estimated_count > 0")
+        .withColumn("state_code", F.get(listed, "slot"))
+        .select("report_year", "state_code", "first_name_id", "gender", "remainder", "estimated_count")
     )
 
 

@@ -5,11 +5,13 @@ similar vectors together, and it is cut into blocks of equal size however the ve
 the best one in its block.
 
 The search checks itself. The exact best similarity is computed for a random sample of the vectors, and further
-passes, with new pivots and larger blocks, are made until enough of the sample is within the tolerance.
+passes, with new pivots and larger blocks, are made until enough of the sample is within the tolerance or the sample
+has stopped improving.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from math import ceil
 
@@ -27,19 +29,34 @@ from tallyhouse.storage.scratch import Scratch, materialize
 PIVOTS = 256
 PIVOTS_PER_KEY = 7
 AUDIT_SIZE = 512
-BLOCK_SIZES = (1024, 1024, 2048, 2048, 4096, 4096, 8192, 16384)
+FIRST_BLOCK_ROWS = 1024
+MAX_BLOCK_ROWS = 16_384
 QUERIES_PER_PRODUCT = 1024
 
 _RESULT = "id bigint, neighbor_id bigint, similarity double"
 
+logger = logging.getLogger("tallyhouse")
 
-def nearest_neighbors(vectors: DataFrame, tolerance: float = 0.05, min_share: float = 0.95) -> DataFrame:
+
+def nearest_neighbors(
+    vectors: DataFrame,
+    tolerance: float = 0.05,
+    min_share: float = 0.95,
+    *,
+    first_block_rows: int = FIRST_BLOCK_ROWS,
+    max_block_rows: int = MAX_BLOCK_ROWS,
+    patience: int = 3,
+) -> DataFrame:
     """For each ``id``, another one as ``neighbor_id`` and their true cosine as ``similarity``.
 
     Args:
         vectors: Columns ``id``, and the arrays ``indices`` and ``values`` of a vector that is not zero.
         tolerance: How far below the best possible similarity a neighbor may be and still count as good.
-        min_share: The share of the audited vectors that must have a good neighbor. Raises if it is not reached.
+        min_share: The share of the audited vectors that should have a good neighbor.
+        first_block_rows: The size of the blocks in the first two passes. It doubles with every second pass.
+        max_block_rows: The size beyond which blocks do not grow; it bounds a task's memory.
+        patience: After so many passes in a row that bring the audited vectors no closer, the best neighbors found are
+            returned with a warning.
     """
     spark = vectors.sparkSession
     ship_with_tasks(__name__)
@@ -48,24 +65,28 @@ def nearest_neighbors(vectors: DataFrame, tolerance: float = 0.05, min_share: fl
         count = vectors.count()
         if count < 2:
             return inline_table(spark, [], _RESULT)
+
+        def search(attempt: int) -> DataFrame:
+            return _search(scratch, vectors, count, attempt, min(first_block_rows << attempt // 2, max_block_rows))
+
         exact, found = run_together(
-            spark,
-            lambda: scratch.save(_exact_best(vectors, count)),
-            lambda: materialize(_search(scratch, vectors, count, attempt=0)),
+            spark, lambda: scratch.save(_exact_best(vectors, count)), lambda: materialize(search(attempt=0))
         )
-        is_good = F.col("similarity") >= F.col("best") - tolerance
-        attempt = 1
-        while (share := found.join(exact, "id").agg(F.avg(is_good.cast("int"))).first()[0]) < min_share:
-            if attempt == len(BLOCK_SIZES):
-                raise RuntimeError(f"only {share:.0%} of the audited vectors have a neighbor within {tolerance}")
+        shortfall, shortfalls = F.greatest(F.col("best") - tolerance - F.col("similarity"), F.lit(0.0)), []
+        while True:
+            share, total = found.join(exact, "id").agg(F.avg((shortfall == 0).cast("int")), F.sum(shortfall)).first()
+            shortfalls.append(round(total, 9))
+            if share >= min_share:
+                return found
+            if len(shortfalls) > patience and shortfalls[-1] >= shortfalls[-1 - patience]:
+                logger.warning("only %.0f%% of the audited vectors have a neighbor within %s", 100 * share, tolerance)
+                return found
             best = F.max(F.struct("similarity", "neighbor_id")).alias("best")
-            both = found.union(_search(scratch, vectors, count, attempt))
+            both = found.union(search(attempt=len(shortfalls)))
             found = materialize(both.groupBy("id").agg(best).select("id", "best.neighbor_id", "best.similarity"))
-            attempt += 1
-        return found
 
 
-def _search(scratch: Scratch, vectors: DataFrame, count: int, attempt: int) -> DataFrame:
+def _search(scratch: Scratch, vectors: DataFrame, count: int, attempt: int, block_rows: int) -> DataFrame:
     sample = _draw(vectors, count, PIVOTS, seed=attempt)
     axes = _axes(sample)
     pivots = _unit_rows(sample, axes)
@@ -78,7 +99,7 @@ def _search(scratch: Scratch, vectors: DataFrame, count: int, attempt: int) -> D
             yield batch.append_column("sort_key", pa.array(nearest @ PIVOTS ** np.arange(nearest.shape[1])[::-1]))
 
     keyed = scratch.save(vectors.mapInArrow(add_sort_key, vectors.withColumn("sort_key", F.col("id")).schema))
-    blocks = ceil(count / BLOCK_SIZES[attempt])
+    blocks = min(ceil(count / block_rows), count // 2)
     placed = number_rows(keyed, ["sort_key", "id"], "place", start=0, scratch=scratch)
     in_blocks = placed.select(*vectors.columns, divide_whole(F.col("place") * blocks, count).alias("block"))
     return in_blocks.groupBy("block").applyInArrow(_best_in_block, _RESULT)

@@ -153,12 +153,20 @@ def test_forecast_beats_the_last_count_without_seeing_its_target(spark):
     np.testing.assert_allclose(blind.predicted_count, result.predicted_count, rtol=1e-6)
 
 
+def test_the_forecast_learns_from_a_single_step_and_repeats_the_last_count_without_one(table):
+    facts = table("stored_year_facts", (2015, 1, "F", 9), (2016, 1, "F", 19))
+    assert forecast.forecast_name_counts(facts).first().predicted_count == pytest.approx(39)
+    assert forecast.forecast_name_counts(facts.where("report_year = 2016")).first().predicted_count == pytest.approx(19)
+
+
 def test_withheld_estimates_fill_the_remainder_in_the_silent_states(spark, folder):
     sql = statement("parts/withheld_totals")
     estimates = models.estimate_withheld_counts(spark, folder)
     totals = estimates.groupBy("report_year", "first_name_id", "gender", "remainder")
-    assert_matches_sql(totals.agg(F.count("*").alias("silent"), F.sum("estimated_count").alias("total")), sql, folder)
-    assert estimates.where("estimated_count <= 0 OR estimated_count > 4").isEmpty()
+    placed = F.sum(F.nvl2("state_code", "estimated_count", F.lit(0.0))).alias("placed")
+    totals = totals.agg(F.count("state_code").alias("silent"), F.sum("estimated_count").alias("total"), placed)
+    assert_matches_sql(totals, sql, folder)
+    assert estimates.where("estimated_count <= 0 OR estimated_count > 4 AND state_code IS NOT NULL").isEmpty()
     published = read_table(spark, folder, STATE_FACTS.name).where("name_count >= 1")
     assert estimates.join(published, list(STATE_FACTS.key)).isEmpty()
 
