@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import reported
-from tallyhouse.model import STATE_FACTS
+from tallyhouse.functions.numbers import clamp
+from tallyhouse.functions.stamps import birth_stamp, births_before_year
+from tallyhouse.model import FIRST_DETAIL_YEAR, LAST_DETAIL_YEAR, MAX_BIRTHS_PER_COUNT
 from tallyhouse.operators import constraints
 from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.names import with_name_key
@@ -106,26 +108,40 @@ def truncated_state_names(national_rows: DataFrame, state_rows: DataFrame) -> Da
     return dropped.select(*cut.columns, "candidates", full_name_key)
 
 
-def detail_against_facts(births: DataFrame, state_facts: DataFrame) -> DataFrame:
-    """For each year and state, how far a birth detail is from the state fact that it should add up to.
+def detail_against_facts(
+    births: DataFrame,
+    state_facts: DataFrame,
+    first_year: int = FIRST_DETAIL_YEAR,
+    last_year: int = LAST_DETAIL_YEAR,
+    max_per_count: int = MAX_BIRTHS_PER_COUNT,
+) -> DataFrame:
+    """For each ``birth_year`` and state, how far a birth detail is from the expansion of some years of the state fact.
 
-    Births are compared per name and gender, so that a shortfall of one is not hidden by a surplus of another. A
-    birth counts in its ``report_year`` if the detail has that column, and otherwise in the year of its stamp.
+    A count stands for at most ``max_per_count`` births, each expected in the year of its stamp, so a huge count is
+    also looked for in later years. Births are compared per name and gender, so that a shortfall of one is not hidden
+    by a surplus of another. Births without a stamp are a surplus in the null year.
     """
-    if "report_year" not in births.columns:
-        births = births.withColumn("report_year", F.year("birth_stamp"))
-    key = list(STATE_FACTS.key)
-    found = births.where(F.col("report_year").isNotNull()).select(*key)
+    year, count = F.col("report_year"), F.least("name_count", F.lit(max_per_count))
+    stamp_years = F.sequence(year, F.year(birth_stamp(year, count)))
+    counts = reported(state_facts).where(year.between(first_year, last_year))
+
+    def born_before(later_year: Column) -> Column:
+        return clamp(births_before_year(year, later_year), 0, count)
+
+    key = ["birth_year", "state_code", "first_name_id", "gender"]
+    in_year = born_before(F.col("birth_year") + 1) - born_before(F.col("birth_year"))
+    counted = counts.withColumn("birth_year", F.explode(stamp_years)).select(*key, in_year.alias("counted"))
+    found = births.withColumn("birth_year", F.year("birth_stamp")).select(*key)
     by_key = (
-        union_all([reported(state_facts), found])
+        union_all([counted, found])
         .groupBy(*key)
         .agg(
-            F.coalesce(F.sum("name_count"), F.lit(0)).alias("counted"),
-            F.count_if(F.col("name_count").isNull()).alias("found"),
+            F.coalesce(F.sum("counted"), F.lit(0)).alias("counted"),
+            F.count_if(F.col("counted").isNull()).alias("found"),
         )
     )
     surplus = F.col("found") - F.col("counted")
-    return by_key.groupBy("report_year", "state_code").agg(
+    return by_key.groupBy("birth_year", "state_code").agg(
         F.sum("counted").alias("counted_births"),
         F.sum("found").alias("detail_births"),
         F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_births"),

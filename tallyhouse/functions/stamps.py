@@ -34,7 +34,12 @@ def birth_stamp(year: Column, number: Column, step: Fraction = BIRTH_STEP_MINUTE
 
 def births_within_year(year: Column, step: Fraction = BIRTH_STEP_MINUTES) -> Column:
     """The highest number whose ``birth_stamp`` still falls into ``year``."""
-    minutes = F.dayofyear(F.make_date(year, F.lit(12), F.lit(31))) * (24 * 60)
+    return births_before_year(year, year + 1, step)
+
+
+def births_before_year(year: Column, later_year: Column, step: Fraction = BIRTH_STEP_MINUTES) -> Column:
+    """The highest number whose ``birth_stamp`` in ``year`` lies before the start of ``later_year``."""
+    minutes = divide_whole(seconds_between(year_start(year), year_start(later_year)), 60)
     return divide_whole(minutes * step.denominator - 1, step.numerator)
 
 

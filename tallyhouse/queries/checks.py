@@ -65,7 +65,7 @@ def reconcile_state_national(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored births with the state fact, per year and state."""
+    """Compare the stored births with what the state counts of 1966 to 2015 expand into, per year and state."""
     return quality.detail_against_facts(*read_tables(spark, data_dir, "stored_births", "stored_state_facts"))
 
 

@@ -1,14 +1,15 @@
-WITH detail AS (
-    SELECT year(birth_stamp)::INT AS report_year, state_code, first_name_id, gender, count(*) AS births
-    FROM stored_births
-    WHERE birth_stamp IS NOT NULL
-    GROUP BY 1, 2, 3, 4
+WITH births AS (
+    SELECT birth_stamp, state_code, first_name_id, gender, 1 AS counted, 0 AS found
+    FROM ($stamped_births)
+    WHERE report_year BETWEEN 1966 AND 2015
+    UNION ALL
+    SELECT birth_stamp, state_code, first_name_id, gender, 0, 1 FROM stored_births
 ), compared AS (
-    SELECT report_year, state_code, coalesce(name_count, 0) AS counted, coalesce(births, 0) AS found
-    FROM (SELECT * FROM stored_state_facts WHERE name_count >= 1)
-    FULL JOIN detail USING (report_year, state_code, first_name_id, gender)
+    SELECT year(birth_stamp)::INT AS birth_year, state_code, sum(counted) AS counted, sum(found) AS found
+    FROM births
+    GROUP BY 1, 2, first_name_id, gender
 )
-SELECT report_year, state_code, sum(counted)::BIGINT AS counted_births, sum(found)::BIGINT AS detail_births,
+SELECT birth_year, state_code, sum(counted)::BIGINT AS counted_births, sum(found)::BIGINT AS detail_births,
        sum(greatest(counted - found, 0))::BIGINT AS missing_births,
        sum(greatest(found - counted, 0))::BIGINT AS surplus_births, count(*) FILTER (counted <> found) AS differing_keys
 FROM compared
