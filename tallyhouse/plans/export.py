@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.names import with_name_key
 from tallyhouse.plans.publishing import quarantine
 from tallyhouse.session import run_together
 from tallyhouse.sources.delimited import format_line
@@ -18,7 +19,9 @@ def export_year_files(warehouse: Warehouse, year_facts: DataFrame, names: DataFr
     """Write one national source file per year to a new ``folder``, for example to pass on a sampled edition.
 
     Each line is judged by the loader's own parser first. Rows whose id has no name, or that would not load again
-    (a name with a comma, say), go to ``quarantine/unexported_facts`` in place of a file.
+    (a name with a comma, say), go to ``quarantine/unexported_facts`` in place of a file. Ids whose names a load would
+    take for one are added up into one line, and quarantined if that sum passes 32 bits. So every birth is in a file or
+    in the quarantine, and no file has a key twice.
     """
     lines = year_facts.join(names, "first_name_id", "left").select(
         F.struct(*year_facts.columns).alias("fact"),
@@ -32,12 +35,19 @@ def export_year_files(warehouse: Warehouse, year_facts: DataFrame, names: DataFr
         .when(F.col("line_text").contains("\n"), "line_break")
         .otherwise(F.col("reason"))
     )
+    judged = with_name_key(NATIONAL.judge_lines(lines)).withColumn("reason", reason)
+    is_good = F.col("reason").isNull()
+    # A refused row stands alone, so that all the rows without a name do not meet in one task.
+    same_line = Window.partitionBy(*NATIONAL.key, F.when(~is_good, F.col("fact.first_name_id")))
+    summed = judged.withColumns(
+        {"first_name": F.min("first_name").over(same_line), "name_count": F.sum("name_count").over(same_line)}
+    )
+    too_large = F.when(F.col("name_count").try_cast("int").isNull(), "sum_too_large")
     with Scratch(warehouse.spark) as scratch:
-        judged = NATIONAL.judge_lines(lines).select("fact", "file_name", "line_text", reason.alias("reason"))
-        judged = scratch.save(judged)
-        is_good = F.col("reason").isNull()
+        line, reason = format_line(NATIONAL.fields).alias("line_text"), F.coalesce("reason", too_large).alias("reason")
+        summed = scratch.save(summed.select("fact", "file_name", line, reason))
         run_together(
             warehouse.spark,
-            lambda: write_lines(judged.where(is_good), folder, ["line_text"]),
-            lambda: quarantine(warehouse, "unexported_facts", judged.where(~is_good).select("fact.*", "reason")),
+            lambda: write_lines(summed.where(is_good).select("file_name", "line_text").distinct(), folder, ["line_text"]),
+            lambda: quarantine(warehouse, "unexported_facts", summed.where(~is_good).select("fact.*", "reason")),
         )

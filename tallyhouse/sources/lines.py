@@ -52,9 +52,15 @@ def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> D
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the plain files in a folder, as the files arrive."""
+    """The lines of the source files in a folder, plain or in parts, as they arrive. Other sub-folders give none."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.options(**limit).text(folder, lineSep="\n").selectExpr(*_PLAIN_COLUMNS)
+    lines = spark.readStream.options(**limit).text(folder, lineSep="\n", recursiveFileLookup=True)
+    depth = len(list(filter(None, Folder(spark, folder).uri.split("/"))))
+    steps = F.array_remove(F.split("_metadata.file_path", "/"), "")
+    entry = F.get(steps, depth)
+    in_parts = (F.size(steps) == depth + 2) & entry.startswith(_PARTS_PREFIX)
+    name = F.when(F.size(steps) == depth + 1, entry).when(in_parts, F.substr(entry, F.lit(len(_PARTS_PREFIX) + 1)))
+    return lines.select(name.alias("file_name"), F.col("value").alias("line_text")).where("file_name IS NOT NULL")
 
 
 def select_files(lines: DataFrame, file_names: Sequence[str]) -> DataFrame:
