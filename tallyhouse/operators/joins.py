@@ -22,8 +22,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(hot.toArrow(), hot.schema)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The inner join of ``rows`` with a ``table`` that has at most one row per key.
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """The inner or left join of ``rows`` with a ``table`` that has at most one row per key.
 
     A table under the session's broadcast threshold is broadcast. Otherwise only its rows for the hot keys are, and
     the rest is shuffled, at the price of reading ``rows`` again. Adaptive execution alone would not do: it cannot
@@ -31,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     on = list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on)
+        return rows.join(F.broadcast(table), on, how)
     hot = F.broadcast(hot_keys(rows, on))
-    hot_matches = rows.join(F.broadcast(table.join(hot, on, "left_semi")), on)
-    return hot_matches.unionByName(rows.join(hot, on, "left_anti").join(table, on))
+    hot_matches = rows.join(hot, on, "left_semi").join(F.broadcast(table.join(hot, on, "left_semi")), on, how)
+    return hot_matches.unionByName(rows.join(hot, on, "left_anti").join(table, on, how))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import curves, forecast, gender, profiling, spellings, withheld
+from tallyhouse.analytics import curves, enrichment, forecast, gender, profiling, spellings, withheld
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -59,6 +59,11 @@ def predict_name_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return gender.predict_name_gender(*read_tables(spark, data_dir, "stored_year_facts", "stored_names"))
 
 
+def enrich_births_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every stored birth the gender and the birth year that its first name suggests."""
+    return enrichment.enrich_births(*read_tables(spark, data_dir, "stored_births", "stored_year_facts"))
+
+
 def forecast_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the national counts of 2017 from the years before."""
     return forecast.forecast_name_counts(read_table(spark, data_dir, "stored_year_facts"))
