@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stamps import format_tenths, seconds_between
-from tallyhouse.operators.ordering import sequence_rows
+from tallyhouse.operators.ordering import number_rows, sequence_rows
 from tallyhouse.operators.ranking import count_histogram
-from tallyhouse.plans.run_log import RUN_CLOSED
+from tallyhouse.plans.run_log import RUN_CLOSED, RUN_FAILED, RUN_OPENED
 
 # An optional "(ver <version>) ", then the step, which ends at the first colon.
 _ENTRY_PATTERN = r"(?s)\A(?:\(ver (.*?)\) )?([^:]*)"
@@ -32,6 +32,17 @@ def run_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def work_entries(log: DataFrame) -> DataFrame:
+    """A warehouse's own log as one account: its steps and closings with their ``row_count``, and their runs, numbered.
+
+    A run that has no closing entry stopped in its last step.
+    """
+    step = F.regexp_extract("log_entry", _ENTRY_PATTERN, 2)
+    entries = number_rows(log.where(~step.isin(RUN_OPENED, RUN_FAILED)), ["log_id"], "entry_no")
+    runs = number_rows(log.select("run_id").distinct(), ["run_id"], "run_no")
+    return entries.join(runs, "run_id").select("entry_no", F.col("run_no").cast("int"), "log_date", "log_entry", "row_count")
+
+
 def step_durations(log: DataFrame) -> DataFrame:
     """The total, longest and median seconds of each step in each version.
 

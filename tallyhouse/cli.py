@@ -6,11 +6,23 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import model
-from tallyhouse.plans import detail, detail_slices, editions, end_to_end, intake, inventory, revisions, star
+from tallyhouse.plans import (
+    detail,
+    detail_revisions,
+    detail_slices,
+    editions,
+    end_to_end,
+    history,
+    intake,
+    inventory,
+    revisions,
+    star,
+)
 from tallyhouse.queries import checks, loading, maintenance, models, reports, streams
 from tallyhouse.queries import detail as detail_queries
 from tallyhouse.session import start_session
@@ -42,10 +54,8 @@ def gate(spark: SparkSession, args: Namespace) -> int:
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build the star schema from source files, with the facts sliced by year."""
     first_year, last_year = args.file_years
-    states = _states(spark, args)
-    star.build_warehouse(
-        spark, args.source, args.warehouse, last_year, first_year=first_year, states=states, slice_by_year=True
-    )
+    options = _build_options(spark, args)
+    star.build_warehouse(spark, args.source, args.warehouse, last_year, first_year=first_year, **options)
 
 
 def expand(spark: SparkSession, args: Namespace) -> None:
@@ -66,8 +76,7 @@ def partition(spark: SparkSession, args: Namespace) -> None:
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Build, expand and partition in one run."""
     years = {"file_years": args.file_years, "detail_years": args.detail_years}
-    states = _states(spark, args)
-    end_to_end.files_to_partitions(spark, args.source, args.warehouse, states=states, slice_by_year=True, **years)
+    end_to_end.files_to_partitions(spark, args.source, args.warehouse, **years, **_build_options(spark, args))
 
 
 def numbers(spark: SparkSession, args: Namespace) -> None:
@@ -91,6 +100,23 @@ def revise(spark: SparkSession, args: Namespace) -> None:
     revisions.apply_revisions(Warehouse(spark, args.warehouse), spark.read.parquet(args.rows))
 
 
+def revise_births(spark: SparkSession, args: Namespace) -> None:
+    """Carry a Parquet feed of corrections into the expanded births; all other births keep their ids."""
+    detail_revisions.revise_births(Warehouse(spark, args.warehouse), spark.read.parquet(args.rows), *args.detail_years)
+
+
+def keep_history(spark: SparkSession, args: Namespace) -> None:
+    """Write every version of each state count, from the unrevised fact and the whole Parquet feed of corrections."""
+    warehouse = Warehouse(spark, args.warehouse)
+    stored = [warehouse.read(table.name) for table in (model.STATE_FACTS, model.NAMES)]
+    history.write_history(warehouse, *stored, spark.read.parquet(args.rows))
+
+
+def as_of(spark: SparkSession, args: Namespace) -> None:
+    """Read the state fact as it stood at a moment, from the history."""
+    _deliver(history.state_facts_as_of(Warehouse(spark, args.warehouse), args.moment), args)
+
+
 def slide(spark: SparkSession, args: Namespace) -> None:
     """Archive the partitioned births before the first year and add ranges up to the last."""
     detail.slide_birth_window(Warehouse(spark, args.warehouse), args.first_year, args.last_year)
@@ -113,17 +139,15 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def restore(spark: SparkSession, args: Namespace) -> None:
-    """Replace the warehouse's tables by those of a snapshot."""
-    snapshots.restore_snapshot(args.snapshot, Warehouse(spark, args.warehouse))
+    """Replace the warehouse's tables by those of a snapshot. The log goes on."""
+    end_to_end.restore(Warehouse(spark, args.warehouse), args.snapshot)
 
 
 def sizes(spark: SparkSession, args: Namespace) -> None:
-    """Show the largest partitions, and the folders of dropped tables."""
+    """Show the largest partitions."""
     warehouse = Warehouse(spark, args.warehouse)
     if warehouse.names():
         inventory.storage_report(warehouse).orderBy("size_rank").show(ROWS_SHOWN, truncate=False)
-    for path in warehouse.dropped_paths():
-        print(f"dropped, and safe to clear: {path}")
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -153,6 +177,8 @@ _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "data": {"help": "folder with the tables to read"},
     "statement": {"help": "as in 'SELECT count(*) FROM detail_births_1966_2015'"},
+    "moment": {"type": datetime.fromisoformat, "help": "as in 2020-06-30T12:00:00"},
+    "--strict": {"action": "store_true", "help": "replace nothing if files are missing or faulty, or keys repeat"},
     "--states": {"help": "Parquet table of state_code and state_name (default: the US states)"},
     "--file-years": _year_range("national files to load", model.FIRST_YEAR, model.LAST_YEAR),
     "--detail-years": _year_range("years to expand", model.FIRST_DETAIL_YEAR, model.LAST_DETAIL_YEAR),
@@ -163,14 +189,17 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], list[str]] = {
     gate: ["source", "warehouse", "--states", "--file-years"],
-    build: ["source", "warehouse", "--states", "--file-years"],
+    build: ["source", "warehouse", "--states", "--file-years", "--strict"],
     expand: ["warehouse", "--detail-years", "--reload-from"],
     partition: ["warehouse", "--detail-years"],
-    run_all: ["source", "warehouse", "--states", "--file-years", "--detail-years"],
+    run_all: ["source", "warehouse", "--states", "--file-years", "--detail-years", "--strict"],
     numbers: ["warehouse"],
     add_years: ["rows", "warehouse", "last_year"],
     reload_years: ["rows", "warehouse", "first_year", "last_year"],
     revise: ["rows", "warehouse"],
+    revise_births: ["rows", "warehouse", "--detail-years"],
+    keep_history: ["rows", "warehouse"],
+    as_of: ["warehouse", "moment", "--output"],
     slide: ["warehouse", "first_year", "last_year"],
     follow: ["feed", "source", "warehouse", "--states", "--interval"],
     snapshot: ["warehouse", "snapshot"],
@@ -196,7 +225,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return args.command(start_session(args.local), args) or 0
+    try:
+        return args.command(start_session(args.local), args) or 0
+    except intake.DeliveryRefused as refusal:
+        print(refusal)
+        return 1
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -206,5 +239,10 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(ROWS_SHOWN, truncate=False)
 
 
+def _build_options(spark: SparkSession, args: Namespace) -> dict:
+    strict = intake.Strictness() if args.strict else None
+    return {"states": _states(spark, args), "slice_by_year": True, "strict": strict}
+
+
 def _states(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.states) if args.states else us_states(spark)

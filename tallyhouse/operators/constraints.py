@@ -97,11 +97,13 @@ def id_blocks(rows: DataFrame, id_column: str, group: Sequence[Column | str] = (
     )
 
 
-def require_unique_ids(rows: DataFrame, id_column: str, *rest_of_key: str) -> None:
-    """Raise unless the id, together with ``rest_of_key``, is unique and the id is never null.
+def require_unique_ids(rows: DataFrame, id_column: str, *rest_of_key: str) -> int:
+    """Raise unless the id, together with ``rest_of_key``, is unique and the id is never null. Returns the row count.
 
     Whole keys are compared only if the cheap count of distinct ids finds a repeat.
     """
-    if id_blocks(rows, id_column).where("row_count > coalesce(distinct_ids, 0)").count():
+    row_count, distinct_ids = id_blocks(rows, id_column).agg(F.sum("row_count"), F.sum("distinct_ids")).first()
+    if row_count != distinct_ids:
         key = [id_column, *rest_of_key]
         require_none({f"unique ({', '.join(key)})": primary_key_violations(rows, key)})
+    return row_count or 0

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,46 +19,88 @@ from tallyhouse.storage.scratch import Scratch
 # The most rows that one input row becomes in one task.
 CHUNK_SIZE = 1024
 
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 class PeriodSize(NamedTuple):
-    """How many counts a period has, their sum and the largest of them."""
+    """How many counts a period has, and their sum."""
 
     period: int
     counts: int
     total: int
-    largest: int
 
 
-def expand_range(
-    rows: DataFrame, first: Column, last: Column, name: str, tasks: int, spread_by: Sequence[Column | str] = ()
-) -> DataFrame:
+def expand_range(rows: DataFrame, first: Column, last: Column, name: str, tasks: int) -> DataFrame:
     """Repeat each row once for every number from ``first`` to ``last``; not at all if that range is empty or null.
 
     Ranges are cut into chunks, which are spread over ``tasks`` before they are expanded. So a huge range is shared
-    by all tasks and never becomes one huge array. Rows that agree in ``spread_by``, by default in everything, have
-    their chunks sent to the same tasks.
+    by all tasks and never becomes one huge array.
     """
-    chunks = _each_number(rows, first, last, "_chunk", step=CHUNK_SIZE)
-    spread = chunks.repartition(tasks, *(spread_by or rows.columns), "_chunk")
+    spread = _each_number(rows, first, last, "_chunk", step=CHUNK_SIZE).repartition(tasks, *rows.columns, "_chunk")
     chunk_end = F.col("_chunk") + F.least(last - F.col("_chunk"), F.lit(CHUNK_SIZE - 1))
     return _each_number(spread, F.col("_chunk"), chunk_end, name).drop("_chunk")
 
 
-def expand_with_positions(
-    scratch: Scratch,
-    counts: DataFrame,
-    period: str,
-    count: str,
-    tie_order: Sequence[str],
-    derived: Mapping[str, Column],
-) -> tuple[DataFrame, list[PeriodSize]]:
-    """Expand each count c into rows with ``number`` 1 to c, and give all rows a dense ``position`` from 1.
+@dataclass(frozen=True)
+class RankedCounts:
+    """Counts that are ready to be expanded into densely numbered rows, all at once or period by period.
+
+    Positions follow the period, then the number within a count. They are computed, not sorted for: once the counts of a
+    period are ranked from the largest down, those that reach a number n are exactly the first few ranks. A row's
+    position is then its count's rank plus an offset that depends only on the period and n.
+    """
+
+    ranked: DataFrame
+    bands: DataFrame
+    period: str
+    count: str
+    sizes: Sequence[PeriodSize]
+    first_position: int = 1
+
+    @property
+    def total(self) -> int:
+        return sum(size.total for size in self.sizes)
+
+    def only(self, period: int) -> RankedCounts:
+        """One period's counts. Its rows keep the positions that they have among all."""
+        return replace(
+            self,
+            ranked=self.ranked.where(F.col(self.period) == period),
+            bands=self.bands.where(F.col(self.period) == period),
+            sizes=[size for size in self.sizes if size.period == period],
+            first_position=self.first_position + sum(size.total for size in self.sizes if size.period < period),
+        )
+
+    def expand(self) -> DataFrame:
+        """For each count c, rows with ``number`` 1 to c and their ``position`` from 1.
+
+        Chunks of counts meet the bands of their offsets before any row is made, so no row is shuffled here.
+        """
+        tasks, count = task_count(self.ranked.sparkSession, self.total), F.col(self.count)
+        # Adjacent ranks get adjacent positions. Keeping runs of them together, each worth an eighth of a task at
+        # most, lets a later shuffle by position move few large blocks in place of a tiny one between any two tasks.
+        run_ranks = max(1, self.total // (8 * tasks * CHUNK_SIZE))
+
+        def chunk_of(number: Column) -> Column:
+            return divide_whole(number - 1, CHUNK_SIZE)
+
+        def run_of(rank: Column) -> Column:
+            return divide_whole(rank, run_ranks)
+
+        chunks = _each_number(self.ranked, F.lit(0), chunk_of(count), "_chunk").withColumn("_run", run_of(F.col("_rank")))
+        bands = _each_number(self.bands, chunk_of(F.col("_first")), chunk_of(F.col("_last")), "_chunk")
+        last_rank = F.col("_first_rank") + F.col("_reaching") - 1
+        bands = _each_number(bands, run_of(F.col("_first_rank")), run_of(last_rank), "_run")
+        place = [self.period, "_chunk", "_run"]
+        met = chunks.repartition(tasks, *place).join(bands.repartition(tasks, *place).hint("merge"), place)
 
-    Positions follow ``period``, then ``number``. They are computed, not sorted for: once the counts of a period
-    are ranked from the largest down, those that reach a number n are exactly the first few ranks. A row's position
-    is then its count's rank plus an offset that depends only on the period and n.
+        first = F.greatest("_first", F.col("_chunk") * CHUNK_SIZE + 1).cast("int")
+        last = F.least("_last", (F.col("_chunk") + 1) * CHUNK_SIZE).cast("int")
+        position = F.col("_base") + (F.col("number") - 1) * F.col("_reaching") + F.col("_rank")
+        rows = _each_number(met.where(F.col("_last") <= count), first, last, "number")
+        return rows.select(*self.ranked.drop("_rank").columns, "number", position.alias("position"))
+
+
+def rank_counts(scratch: Scratch, counts: DataFrame, period: str, count: str, tie_order: Sequence[str]) -> RankedCounts:
+    """Prepare counts for their expansion.
 
     Args:
         scratch: Where the ranked counts are kept while the result is in use.
@@ -65,44 +108,18 @@ def expand_with_positions(
         period: An integer column with few values, such as a year.
         count: The column with the number of rows to make.
         tie_order: Columns that tell the counts of one period apart.
-        derived: Further columns to add. They may use only ``period`` and ``number`` and are computed once per pair.
-
-    Returns:
-        The rows, and the size of each period.
     """
-    spark = counts.sparkSession
-    ranked, sizes = run_together(
-        spark,
+
+    def measure() -> tuple[DataFrame, list[PeriodSize]]:
+        sizes = sorted(PeriodSize(*size) for size in counts.groupBy(period).agg(F.count("*"), F.sum(count)).collect())
+        return scratch.save(_bands(counts, period, count, sizes)), sizes
+
+    ranked, (bands, sizes) = run_together(
+        counts.sparkSession,
         lambda: number_rows(counts, [period, F.desc(count), *tie_order], "_rank", scratch=scratch),
-        lambda: counts.groupBy(period).agg(F.count("*"), F.sum(count), F.max(count)).collect(),
+        measure,
     )
-    sizes = sorted(PeriodSize(*size) for size in sizes)
-    total = sum(size.total for size in sizes)
-    tasks = task_count(spark, total)
-    bands = _bands(counts, period, count, sizes)
-
-    def expanded(first: Column, last: Column) -> DataFrame:
-        # Adjacent ranks get adjacent positions. Keeping runs of them together, each worth an eighth of a task at
-        # most, lets a later shuffle by position move few large blocks in place of a tiny one between any two tasks.
-        run = divide_whole(F.col("_rank"), max(1, total // (8 * tasks * CHUNK_SIZE)))
-        return expand_range(ranked, first, last, "number", tasks, spread_by=[run])
-
-    def offsets(numbers: DataFrame) -> DataFrame:
-        offset = F.col("_base") + (F.col("number") - 1) * F.col("_reaching")
-        return numbers.select(period, "number", offset.alias("_offset")).withColumns(dict(derived))
-
-    # Nearly every count reaches the low numbers, which makes them hot join keys; but they are few, so their offsets
-    # are broadcast. Any higher number is in under a thousandth of its period's rows and can be shuffled.
-    low_end, high_start = F.least(F.col(count), F.lit(CHUNK_SIZE)), F.lit(CHUNK_SIZE + 1)
-    low_offsets = offsets(_each_number(bands, F.col("_first_number"), low_end, "number"))
-    strategy = "broadcast" if len(sizes) * CHUNK_SIZE <= MAX_BROADCAST_ROWS else "merge"
-    rows = expanded(F.lit(1), low_end).join(low_offsets.hint(strategy), [period, "number"])
-    if any(size.largest > CHUNK_SIZE for size in sizes):
-        high_numbers = expand_range(bands, F.greatest("_first_number", high_start), F.col(count), "number", tasks)
-        high_rows = expanded(high_start, F.col(count)).join(offsets(high_numbers).hint("merge"), [period, "number"])
-        rows = rows.unionByName(high_rows)
-    position = (F.col("_offset") + F.col("_rank")).alias("position")
-    return rows.select(*counts.columns, "number", *derived, position), sizes
+    return RankedCounts(ranked, bands, period, count, sizes)
 
 
 def _each_number(rows: DataFrame, first: Column, last: Column, name: str, step: int = 1) -> DataFrame:
@@ -110,23 +127,24 @@ def _each_number(rows: DataFrame, first: Column, last: Column, name: str, step:
 
 
 def _bands(counts: DataFrame, period: str, count: str, sizes: Sequence[PeriodSize]) -> DataFrame:
-    """One row per period and distinct count, covering the numbers from ``_first_number`` up to that count.
+    """One row per period and distinct count, covering the numbers from ``_first`` up to that count, ``_last``.
 
-    The same ``_reaching`` counts reach all those numbers. ``_base`` is the sum of the period's smaller counts and
-    of all earlier periods, less the ranks that the earlier periods have used up.
+    The same ``_reaching`` counts, ranked from ``_first_rank``, reach all those numbers. ``_base`` is the sum of the
+    period's smaller counts and of all earlier periods, less the ranks that the earlier periods have used up.
     """
     period_ends, rows_so_far, ranks_so_far = [], 0, 0
     for size in sizes:
         rows_so_far += size.total
-        period_ends.append((size.period, rows_so_far - ranks_so_far))
+        period_ends.append((size.period, rows_so_far - ranks_so_far, ranks_so_far + 1))
         ranks_so_far += size.counts
     next_smaller = F.lead(count, 1, 0).over(Window.partitionBy(period).orderBy(F.desc(count)))
-    histogram = count_histogram(counts, [period], count).withColumn("_first_number", next_smaller + 1)
-    ends = inline_table(counts.sparkSession, period_ends, f"`{period}` int, _end bigint")
+    histogram = count_histogram(counts, [period], count).withColumn("_first", next_smaller + 1)
+    ends = inline_table(counts.sparkSession, period_ends, f"`{period}` int, _end bigint, _first_rank bigint")
     return histogram.join(ends, period).select(
         period,
-        "_first_number",
-        count,
+        "_first",
+        F.col(count).alias("_last"),
+        "_first_rank",
         (F.col("rows_above") + F.col("tied_rows")).alias("_reaching"),
         (F.col("_end") - F.col("total_above") - F.col("tied_rows") * F.col(count)).alias("_base"),
     )

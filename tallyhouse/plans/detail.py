@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,23 +22,45 @@ from tallyhouse.model import (
     detail_table,
 )
 from tallyhouse.operators.constraints import require_unique_ids
-from tallyhouse.operators.expansion import expand_with_positions
+from tallyhouse.operators.expansion import RankedCounts, rank_counts
 from tallyhouse.plans.publishing import quarantine
 from tallyhouse.plans.run_log import LOAD_VERSION, RunLog
 from tallyhouse.session import run_together
 from tallyhouse.storage.layout import by_dense_id, task_count
 from tallyhouse.storage.ranges import retire_ranges, split_ranges, write_ranges
 from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
+COPY_STEP = "copy into ranges"
+
 
 @dataclass(frozen=True)
 class Expansion:
-    """Births that are ready to be written without another shuffle, and how many each report year has."""
+    """The births of some counts, with ids from ``first_id``. They are ready to be written without another shuffle."""
+
+    counts: RankedCounts
+    first_id: int
+
+    @property
+    def births(self) -> DataFrame:
+        stamp = birth_stamp(F.col("report_year"), F.col("number")).alias("birth_stamp")
+        birth_id = (F.col("position") + (self.first_id - self.counts.first_position)).alias("birth_id")
+        births = self.counts.expand().select(*STATE_FACTS.key, stamp, birth_id)
+        return by_dense_id(births, "birth_id", self.first_id, self.counts.total)
+
+    @property
+    def births_by_year(self) -> dict[int, int]:
+        return {size.period: size.total for size in self.counts.sizes}
 
-    births: DataFrame
-    births_by_year: dict[int, int]
-    next_id: int
+    @property
+    def next_id(self) -> int:
+        return self.first_id + self.counts.total
+
+    def of_year(self, year: int) -> Expansion:
+        """One report year's births, with the ids that they have among all."""
+        counts = self.counts.only(year)
+        return Expansion(counts, self.first_id + counts.first_position - self.counts.first_position)
 
 
 def expand_births(
@@ -52,18 +74,8 @@ def expand_births(
     counts = state_facts.where("name_count >= 1").select(
         *STATE_FACTS.key, F.least("name_count", F.lit(max_per_count)).cast("int").alias("name_count")
     )
-    rows, sizes = expand_with_positions(
-        scratch,
-        counts,
-        period="report_year",
-        count="name_count",
-        tie_order=["state_code", "first_name_id", "gender"],
-        derived={"birth_stamp": birth_stamp(F.col("report_year"), F.col("number"))},
-    )
-    births = rows.select(*STATE_FACTS.key, "birth_stamp", (F.col("position") + (first_id - 1)).alias("birth_id"))
-    births_by_year = {size.period: size.total for size in sizes}
-    total = sum(births_by_year.values())
-    return Expansion(by_dense_id(births, "birth_id", first_id, total), births_by_year, first_id + total)
+    tie_order = ["state_code", "first_name_id", "gender"]
+    return Expansion(rank_counts(scratch, counts, "report_year", "name_count", tie_order), first_id)
 
 
 def preview_expansion(state_facts: DataFrame, max_per_count: int = MAX_BIRTHS_PER_COUNT) -> DataFrame:
@@ -86,9 +98,9 @@ def preview_expansion(state_facts: DataFrame, max_per_count: int = MAX_BIRTHS_PE
     )
 
 
-def check_birth_key(births: DataFrame) -> None:
-    """Raise unless id and stamp together are unique."""
-    require_unique_ids(births, *STAMPED_BIRTHS.key)
+def check_birth_key(births: DataFrame) -> int:
+    """Raise unless id and stamp together are unique. Returns the number of births."""
+    return require_unique_ids(births, *STAMPED_BIRTHS.key)
 
 
 def load_birth_detail(
@@ -98,10 +110,15 @@ def load_birth_detail(
     last_year: int = LAST_DETAIL_YEAR,
     namespace: str = "detail",
     version: str = LOAD_VERSION,
+    slice_by_year: bool = False,
 ) -> DataFrame:
-    """Replace the table ``<namespace>/births_<first_year>_<last_year>`` by the births of those years, in id order."""
+    """Replace the table ``<namespace>/births_<first_year>_<last_year>`` by the births of those years, in id order.
+
+    With ``slice_by_year`` it gets one folder per report year, so that single years can be revised or reloaded later.
+    """
     with RunLog(warehouse, version) as log:
-        return write_detail(warehouse, log, state_facts, first_year, last_year, namespace)
+        write_detail(warehouse, log, state_facts, first_year, last_year, namespace, slice_by_year)
+    return warehouse.read(detail_table(first_year, last_year, namespace).name)
 
 
 def write_detail(
@@ -111,30 +128,67 @@ def write_detail(
     first_year: int,
     last_year: int,
     namespace: str = "detail",
-) -> DataFrame:
-    """The steps of ``load_birth_detail``, for jobs that keep their own log. All years are expanded in one plan."""
+    slice_by_year: bool = False,
+) -> int:
+    """The steps of ``load_birth_detail``, for jobs that keep their own log. Returns the number of births.
+
+    All years are expanded in one plan.
+    """
     table = detail_table(first_year, last_year, namespace)
     log.step("expand counts", table.name)
     with Scratch(warehouse.spark) as scratch:
         expansion = expand_births(scratch, state_facts.where(F.col("report_year").between(first_year, last_year)))
+        births_by_year = dict.fromkeys(range(first_year, last_year + 1), 0) | expansion.births_by_year
+        if slice_by_year:
+            table = with_progress(table, births_by_year, expansion.next_id)
         warehouse.write(table, expansion.births, shuffle=False, check=check_birth_key)
-    for year in range(first_year, last_year + 1):
-        log.step("year loaded", f"{year}, {expansion.births_by_year.get(year, 0)} births")
-    return warehouse.read(table.name)
+    log.wrote(expansion.counts.total)
+    for year, births in births_by_year.items():
+        log.remark("year loaded", f"{year}, {births} births")
+    return expansion.counts.total
+
+
+def with_progress(table: Table, births_by_year: Mapping[int, int], next_id: int) -> Table:
+    """A detail table sliced by year, noting its complete years in loading order and its next free id."""
+    sliced = table.sliced_by("report_year")
+    return sliced.with_properties(complete_years=list(births_by_year.items()), next_birth_id=next_id)
 
 
 def partition_births(
-    warehouse: Warehouse, births: DataFrame, boundaries: Sequence[datetime] = BIRTH_BOUNDARIES
+    warehouse: Warehouse,
+    births: DataFrame,
+    boundaries: Sequence[datetime] = BIRTH_BOUNDARIES,
+    version: str = LOAD_VERSION,
 ) -> None:
-    """Replace the range-partitioned births by a copy of ``births`` with the same ids; quarantine those unstamped."""
+    """Replace the range-partitioned births by a copy of ``births`` with the same ids; quarantine those unstamped.
+
+    If the copy has a repeated key, the earlier one stays.
+    """
     stamped = F.col("birth_stamp").isNotNull()
-    run_together(
-        warehouse.spark,
-        lambda: write_ranges(
-            warehouse, STAMPED_BIRTHS, births.where(stamped), "birth_stamp", boundaries, check=check_birth_key
-        ),
-        lambda: quarantine(warehouse, "unstamped_births", births.where(~stamped)),
+    with RunLog(warehouse, version) as log:
+        log.step(COPY_STEP)
+        run_together(
+            warehouse.spark,
+            lambda: copy_into_ranges(warehouse, log, births.where(stamped), boundaries),
+            lambda: quarantine(warehouse, "unstamped_births", births.where(~stamped)),
+        )
+
+
+def copy_into_ranges(
+    warehouse: Warehouse, log: RunLog, births: DataFrame, boundaries: Sequence[datetime], shuffle: bool = True
+) -> None:
+    """Write and check the range-partitioned births, and give the log's last step their number."""
+    checked = []
+    write_ranges(
+        warehouse,
+        STAMPED_BIRTHS,
+        births,
+        "birth_stamp",
+        boundaries,
+        shuffle=shuffle,
+        check=lambda written: checked.append(check_birth_key(written)),
     )
+    log.wrote(*checked)
 
 
 def slide_birth_window(warehouse: Warehouse, first_year: int, last_year: int) -> str:
@@ -160,9 +214,17 @@ def collapse_births(warehouse: Warehouse, births: DataFrame) -> DataFrame:
     return warehouse.read(table.name)
 
 
-def write_numbers(warehouse: Warehouse, size: int = MAX_BIRTHS_PER_COUNT) -> DataFrame:
+def write_numbers(warehouse: Warehouse, size: int = MAX_BIRTHS_PER_COUNT, version: str = LOAD_VERSION) -> DataFrame:
     """Replace the helper table of the integers 1 to ``size``, for SQL users. The expansion does not need it."""
     spark = warehouse.spark
     numbers = spark.range(1, size + 1, numPartitions=task_count(spark, size)).toDF("num")
-    warehouse.write(NUMBERS, numbers, shuffle=False, check=lambda rows: require_unique_ids(rows, "num"))
+    with RunLog(warehouse, version) as log:
+        log.step("numbers")
+        warehouse.write(NUMBERS, numbers, shuffle=False, check=lambda rows: require_unique_ids(rows, "num"))
+        log.wrote(size)
     return warehouse.read(NUMBERS.name)
+
+
+def numbers_supplied_by(year_facts: DataFrame) -> int:
+    """One number for each pair of national fact rows, up to the limit of one count. No pair is formed."""
+    return min(year_facts.count() ** 2, MAX_BIRTHS_PER_COUNT)

@@ -7,26 +7,28 @@ is replaced by the next.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import require_unique_ids
-from tallyhouse.plans.detail import expand_births, preview_expansion
+from tallyhouse.plans.detail import expand_births, with_progress
+from tallyhouse.plans.run_log import LOAD_VERSION, RunLog
+from tallyhouse.session import running_ahead
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Draft, Warehouse
 
-BIRTHS_PER_COMMIT = 1_000_000_000
+YEARS_AT_ONCE = 6
 
 
 def adopt_births(warehouse: Warehouse, table: Table, births: DataFrame) -> None:
     """Start the table from births loaded elsewhere. They have no report year, so no later load replaces them."""
     last_id = births.agg(F.coalesce(F.max("birth_id"), F.lit(0))).first()[0]
     adopted = births.withColumn("report_year", F.lit(None))
-    warehouse.write(_growing(table, last_id + 1), adopted, shuffle=False, check=_check_ids)
+    warehouse.write(with_progress(table, {}, last_id + 1), adopted, shuffle=False, check=_check_ids)
 
 
 def load_detail_years(
@@ -35,63 +37,65 @@ def load_detail_years(
     state_facts: DataFrame,
     first_year: int,
     last_year: int,
-    births_per_commit: int = BIRTHS_PER_COMMIT,
+    years_at_once: int = YEARS_AT_ONCE,
+    version: str = LOAD_VERSION,
 ) -> list[int]:
     """Expand those years of the range that the table lacks, continuing its ids. Returns the years that were added.
 
-    A year with ``births_per_commit`` births or more is expanded and recorded alone, so that a stop costs little.
-    Smaller years are taken together, since each commit has a fixed cost.
+    The counts are ranked once, which fixes every year's ids. Then each year is logged, added and recorded by itself and
+    in order, whatever its size. To keep the cluster busy, the drafts of ``years_at_once`` years are written side by side.
     """
-    warehouse.recover(table.name)
-    if not warehouse.has(table.name):
-        warehouse.require_settled(table.name)
-        warehouse.create(_growing(table, next_id=1))
-    table = _recorded(warehouse, table.name)
-    complete = dict(table.properties["complete_years"])
-    partly_written = set(warehouse.slices(table)).difference(complete)
-    if partly_written:
-        warehouse.update(table, warehouse.read(table.name).limit(0), slices=partly_written)
-
-    missing = [year for year in range(first_year, last_year + 1) if year not in complete]
-    for years in _commits(state_facts, missing, births_per_commit):
-        first_id = table.properties["next_birth_id"]
-        with Scratch(warehouse.spark) as scratch:
-            expansion = expand_births(scratch, state_facts.where(F.col("report_year").isin(*years)), first_id)
-            warehouse.replace_slices(table, expansion.births, shuffle=False)
-        # Only ids from here on can collide with the new ones, and file statistics skip all the others.
-        _check_ids(warehouse.read(table.name).where(F.col("birth_id") >= first_id))
-        complete |= {year: expansion.births_by_year.get(year, 0) for year in years}
-        table = table.with_properties(complete_years=list(complete.items()), next_birth_id=expansion.next_id)
-        warehouse.record(table)
+    with RunLog(warehouse, version) as log, Scratch(warehouse.spark) as scratch, warehouse.drafting() as draft:
+        table = _without_partial_years(warehouse, table)
+        complete = dict(table.properties["complete_years"])
+        missing = [year for year in range(first_year, last_year + 1) if year not in complete]
+        if not missing:
+            return missing
+        in_years = state_facts.where(F.col("report_year").isin(missing))
+        expansion = expand_births(scratch, in_years, table.properties["next_birth_id"])
+        by_year = {year: expansion.of_year(year) for year in missing}
+
+        def draft_year(year: int) -> Draft:
+            return draft(table, by_year[year].births, shuffle=False, check=_check_ids)
+
+        filled = list(expansion.births_by_year)
+        with running_ahead(warehouse.spark, [partial(draft_year, year) for year in filled], years_at_once) as drafts:
+            for year in missing:
+                log.step("expand year", year)
+                complete[year] = by_year[year].counts.total
+                grown = with_progress(table, complete, by_year[year].next_id)
+                if year in filled:
+                    warehouse.install(drafts[filled.index(year)].result()._replace(table=grown), [year])
+                else:
+                    warehouse.record(grown)
+                log.wrote(complete[year])
     return missing
 
 
 def reopen_years(warehouse: Warehouse, name: str, from_year: int) -> None:
     """Have the next load expand ``from_year`` and the later years again, after their counts were corrected.
 
-    A changed count shifts all ids after it, so every year that was loaded later is reopened too.
+    A changed count shifts all ids after it, so every year that was loaded later is reopened too. Their ids are used
+    again, unless single births were revised in the meantime, as those may have taken later ones.
     """
     warehouse.recover(name)
     table = _recorded(warehouse, name)
     complete = table.properties["complete_years"]
     kept = list(takewhile(lambda entry: entry[0] < from_year, complete))
-    next_id = table.properties["next_birth_id"] - sum(births for _, births in complete[len(kept) :])
-    warehouse.record(table.with_properties(complete_years=kept, next_birth_id=next_id))
+    freed = 0 if table.properties.get("revised") else sum(births for _, births in complete[len(kept) :])
+    warehouse.record(with_progress(table, dict(kept), table.properties["next_birth_id"] - freed))
 
 
-def _commits(state_facts: DataFrame, years: list[int], births_per_commit: int) -> Iterator[list[int]]:
-    """Cut ``years`` into the longest runs that stay within ``births_per_commit``, or else are a single year."""
-    preview = preview_expansion(state_facts.where(F.col("report_year").isin(years)))
-    births_in = dict(preview.select("report_year", "births").collect())
-    run, births = [], 0
-    for year in years:
-        if run and births + births_in.get(year, 0) > births_per_commit:
-            yield run
-            run, births = [], 0
-        run.append(year)
-        births += births_in.get(year, 0)
-    if run:
-        yield run
+def _without_partial_years(warehouse: Warehouse, table: Table) -> Table:
+    """The table as recorded, created if need be, once it holds no rows of years that are not complete."""
+    warehouse.recover(table.name)
+    if not warehouse.has(table.name):
+        warehouse.create(with_progress(table, {}, next_id=1))
+    table = _recorded(warehouse, table.name)
+    partly_written = set(warehouse.slices(table)).difference(dict(table.properties["complete_years"]))
+    if partly_written:
+        warehouse.update(table, warehouse.read(table.name).limit(0), slices=partly_written)
+    return table
 
 
 def _recorded(warehouse: Warehouse, name: str) -> Table:
@@ -103,7 +107,3 @@ def _recorded(warehouse: Warehouse, name: str) -> Table:
 
 def _check_ids(births: DataFrame) -> None:
     require_unique_ids(births, "birth_id")
-
-
-def _growing(table: Table, next_id: int) -> Table:
-    return table.sliced_by("report_year").with_properties(complete_years=[], next_birth_id=next_id)

@@ -23,8 +23,7 @@ from tallyhouse.plans.names import (
     to_facts,
     with_name_key,
 )
-from tallyhouse.plans.publishing import check_keys, quarantine
-from tallyhouse.plans.staging import stage_rows
+from tallyhouse.plans.publishing import check_keys, keep_by_year, quarantine
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import NATIONAL, STATE
 from tallyhouse.storage.scratch import Scratch
@@ -78,29 +77,38 @@ def merge_names(warehouse: Warehouse, national_rows: DataFrame) -> DataFrame:
     )
 
 
-def take_in_years(warehouse: Warehouse, national_rows: DataFrame, last_year: int) -> None:
-    """Extend the name dimension and the national fact by the years after their last one, up to ``last_year``.
+def take_in_years(warehouse: Warehouse, national_rows: DataFrame, last_year: int) -> list[int]:
+    """Extend the name dimension and the national fact by every offered year up to ``last_year`` that the fact lacks.
 
-    The result equals a full rebuild, except that old names keep their ids and spellings and new ones follow. The
-    dimension goes first, so the fact never holds an id without a name.
+    Years may arrive in any order. The result equals a full rebuild, except that old names keep their ids and spellings
+    and new ones follow. The dimension goes first and notes the years that it has counted, so the fact never holds an
+    id without a name and a rerun counts nothing twice. Refused rows and repeated keys are kept by year in
+    ``quarantine/added_years`` and ``reports/added_years_repeated_keys``. Returns the years that were added.
     """
     warehouse.recover(NAMES.name)
     warehouse.recover(YEAR_FACTS.name)
-    names_year, facts_year = run_together(
-        warehouse.spark,
-        lambda: _latest(warehouse.read(NAMES.name), "last_report_year"),
-        lambda: _latest(warehouse.read(YEAR_FACTS.name), "report_year"),
-    )
-    if last_year <= facts_year:
-        return
+    year = F.col("report_year")
+    loaded = distinct_values(warehouse.read(YEAR_FACTS.name), "report_year")
+    judged = NATIONAL.judge_rows(national_rows.where(year.between(FIRST_YEAR, last_year) & ~year.isin(loaded)))
+    offered = distinct_values(judged, "report_year")
+    if not offered:
+        return []
     with Scratch(warehouse.spark) as scratch:
-        new_rows = national_rows.where(F.col("report_year").between(facts_year + 1, last_year))
-        counts = stage_rows(warehouse, scratch, NATIONAL, new_rows)
-        uncounted = counts.where(F.col("report_year") > names_year)
-        if not uncounted.isEmpty():
-            _add_to_dimension(warehouse, scratch, summarize_names(uncounted))
-        facts = scratch.save(to_facts(counts, ids_by_key(warehouse.read(NAMES.name))))
-        replace_years(warehouse, warehouse.table(YEAR_FACTS.name), facts, distinct_values(facts, "report_year"))
+        counts = scratch.save(NATIONAL.counts(judged))
+        added, _, _ = run_together(
+            warehouse.spark,
+            lambda: distinct_values(counts, "report_year"),
+            lambda: keep_by_year(warehouse, "quarantine/added_years", judged.where("reason IS NOT NULL"), offered),
+            lambda: keep_by_year(warehouse, "reports/added_years_repeated_keys", counts.where("copies > 1"), offered),
+        )
+        names = warehouse.table(NAMES.name)
+        counted = names.properties.get("added_years", [])
+        if uncounted := sorted(set(added).difference(counted)):
+            summaries = summarize_names(counts.where(year.isin(uncounted)))
+            _add_to_dimension(warehouse, scratch, names.with_properties(added_years=counted + uncounted), summaries)
+        facts = to_facts(counts, ids_by_key(warehouse.read(NAMES.name)))
+        replace_years(warehouse, warehouse.table(YEAR_FACTS.name), facts, added)
+    return added
 
 
 def reload_state_years(warehouse: Warehouse, state_rows: DataFrame, first_year: int, last_year: int) -> list[int]:
@@ -139,11 +147,7 @@ def update_checked(warehouse: Warehouse, table: Table, rows: DataFrame, slices:
     warehouse.update(table, rows, slices=slices, check=lambda saved: check_keys([(table, saved)]))
 
 
-def _latest(rows: DataFrame, year: str) -> int:
-    return rows.agg(F.coalesce(F.max(year), F.lit(FIRST_YEAR - 1))).first()[0]
-
-
-def _add_to_dimension(warehouse: Warehouse, scratch: Scratch, summaries: DataFrame) -> None:
+def _add_to_dimension(warehouse: Warehouse, scratch: Scratch, table: Table, summaries: DataFrame) -> None:
     stored = warehouse.read(NAMES.name)
     ids = ids_by_key(stored)
     known = summaries.join(ids, "name_key").drop("first_name")
@@ -158,4 +162,4 @@ def _add_to_dimension(warehouse: Warehouse, scratch: Scratch, summaries: DataFra
             F.sum("total_name_count").alias("total_name_count"),
         )
     )
-    update_checked(warehouse, warehouse.table(NAMES.name), merged)
+    update_checked(warehouse, table, merged)

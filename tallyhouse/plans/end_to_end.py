@@ -1,4 +1,4 @@
-"""Whole runs that end in the range-partitioned births."""
+"""Logged runs from source files or a snapshot, up to the range-partitioned births."""
 
 from __future__ import annotations
 
@@ -10,13 +10,15 @@ from tallyhouse.model import (
     FIRST_YEAR,
     LAST_DETAIL_YEAR,
     LAST_YEAR,
-    STAMPED_BIRTHS,
+    LOAD_LOG,
     STATE_FACTS,
+    detail_table,
 )
-from tallyhouse.plans.detail import check_birth_key, write_detail
+from tallyhouse.plans.detail import COPY_STEP, copy_into_ranges, write_detail
+from tallyhouse.plans.intake import Strictness
 from tallyhouse.plans.run_log import LOAD_VERSION, RunLog
 from tallyhouse.plans.star import load_star_from_files
-from tallyhouse.storage.ranges import write_ranges
+from tallyhouse.storage.layout import session_splitting_by_rows
 from tallyhouse.storage.snapshots import restore_snapshot
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -32,12 +34,13 @@ def files_to_partitions(
     detail_years: tuple[int, int] = DETAIL_YEARS,
     states: DataFrame | None = None,
     slice_by_year: bool = False,
+    strict: Strictness | None = None,
     version: str = LOAD_VERSION,
 ) -> Warehouse:
     """Load source files into a star schema, expand it into births and partition them. A rerun replaces it all."""
     warehouse = Warehouse(spark, warehouse_dir)
     with RunLog(warehouse, version) as log:
-        load_star_from_files(warehouse, log, source_dir, *file_years, states, slice_by_year)
+        load_star_from_files(warehouse, log, source_dir, *file_years, states, slice_by_year, strict)
         _expand_and_partition(warehouse, log, *detail_years)
     return warehouse
 
@@ -54,15 +57,23 @@ def restore_expand_partition(
     warehouse = Warehouse(spark, warehouse_dir)
     with RunLog(warehouse, version) as log:
         log.step("restore", snapshot_dir)
-        restore_snapshot(snapshot_dir, warehouse)
+        restore_snapshot(snapshot_dir, warehouse, keep=[LOAD_LOG.name])
         _expand_and_partition(warehouse, log, *detail_years)
     return warehouse
 
 
+def restore(warehouse: Warehouse, snapshot_dir: str, version: str = LOAD_VERSION) -> None:
+    """Replace all tables by a snapshot's, except the log, which goes on and records the restore."""
+    with RunLog(warehouse, version) as log:
+        restored = restore_snapshot(snapshot_dir, warehouse, keep=[LOAD_LOG.name])
+        log.step("restore")
+        log.wrote(sum(warehouse.read(name).count() for name in restored))
+
+
 def _expand_and_partition(warehouse: Warehouse, log: RunLog, first_year: int, last_year: int) -> None:
-    detail = write_detail(warehouse, log, warehouse.read(STATE_FACTS.name), first_year, last_year)
-    log.step("copy into ranges", STAMPED_BIRTHS.name)
+    births = write_detail(warehouse, log, warehouse.read(STATE_FACTS.name), first_year, last_year)
+    log.step(COPY_STEP)
     # Id order is nearly time order, so each file of the detail feeds few ranges and the copy needs no shuffle.
-    write_ranges(
-        warehouse, STAMPED_BIRTHS, detail, "birth_stamp", BIRTH_BOUNDARIES, shuffle=False, check=check_birth_key
-    )
+    name = detail_table(first_year, last_year).name
+    by_rows = Warehouse(session_splitting_by_rows(warehouse.read(name), births), warehouse.folder.path)
+    copy_into_ranges(warehouse, log, by_rows.read(name), BIRTH_BOUNDARIES, shuffle=False)

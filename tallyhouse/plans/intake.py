@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,40 @@ class GateOutcome:
     verdicts: DataFrame
 
 
+class DeliveryFaults(NamedTuple):
+    """How many expected files have no line, how many have too many bad ones, and how many keys are on several lines."""
+
+    missing_files: int
+    failed_files: int
+    repeated_keys: int
+
+
+class DeliveryRefused(ValueError):
+    """A strict build has found ``faults``. The warehouse's reports and quarantine tables list them one by one."""
+
+    def __init__(self, faults: DeliveryFaults):
+        reasons = [f"{count} {fault.replace('_', ' ')}" for fault, count in faults._asdict().items() if count]
+        super().__init__(f"delivery refused: {', '.join(reasons)}")
+        self.faults = faults
+
+
+@dataclass(frozen=True)
+class Strictness:
+    """What a strict build asks of a delivery. Repeated keys are never tolerated."""
+
+    max_bad_lines: int = MAX_BAD_LINES
+    allow_missing_files: bool = False
+
+    def faults(self, warehouse: Warehouse) -> DeliveryFaults:
+        """The faults of the delivery that was staged last, from the reports that staging wrote."""
+        files, repeats = (
+            union_all(warehouse.read(f"reports/{feed.name}_{report}") for feed in (NATIONAL, STATE))
+            for report in ("files", "repeated_keys")
+        )
+        missing, failed = files.agg(F.count_if("is_missing"), F.count_if(F.col("bad_lines") > self.max_bad_lines)).first()
+        return DeliveryFaults(0 if self.allow_missing_files else missing, failed, repeats.count())
+
+
 def expected_files(states: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> ExpectedFiles:
     """The files of a complete delivery, for each feed in loading order."""
     return {NATIONAL: year_file_names(first_year, last_year), STATE: state_file_names(states)}

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.constraints import orphans, primary_key_violations, require_none
+from tallyhouse.session import run_together
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Contents, Warehouse
 
@@ -21,16 +25,17 @@ def check_keys(contents: Contents) -> None:
     require_none(rules)
 
 
-def publish(warehouse: Warehouse, contents: Contents) -> None:
-    """Check the keys of tables that belong together, and replace them only if all hold.
+def publish(warehouse: Warehouse, contents: Contents, outdated: Collection[str] = ()) -> None:
+    """Write tables that belong together, check their keys as written, and replace the old ones only if all hold.
 
-    The rows are read several times, so they should be saved ones. The old tables, and those with a foreign key to
-    them, are dropped before the first new one appears: facts are never readable beside a dimension with other ids.
+    The ``outdated`` tables, and those with a foreign key to a replaced one, are dropped before the first new one
+    appears: facts are never readable beside a dimension with other ids.
     """
-    check_keys(contents)
-    replaced = [table.name for table, _ in contents]
-    warehouse.drop(*warehouse.children_of(replaced), *replaced)
-    warehouse.write_all(contents)
+    with warehouse.drafting() as draft:
+        drafts = run_together(warehouse.spark, *(partial(draft, table, rows) for table, rows in contents))
+        check_keys([(written.table, written.rows) for written in drafts])
+        children = warehouse.children_of([table.name for table, _ in contents])
+        warehouse.replace_together(drafts, [*children, *outdated])
 
 
 def quarantine(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
@@ -44,6 +49,16 @@ def write_report(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return warehouse.read(f"reports/{name}")
 
 
+def keep_by_year(warehouse: Warehouse, name: str, rows: DataFrame, years: Collection[int]) -> None:
+    """Make ``rows`` what a quarantine or report table holds for some ``years``, beside what it has for others."""
+    table = Table.like(name, rows, slice_by="report_year")
+    warehouse.recover(name)
+    if warehouse.has(name):
+        warehouse.update(table, rows, slices=years)
+    else:
+        warehouse.write(table, rows)
+
+
 def _write_side_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     # These rows are usually a trickle from every input split; rebalancing avoids a tiny file for each.
     warehouse.write(Table.like(name, rows), rows.hint("rebalance"))

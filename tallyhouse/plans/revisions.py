@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def usable_revisions(judged: DataFrame) -> DataFrame:
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
-    """Each key's latest revision, by ``issued_at`` and then id. Its own results can be fed in again with new rows.
+    """Each key's latest revision, by ``issued_at`` and then id.
 
     This is an aggregate and not a window, so a key that is revised very often shrinks before the shuffle.
     """
@@ -70,41 +72,47 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 def apply_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
     """Merge a feed into the state fact: a key's latest revision sets its count or withdraws its row.
 
-    The fact gains a ``revision_id`` column. Revisions that are unusable or name no known name are quarantined. The
-    winners are remembered in ``applied_revisions``, so a stale revision in a later feed cannot undo a newer one, and
-    applying a feed again changes nothing.
+    The fact gains a ``revision_id`` column. Only the years in which a row changes are rewritten, so applying a feed
+    again touches no file.
     """
     warehouse.recover(STATE_FACTS.name)
-    warehouse.recover(APPLIED_REVISIONS.name)
     table = warehouse.table(STATE_FACTS.name).with_columns(revision_id="bigint")
     warehouse.record(table)
-    judged, ids = judge_revisions(revisions), ids_by_key(warehouse.read(NAMES.name))
+    facts = warehouse.read(table.name)
     with Scratch(warehouse.spark) as scratch:
-        winners, _ = run_together(
-            warehouse.spark,
-            lambda: scratch.save(_not_outdated(warehouse, to_facts(latest_revisions(usable_revisions(judged)), ids))),
-            lambda: quarantine(warehouse, "revisions", refused_rows(scratch, judged, ids)),
-        )
-        _remember(warehouse, winners)
-        years = distinct_values(winners, "report_year")
-        revised_years = warehouse.read(table.name).where(F.col("report_year").isin(years))
-        untouched = revised_years.join(winners, _FACT_KEY, "left_anti")
-        replace_years(warehouse, table, untouched.unionByName(table.conform(winners.where("NOT is_withdrawn"))), years)
-
-
-def _not_outdated(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
-    """The winners that no remembered revision beats. One that is itself remembered stays, so a rerun completes it."""
-    if not warehouse.has(APPLIED_REVISIONS.name):
-        return winners
-    version = F.struct("issued_at", "revision_id")
-    applied = warehouse.read(APPLIED_REVISIONS.name).select(*_FACT_KEY, version.alias("applied"))
-    is_current = F.col("applied").isNull() | (F.col("applied") <= version)
-    return winners.join(applied, _FACT_KEY, "left").where(is_current).drop("applied")
-
-
-def _remember(warehouse: Warehouse, winners: DataFrame) -> None:
-    if warehouse.has(APPLIED_REVISIONS.name):
-        others = warehouse.read(APPLIED_REVISIONS.name).join(winners, _FACT_KEY, "left_anti")
-        warehouse.update(APPLIED_REVISIONS, others.unionByName(APPLIED_REVISIONS.conform(winners)))
-    else:
-        warehouse.write(APPLIED_REVISIONS, winners)
+        winners = winning_revisions(warehouse, scratch, revisions, APPLIED_REVISIONS)
+        held = facts.where(F.col("report_year").isin(distinct_values(winners, "report_year")))
+        held = held.select(*_FACT_KEY, F.struct("revision_id").alias("held"))
+        is_change = F.when(F.col("is_withdrawn"), F.col("held").isNotNull())
+        is_change = is_change.otherwise(~F.col("held.revision_id").eqNullSafe(F.col("revision_id")))
+        years = distinct_values(winners.join(held, _FACT_KEY, "left").where(is_change), "report_year")
+
+        revised = facts.join(winners, _FACT_KEY, "left_anti").unionByName(table.conform(winners.where("NOT is_withdrawn")))
+        replace_years(warehouse, table, revised.where(F.col("report_year").isin(years)), years)
+
+
+def winning_revisions(warehouse: Warehouse, scratch: Scratch, revisions: DataFrame, memory: Table) -> DataFrame:
+    """Each key's latest revision in a feed, by name id, unless an earlier feed had a later one.
+
+    Revisions that are unusable or name no known name are quarantined. New winners are appended to ``memory``. One that
+    is remembered already is returned all the same, so that a rerun completes what a stopped run began.
+    """
+    warehouse.recover(memory.name)
+    judged, ids = judge_revisions(revisions), ids_by_key(warehouse.read(NAMES.name))
+    winners, version = to_facts(latest_revisions(usable_revisions(judged)), ids), F.struct("issued_at", "revision_id")
+    remembered = warehouse.read(memory.name) if warehouse.has(memory.name) else winners.limit(0)
+    winners = winners.join(remembered.groupBy(*_FACT_KEY).agg(F.max(version).alias("known")), _FACT_KEY, "left")
+    is_new = F.col("known").isNull() | (F.col("known") < version)
+
+    def save_and_remember() -> DataFrame:
+        current = scratch.save(winners.where(is_new | (F.col("known") == version)))
+        if not current.where(is_new).isEmpty():
+            warehouse.append(memory, current.where(is_new))
+        return current.drop("known")
+
+    refuse = partial(_quarantine_refused, warehouse, scratch, judged, ids)
+    return run_together(warehouse.spark, save_and_remember, refuse)[0]
+
+
+def _quarantine_refused(warehouse: Warehouse, scratch: Scratch, judged: DataFrame, ids: DataFrame) -> None:
+    quarantine(warehouse, "revisions", refused_rows(scratch, judged, ids))

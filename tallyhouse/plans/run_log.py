@@ -5,19 +5,18 @@ from __future__ import annotations
 import logging
 import time
 from datetime import UTC, datetime
-from itertools import count
 
 from tallyhouse.model import LOAD_LOG
-from tallyhouse.session import inline_table
 from tallyhouse.storage.warehouse import Warehouse
 
 # The version of the load that log entries carry unless a job is given another.
 LOAD_VERSION = "1_300"
 
-FLUSH_SECONDS = 30
-
 RUN_OPENED = "run opened"
 RUN_CLOSED = "run closed"
+RUN_FAILED = "run failed"
+
+RUN_LOG = LOAD_LOG.with_columns(row_count="bigint")
 
 logger = logging.getLogger("tallyhouse")
 
@@ -34,9 +33,9 @@ def log_time() -> datetime:
 class RunLog:
     """The entries of one run, as a context manager.
 
-    Entries go to the Python logger at once, and to the warehouse's ``load_log`` table when the run ends or fails.
-    They are also written at the first step after every ``FLUSH_SECONDS``, so that a long run that is killed still
-    leaves its trace. ``tallyhouse.analytics.load_log`` reports on that table.
+    Each run is one small file of the warehouse's ``load_log`` table, written anew at every step, so even a run that is
+    killed shows how far it came. Entries also go to the Python logger. ``tallyhouse.analytics.load_log`` reports on
+    the table.
     """
 
     def __init__(self, warehouse: Warehouse, version: str = LOAD_VERSION):
@@ -44,9 +43,8 @@ class RunLog:
         self._version = version
         # Ids start at the nanosecond in which the run does, so that runs need no shared counter.
         self._run_id = time.time_ns()
-        self._log_ids = count(self._run_id)
-        self._unwritten: list[tuple[int, int, datetime, str]] = []
-        self._flushed_at = time.monotonic()
+        self._entries: list[list] = []
+        self._current_step = RUN_OPENED
 
     def __enter__(self) -> RunLog:
         self.step(RUN_OPENED)
@@ -56,19 +54,21 @@ class RunLog:
         if error_type is None:
             self.step(RUN_CLOSED)
         else:
-            self.step("run failed", f"{error_type.__name__}: {error}")
-        self._flush()
+            self.step(RUN_FAILED, f"{error_type.__name__}: {error} (at {self._current_step})")
 
     def step(self, step: str, detail: object = None) -> None:
-        """Note the start of a step."""
-        entry = version_prefix(self._version) + (step if detail is None else f"{step}: {detail}")
-        self._unwritten.append((next(self._log_ids), self._run_id, log_time(), entry))
+        """Log the start of a step, durably."""
+        self._current_step = self.remark(step, detail)
+        self._warehouse.put_file(RUN_LOG, f"run-{self._run_id}.parquet", self._entries)
+
+    def wrote(self, row_count: int) -> None:
+        """Give the last entry the number of rows that its step has written. It is stored with the next step."""
+        self._entries[-1][-1] = row_count
+
+    def remark(self, subject: str, detail: object = None) -> str:
+        """Log a finding. It is stored with the next step."""
+        message = subject if detail is None else f"{subject}: {detail}"
+        entry = version_prefix(self._version) + message
+        self._entries.append([self._run_id + len(self._entries), self._run_id, log_time(), entry, None])
         logger.info(entry)
-        if time.monotonic() - self._flushed_at >= FLUSH_SECONDS:
-            self._flush()
-
-    def _flush(self) -> None:
-        if self._unwritten:
-            entries = inline_table(self._warehouse.spark, self._unwritten, LOAD_LOG.schema)
-            self._warehouse.append(LOAD_LOG, entries.coalesce(1))
-        self._unwritten, self._flushed_at = [], time.monotonic()
+        return message

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import FIRST_YEAR, LAST_YEAR, LOAD_LOG, NAMES, STATE_FACTS, STATES, YEAR_FACTS
 from tallyhouse.operators.sets import union_all
-from tallyhouse.plans.intake import expected_files
+from tallyhouse.plans.intake import DeliveryRefused, Strictness, expected_files
 from tallyhouse.plans.inventory import storage_report, year_coverage
 from tallyhouse.plans.names import assign_ids, summarize_names, to_facts
-from tallyhouse.plans.publishing import check_keys, publish, write_report
+from tallyhouse.plans.publishing import publish, write_report
 from tallyhouse.plans.run_log import LOAD_VERSION, RunLog
 from tallyhouse.plans.staging import side_tables, stage_files, stage_rows
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import NATIONAL, STATE
 from tallyhouse.sources.states import us_states
 from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Contents, Warehouse
 
 
@@ -30,6 +32,7 @@ def build_warehouse(
     first_year: int = FIRST_YEAR,
     states: DataFrame | None = None,
     slice_by_year: bool = False,
+    strict: Strictness | None = None,
     version: str = LOAD_VERSION,
 ) -> Warehouse:
     """Build a warehouse from a folder of national and state files, and report its sizes and years.
@@ -44,11 +47,13 @@ def build_warehouse(
         first_year: The first national file to load.
         states: The states whose files to load; those of the US by default.
         slice_by_year: Store the facts in one folder per year, so that later changes rewrite only their years.
+        strict: Raise ``DeliveryRefused``, and replace nothing, unless the delivery meets this. Without it, whatever
+            can be loaded is, and the rest is reported.
         version: The label of this load in the log.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with RunLog(warehouse, version) as log:
-        load_star_from_files(warehouse, log, source_dir, first_year, last_year, states, slice_by_year)
+        load_star_from_files(warehouse, log, source_dir, first_year, last_year, states, slice_by_year, strict)
         log.step("report sizes and years")
         facts = {table.name: warehouse.read(table.name) for table in (YEAR_FACTS, STATE_FACTS)}
         _, coverage = run_together(
@@ -57,7 +62,7 @@ def build_warehouse(
             lambda: write_report(warehouse, "year_coverage", year_coverage(facts)).collect(),
         )
         for fact in coverage:
-            log.step("years covered", fact.summary or f"{fact.table_name}: none")
+            log.remark("years covered", fact.summary or f"{fact.table_name}: none")
     return warehouse
 
 
@@ -69,6 +74,7 @@ def load_star_from_files(
     last_year: int,
     states: DataFrame | None,
     slice_by_year: bool = False,
+    strict: Strictness | None = None,
 ) -> None:
     """The loading steps of ``build_warehouse``, for jobs that keep their own log."""
     spark = warehouse.spark
@@ -80,55 +86,57 @@ def load_star_from_files(
             spark, *(partial(stage_files, warehouse, scratch, feed, source_dir, expected[feed]) for feed in expected)
         )
         _log_files(log, union_all(warehouse.read(f"reports/{feed.name}_files") for feed in expected))
-
-        log.step("number the names and fill the facts")
-        contents = [(STATES, states), *_derive_star(scratch, national, state, slice_by_year)]
-        log.step("check keys")
-        check_keys(contents)
-
-        log.step("write the star schema")
+        if strict:
+            log.step("judge the delivery")
+            if any(faults := strict.faults(warehouse)):
+                raise DeliveryRefused(faults)
+
+        log.step("number the names")
+        contents = _derive_star(scratch, national, [(YEAR_FACTS, national), (STATE_FACTS, state)], slice_by_year)
+        log.step("write and check the star schema")
         # New names shift the ids, so tables that were derived from an earlier build must go too.
-        warehouse.drop_all(keep=[LOAD_LOG.name, *side_tables(NATIONAL), *side_tables(STATE)])
-        warehouse.write_all(contents)
+        outdated = warehouse.names_except([LOAD_LOG.name, *side_tables(NATIONAL), *side_tables(STATE)])
+        publish(warehouse, [(STATES, states), *contents], outdated)
 
 
 def load_star_from_rows(
-    warehouse: Warehouse, national_rows: DataFrame, state_rows: DataFrame | None = None, *, slice_by_year: bool = False
+    warehouse: Warehouse,
+    national_rows: DataFrame,
+    state_rows: DataFrame | None = None,
+    *,
+    national_fact: bool = True,
+    slice_by_year: bool = False,
 ) -> None:
-    """Replace the name dimension, the national fact and the state fact from typed but unchecked staging rows.
+    """Replace the name dimension, the ``national_fact`` and the state fact from typed but unchecked staging rows.
 
-    Without ``state_rows`` there is no state fact afterwards, since an earlier one would hold outdated ids.
+    A fact that is not loaded is dropped, since it would hold outdated ids.
     """
     feeds = {NATIONAL: national_rows} if state_rows is None else {NATIONAL: national_rows, STATE: state_rows}
     with Scratch(warehouse.spark) as scratch:
-        staged = run_together(
+        national, *state = run_together(
             warehouse.spark, *(partial(stage_rows, warehouse, scratch, feed, rows) for feed, rows in feeds.items())
         )
-        publish(warehouse, _derive_star(scratch, *staged, slice_by_year=slice_by_year))
+        facts = [(YEAR_FACTS, national)] * national_fact + [(STATE_FACTS, counts) for counts in state]
+        publish(warehouse, _derive_star(scratch, national, facts, slice_by_year))
 
 
 def load_name_dimension(warehouse: Warehouse, national_rows: DataFrame) -> DataFrame:
     """Replace the name dimension alone. Facts with the earlier ids are dropped."""
-    with Scratch(warehouse.spark) as scratch:
-        counts = stage_rows(warehouse, scratch, NATIONAL, national_rows)
-        publish(warehouse, [(NAMES, assign_ids(scratch, summarize_names(counts)))])
+    load_star_from_rows(warehouse, national_rows, national_fact=False)
     return warehouse.read(NAMES.name)
 
 
 def _derive_star(
-    scratch: Scratch, national: DataFrame, state: DataFrame | None = None, slice_by_year: bool = False
+    scratch: Scratch, national: DataFrame, facts: Sequence[tuple[Table, DataFrame]], slice_by_year: bool
 ) -> Contents:
-    """The dimension and the facts of clean counts. State counts of names without a national count are dropped."""
-    names = assign_ids(scratch, summarize_names(national))
-    sources = [(YEAR_FACTS, national)] if state is None else [(YEAR_FACTS, national), (STATE_FACTS, state)]
-    tables = [table.sliced_by("report_year" if slice_by_year else None) for table, _ in sources]
-    facts = run_together(names.sparkSession, *(partial(scratch.save, to_facts(counts, names)) for _, counts in sources))
-    return [(NAMES, names), *zip(tables, facts, strict=True)]
+    """The dimension, and each fact from its clean counts. Counts of names without a national count are dropped."""
+    names, slice_by = assign_ids(scratch, summarize_names(national)), "report_year" if slice_by_year else None
+    return [(NAMES, names), *((table.sliced_by(slice_by), to_facts(counts, names)) for table, counts in facts)]
 
 
 def _log_files(log: RunLog, file_report: DataFrame) -> None:
     for file in sorted(file_report.collect()):
         if file.is_missing:
-            log.step("missing file", file.file_name)
+            log.remark("missing file", file.file_name)
         else:
-            log.step("read file", f"{file.file_name}, {file.line_count} lines, {file.bad_lines} bad")
+            log.remark("read file", f"{file.file_name}, {file.line_count} lines, {file.bad_lines} bad")

@@ -11,7 +11,6 @@ from tallyhouse.model import (
     FIRST_DETAIL_YEAR,
     LAST_DETAIL_YEAR,
     LAST_YEAR,
-    MAX_BIRTHS_PER_COUNT,
     NAME_IDS,
     STAMPED_BIRTHS,
     STATE_FACTS,
@@ -19,9 +18,9 @@ from tallyhouse.model import (
     YEAR_FACTS,
     detail_table,
 )
-from tallyhouse.plans import detail, detail_slices, end_to_end, summaries
+from tallyhouse.plans import detail, detail_revisions, detail_slices, end_to_end, summaries
 from tallyhouse.plans.intake import expected_files
-from tallyhouse.queries.workspace import new_warehouse, source_files
+from tallyhouse.queries.workspace import new_warehouse, source_files, warehouse_with
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.ranges import read_ranges
 from tallyhouse.storage.scratch import Scratch, new_folder
@@ -103,12 +102,16 @@ def collapse_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbers_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a number for each pair of national fact rows, up to ten million; return control totals per block.
+    """Write a number for each pair of national fact rows, up to ten million; return control totals per block."""
+    size = detail.numbers_supplied_by(read_table(spark, data_dir, "stored_year_facts"))
+    return summaries.numbers_per_block(detail.write_numbers(new_warehouse(spark), size))
 
-    Only the number of pairs matters, so it is computed and no pair is formed.
-    """
-    pairs = read_table(spark, data_dir, "stored_year_facts").count() ** 2
-    return summaries.numbers_per_block(detail.write_numbers(new_warehouse(spark), min(pairs, MAX_BIRTHS_PER_COUNT)))
+
+def revise_birth_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expand 1966 to 2015, then carry the feed of corrections into the births; return those removed and added."""
+    warehouse = warehouse_with(spark, data_dir, NAME_IDS)
+    detail.load_birth_detail(warehouse, read_table(spark, data_dir, "stored_state_facts"), slice_by_year=True)
+    return detail_revisions.revise_births(warehouse, read_table(spark, data_dir, "count_revisions"))
 
 
 def _partitioned_births(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -56,7 +56,8 @@ def load_national_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_state_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the state fact from staging rows, dropping the names that the national rows lack."""
     warehouse = new_warehouse(spark)
-    star.load_star_from_rows(warehouse, *read_tables(spark, data_dir, "national_counts", "state_counts"))
+    staging_rows = read_tables(spark, data_dir, "national_counts", "state_counts")
+    star.load_star_from_rows(warehouse, *staging_rows, national_fact=False)
     facts = facts_with_name_keys(warehouse, STATE_FACTS.name)
     return facts.select("report_year", "state_code", "name_key", "gender", "first_name_id", "name_count")
 

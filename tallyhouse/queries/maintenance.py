@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import BIRTH_BOUNDARIES, BIRTHS, FIRST_YEAR, LAST_YEAR, NAME_IDS, STATE_FACTS, STATES, YEAR_FACTS
-from tallyhouse.plans import derived, editions, inventory, revisions, star
+from tallyhouse.plans import derived, editions, history, inventory, revisions, star
 from tallyhouse.plans.names import with_name_key
 from tallyhouse.plans.summaries import facts_per_name, facts_with_name_keys
 from tallyhouse.queries.workspace import new_warehouse, warehouse_with
@@ -65,6 +65,12 @@ def apply_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STATE_FACTS.name)
 
 
+def count_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each stored state count, with the period in which it held."""
+    tables = read_tables(spark, data_dir, "stored_state_facts", "stored_names", "count_revisions")
+    return history.write_history(new_warehouse(spark), *tables)
+
+
 def rekey_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold and renumber the stored names and rewrite both facts; return the new state fact."""
     warehouse = new_warehouse(spark)

@@ -11,27 +11,28 @@ from tallyhouse.streaming.births import DAILY_BIRTHS, LIVE_BIRTHS, follow_daily_
 from tallyhouse.streaming.files import LIVE_NAMES, LIVE_STATE_FACTS, follow_state_files, follow_year_files
 from tallyhouse.streaming.inbox import replay
 from tallyhouse.streaming.revisions import LIVE_REVISIONS, follow_revisions
+from tallyhouse.streaming.sinks import BATCH_ID
 
 
 def stream_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the names' years and totals current as national files arrive."""
     warehouse, lines = new_warehouse(spark), _replay(spark, data_dir, "year_file_lines")
     follow_year_files(warehouse, lines).awaitTermination()
-    return warehouse.read(LIVE_NAMES.name)
+    return warehouse.read(LIVE_NAMES.name).drop(BATCH_ID)
 
 
 def stream_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load state files into a state fact as they arrive, looking names up in the stored dimension."""
     warehouse, lines = new_warehouse(spark), _replay(spark, data_dir, "state_file_lines")
     follow_state_files(warehouse, lines, *read_tables(spark, data_dir, "state_list", "stored_names")).awaitTermination()
-    return warehouse.read(LIVE_STATE_FACTS.name).drop(LIVE_STATE_FACTS.slice_by)
+    return warehouse.read(LIVE_STATE_FACTS.name).drop(BATCH_ID)
 
 
 def stream_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest correction of every state count from a feed with late and repeated deliveries."""
     warehouse = new_warehouse(spark)
     follow_revisions(warehouse, _replay(spark, data_dir, "count_revisions")).awaitTermination()
-    return warehouse.read(LIVE_REVISIONS.name).drop(LIVE_REVISIONS.slice_by)
+    return warehouse.read(LIVE_REVISIONS.name).drop(BATCH_ID)
 
 
 def stream_expand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def stream_daily_births(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily birth counts current while births arrive in load order, some of them years late."""
     warehouse = new_warehouse(spark)
     follow_daily_births(warehouse, _replay(spark, data_dir, "stored_births")).awaitTermination()
-    return warehouse.read(DAILY_BIRTHS.name)
+    return warehouse.read(DAILY_BIRTHS.name).drop(BATCH_ID)
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

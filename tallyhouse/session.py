@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -30,6 +31,8 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+_MAX_ACTIONS_AT_ONCE = 16
+
 
 def start_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` threads, or without them on the master given to ``spark-submit``."""
@@ -40,21 +43,44 @@ def start_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for some SQL ``settings``, so that other work keeps its own."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle.
 
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
-def inline_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
-    """Turn a short Python list into a DataFrame whose size Spark knows and that needs no Python worker."""
+@contextmanager
+def running_ahead(spark: SparkSession, actions: Sequence[Callable[[], Any]], at_once: int) -> Iterator[list[Future]]:
+    """Start Spark actions in order, a few at a time, while the caller uses their results. Leaving cancels the rest."""
+    pool = ThreadPoolExecutor(max_workers=at_once)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def arrow_table(rows: Sequence[Sequence[Any]], schema: str) -> pa.Table:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, schema=to_arrow_schema(struct))
+
+
+def inline_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
+    """Turn a short Python list into a DataFrame whose size Spark knows and that needs no Python worker."""
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import BIRTHS, LOAD_LOG, NAME_IDS, STATE_FACTS, STATES, YEAR_FACTS
 from tallyhouse.storage.table import Table
+from tallyhouse.storage.warehouse import TableNotReady, Warehouse
 
 # An archive of source files, one row per line.
 _LINE_COLUMNS = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
@@ -49,8 +50,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the ``TABLES``. Columns beyond the declared ones are not read."""
-    table = TABLES[name]
+    """One of the ``TABLES``. Columns beyond the declared ones are not read.
+
+    If the folder is a warehouse, a table that it has dropped or is just replacing raises ``TableNotReady``.
+    """
+    table, warehouse = TABLES[name], Warehouse(spark, data_dir)
+    if warehouse.knows(name) and not warehouse.has(name):
+        raise TableNotReady(f"table {name} in {data_dir} was dropped, or a write to it has not finished")
     return spark.read.schema(table.schema).parquet(table_path(data_dir, name)).select(*table.columns)
 
 

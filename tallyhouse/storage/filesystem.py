@@ -46,6 +46,20 @@ class Folder:
         if not self._fs.rename(self._resolve(name), target):
             raise OSError(f"could not move {self.path}/{name} to {self.path}/{new_name}")
 
+    def merge(self, name: str, target: str) -> None:
+        """Move everything in a folder that ``target`` lacks to the same place there. Safe to repeat."""
+        if not self.exists(name):
+            return
+        if not self.exists(target):
+            self.move(name, target)
+        elif self._fs.getFileStatus(self._resolve(name)).isDirectory():
+            for child in self.children(name):
+                self.merge(f"{name}/{child}", f"{target}/{child}")
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a sub-folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file, or None if there is no such file."""
         if not self.exists(name):
@@ -57,11 +71,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Write a small JSON file so that a reader sees the old content or the new, never a part."""
-        draft = self._resolve(f"{name}.draft")
+        self.write_bytes(name, json.dumps(content, indent=2).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file so that a reader sees the old content or the new, never a part."""
+        parent, _, file_name = name.rpartition("/")
+        draft = self._resolve(f"{parent}/.{file_name}.draft")
         stream = self._fs.create(draft, True)
         try:
-            stream.write(bytearray(json.dumps(content, indent=2).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self._rename_over(draft, self._resolve(name))

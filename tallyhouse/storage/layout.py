@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import divide_whole
-from tallyhouse.session import estimated_bytes
+from tallyhouse.session import estimated_bytes, session_with
 
 MAX_ROWS_PER_TASK = 16_000_000
 MIN_ROWS_PER_TASK = 50_000
-SMALL_WRITE_BYTES = 64 * 1024 * 1024
-SMALL_WRITE_TASKS = 8
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
@@ -29,10 +27,23 @@ def by_key_range(rows: DataFrame, order: Sequence[str], sliced: bool = False) ->
     A large slice spans many ranges. The input split breaks ties, so that even copies of one key can be divided.
     """
     keys = [*order, F.spark_partition_id()]
-    if sliced and estimated_bytes(rows) <= SMALL_WRITE_BYTES:
-        # Left alone, adaptive execution gives a small write to one task, which then opens every slice in turn.
-        return rows.repartitionByRange(SMALL_WRITE_TASKS, *keys)
-    return rows.repartitionByRange(*keys)
+    if not sliced:
+        return rows.repartitionByRange(*keys)
+    # Adaptive execution goes by bytes alone, and would let one task open many small slices in turn.
+    spark = rows.sparkSession
+    row_count, slices = rows.agg(F.count("*"), F.size(F.collect_set(order[0]))).first()
+    tasks = max(task_count(spark, row_count), min(slices, spark.sparkContext.defaultParallelism))
+    return rows.repartitionByRange(tasks, *keys)
+
+
+def session_splitting_by_rows(stored: DataFrame, row_count: int) -> SparkSession:
+    """A session in which a scan of the ``stored`` table has as many tasks as its rows call for.
+
+    Spark splits files by their bytes, and sorted narrow rows take little more than one each.
+    """
+    split_bytes = max(1, estimated_bytes(stored) // task_count(stored.sparkSession, row_count))
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0}
+    return session_with(stored.sparkSession, settings)
 
 
 def by_dense_id(rows: DataFrame, id_column: str, first_id: int, row_count: int) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+from tallyhouse.session import run_together
 from tallyhouse.storage.filesystem import Folder
 from tallyhouse.storage.warehouse import Contents, Warehouse
 
@@ -27,17 +31,22 @@ def write_snapshot(spark: SparkSession, contents: Contents, snapshot_dir: str) -
     snapshot.folder.write_json(_MANIFEST, {"complete": True, "tables": [table.name for table, _ in contents]})
 
 
-def restore_snapshot(snapshot_dir: str, warehouse: Warehouse) -> None:
-    """Make the warehouse hold exactly the snapshot's tables, whatever state it is in. The snapshot is only read."""
+def restore_snapshot(snapshot_dir: str, warehouse: Warehouse, keep: Collection[str] = ()) -> list[str]:
+    """Make the warehouse hold exactly the snapshot's tables, whatever state it is in. The snapshot is only read.
+
+    Each table gets its slices and its key order back. Those named in ``keep`` stay as they are. Returns the names of
+    the tables restored.
+    """
     _require_apart(warehouse, snapshot_dir)
     snapshot = Warehouse(warehouse.spark, snapshot_dir)
     manifest = snapshot.folder.read_json(_MANIFEST) or {}
     if not manifest.get("complete"):
         raise FileNotFoundError(f"{snapshot_dir} holds no complete snapshot")
-    contents = _contents(snapshot, manifest["tables"])
-    # Dropping first means that an interrupted restore leaves tables missing, never old and restored ones mixed.
-    warehouse.drop_all()
-    warehouse.write_all(contents, shuffle=False)
+    names = [name for name in manifest["tables"] if name not in keep]
+    with warehouse.drafting() as draft:
+        drafts = run_together(warehouse.spark, *(partial(draft, *content) for content in _contents(snapshot, names)))
+        warehouse.replace_together(drafts, outdated=warehouse.names_except(keep))
+    return names
 
 
 def _require_apart(warehouse: Warehouse, snapshot_dir: str) -> None:

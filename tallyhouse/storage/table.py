@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,8 @@ class Table:
         slice_by: An integer column with one folder per value, so that a slice can be read or replaced alone.
         computed: SQL expressions for the columns that are derived on every write.
         parents: Foreign keys: for a column, the table in which its values must exist.
+        combined: For a table that stores changes beside earlier rows, the SQL aggregate that gives each column
+            outside the key from the stored rows of one key.
         properties: What jobs record about the table, such as range boundaries or the progress of a load.
     """
 
@@ -31,6 +34,7 @@ class Table:
     slice_by: str | None = None
     computed: Mapping[str, str] = field(default_factory=dict)
     parents: Mapping[str, str] = field(default_factory=dict)
+    combined: Mapping[str, str] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
@@ -61,6 +65,13 @@ class Table:
     def with_properties(self, **properties: Any) -> Table:
         return replace(self, properties={**self.properties, **properties})
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key if the table is ``combined``, and else the rows as they are."""
+        if not self.combined:
+            return rows
+        aggregates = [F.expr(aggregate).alias(name) for name, aggregate in self.combined.items()]
+        return rows.groupBy(*self.key).agg(*aggregates).select(*self.columns)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select, derive and cast the declared columns."""
         values = {name: self.computed.get(name, f"`{name}`") for name in self.columns}

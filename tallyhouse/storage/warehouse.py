@@ -1,21 +1,26 @@
 """A folder of Parquet tables, each with a small JSON note that holds its declaration and its state.
 
-All data is written by Spark's own writer. The notes add what plain folders lack: a half-written table cannot be
-read by mistake, an interrupted update can be finished, and a folder that is not one of the warehouse's tables is
-never overwritten. One job at a time may write to a table.
+New rows are written once, in their final layout, to a draft beside the tables. They are checked there and then moved
+into place, so a write that fails leaves the earlier table as it was. The notes add what plain folders lack: a table
+cannot be read in the middle of that move, an interrupted move can be finished, and a folder that is not one of the
+warehouse's tables is never overwritten. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import quote, unquote
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.sets import distinct_values
-from tallyhouse.session import inline_table, run_together
+from tallyhouse.session import arrow_table, inline_table, run_together
 from tallyhouse.storage.filesystem import Folder
 from tallyhouse.storage.layout import by_key_range
 from tallyhouse.storage.scratch import Scratch
@@ -27,11 +32,13 @@ PARQUET_OPTIONS = {
     "parquet.writer.version": "v2",
     # Such rows take a few bits each, so row groups limited only by bytes would be too coarse to split or skip.
     "parquet.block.row.count.limit": "2000000",
+    # The note says whether a table is complete.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-READY, WRITING, UPDATING, DROPPED = "ready", "writing", "updating", "dropped"
+READY, UPDATING, WITHDRAWN, DROPPED = "ready", "updating", "withdrawn", "dropped"
 
-Check = Callable[[DataFrame], None]
+Check = Callable[[DataFrame], object]
 Contents = Sequence[tuple[Table, DataFrame]]
 
 
@@ -39,6 +46,14 @@ class TableNotReady(LookupError):
     """The table does not exist, or a write to it has not finished."""
 
 
+class Draft(NamedTuple):
+    """Rows that are written in a table's layout, in a ``folder`` of the warehouse, but are not yet part of it."""
+
+    table: Table
+    folder: str
+    rows: DataFrame
+
+
 class Warehouse:
     """The tables under one root folder."""
 
@@ -58,12 +73,16 @@ class Warehouse:
         notes = self._notes()
         return [name for name in notes if set(names).intersection(notes[name]["table"]["parents"].values())]
 
-    def require_settled(self, *names: str) -> None:
-        """Raise if a write to one of the named tables, or without names to any table, has not finished."""
-        unfinished = [name for name in names or self._notes() if self._note(name).get("state") in (WRITING, UPDATING)]
+    def require_settled(self) -> None:
+        """Raise if a job has stopped while it was replacing or dropping a table."""
+        unfinished = [name for name, note in self._notes().items() if note["state"] in (UPDATING, WITHDRAWN)]
         if unfinished:
             raise TableNotReady(f"unfinished writes in {self.folder.path}: {', '.join(unfinished)}")
 
+    def knows(self, name: str) -> bool:
+        """Whether the warehouse has or once had such a table."""
+        return self.folder.exists(_note_file(name))
+
     def has(self, name: str) -> bool:
         """Whether the table exists and its last write has finished."""
         return self._note(name).get("state") == READY
@@ -75,9 +94,11 @@ class Warehouse:
             raise TableNotReady(f"table {name} in {self.folder.path} is {note.get('state', 'missing')}")
         return Table(**note["table"])
 
-    def read(self, name: str) -> DataFrame:
-        """A table under its recorded schema. Raises ``TableNotReady`` if it cannot be read."""
-        return self._scan(self.table(name))
+    def read(self, name: str, slices: Collection[int] | None = None) -> DataFrame:
+        """A table, or some of its ``slices``, under its recorded schema. Raises ``TableNotReady`` if it is not."""
+        table = self.table(name)
+        rows = self._scan(table, _data_folder(name))
+        return table.combine(rows if slices is None else rows.where(rows[table.slice_by].isin(list(slices))))
 
     def create_views(self) -> None:
         """Offer every table to ``spark.sql`` as a session view, with ``_`` for the ``/`` after a namespace."""
@@ -86,24 +107,16 @@ class Warehouse:
 
     def slices(self, table: Table) -> list[int]:
         """The slice values that have a folder. Rows with a null slice value belong to none of them."""
-        prefix = f"{table.slice_by}="
-        entries = self.folder.children(_data_folder(table.name))
-        values = [entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)]
-        return sorted(int(value) for value in values if value.lstrip("-").isdigit())
+        return self._slices_in(table, _data_folder(table.name))
 
     def write(self, table: Table, rows: DataFrame, *, shuffle: bool = True, check: Check | None = None) -> None:
         """Create or replace a table, compressed and in its storage order.
 
-        ``rows`` must not read the table itself; ``update`` is for that. Pass ``shuffle=False`` if they are already
-        spread as the files should be. If ``check`` raises on what was written, the table stays unreadable.
+        Pass ``shuffle=False`` if ``rows`` are already spread as the files should be. If ``check`` raises on what was
+        written, nothing is replaced.
         """
-        if not self._note(table.name) and self.folder.exists(_data_folder(table.name)):
-            raise FileExistsError(f"{self.path(table.name)} exists but is not a table of this warehouse")
-        self._set_note(table, WRITING)
-        self._save(table, rows, "static", shuffle)
-        if check:
-            check(self._scan(table))
-        self.record(table)
+        with self.drafting() as draft:
+            self.install(draft(table, rows, shuffle=shuffle, check=check))
 
     def write_all(self, contents: Contents, *, shuffle: bool = True) -> None:
         """Write several tables side by side."""
@@ -113,55 +126,81 @@ class Warehouse:
         """Create or replace a table without rows."""
         self.write(table, inline_table(self.spark, [], table.schema), shuffle=False)
 
+    def update(
+        self, table: Table, rows: DataFrame, *, slices: Collection[int] | None = None, check: Check | None = None
+    ) -> None:
+        """Replace an existing table, or its given ``slices``, by ``rows``, which may have been computed from it."""
+        self._require_same_slices(table, sliced=slices is not None)
+        with self.drafting() as draft:
+            self.install(draft(table, rows, check=check), slices)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are, creating the table if need be. Not safe to repeat; ``replace_slices`` is."""
         if self.has(table.name):
-            writer = table.conform(rows).write.options(**PARQUET_OPTIONS)
-            writer.parquet(self.path(table.name), mode="append", partitionBy=table.slice_by)
+            self._save(table, rows, _data_folder(table.name), shuffle=False, mode="append")
         else:
             self.write(table, rows, shuffle=False)
 
     def replace_slices(self, table: Table, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Replace the slices that ``rows`` fall into and leave the others' files alone. Safe to repeat."""
         self._require_same_slices(table, sliced=True)
-        self._save(table, rows, "dynamic", shuffle)
+        self._save(table, rows, _data_folder(table.name), shuffle, mode="overwrite")
+
+    def put_file(self, table: Table, file_name: str, rows: Sequence[Sequence]) -> None:
+        """Make a short list of rows one file of an unsliced table, in one step and without a Spark job."""
+        if not self.has(table.name):
+            self._require_own(table.name)
+            self.drop(table.name)
+            self.record(table)
+        content = pa.BufferOutputStream()
+        pq.write_table(arrow_table(rows, table.schema), content)
+        self.folder.write_bytes(f"{_data_folder(table.name)}/{file_name}", content.getvalue().to_pybytes())
+
+    @contextmanager
+    def drafting(self) -> Iterator[Callable[..., Draft]]:
+        """A function that takes the arguments of ``write`` and makes a draft. Unused drafts are removed at the end."""
+        area = Scratch(self.spark, parent=f"{self.folder.path}/_pending")
+        drafted = set()
+
+        def draft(table: Table, rows: DataFrame, *, shuffle: bool = True, check: Check | None = None) -> Draft:
+            self._require_own(table.name)
+            drafted.add(table.name)
+            folder = f"_pending/{area.name}/{uuid4().hex}"
+            self._save(table, rows, folder, shuffle, mode="error")
+            written = self._scan(table, folder)
+            if check:
+                check(written)
+            return Draft(table, folder, written)
 
-    def update(
-        self, table: Table, rows: DataFrame, *, slices: Collection[int] | None = None, check: Check | None = None
-    ) -> None:
-        """Replace a table, or its given ``slices``, by ``rows`` that were computed from it.
+        try:
+            yield draft
+        finally:
+            if not any(area.name in self._note(name).get("draft", "") for name in drafted):
+                area.discard()
 
-        The rows are saved and checked first, and noted together with the table's new properties. From then on the
-        update happens exactly once: if it is interrupted, ``recover`` finishes it.
+    def install(self, draft: Draft, slices: Collection[int] | None = None) -> None:
+        """Let a draft replace its table, or only the given ``slices`` and those in which it has rows.
+
+        The draft is noted together with the table's new properties. From then on the replacement happens exactly once:
+        if it is interrupted, ``recover`` finishes it.
         """
-        self._require_same_slices(table, sliced=slices is not None)
-        journal = Scratch(self.spark, parent=f"{self.folder.path}/_pending")
-        try:
-            saved = journal.save(table.conform(rows), "rows")
-            if check:
-                check(saved)
-        except BaseException:
-            journal.discard()
-            raise
-        pending = {"rows": f"_pending/{journal.name}/rows", "slices": None if slices is None else sorted(slices)}
-        self._set_note(table, UPDATING, pending=pending)
+        table, replaced = draft.table, [_data_folder(draft.table.name)]
+        if slices is not None:
+            values = {*slices, *self._slices_in(table, draft.folder)}
+            replaced = [_slice_folder(table, value) for value in sorted(values)]
+        self._set_note(table, UPDATING, draft=draft.folder, to_empty=list(filter(self.folder.exists, replaced)))
         self.recover(table.name)
-        journal.discard()
 
     def recover(self, name: str) -> None:
-        """Finish the table's noted update, if it has one."""
+        """Finish the table's noted replacement, if it has one."""
         note = self._note(name)
         if note.get("state") != UPDATING:
             return
-        table, slices = Table(**note["table"]), note["pending"]["slices"]
-        rows = self.spark.read.schema(table.schema).parquet(f"{self.folder.path}/{note['pending']['rows']}")
-        self._save(table, rows, "static" if slices is None else "dynamic", shuffle=True)
-        if slices:
-            # Spark replaces only the slices that get rows; the others' new content is empty.
-            filled = distinct_values(rows, table.slice_by)
-            for value in set(slices).intersection(self.slices(table)).difference(filled):
-                empty = rows.drop(table.slice_by).limit(0)
-                empty.write.mode("overwrite").parquet(f"{self.folder.path}/{_slice_folder(table, value)}")
+        table = Table(**note["table"])
+        if note["to_empty"]:
+            self._empty(note["to_empty"])
+            self._set_note(table, UPDATING, draft=note["draft"], to_empty=[])
+        self.folder.merge(note["draft"], _data_folder(name))
         self.record(table)
 
     def move_slice(self, source: Table, target: Table, value: int) -> None:
@@ -172,20 +211,40 @@ class Warehouse:
         """Note the table's declaration and properties, and mark it readable."""
         self._set_note(table, READY)
 
+    def withdraw(self, *names: str) -> list[Table]:
+        """Make tables unreadable ahead of their replacement. Returns those that may still hold rows."""
+        notes = filter(None, map(self._note, dict.fromkeys(names)))
+        tables = [Table(**note["table"]) for note in notes if note["state"] != DROPPED]
+        for table in tables:
+            self._set_note(table, WITHDRAWN)
+        return tables
+
     def drop(self, *names: str) -> None:
-        """Take tables out of the warehouse. Their files stay until they are written again or cleared by hand."""
-        for name in names:
-            note = self._note(name)
-            if note and note["state"] != DROPPED:
-                self._set_note(Table(**note["table"]), DROPPED)
+        """Take tables out of the warehouse and overwrite them with no rows, so that no other reader sees theirs."""
+
+        def overwrite(table: Table) -> None:
+            inline_table(self.spark, [], table.schema).write.parquet(self.path(table.name), mode="overwrite")
+            self._set_note(table, DROPPED)
+
+        run_together(self.spark, *(partial(overwrite, table) for table in self.withdraw(*names)))
+
+    def names_except(self, keep: Collection[str]) -> list[str]:
+        """Every table but those in ``keep``, in whatever state."""
+        return [name for name in self._notes() if name not in keep]
 
-    def drop_all(self, keep: Collection[str] = ()) -> None:
-        """Drop every table but those in ``keep``, including any whose write never finished."""
-        self.drop(*(name for name in self._notes() if name not in keep))
+    def replace_together(self, drafts: Sequence[Draft], outdated: Collection[str] = ()) -> None:
+        """Install drafts that belong together, and drop the tables that they make ``outdated``.
 
-    def dropped_paths(self) -> list[str]:
-        """The folders of dropped tables, which nothing reads any more."""
-        return [self.path(name) for name, note in self._notes().items() if note["state"] == DROPPED]
+        All old tables are withdrawn first, so a stop leaves tables missing, never old and new ones side by side.
+        """
+        replaced = [draft.table.name for draft in drafts]
+        self.withdraw(*outdated, *replaced)
+        self.drop(*(name for name in outdated if name not in replaced))
+        run_together(self.spark, *(partial(self.install, draft) for draft in drafts))
+
+    def _require_own(self, name: str) -> None:
+        if self.folder.exists(_data_folder(name)) and not self.knows(name):
+            raise FileExistsError(f"{self.path(name)} exists but is not a table of this warehouse")
 
     def _require_same_slices(self, table: Table, sliced: bool) -> None:
         if self.table(table.name).slice_by != table.slice_by:
@@ -193,17 +252,34 @@ class Warehouse:
         if sliced and not table.slice_by:
             raise ValueError(f"table {table.name} is not sliced")
 
-    def _scan(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table.name)).select(*table.columns)
+    def _slices_in(self, table: Table, folder: str) -> list[int]:
+        prefix = f"{table.slice_by}="
+        values = [entry.removeprefix(prefix) for entry in self.folder.children(folder) if entry.startswith(prefix)]
+        return sorted(int(value) for value in values if value.lstrip("-").isdigit())
+
+    def _scan(self, table: Table, folder: str) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(f"{self.folder.path}/{folder}").select(*table.columns)
 
-    def _save(self, table: Table, rows: DataFrame, overwrite_mode: str, shuffle: bool) -> None:
+    def _save(self, table: Table, rows: DataFrame, folder: str, shuffle: bool, mode: str) -> None:
         rows, order = table.conform(rows), table.storage_order
         if order and shuffle:
             rows = by_key_range(rows, order, sliced=bool(table.slice_by))
         if order:
             rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **PARQUET_OPTIONS)
-        writer.parquet(self.path(table.name), mode="overwrite", partitionBy=table.slice_by)
+        writer = rows.write.options(**PARQUET_OPTIONS)
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.folder.path}/{folder}", mode=mode, partitionBy=table.slice_by)
+
+    def _empty(self, folders: Sequence[str]) -> None:
+        """Overwrite tables or slices with no rows. A sliced write without rows leaves not even an empty file."""
+        nothing = inline_table(self.spark, [], "slice int, value int")
+
+        def overwrite(folder: str) -> None:
+            writer = nothing.write.options(partitionOverwriteMode="static", **PARQUET_OPTIONS)
+            writer.parquet(f"{self.folder.path}/{folder}", mode="overwrite", partitionBy="slice")
+
+        run_together(self.spark, *(partial(overwrite, folder) for folder in folders))
 
     def _notes(self) -> dict[str, dict]:
         entries = self.folder.children("_tables")

@@ -11,20 +11,25 @@ from tallyhouse.plans.detail import expand_births
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.sinks import append_batch, batch_table, start_stream, table_after, upsert_batch
+from tallyhouse.streaming.sinks import append_batch, batch_table, start_stream, table_after, upsert_batch, upsert_table
 
 LIVE_BIRTHS = batch_table(detail_table(FIRST_DETAIL_YEAR, LAST_DETAIL_YEAR).named("live/births"))
 
-DAILY_BIRTHS = Table(
-    "live/daily_births",
-    {
-        "birth_date": "date",
-        "gender": "string",
-        "births": "bigint",
-        "first_stamp": "timestamp_ntz",
-        "last_stamp": "timestamp_ntz",
-    },
-    key=["birth_date", "gender"],
+DAILY_BIRTHS = upsert_table(
+    Table(
+        "live/daily_births",
+        {
+            "birth_date": "date",
+            "gender": "string",
+            "births": "bigint",
+            "first_stamp": "timestamp_ntz",
+            "last_stamp": "timestamp_ntz",
+        },
+        key=["birth_date", "gender"],
+    ),
+    births="sum(births)",
+    first_stamp="min(first_stamp)",
+    last_stamp="max(last_stamp)",
 )
 
 
@@ -66,14 +71,6 @@ def follow_daily_births(warehouse: Warehouse, births: DataFrame, interval: str |
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(warehouse, DAILY_BIRTHS.name, batch_id, _add_up_days(batch), _add_up_days)
+        upsert_batch(warehouse, DAILY_BIRTHS.name, batch_id, batch)
 
     return start_stream(single_births, warehouse, [DAILY_BIRTHS], load, interval)
-
-
-def _add_up_days(days: DataFrame) -> DataFrame:
-    return days.groupBy(*DAILY_BIRTHS.key).agg(
-        F.sum("births").alias("births"),
-        F.min("first_stamp").alias("first_stamp"),
-        F.max("last_stamp").alias("last_stamp"),
-    )

@@ -1,7 +1,7 @@
 """Loading national and state files as they arrive.
 
 No line is too late, so nothing could ever be evicted from a state store. The running results therefore live in
-sliced tables, and a batch rewrites only the slices of its own files.
+tables, to which each batch adds its own rows. A batch is parsed once.
 """
 
 from __future__ import annotations
@@ -19,36 +19,36 @@ from tallyhouse.sources.lines import select_files
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.sinks import append_batch, batch_table, start_stream, upsert_batch
-
-LIVE_NAMES = Table(
-    "live/names",
-    {
-        "name_key": "string",
-        "first_report_year": "int",
-        "last_report_year": "int",
-        "fact_rows": "bigint",
-        "total_name_count": "bigint",
-    },
-    key=["name_key"],
+from tallyhouse.streaming.sinks import append_batch, batch_table, start_stream, upsert_batch, upsert_table
+
+LIVE_NAMES = upsert_table(
+    Table(
+        "live/names",
+        {
+            "name_key": "string",
+            "first_report_year": "int",
+            "last_report_year": "int",
+            "fact_rows": "bigint",
+            "total_name_count": "bigint",
+        },
+        key=["name_key"],
+    ),
+    first_report_year="min(first_report_year)",
+    last_report_year="max(last_report_year)",
+    fact_rows="sum(fact_rows)",
+    total_name_count="sum(total_name_count)",
 )
 
-LIVE_NATIONAL_COUNTS = Table(
-    "live/national_counts",
-    {"report_year": "int", "name_key": "string", "gender": "string", "name_count": "int"},
-    key=NATIONAL.key,
-    slice_by="report_year",
+LIVE_NATIONAL_COUNTS = upsert_table(
+    Table(
+        "live/national_counts",
+        {"report_year": "int", "name_key": "string", "gender": "string", "name_count": "int"},
+        key=NATIONAL.key,
+    ),
+    name_count="max(name_count)",
 )
 
-# A state file spans all years, so this fact is sliced by state. A hash keeps odd codes out of folder names.
-LIVE_STATE_FACTS = Table(
-    "live/state_facts",
-    {**STATE_FACTS.columns, "state_slice": "int"},
-    key=STATE_FACTS.key,
-    slice_by="state_slice",
-    computed={"state_slice": "crc32(state_code) % 256"},
-    parents=STATE_FACTS.parents,
-)
+LIVE_STATE_FACTS = upsert_table(STATE_FACTS.named("live/state_facts"), name_count="max(name_count)")
 
 LIVE_NAME_IDS = Table("live/name_ids", {"name_key": "string", "first_name_id": "bigint"})
 
@@ -58,8 +58,8 @@ def follow_year_files(warehouse: Warehouse, lines: DataFrame, interval: str | No
     quarantine = _quarantine_table(NATIONAL, lines)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        judged = NATIONAL.judge_lines(batch)
         with Scratch(warehouse.spark) as scratch:
+            judged = scratch.save(NATIONAL.judge_lines(batch))
             run_together(
                 warehouse.spark,
                 lambda: _take_national_counts(warehouse, scratch.save(NATIONAL.counts(judged)), batch_id),
@@ -82,12 +82,11 @@ def follow_state_files(
     ids = warehouse.read(LIVE_NAME_IDS.name)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        judged = STATE.judge_lines(batch)
-        facts = to_facts(STATE.counts(judged), ids)
         with Scratch(warehouse.spark) as scratch:
+            judged = scratch.save(STATE.judge_lines(batch))
             run_together(
                 warehouse.spark,
-                lambda: _keep_largest_counts(warehouse, LIVE_STATE_FACTS, scratch.save(facts), batch_id),
+                lambda: upsert_batch(warehouse, LIVE_STATE_FACTS.name, batch_id, to_facts(STATE.counts(judged), ids)),
                 lambda: append_batch(warehouse, quarantine, batch_id, refused_rows(scratch, judged, ids)),
             )
 
@@ -99,13 +98,6 @@ def _quarantine_table(feed: Feed, lines: DataFrame) -> Table:
     return batch_table(Table.like(f"quarantine/live_{feed.name}_lines", lines).with_columns(reason="string"))
 
 
-def _keep_largest_counts(warehouse: Warehouse, table: Table, counts: DataFrame, batch_id: int) -> None:
-    def largest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*table.key).agg(F.max("name_count").alias("name_count"))
-
-    upsert_batch(warehouse, table.name, batch_id, counts, largest)
-
-
 def _take_national_counts(warehouse: Warehouse, counts: DataFrame, batch_id: int) -> None:
     """Add to each name what the batch gains over the counts kept so far, and only then keep the batch's counts.
 
@@ -120,14 +112,5 @@ def _take_national_counts(warehouse: Warehouse, counts: DataFrame, batch_id: int
         F.col("kept").isNull().cast("long").alias("fact_rows"),
         (F.greatest("name_count", "kept").cast("long") - F.coalesce("kept", F.lit(0))).alias("total_name_count"),
     )
-    upsert_batch(warehouse, LIVE_NAMES.name, batch_id, _add_up_names(gains), _add_up_names)
-    _keep_largest_counts(warehouse, LIVE_NATIONAL_COUNTS, counts, batch_id)
-
-
-def _add_up_names(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("name_key").agg(
-        F.min("first_report_year").alias("first_report_year"),
-        F.max("last_report_year").alias("last_report_year"),
-        F.sum("fact_rows").alias("fact_rows"),
-        F.sum("total_name_count").alias("total_name_count"),
-    )
+    upsert_batch(warehouse, LIVE_NAMES.name, batch_id, gains)
+    upsert_batch(warehouse, LIVE_NATIONAL_COUNTS.name, batch_id, counts)

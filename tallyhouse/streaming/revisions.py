@@ -6,31 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.revisions import judge_revisions, latest_revisions, usable_revisions
+from tallyhouse.plans.revisions import judge_revisions, usable_revisions
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import STATE
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.sinks import BATCH_ID, append_batch, batch_table, start_stream, upsert_batch
+from tallyhouse.streaming.sinks import BATCH_ID, append_batch, batch_table, start_stream, upsert_batch, upsert_table
 
-LIVE_REVISIONS = Table(
-    "live/latest_revisions",
-    {
-        "state_code": "string",
-        "birth_year": "int",
-        "name_key": "string",
-        "gender": "string",
-        "revision_id": "bigint",
-        "issued_at": "timestamp_ntz",
-        "is_withdrawn": "boolean",
-        "name_count": "int",
-        "revisions": "bigint",
-        "birth_decade": "int",
-    },
-    key=STATE.key,
-    slice_by="birth_decade",
-    computed={"birth_decade": "birth_year div 10 * 10"},
+_WINNER = {"revision_id": "bigint", "issued_at": "timestamp_ntz", "is_withdrawn": "boolean", "name_count": "int"}
+_KEY = {"state_code": "string", "birth_year": "int", "name_key": "string", "gender": "string"}
+
+LIVE_REVISIONS = upsert_table(
+    Table("live/latest_revisions", {**_KEY, **_WINNER, "revisions": "bigint"}, key=STATE.key),
+    **{column: f"max(struct(issued_at, revision_id, is_withdrawn, name_count)).{column}" for column in _WINNER},
+    revisions="sum(revisions)",
 )
 
 SEEN_REVISIONS = batch_table(Table("live/seen_revisions", {"revision_id": "bigint"}, key=["revision_id"]))
@@ -46,10 +36,9 @@ def follow_revisions(warehouse: Warehouse, revisions: DataFrame, interval: str |
     def load(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             unseen = scratch.save(_unseen(warehouse, usable_revisions(judge_revisions(batch)), batch_id))
-            winners = latest_revisions(unseen)
             run_together(
                 warehouse.spark,
-                lambda: upsert_batch(warehouse, LIVE_REVISIONS.name, batch_id, winners, latest_revisions),
+                lambda: upsert_batch(warehouse, LIVE_REVISIONS.name, batch_id, unseen),
                 lambda: append_batch(warehouse, SEEN_REVISIONS, batch_id, unseen),
             )
 

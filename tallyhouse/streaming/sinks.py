@@ -2,11 +2,15 @@
 
 After a stop, Spark hands over the last batch again. A table records the last batch it took in the same step as
 that batch's rows, so the repeat is either skipped or replaces what was half written.
+
+Parquet cannot change single rows. So an upsert stores each batch's rows as a slice of their own, and reading the table
+combines the rows of a key. A batch thus costs what it brings, however large the table is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from threading import Lock
 from uuid import uuid4
@@ -15,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.sets import distinct_values
 from tallyhouse.session import run_together
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 
+SLICES_PER_MERGE = 8
+
 # PySpark's set-up for a process's first foreachBatch is not thread-safe.
 _SET_UP_LOCK = Lock()
 
@@ -54,24 +59,28 @@ def table_after(warehouse: Warehouse, name: str, batch_id: int) -> Table | None:
     return table.with_properties(last_batch=batch_id) if batch_id > last_batch else None
 
 
-def upsert_batch(
-    warehouse: Warehouse, name: str, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge ``changes``, which have one row per key, into a table. Only the slices they touch are rewritten.
+def upsert_batch(warehouse: Warehouse, name: str, batch_id: int, changes: DataFrame) -> None:
+    """Add a batch's ``changes`` to an ``upsert_table``, reduced to one row per key.
 
-    ``combine`` reduces stored and changed rows to one row per key.
+    Once ``SLICES_PER_MERGE`` recent slices of like size have gathered, they are merged into one. So the number of
+    slices, and how often a row is rewritten, grow only with the logarithm of the table's size.
     """
     table = table_after(warehouse, name, batch_id)
     if table is None:
         return
-    if batch_id == 0:
-        warehouse.write(table, changes)
-        return
-    changes, stored, slices = table.conform(changes), warehouse.read(name), None
-    if table.slice_by:
-        slices = distinct_values(changes, table.slice_by)
-        stored = stored.where(F.col(table.slice_by).isin(slices))
-    warehouse.update(table, combine(stored.unionByName(changes)), slices=slices)
+    sizes = _store_slice(warehouse, table, changes, replaced=[])
+    recent, recent_bytes = [], 0
+    for value, size in reversed(sizes):
+        if recent and size > 2 * recent_bytes:
+            break
+        recent, recent_bytes = [*recent, value], recent_bytes + size
+    if len(recent) >= SLICES_PER_MERGE:
+        _store_slice(warehouse, warehouse.table(name), warehouse.read(name, recent), replaced=recent)
+
+
+def upsert_table(table: Table, **combined: str) -> Table:
+    """The table as ``upsert_batch`` needs it, with an associative SQL aggregate for each column outside the key."""
+    return replace(batch_table(table), combined={**combined, BATCH_ID: f"max({BATCH_ID})"})
 
 
 def batch_table(table: Table) -> Table:
@@ -84,6 +93,17 @@ def append_batch(warehouse: Warehouse, table: Table, batch_id: int, rows: DataFr
     warehouse.replace_slices(table, rows.withColumn(BATCH_ID, F.lit(batch_id)), shuffle=False)
 
 
+def _store_slice(warehouse: Warehouse, table: Table, rows: DataFrame, replaced: Sequence[int]) -> list[tuple[int, int]]:
+    """Store rows as the slice of the table's last batch. Returns all its slices, oldest first, with their bytes."""
+    batch_id = table.properties["last_batch"]
+    with warehouse.drafting() as draft:
+        written = draft(table, table.combine(rows.withColumn(BATCH_ID, F.lit(batch_id))), shuffle=False)
+        sizes = [(value, size) for value, size in table.properties.get("slice_bytes", []) if value not in replaced]
+        sizes.append((batch_id, warehouse.folder.size(written.folder)))
+        warehouse.install(written._replace(table=table.with_properties(slice_bytes=sizes)), [*replaced, batch_id])
+    return sizes
+
+
 def _begin(warehouse: Warehouse, tables: Sequence[Table]) -> str:
     checkpoint = f"_checkpoints/{uuid4().hex}"
     warehouse.drop(*(table.name for table in tables))

@@ -3,11 +3,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.load_log import run_summary
 from tallyhouse.analytics.quality import detail_against_facts
-from tallyhouse.model import STAMPED_BIRTHS, detail_table
+from tallyhouse.model import NAME_IDS, STAMPED_BIRTHS, STATE_FACTS, detail_table
 from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.plans import detail
+from tallyhouse.plans.detail_revisions import revise_births
 from tallyhouse.plans.detail_slices import adopt_births, load_detail_years, reopen_years
+from tallyhouse.plans.end_to_end import restore_expand_partition
+from tallyhouse.queries.checks import reconcile_detail_facts
+from tallyhouse.storage.snapshots import write_snapshot
 from tallyhouse.storage.warehouse import Warehouse
 from tests.support import data_files, rows_of, stopped_at
 
@@ -44,11 +49,12 @@ def test_a_count_gives_no_more_births_than_the_limit(scratch, facts):
 
 def test_a_resumed_load_equals_one_that_never_stopped(spark, warehouse, facts, tmp_path):
     expected = rows_of(detail.load_birth_detail(Warehouse(spark, str(tmp_path / "other")), facts, 1966, 1969))
-    with stopped_at(Warehouse, "record", lambda table: 1968 in dict(table.properties["complete_years"])):
-        load_detail_years(warehouse, DETAIL, facts, 1966, 1969, births_per_commit=6)
-    written = data_files(warehouse.path(DETAIL.name))
-    complete = {file: time for file, time in written.items() if "=1966" in file or "=1967" in file}
-    assert complete and any("=1968" in file for file in written)
+    with stopped_at(Warehouse, "install", lambda draft, slices=None: slices == [1968]):
+        load_detail_years(warehouse, DETAIL, facts, 1966, 1969)
+    assert warehouse.table(DETAIL.name).properties["complete_years"] == [[1966, 4], [1967, 2]]
+    assert run_summary(warehouse.read("load_log")).first().last_entry.endswith("(at expand year: 1968)")
+    complete = data_files(warehouse.path(DETAIL.name))
+    assert complete
 
     assert load_detail_years(warehouse, DETAIL, facts, 1966, 1969) == [1968, 1969]
     assert rows_of(warehouse.read(DETAIL.name)) == expected
@@ -59,9 +65,16 @@ def test_a_resumed_load_equals_one_that_never_stopped(spark, warehouse, facts, t
     assert data_files(warehouse.path(DETAIL.name)) == finished
 
 
-def test_a_partly_written_year_goes_even_if_the_next_run_loads_others(warehouse, facts):
-    with stopped_at(Warehouse, "record", lambda table: bool(table.properties["complete_years"])):
-        load_detail_years(warehouse, DETAIL, facts, 1966, 1966)
+def test_a_year_that_was_being_moved_in_is_finished_by_the_next_run(warehouse, facts):
+    with stopped_at(Warehouse, "record", lambda table: 1967 in dict(table.properties.get("complete_years", []))):
+        load_detail_years(warehouse, DETAIL, facts, 1966, 1968)
+    assert load_detail_years(warehouse, DETAIL, facts, 1966, 1968) == [1968]
+    assert rows_of(warehouse.read(DETAIL.name).select("birth_id")) == [(birth_id,) for birth_id in range(1, 15)]
+
+
+def test_a_partly_written_year_goes_even_if_the_next_run_loads_others(warehouse, scratch, facts):
+    load_detail_years(warehouse, DETAIL, facts, 1966, 1965)
+    warehouse.replace_slices(warehouse.table(DETAIL.name), detail.expand_births(scratch, facts).of_year(1966).births)
     load_detail_years(warehouse, DETAIL, facts, 1967, 1967)
     assert rows_of(warehouse.read(DETAIL.name).select("report_year", "birth_id")) == [(1967, 1), (1967, 2)]
 
@@ -92,4 +105,41 @@ def test_partitioning_quarantines_unstamped_births_and_refuses_doubled_ones(ware
     assert rows_of(warehouse.read("quarantine/unstamped_births")) == [(4, None, "AK", 1, "F")]
     with pytest.raises(ConstraintError):
         detail.partition_births(warehouse, births.union(births))
-    assert not warehouse.has(STAMPED_BIRTHS.name)
+    assert [birth.birth_id for birth in warehouse.read(STAMPED_BIRTHS.name).collect()] == [7]
+
+
+def test_reconciling_finds_nothing_in_a_correct_warehouse_and_single_faults_in_a_damaged_one(spark, table, tmp_path):
+    facts = table("stored_state_facts", (1965, "AK", 1, "F", 9), (1968, "AK", 1, "F", 103_400), (1969, "AK", 1, "F", 2))
+    write_snapshot(spark, [(STATE_FACTS, facts)], str(tmp_path / "saved"))
+    warehouse = restore_expand_partition(spark, str(tmp_path / "saved"), str(tmp_path / "built"))
+    assert rows_of(reconcile_detail_facts(spark, warehouse.folder.path)) == [
+        (1968, "AK", 103_341, 103_341, 0, 0, 0),
+        (1969, "AK", 61, 61, 0, 0, 0),
+    ]
+    births = warehouse.read(STAMPED_BIRTHS.name)
+    unstamped = births.where("birth_id = 2").withColumn("birth_stamp", F.lit(None))
+    damaged = births.where("birth_id != 1").union(births.where("birth_id = 103400")).union(unstamped)
+    faults = detail_against_facts(damaged, facts).select("birth_year", "missing_births", "surplus_births")
+    assert rows_of(faults) == [(None, 0, 1), (1968, 1, 0), (1969, 0, 1)]
+
+
+def test_revising_adds_and_removes_single_births_and_leaves_the_rest_alone(warehouse, table, facts):
+    warehouse.write(NAME_IDS, table("stored_names", (0, "Ann"), (1, "Bo")))
+    before = set(rows_of(detail.load_birth_detail(warehouse, facts, 1966, 1969, slice_by_year=True)))
+    untouched = data_files(warehouse.path(DETAIL.name) + "/report_year=1968")
+    issued = datetime(2020, 1, 1)
+    changes = [("set", 1966, "ann", 2), ("set", 1966, "Bo", 2), ("withdraw", 1967, "Ann", None), ("set", 1968, "Bo", 4)]
+    feed = table("count_revisions", *((n, issued, kind, "AK", "F", *rest) for n, (kind, *rest) in enumerate(changes)))
+
+    assert rows_of(revise_births(warehouse, feed, 1966, 1969).select("status", "birth_id", "birth_stamp")) == [
+        ("added", 17, datetime(1966, 1, 1, 0, 10)),
+        ("removed", 4, datetime(1966, 1, 1, 0, 15)),
+        ("removed", 5, datetime(1967, 1, 1, 0, 5)),
+        ("removed", 6, datetime(1967, 1, 1, 0, 10)),
+    ]
+    assert sorted(birth[0] for birth in before ^ set(rows_of(warehouse.read(DETAIL.name)))) == [4, 5, 6, 17]
+    assert data_files(warehouse.path(DETAIL.name) + "/report_year=1968") == untouched
+
+    files = data_files(warehouse.path(DETAIL.name))
+    assert revise_births(warehouse, feed, 1966, 1969).isEmpty()
+    assert data_files(warehouse.path(DETAIL.name)) == files

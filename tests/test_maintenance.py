@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.model import NAME_IDS, NAMES, STATE_FACTS, YEAR_FACTS
-from tallyhouse.plans import derived, editions, star
+from tallyhouse.plans import derived, editions, history, star
 from tallyhouse.plans.revisions import apply_revisions
 from tallyhouse.storage.warehouse import Warehouse
 from tests.support import data_files, rows_of, stopped_at
@@ -51,6 +51,20 @@ def test_new_years_keep_old_ids_and_files_and_count_once_despite_a_stop(warehous
     assert old_files and files_of_year(warehouse, YEAR_FACTS, 2017) == old_files
 
 
+def test_a_year_that_arrives_late_is_taken_in_and_earlier_refusals_stay(warehouse, table):
+    good = [("Bo", "M", 2, 2017, "f"), ("Bo", "M", 3, 2018, "f"), ("Cy", "M", 1, 2018, "f"), ("Cy", "M", 7, 2019, "f")]
+    rows = table("national_counts", *good, *((None, "M", 1, year, "f") for year in (2017, 2018, 2019)))
+    star.load_star_from_rows(warehouse, rows.where("report_year = 2017"), slice_by_year=True)
+    assert editions.take_in_years(warehouse, rows.where("report_year = 2019"), 2019) == [2019]
+    assert editions.take_in_years(warehouse, rows, 2019) == [2018]
+    assert rows_of(warehouse.read("quarantine/national_rows").select("report_year")) == [(2017,)]
+    assert rows_of(warehouse.read("quarantine/added_years").select("report_year")) == [(2018,), (2019,)]
+
+    grown = [rows_of(warehouse.read(stored.name)) for stored in (NAMES, YEAR_FACTS)]
+    star.load_star_from_rows(warehouse, rows)
+    assert grown == [rows_of(warehouse.read(stored.name)) for stored in (NAMES, YEAR_FACTS)]
+
+
 def test_reloading_replaces_only_years_with_usable_rows(stored, table):
     counts = [(2015, "ann", 8), (2015, "Ann", 6), (2016, "Zed", 8), (2014, "Ann", 8)]
     rows = [("AK", "F", *count) for count in counts]
@@ -74,9 +88,10 @@ def test_revisions_insert_update_and_delete_and_can_be_applied_again(stored, tab
         (6, LATE, "set", "AL", "F", 2017, "Ann", None),
         (7, LATE, "set", "AK", "F", 2014, "Zed", 1),
     )
-    untouched = files_of_year(stored, STATE_FACTS, 2014)
+    untouched, files_after = files_of_year(stored, STATE_FACTS, 2014), []
     for _ in range(2):
         apply_revisions(stored, feed)
+        files_after.append([data_files(stored.path(name)) for name in (STATE_FACTS.name, "applied_revisions")])
         assert rows_of(stored.read(STATE_FACTS.name)) == [
             (2014, "AK", 9, "M", 1, None),
             (2015, "AK", 5, "F", 3, None),
@@ -84,6 +99,7 @@ def test_revisions_insert_update_and_delete_and_can_be_applied_again(stored, tab
             (2017, "AL", 3, "F", 2, 5),
         ]
     assert files_of_year(stored, STATE_FACTS, 2014) == untouched
+    assert files_after[0] == files_after[1]
     refused = stored.read("quarantine/revisions").select("revision_id", "reason")
     assert rows_of(refused) == [(6, "null_value"), (7, "unknown_name")]
 
@@ -100,6 +116,21 @@ def test_a_stale_revision_in_a_later_feed_does_not_undo_a_withdrawal(stored, tab
     assert count_after(3, LATE, "set") == [7]
 
 
+def test_the_history_has_one_row_per_unchanged_period_and_gives_the_fact_of_any_moment(warehouse, table):
+    changes = [(1, "set", 4), (2, "set", 9), (2, "set", 5), (3, "withdraw", None), (4, "set", 5), (5, "set", 5)]
+    feed = [(n, datetime(2020, month, 1), kind, "AK", "M", 2016, "bo", count) for n, (month, kind, count) in enumerate(changes)]
+    facts = table("stored_state_facts", (2016, "AK", 9, "M", 4), (2015, "AK", 9, "M", -1))
+    versions = history.write_history(warehouse, facts, table("stored_names", (9, "Bo")), table("count_revisions", *feed * 2))
+    assert rows_of(versions.drop("state_code", "first_name_id", "gender")) == [
+        (2015, 1, -1, None, None, None),
+        (2016, 1, 4, None, datetime(2020, 2, 1), None),
+        (2016, 2, 5, datetime(2020, 2, 1), datetime(2020, 3, 1), 2),
+        (2016, 3, 5, datetime(2020, 4, 1), None, 4),
+    ]
+    for month, counts in {1: [-1, 4], 2: [-1, 5], 3: [-1], 9: [-1, 5]}.items():
+        assert [row[-1] for row in rows_of(history.state_facts_as_of(warehouse, datetime(2020, month, 1)))] == counts
+
+
 def test_rekeying_writes_the_id_map_and_the_national_fact_and_quarantines_orphans(warehouse, table):
     names = table("stored_names", (5, "Bo"), (3, "BO "), (9, "Al"))
     facts = table("stored_year_facts", (2000, 5, "M", 2**31 - 1), (2000, 3, "M", 1), (2000, 4, "M", 1))

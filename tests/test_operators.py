@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import constraints, joins, neighbors
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.expansion import CHUNK_SIZE, expand_range, expand_with_positions
+from tallyhouse.operators.expansion import CHUNK_SIZE, expand_range, rank_counts
 from tallyhouse.operators.gram import dot_products
 from tallyhouse.operators.ordering import number_rows, sequence_rows
 from tallyhouse.operators.ranking import count_histogram, number_report
@@ -72,18 +72,20 @@ def test_computed_positions_equal_those_of_a_sort(spark, table, counts):
         (period, n, -size, index) for index, (period, size) in enumerate(counts) for n in range(1, size + 1)
     )
     with Scratch(spark) as scratch:
-        expanded, _ = expand_with_positions(scratch, rows, "period", "size", ["id"], {"twice": 2 * F.col("number")})
-        actual = rows_of(expanded.select("position", "id", "twice"))
-    assert actual == [(position, index, 2 * n) for position, (_, n, _, index) in enumerate(births, start=1)]
+        ranked = rank_counts(scratch, rows, "period", "size", ["id"])
+        actual, second = (rows_of(part.expand().select("position", "period", "id", "number")) for part in (ranked, ranked.only(2)))
+    assert actual == [(position, period, index, n) for position, (period, n, _, index) in enumerate(births, start=1)]
+    assert second == [row for row in actual if row[1] == 2]
 
 
-def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark, how):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = session.range(9000).selectExpr("CASE WHEN id % 2 = 0 THEN -1 WHEN id > 9 THEN id % 1000 END AS key", "id")
     sizes = rows.groupBy("key").count().where("key < 900")
-    found = joins.lookup(rows, sizes, ["key"])
-    assert rows_of(found) == rows_of(rows.join(sizes, "key"))
+    found = joins.lookup(rows, sizes, ["key"], how)
+    assert rows_of(found) == rows_of(rows.join(sizes, "key", how))
     assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 1500
 
 
@@ -156,18 +158,19 @@ def random_vectors(table):
     return dense, table("id bigint, indices array<int>, values array<double>", *rows)
 
 
-def test_neighbor_search_goes_on_until_its_audit_passes(random_vectors, monkeypatch):
+def test_neighbor_search_goes_on_until_its_audit_passes(random_vectors):
     dense, vectors = random_vectors
-    # The first blocks are far too small to find good neighbors.
-    monkeypatch.setattr(neighbors, "BLOCK_SIZES", (8, 600))
-    ids, found, similarity = map(np.array, zip(*rows_of(neighbors.nearest_neighbors(vectors)), strict=True))
+    # The first blocks are too small to find the best neighbors.
+    result = neighbors.nearest_neighbors(vectors, tolerance=1e-9, min_share=1, first_block_rows=150)
+    ids, found, similarity = map(np.array, zip(*rows_of(result), strict=True))
     unit = dense / np.linalg.norm(dense, axis=1, keepdims=True)
     cosines = unit @ unit.T - 2 * np.eye(len(unit))
     np.testing.assert_allclose(similarity, cosines[ids, found])
     np.testing.assert_allclose(similarity, cosines.max(axis=1))
 
 
-def test_neighbor_search_raises_rather_than_return_poor_neighbors(random_vectors, monkeypatch):
-    monkeypatch.setattr(neighbors, "BLOCK_SIZES", (8,))
-    with pytest.raises(RuntimeError, match="audited"):
-        neighbors.nearest_neighbors(random_vectors[1])
+def test_neighbor_search_returns_its_best_with_a_warning_once_it_stops_improving(random_vectors, caplog):
+    few = random_vectors[1].where("id < 6")
+    found = neighbors.nearest_neighbors(few, tolerance=-1, first_block_rows=6, patience=1)
+    assert found.where("id != neighbor_id").count() == 6
+    assert "of the audited vectors" in caplog.text

@@ -20,7 +20,14 @@ def test_births_are_made_without_a_product_python_or_a_single_task(spark, scratc
     facts = read_table(spark, data_folders["awkward"], "stored_state_facts").where("report_year >= 1966")
     plan = executed_plan(expand_births(scratch, facts).births)
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition|row_number", plan)
-    assert "GreaterThanOrEqual(report_year,1966)" in plan
+
+
+def test_births_of_any_count_are_shuffled_once_and_a_year_reads_only_its_counts(scratch, table):
+    facts = table("stored_state_facts", (1966, "AK", 1, "F", 5000), (1967, "AK", 1, "F", 3))
+    plan = executed_plan(expand_births(scratch, facts).of_year(1966).births)
+    after_births_are_made = plan[: plan.index("Generate")]
+    assert after_births_are_made.count("Exchange") == 1 and not re.search("Join|Union", after_births_are_made)
+    assert plan.count("EqualTo(report_year,1966)") == plan.count("FileScan")
 
 
 @pytest.mark.parametrize("name", ["renumber_births", "name_birth_sequence", "detail_id_gaps", "name_rank_history"])

@@ -14,9 +14,14 @@ from tallyhouse.plans.end_to_end import files_to_partitions, restore_expand_part
 from tallyhouse.plans.export import export_year_files
 from tallyhouse.plans.names import to_facts
 from tallyhouse.plans.staging import NATIONAL_STAGING, load_year_files
+from tallyhouse.queries.reports import detail_star_report
+from tallyhouse.sources.feeds import NATIONAL
+from tallyhouse.sources.lines import list_files, stream_lines
+from tallyhouse.sources.tables import read_tables
 from tallyhouse.storage.ranges import read_ranges
 from tallyhouse.storage.snapshots import save_snapshot
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import TableNotReady, Warehouse
+from tallyhouse.streaming.files import LIVE_NAMES, follow_year_files
 from tests.support import rows_of, stopped_at, write_files
 
 FILES = {
@@ -89,8 +94,7 @@ def test_a_broken_key_leaves_the_earlier_star_schema_and_is_logged(build, wareho
     assert "ConstraintError" in runs[1].last_entry
 
 
-def test_a_long_run_writes_its_log_before_it_ends(warehouse, monkeypatch):
-    monkeypatch.setattr(run_log, "FLUSH_SECONDS", 0)
+def test_a_run_writes_its_log_before_it_ends(warehouse):
     with run_log.RunLog(warehouse, "7") as log:
         log.step("fill", "facts")
         so_far = run_summary(warehouse.read("load_log")).first()
@@ -110,13 +114,34 @@ def test_a_rerun_after_a_stop_replaces_everything(spark, source, warehouse, stat
         files_to_partitions(spark, source, warehouse.folder.path, states=states, **years)
 
     run(file_years=(1967, 1968), detail_years=(1968, 1968))
-    with stopped_at(Warehouse, "write", lambda table, rows: table.name == STATE_FACTS.name):
+    with stopped_at(Warehouse, "install", lambda draft: draft.table.name == STATE_FACTS.name):
         run(file_years=(1966, 1968), detail_years=(1966, 1967))
     assert not warehouse.has(STATE_FACTS.name), "the old fact has ids that the new dimension gives to other names"
 
     run(file_years=(1966, 1968), detail_years=(1966, 1967))
     assert rows_of(read_ranges(warehouse, STAMPED_BIRTHS.name)) == BIRTHS
     assert not warehouse.has("detail/births_1968_1968")
+    assert spark.read.parquet(warehouse.path("detail/births_1968_1968")).isEmpty()
+
+    star.build_warehouse(spark, source, warehouse.folder.path, states=states)
+    with pytest.raises(TableNotReady):
+        detail_star_report(spark, warehouse.folder.path)
+
+
+def test_a_strict_build_refuses_a_faulty_delivery_and_leaves_the_star_schema(spark, source, warehouse, states, tmp_path):
+    def build(folder):
+        root = warehouse.folder.path
+        star.build_warehouse(spark, folder, root, 1968, first_year=1966, states=states, strict=intake.Strictness())
+
+    build(source)
+    faulty = {**FILES, "yob1967.txt": ["bad"] * 11, "AL.TXT": ["AK,F,1966,ANN,1"]}
+    for name, files, faults in (("empty", {}, (5, 0, 0)), ("faulty", faulty, (0, 1, 1))):
+        with pytest.raises(intake.DeliveryRefused) as refusal:
+            build(write_files(tmp_path / name, files))
+        assert refusal.value.faults == faults
+        assert rows_of(warehouse.read(NAMES.name)) == DIMENSION
+        assert warehouse.read(STATE_FACTS.name).count() == 5
+    assert warehouse.read("quarantine/national_lines").count() == 11
 
 
 def test_expansion_starts_from_the_snapshot_and_not_from_the_working_tables(spark, build, warehouse, tmp_path):
@@ -162,3 +187,18 @@ def test_exported_files_load_again_and_what_would_not_is_quarantined(warehouse,
     assert rows_of(load_year_files(warehouse, str(tmp_path / "out"))) == [(1966, "ann", "F", "Ann", 5)]
     refused = dict(warehouse.read("quarantine/unexported_facts").select("first_name_id", "reason").collect())
     assert refused == {1: "bad_year", 2: "field_count", 3: "line_break", 4: "unknown_name"}
+
+
+@pytest.mark.parametrize("tables", ["supplied", "awkward"])
+def test_an_export_passes_the_gate_and_loses_no_birth(spark, warehouse, data_folders, tables, tmp_path):
+    facts, names = read_tables(spark, data_folders[tables], "stored_year_facts", "stored_names")
+    folder = str(tmp_path / "the export")
+    export_year_files(warehouse, facts, names, folder)
+    assert intake.import_gate(warehouse, folder, {NATIONAL: list(list_files(spark, folder))}).passed
+
+    def total(rows, column="name_count"):
+        return rows.agg(F.sum(column)).first()[0] or 0
+
+    follow_year_files(warehouse, stream_lines(spark, folder)).awaitTermination()
+    reloaded = total(warehouse.read(LIVE_NAMES.name), "total_name_count")
+    assert reloaded + total(warehouse.read("quarantine/unexported_facts")) == total(facts)

@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ranges import yearly_boundaries
-from tallyhouse.storage import ranges
+from tallyhouse.model import NAME_IDS
+from tallyhouse.sources.tables import read_table
+from tallyhouse.storage import layout, ranges
 from tallyhouse.storage.filesystem import Folder
 from tallyhouse.storage.scratch import Scratch, shared_folder
 from tallyhouse.storage.snapshots import restore_snapshot, save_snapshot
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import TableNotReady, Warehouse
-from tests.support import data_files, rows_of, stopped_at
+from tests.support import data_files, executed_plan, rows_of, stopped_at
 
 FLAT = Table("space/flat", {"year": "int", "value": "bigint"}, key=["year", "value"])
 SLICED = FLAT.named("sliced").sliced_by("year")
@@ -57,6 +59,28 @@ class TestWarehouse:
         with pytest.raises(TableNotReady):
             warehouse.read(FLAT.name)
 
+    def test_a_write_that_fails_its_check_leaves_the_earlier_table(self, warehouse, table):
+        warehouse.write(SLICED, table(SLICED.schema, (1, 1)))
+        files = data_files(warehouse.folder.path)
+        with pytest.raises(ValueError, match="refused"):
+            warehouse.write(SLICED, table(SLICED.schema, (2, 2)), check=refuse)
+        assert rows_of(warehouse.read("sliced")) == [(1, 1)]
+        assert data_files(warehouse.folder.path) == files
+
+    def test_the_files_that_were_checked_become_the_table(self, warehouse, table):
+        warehouse.write(SLICED, table(SLICED.schema, (1, 1)))
+        checked = []
+        warehouse.update(SLICED, table(SLICED.schema, (1, 2)), slices=[1], check=lambda r: checked.extend(r.inputFiles()))
+        stored = warehouse.read("sliced").inputFiles()
+        assert [Path(file).name for file in stored] == [Path(file).name for file in checked]
+
+    def test_no_reader_sees_the_rows_of_a_dropped_table(self, spark, warehouse, table):
+        warehouse.write(NAME_IDS, table("stored_names", (1, "Ann")))
+        warehouse.drop(NAME_IDS.name)
+        assert spark.read.parquet(warehouse.path(NAME_IDS.name)).isEmpty()
+        with pytest.raises(TableNotReady):
+            read_table(spark, warehouse.folder.path, NAME_IDS.name)
+
     def test_replacing_slices_leaves_the_others_files_alone(self, warehouse, table):
         warehouse.write(SLICED, table(SLICED.schema, (1, 1), (2, 2)))
         before = data_files(warehouse.path("sliced") + "/year=1")
@@ -77,10 +101,10 @@ class TestWarehouse:
             warehouse.update(FLAT, table(FLAT.schema, (2, 2)), check=refuse)
         assert rows_of(warehouse.read(FLAT.name)) == [(1, 1)]
 
-    @pytest.mark.parametrize("step", ["_save", "record"])
+    @pytest.mark.parametrize("step", [(Warehouse, "_empty"), (Folder, "move"), (Warehouse, "record")])
     def test_an_interrupted_update_is_finished_exactly_once(self, warehouse, table, step):
         warehouse.write(FLAT, table(FLAT.schema, (1, 1)))
-        with stopped_at(Warehouse, step):
+        with stopped_at(*step):
             incremented = warehouse.read(FLAT.name).withColumn("value", F.col("value") + 1)
             warehouse.update(FLAT.with_properties(done=True), incremented)
         assert not warehouse.has(FLAT.name)
@@ -97,7 +121,27 @@ class TestWarehouse:
         assert folder.read_json("note.json") == "new"
 
 
+class TestLayout:
+    def test_a_sliced_write_has_as_many_tasks_as_its_rows_call_for(self, spark, monkeypatch):
+        monkeypatch.setattr(layout, "MAX_ROWS_PER_TASK", 100)
+        rows = spark.range(2000).selectExpr("1 year", "id value")
+        assert layout.by_key_range(rows, ["year", "value"], sliced=True).rdd.getNumPartitions() == 20
+
+    def test_a_scan_can_be_split_by_rows_however_well_they_compress(self, spark, warehouse, monkeypatch):
+        monkeypatch.setattr(layout, "MAX_ROWS_PER_TASK", 1000)
+        warehouse.write(FLAT, spark.range(0, 12_000, numPartitions=12).selectExpr("1 year", "id value"), shuffle=False)
+        session = layout.session_splitting_by_rows(warehouse.read(FLAT.name), 12_000)
+        by_task = Warehouse(session, warehouse.folder.path).read(FLAT.name).groupBy(F.spark_partition_id()).count()
+        assert [task["count"] for task in by_task.collect()] == [1000] * 12
+
+
 class TestScratch:
+    def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_no_catalog_entry(self, spark, scratch):
+        sizes = scratch.save_bucketed(spark.range(100).selectExpr("id % 5 key"), "key").groupBy("key").count()
+        assert "Exchange" not in executed_plan(sizes)
+        assert rows_of(sizes) == [(key, 20) for key in range(5)]
+        assert all(entry.isTemporary for entry in spark.catalog.listTables())
+
     def test_it_lies_in_the_shared_folder_and_removes_only_itself(self, spark):
         kept = Scratch(spark).save(spark.range(3))
         with Scratch(spark) as scratch:
@@ -176,16 +220,25 @@ class TestSnapshots:
         for _ in range(2):
             warehouse.drop(FLAT.name)
             warehouse.append(SLICED, table(SLICED.schema, (2, 2), (3, 3)))
-            warehouse.create(FLAT.named("later"))
+            warehouse.write(FLAT.named("later"), table(FLAT.schema, (9, 9)))
             restore_snapshot(str(tmp_path / "saved"), warehouse)
 
             assert warehouse.names() == ["sliced", "space/flat"]
-            assert warehouse.dropped_paths() == [warehouse.path("later")]
+            assert warehouse.spark.read.parquet(warehouse.path("later")).isEmpty()
             assert rows_of(warehouse.read(FLAT.name)) == [(1, None), (1, None)]
             assert rows_of(warehouse.read("sliced")) == [(1, 1), (2, 2)]
             assert warehouse.slices(SLICED) == [1, 2]
             assert warehouse.table(FLAT.name).properties == {"note": 1}
 
+    def test_restored_files_hold_disjoint_key_ranges(self, spark, warehouse, tmp_path):
+        values = spark.range(0, 16_000, numPartitions=16).where("id % 1000 < 50 + id * 7 div 1000 % 16 * 50")
+        warehouse.write(FLAT, values.selectExpr("1 year", "id value"), shuffle=False)
+        save_snapshot(warehouse, str(tmp_path / "saved"))
+        restore_snapshot(str(tmp_path / "saved"), warehouse)
+        files = sorted(Path(warehouse.path(FLAT.name)).glob("part-*"))
+        in_file_order = [value for file in files for value in pq.read_table(file)["value"].to_pylist()]
+        assert len(files) > 1 and in_file_order == [row.id for row in values.collect()]
+
     def test_an_unfinished_snapshot_is_not_restored(self, warehouse, tmp_path):
         with stopped_at(Warehouse, "write", lambda table, rows: table.name == "sliced"):
             save_snapshot(warehouse, str(tmp_path / "saved"))

@@ -7,10 +7,11 @@ from tallyhouse.queries.plain_sql import statement
 from tallyhouse.sources.lines import stream_lines
 from tallyhouse.sources.tables import TABLES, read_table, read_tables
 from tallyhouse.storage.snapshots import restore_snapshot, save_snapshot
-from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming import births, files, revisions
+from tallyhouse.storage.table import Table
+from tallyhouse.storage.warehouse import Draft, Warehouse
+from tallyhouse.streaming import births, files, revisions, sinks
 from tallyhouse.streaming.inbox import replay
-from tests.support import assert_matches_sql, rows_of, stopped_at, write_files
+from tests.support import assert_matches_sql, data_files, rows_of, stopped_at, write_files
 
 
 @pytest.fixture
@@ -35,6 +36,7 @@ def run_with_stops(start, *stops):
     for method, stopped_table, batch_id in stops:
 
         def is_the_moment(table, *args, name=stopped_table.name, batch_id=batch_id):
+            table = table.table if isinstance(table, Draft) else table
             return table.name == name and table.properties.get("last_batch") == batch_id
 
         with stopped_at(Warehouse, method, is_the_moment):
@@ -47,10 +49,10 @@ def test_year_files(warehouse, shuffled, awkward):
     run_with_stops(
         lambda: files.follow_year_files(warehouse, lines),
         ("record", files.LIVE_NAMES, 0),
-        ("update", files.LIVE_NATIONAL_COUNTS, 1),
+        ("install", files.LIVE_NATIONAL_COUNTS, 1),
         ("record", files.LIVE_NAMES, 2),
     )
-    assert_matches_sql(warehouse.read(files.LIVE_NAMES.name), statement("stream_year_files"), awkward)
+    assert_matches_sql(warehouse.read(files.LIVE_NAMES.name).drop("batch_id"), statement("stream_year_files"), awkward)
     bad_lines = f"SELECT line_id, reason FROM ({statement('parts/judged_year_lines')}) WHERE reason IS NOT NULL"
     assert_matches_sql(warehouse.read("quarantine/live_national_lines").select("line_id", "reason"), bad_lines, awkward)
 
@@ -59,7 +61,7 @@ def test_state_files(spark, warehouse, shuffled, awkward):
     lines, dimensions = shuffled("state_file_lines"), read_tables(spark, awkward, "state_list", "stored_names")
     stop = ("record", files.LIVE_STATE_FACTS, 1)
     run_with_stops(lambda: files.follow_state_files(warehouse, lines, *dimensions), stop)
-    facts = warehouse.read(files.LIVE_STATE_FACTS.name).drop("state_slice")
+    facts = warehouse.read(files.LIVE_STATE_FACTS.name).drop("batch_id")
     assert_matches_sql(facts, statement("stream_state_files"), awkward)
     refused = warehouse.read("quarantine/live_state_lines").collect()
     assert len({row.line_id for row in refused}) == len(refused)
@@ -70,10 +72,10 @@ def test_revisions(warehouse, shuffled, awkward):
     feed = shuffled("count_revisions")
     run_with_stops(
         lambda: revisions.follow_revisions(warehouse, feed),
-        ("update", revisions.LIVE_REVISIONS, 1),
+        ("install", revisions.LIVE_REVISIONS, 1),
         ("record", revisions.LIVE_REVISIONS, 2),
     )
-    winners = warehouse.read(revisions.LIVE_REVISIONS.name).drop("birth_decade")
+    winners = warehouse.read(revisions.LIVE_REVISIONS.name).drop("batch_id")
     assert_matches_sql(winners, statement("stream_count_revisions"), awkward)
 
 
@@ -90,14 +92,29 @@ def test_state_counts(warehouse, shuffled, awkward):
 def test_daily_births(warehouse, shuffled, awkward):
     detail = shuffled("stored_births")
     run_with_stops(lambda: births.follow_daily_births(warehouse, detail), ("record", births.DAILY_BIRTHS, 1))
-    assert_matches_sql(warehouse.read(births.DAILY_BIRTHS.name), statement("stream_daily_births"), awkward)
+    assert_matches_sql(warehouse.read(births.DAILY_BIRTHS.name).drop("batch_id"), statement("stream_daily_births"), awkward)
+
+
+def test_small_batches_leave_a_large_table_alone_and_are_merged_among_themselves(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "SLICES_PER_MERGE", 3)
+    sums = sinks.upsert_table(Table("sums", {"key": "bigint", "total": "bigint"}, key=["key"]), total="sum(total)")
+    warehouse.create(sums.with_properties(last_batch=-1))
+    sinks.upsert_batch(warehouse, "sums", 0, spark.range(20_000).selectExpr("xxhash64(id) key", "1L total"))
+    large = data_files(warehouse.path("sums"))
+    for batch_id in (1, 2, 3, 3, 4):
+        sinks.upsert_batch(warehouse, "sums", batch_id, spark.range(1).selectExpr("xxhash64(id) key", "1L total"))
+
+    stored = data_files(warehouse.path("sums"))
+    assert large.items() <= stored.items()
+    assert {file.partition("/")[0] for file in stored} == {"batch_id=0", "batch_id=3", "batch_id=4"}
+    assert rows_of(warehouse.read("sums").groupBy("total").count()) == [(1, 19_999), (5, 1)]
 
 
 def test_text_files_are_taken_in_as_they_arrive(spark, warehouse, tmp_path):
     def deliver(lines_by_file, target=warehouse):
         folder = write_files(tmp_path / "source", lines_by_file)
         files.follow_year_files(target, stream_lines(spark, folder)).awaitTermination()
-        return rows_of(target.read(files.LIVE_NAMES.name))
+        return rows_of(target.read(files.LIVE_NAMES.name).drop("batch_id"))
 
     assert deliver({"yob2017.txt": ["Ann,F,3"], "note.txt": ["Bo,M,1"]}) == [("ann", 2017, 2017, 1, 3)]
     assert deliver({"yob2031.txt": ["ANN,F,4"]}) == [("ann", 2017, 2031, 2, 7)]
