@@ -5,7 +5,8 @@
 2. A rare clue pairs each holder with the one before it and with the first. A frequent clue, such as boilerplate or a
    line of a much-copied text, pairs each holder with the first only. So pairs grow with the lines and not with the
    square of a group, yet every clue that an earlier document holds leads to such a document.
-3. Each pair's hashes are aligned by patience diff, and the common blocks are deleted from the later document.
+3. Each pair's hashes are aligned by patience diff, and the common blocks, moved ones included, are deleted from the
+   later document.
 
 Texts are shuffled only once, to meet their deletions.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, each_list, hash_strings, offsets_of, sized_batches
 from tallyhouse.llm.columns import document_key, let, whole_text
-from tallyhouse.llm.patience import common_blocks
+from tallyhouse.llm.patience import common_blocks, moved_blocks
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import ship_with_tasks
 from tallyhouse.storage.scratch import Scratch, materialize
@@ -126,10 +127,17 @@ def _align(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.Rec
     """One row for each line of a pair's later document that lies in a common block of enough characters."""
     for batch in batches:
         pairs, lines = [], []
-        for pair, (earlier, later, chars) in enumerate(zip(*(each_list(batch[c]) for c in ("earlier_lines", "lines", "chars")))):
-            for block in common_blocks(earlier.tolist(), later.tolist()):
-                if chars[block.start : block.stop].sum() >= min_chars:
-                    pairs += [pair] * len(block)
-                    lines += block
+        for pair, outlines in enumerate(zip(*(each_list(batch[name]) for name in ("earlier_lines", "lines", "chars")))):
+            repeated = _repeated_lines(*outlines, min_chars)
+            pairs += [pair] * len(repeated)
+            lines += repeated
         documents = batch["document"].take(pa.array(pairs, pa.int32()))
         yield pa.record_batch({"document": documents, "line": pa.array(lines, pa.int32())})
+
+
+def _repeated_lines(earlier: np.ndarray, later: np.ndarray, chars: np.ndarray, min_chars: int) -> list[int]:
+    """An alignment keeps the order of lines, so it passes over moved and repeated blocks. Those are added afterwards."""
+    earlier, later, chars = earlier.tolist(), later.tolist(), chars.tolist()
+    aligned = [block for block in common_blocks(earlier, later) if sum(chars[block.start : block.stop]) >= min_chars]
+    moved = [block for block in moved_blocks(earlier, later, aligned) if sum(chars[block.start : block.stop]) >= min_chars]
+    return [line for block in aligned + moved for line in block]

@@ -19,6 +19,21 @@ def common_blocks(left: Sequence[int], right: Sequence[int]) -> list[range]:
     return [range(run[0][1][1], run[-1][1][1] + 1) for run in runs]
 
 
+def moved_blocks(left: Sequence[int], right: Sequence[int], aligned: Sequence[range]) -> list[range]:
+    """The runs of ``right`` between its ``aligned`` blocks that ``left`` has elsewhere, from a line's first place on."""
+    first_place = {line: place for place, line in reversed(list(enumerate(left)))}
+    blocks = []
+    for start, end in zip([0, *(block.stop for block in aligned)], [*(block.start for block in aligned), len(right)]):
+        while start < end:
+            place, stop = first_place.get(right[start], len(left)), start
+            while stop < end and place < len(left) and left[place] == right[stop]:
+                place, stop = place + 1, stop + 1
+            if stop > start:
+                blocks.append(range(start, stop))
+            start = max(stop, start + 1)
+    return blocks
+
+
 def align(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
     """Pairs of positions of equal lines, ascending on both sides.
 
