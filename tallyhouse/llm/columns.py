@@ -29,6 +29,11 @@ def document_key() -> Column:
     return F.struct(rank.alias("id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def keyed_rows(docs: DataFrame, *more: Column) -> DataFrame:
+    """The ``document`` key and the columns asked for, beside the whole ``row`` as a struct, where no name can clash."""
+    return docs.select(document_key().alias("document"), *more, F.struct("*").alias("row"))
+
+
 def group_key(name: str) -> Column:
     """A text column wrapped so that its nulls form a group that joins like any other."""
     return F.struct(F.col(name).cast("string").alias("name"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, each_group, sized_batches
-from tallyhouse.llm.columns import LAST_ID, document_key, texts_of
+from tallyhouse.llm.columns import LAST_ID, document_key, keyed_rows, texts_of
 from tallyhouse.llm.minhash import BANDS, jaccard, least_matches, shingle_sets, signatures, surviving_pairs
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
@@ -93,7 +93,7 @@ def similarity_classes(
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
         classed = lookup(worded.select("document", "digest"), scratch.save(of_node), ["digest"]).drop("digest")
-        alone = signed.where("digest IS NULL").select("document", F.col("document").alias("root"), F.lit(0).alias("n_links"))
+        alone = signed.where("digest IS NULL").selectExpr("document", "document AS root", "0 AS n_links")
         return materialize(
             classed.unionByName(alone).select(
                 F.nullif("document.id", F.lit(LAST_ID)).alias("doc_id"),
@@ -110,8 +110,7 @@ def keep_first_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     Where several rows are a class's first document, the one whose columns have the smallest JSON form stays.
     """
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    firsts = rows.join(classes.where("is_first"), "document", "left_semi")
+    firsts = keyed_rows(docs).join(classes.where("is_first"), "document", "left_semi")
     others = F.to_json(F.col("row").dropFields("text"))
     return firsts.groupBy("document").agg(F.min_by("row", others).alias("row")).select("row.*")
 
@@ -127,7 +126,7 @@ def _tiles(nodes: DataFrame, slice_nodes: int, scratch: Scratch) -> DataFrame:
     own, other = F.pmod(F.xxhash64("node"), "slices"), F.col("other")
     name = F.concat_ws(",", "band", "key", F.least(own, other), F.greatest(own, other))
     return seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
-        F.unhex(F.md5(name)).alias("tile"), "band", F.sign(own - other).cast("int").alias("side"), "node", "copies", "bands"
+        "node", "copies", "bands", "band", F.unhex(F.md5(name)).alias("tile"), F.sign(own - other).alias("side")
     )
 
 
@@ -144,7 +143,8 @@ def _by_tile(rows: DataFrame, order: str) -> DataFrame:
 def _sign(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in sized_batches(batches, _BATCH_BYTES):
         sets = shingle_sets(batch["text"], width)
-        digests = [xxhash.xxh3_128_digest(one.data) if len(one) else None for one in np.split(sets.hashes, sets.bounds[1:-1])]
+        each_set = np.split(sets.hashes, sets.bounds[1:-1])
+        digests = [xxhash.xxh3_128_digest(shingles.data) if len(shingles) else None for shingles in each_set]
         yield pa.record_batch(
             {
                 "document": batch["document"],
@@ -156,7 +156,7 @@ def _sign(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
 
 
 def _prune(batches: Iterable[pa.RecordBatch], least: list[int]) -> Iterator[pa.RecordBatch]:
-    """The nodes of each tile that are in a surviving pair, each with its ``place`` among them and its row of the bitmap."""
+    """Each tile's nodes that are in a surviving pair, with their ``place`` among those and their row of the bitmap."""
     for tile in each_group(batches, "tile"):
         sides = tile["side"].to_numpy()
         bands = tile["bands"].flatten().to_numpy().reshape(-1, BANDS)

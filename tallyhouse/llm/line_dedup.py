@@ -20,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, each_list, hash_strings, offsets_of, sized_batches
-from tallyhouse.llm.columns import document_key, let, whole_text
+from tallyhouse.llm.columns import document_key, keyed_rows, let, whole_text
 from tallyhouse.llm.patience import common_blocks, moved_blocks
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import ship_with_tasks
@@ -42,7 +42,7 @@ _KEY = "document struct<id: long, text_hash: long>"
 def remove_repeated_blocks(
     docs: DataFrame, *, min_block_chars: int = MIN_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS
 ) -> DataFrame:
-    """For each row's ``doc_id`` and ``text``: the ``text`` that remains, ``n_lines``, ``removed_lines`` and the ``row``.
+    """For each row's ``doc_id`` and ``text``: the remaining ``text``, ``n_lines``, ``removed_lines`` and the ``row``.
 
     Lines end at line feeds and are compared without the white space around them; ``removed_lines`` numbers them from
     0, and ``row`` holds all input columns. An aligned block goes if it has ``min_block_chars`` characters, so short
@@ -54,10 +54,10 @@ def remove_repeated_blocks(
     row gives one row. Rows that agree in id and text are one document and get the same result. A null text stays null.
     """
     removals = find_repeated_blocks(docs, min_block_chars=min_block_chars, rare_holders=rare_holders)
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row")).join(removals, "document", "left")
+    rows = keyed_rows(docs).join(removals, "document", "left")
     text, removed = F.col("row.text").cast("string"), F.col("removed_lines")
 
-    def remaining(lines):
+    def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
@@ -136,8 +136,12 @@ def _align(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.Rec
 
 
 def _repeated_lines(earlier: np.ndarray, later: np.ndarray, chars: np.ndarray, min_chars: int) -> list[int]:
-    """An alignment keeps the order of lines, so it passes over moved and repeated blocks. Those are added afterwards."""
+    """An alignment keeps the order of lines, so it passes over moved and repeated blocks. Those are added after it."""
     earlier, later, chars = earlier.tolist(), later.tolist(), chars.tolist()
-    aligned = [block for block in common_blocks(earlier, later) if sum(chars[block.start : block.stop]) >= min_chars]
-    moved = [block for block in moved_blocks(earlier, later, aligned) if sum(chars[block.start : block.stop]) >= min_chars]
+
+    def long_enough(blocks: list[range]) -> list[range]:
+        return [block for block in blocks if sum(chars[block.start : block.stop]) >= min_chars]
+
+    aligned = long_enough(common_blocks(earlier, later))
+    moved = long_enough(moved_blocks(earlier, later, aligned))
     return [line for block in aligned + moved for line in block]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import WORD, document_key, group_key, texts_of
+from tallyhouse.llm.columns import WORD, document_key, group_key, keyed_rows, whole_text
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.sets import union_all
@@ -79,9 +79,9 @@ def plan_mix(
     if group_rows < 2:
         raise ValueError("a group needs at least two rows")
     scratch = Scratch(docs.sparkSession)
-    sized = texts_of(docs, group_key("source").alias("origin")).select(
-        "doc_id", document_key().alias("document"), "origin", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
-    )
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
+    doc_id, origin = F.col("doc_id").cast("long"), group_key("source").alias("origin")
+    sized = docs.select(doc_id, document_key().alias("document"), origin, size)
     units = scratch.save(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")))
     totals = units.groupBy(F.col("origin.name").alias("source")).agg(
         F.sum(F.col("size") * F.col("repeats")).alias("source_size"), F.ceil(F.count("*") / group_rows).alias("groups")
@@ -110,7 +110,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as its ``plan_mix`` says."""
     key = ["document", "origin"]
     wanted = plan.where("copies > 0").select("document", group_key("source").alias("origin"), "copies")
-    rows = docs.select(document_key().alias("document"), group_key("source").alias("origin"), F.struct("*").alias("row"))
+    rows = keyed_rows(docs, group_key("source").alias("origin"))
     chosen = rows.join(wanted.groupBy(*key).agg(F.max("copies").alias("copies")), key)
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

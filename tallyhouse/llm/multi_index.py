@@ -148,7 +148,8 @@ def search(
     )
     entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     probes = queries.mapInArrow(
-        partial(_probe, layout=layout, cells=cells, k=k), "query_id long, query array<double>, shard long, cells array<int>"
+        partial(_probe, layout=layout, cells=cells, k=k),
+        "query_id long, query array<double>, shard long, cells array<int>",
     )
     probes = probes.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
     met = entries.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block"))
@@ -163,7 +164,7 @@ def cells_for_recall(
     audited = _sample(queries, audit_queries)
     true_cells = dict(_brute_force(index, audited, k).groupBy("query_id").agg(F.collect_list("cell")).collect())
     depths = []
-    for query_id, query in zip(audited["vec_id"].to_pylist(), _matrix(audited["embedding"], index.codebooks.dimensions)):
+    for query_id, query in zip(audited["vec_id"].to_pylist(), each_list(audited["embedding"].combine_chunks())):
         wanted, depth_of = true_cells.get(query_id, []), {}
         missing = set(wanted)
         for cell in index.codebooks.cells_by_distance(query):
@@ -176,8 +177,10 @@ def cells_for_recall(
     return int(np.quantile(depths, recall, method="higher")) if depths else 1
 
 
-def measure_recall(index: MultiIndex, queries: DataFrame, found: DataFrame, k: int, audit_queries: int = AUDIT_QUERIES) -> float:
-    """The share of true neighbours among those ``found``, on another draw of queries than the one that set the depth."""
+def measure_recall(
+    index: MultiIndex, queries: DataFrame, found: DataFrame, k: int, audit_queries: int = AUDIT_QUERIES
+) -> float:
+    """The share of the true neighbours that were ``found``, on another draw of queries than set the depth."""
     usable = usable_vectors(queries).where(F.size("embedding") == index.codebooks.dimensions)
     true = _brute_force(index, _sample(usable, audit_queries, draw=1), k).select("query_id", "vec_id")
     hits = true.join(found.select("query_id", "vec_id", "rank"), ["query_id", "vec_id"], "left")

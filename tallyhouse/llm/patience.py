@@ -20,7 +20,7 @@ def common_blocks(left: Sequence[int], right: Sequence[int]) -> list[range]:
 
 
 def moved_blocks(left: Sequence[int], right: Sequence[int], aligned: Sequence[range]) -> list[range]:
-    """The runs of ``right`` between its ``aligned`` blocks that ``left`` has elsewhere, from a line's first place on."""
+    """The runs of ``right`` outside its ``aligned`` blocks that ``left`` has too, from a line's first place on."""
     first_place = {line: place for place, line in reversed(list(enumerate(left)))}
     blocks = []
     for start, end in zip([0, *(block.stop for block in aligned)], [*(block.start for block in aligned), len(right)]):

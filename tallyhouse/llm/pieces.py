@@ -108,7 +108,8 @@ def _index_blocks(
     """One row per block. Its distinct chunks are numbered in the order of its parcels."""
     processor = _load(model.value)
     for block in sized_batches(batches, block_bytes):
-        chunks, counts = _cut([processor.normalize(text.as_py()).replace(MARKER, " ").encode() for text in block["text"]])
+        marked = (processor.normalize(text.as_py()) for text in block["text"])
+        chunks, counts = _cut([text.replace(MARKER, " ").encode() for text in marked])
         distinct = pa.table({"shard": hash_strings(chunks.dictionary) % shards, "chunk": chunks.dictionary})
         order = pc.sort_indices(distinct, [("shard", "ascending"), ("chunk", "ascending")]).to_numpy()
         distinct = distinct.take(order)
@@ -170,9 +171,10 @@ def _segment(chunks: list[str], processor: sentencepiece.SentencePieceProcessor)
 def _lay_out(block: pa.Table, answers: pa.Table, head: list[int], tail: list[int]) -> pa.Table:
     """Put the ids of a block's distinct chunks at every position where the chunk stands."""
     answers = answers.sort_by("shard")
-    lengths, ids = (np.concatenate([_unpack_integers(a) for a in answers[name].to_pylist()]) for name in ("lengths", "ids"))
+    lengths, ids = ([_unpack_integers(part) for part in answers[name].to_pylist()] for name in ("lengths", "ids"))
     # The start and end ids are two further entries, which open and close every document.
-    table = as_lists(np.append(ids, np.array(head + tail, np.int32)), np.append(lengths, [len(head), len(tail)]))
+    ids, lengths = [*ids, np.array(head + tail, np.int32)], [*lengths, [len(head), len(tail)]]
+    table = as_lists(np.concatenate(ids), np.concatenate(lengths))
     counts = block["chunk_counts"][0].values.to_numpy()
     bounds = offsets_of(counts)
     edges = np.column_stack([bounds[:-1], bounds[1:]]).ravel()

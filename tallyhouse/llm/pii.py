@@ -90,7 +90,8 @@ def redact(text: Column, spans: Column) -> Column:
     def advance(state: Column, span: Column) -> Column:
         gap = F.substring(text, state["done"] + 1, span["start"] - state["done"])
         added = F.when(span["start"] >= state["done"], F.concat(gap, F.lit("<"), span["kind"], F.lit(">")))
-        return F.struct(F.concat_ws("", state["kept"], added).alias("kept"), F.greatest(state["done"], span["end"]).alias("done"))
+        kept, done = F.concat_ws("", state["kept"], added), F.greatest(state["done"], span["end"])
+        return F.struct(kept.alias("kept"), done.alias("done"))
 
     def by_start(span: Column) -> Column:
         return F.struct(*[span[edge].cast("int").alias(edge) for edge in ("start", "end")], span["kind"].alias("kind"))
@@ -113,7 +114,7 @@ def voted_candidates(docs: DataFrame) -> DataFrame:
     in_kind = Window.partitionBy("document", "doc_id", "kind").orderBy("number")
     end = F.sum(F.col("gap") + F.length("value")).over(in_kind)
     placed = rows.withColumns({"end": end, "checked": _by_kind(lambda kind: kind.check and kind.check(F.col("value")))})
-    placed = placed.withColumns({"start": F.col("end") - F.length("value"), "valid": F.coalesce("checked", F.lit(True))})
+    placed = placed.withColumns({"start": F.col("end") - F.length("value"), "valid": F.expr("checked IS NOT FALSE")})
     placed = placed.withColumn("certain", F.col("valid") & _by_kind(lambda kind: F.lit(kind.certain)))
     # The certain spans that start before this one ends overlap it if the farthest of them ends after it starts.
     sweep = in_document.orderBy(F.when(F.col("certain"), F.col("start")).otherwise(F.col("end") - 1))

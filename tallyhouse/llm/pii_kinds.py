@@ -34,7 +34,9 @@ STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square
 # Words that make a pair of capitalised words a thing, not a person.
 THING_WORDS = "Bank City College Company County Foundation Inc License Ltd Public States University Version".split()
 # Words after which a number or code is seldom personal.
-COUNTER_CUES = "build chapter checksum commit hash invoice isbn order part ref release section serial sha sku version".split()
+COUNTER_CUES = """
+build chapter checksum commit hash invoice isbn order part ref release section serial sha sku version
+""".split()
 
 
 def any_of(words: Iterable[str]) -> str:
@@ -207,7 +209,8 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"\p{{Lu}}(?<![\p{{L}}\p{{N}}].|[0-9] .)\p{{Ll}}{{1,30}}+(?<!Dear|Mr|Mrs|Ms|Dr|Herr|Frau)(?: {_CAPITALISED}){{1,2}}",
+        r"\p{Lu}(?<![\p{L}\p{N}].|[0-9] .)\p{Ll}{1,30}+(?<!Dear|Mr|Mrs|Ms|Dr|Herr|Frau)"
+        rf"(?: {_CAPITALISED}){{1,2}}",
         listed=(rf"\b{any_of(GIVEN_NAMES)} ", f" {any_of(SURNAMES)}$"),
         cues="dear|dr|frau|herr|madame|mme|monsieur|mr|mrs|ms|name|prof|señora?|signed",
         needs_support=True,

@@ -4,7 +4,7 @@ Prose in one language has a steady mix of character classes and of common words;
 word lists do not. Each document's two histograms are compared with its language's by Jensen-Shannon distance. The
 references are learnt from the corpus itself, so no word list is needed for any language.
 
-The texts are scanned twice and never shuffled: once to count words, and once to reduce each document to a short profile.
+The texts are never shuffled. They are scanned once to count words, and once to reduce each to a short profile.
 """
 
 from __future__ import annotations
@@ -22,7 +22,13 @@ from tallyhouse.storage.scratch import Scratch
 SYMBOLS = "#*$%&|<>"
 # Small and caseless letters, capitals, digits, sentence punctuation and other punctuation. White space is left out,
 # and a last class holds all other characters.
-CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", ".,", r"""!?:;'"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}""")
+CHARACTER_CLASSES = (
+    r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    r"\p{Lu}\p{Lt}",
+    r"\p{N}",
+    ".,",
+    r"""!?:;'"\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}""",
+)
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -76,7 +82,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def common_words(texts: DataFrame, how_many: int) -> DataFrame:
     """For each ``language``, its most frequent words as the array ``common``."""
-    counts = texts.select("language.name", F.explode(words_of(F.col("text"))).alias("word")).groupBy("name", "word").count()
+    words = texts.select("language.name", F.explode(words_of(F.col("text"))).alias("word"))
+    counts = words.groupBy("name", "word").count()
     place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "word"))
     leaders = counts.withColumn("place", place).where(F.col("place") <= how_many)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]

@@ -72,7 +72,8 @@ def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document. ``predicted`` uses the common threshold, and ``rejected`` that of the language."""
-    verdicts = toxicity.judge_toxicity(read_corpus_table(spark, data_dir, "documents"), learnable_labels(spark, data_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    verdicts = toxicity.judge_toxicity(docs, learnable_labels(spark, data_dir))
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
     return verdicts.select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"

@@ -74,7 +74,8 @@ class TextCnn:
         widths = np.repeat(shape.widths, shape.filters_per_width)
         self.used_taps = (np.arange(max(widths))[:, None] < widths)[:, :, None]
         self.table = np.zeros((shape.table_rows, shape.dimensions), np.float32)
-        self.filters = (random.normal(0, 0.1, (max(widths), len(widths), shape.dimensions)) * self.used_taps).astype("f4")
+        noise = random.normal(0, 0.1, (max(widths), len(widths), shape.dimensions))
+        self.filters = (noise * self.used_taps).astype(np.float32)
         self.filter_bias = np.zeros(len(widths), np.float32)
         self.weights = np.zeros(len(widths), np.float32)
         self.bias = np.zeros(1, np.float32)

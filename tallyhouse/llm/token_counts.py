@@ -58,7 +58,8 @@ def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -
     """
     parts = [F.concat_ws("", F.col(name).cast("string"), F.lit(separator)) for name in fields[:-1]]
     parts.append(F.concat_ws("", F.col(fields[-1]).cast("string")))
-    sections = [F.struct(F.lit(name).alias("name"), F.length(part).alias("length")) for name, part in zip(fields, parts)]
+    names = [F.lit(name).alias("name") for name in fields]
+    sections = [F.struct(name, F.length(part).alias("length")) for name, part in zip(names, parts)]
     return rows.select("doc_id", F.concat(*parts).alias("text"), F.array(*sections).alias("sections"))
 
 

@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import text_cnn
 from tallyhouse.llm.batches import sized_batches
-from tallyhouse.llm.columns import document_key, group_key, texts_of
+from tallyhouse.llm.columns import document_key, group_key, keyed_rows, texts_of
 from tallyhouse.llm.text_cnn import Architecture, HashedTexts, TextCnn, hash_texts
 from tallyhouse.session import inline_table, ship_with_tasks
 from tallyhouse.storage.scratch import Scratch
@@ -57,7 +56,8 @@ def judge_toxicity(
     known = scratch.save(usable.groupBy(F.col("doc_id").cast("long")).agg(F.max("toxic").cast("int").alias("toxic")))
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_ONE_IN)) == 0
     model = train_classifier(docs, known.where(~calibrates), sample_rows=sample_rows, sample_bytes=sample_bytes)
-    scores = scratch.save(score_texts(docs, model, document_key().alias("document"), group_key("lang").alias("language")))
+    keys = [document_key().alias("document"), group_key("lang").alias("language")]
+    scores = scratch.save(score_texts(docs, model, *keys))
     thresholds = scratch.save(calibrate(scores.join(known.where(calibrates), "doc_id"), default_threshold))
     threshold = F.coalesce("threshold", F.lit(default_threshold))
     return scores.join(thresholds, "language", "left").select(
@@ -73,7 +73,7 @@ def judge_toxicity(
 def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_toxicity`` did not reject."""
     rejected = verdicts.where("rejected").select("document", group_key("lang").alias("language"))
-    rows = docs.select(document_key().alias("document"), group_key("lang").alias("language"), F.struct("*").alias("row"))
+    rows = keyed_rows(docs, group_key("lang").alias("language"))
     return rows.join(rejected, ["document", "language"], "left_anti").select("row.*")
 
 
@@ -91,7 +91,8 @@ def train_classifier(
     per ``doc_id``.
     """
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-    sizes = texts.select("doc_id", "text_hash", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= sample_bytes)
+    sizes = texts.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
+    sizes = sizes.where(F.col("bytes") <= sample_bytes)
     distinct = sizes.join(labels, "doc_id").groupBy("text_hash", "bytes").agg(F.max("toxic").alias("toxic"))
     with Scratch(docs.sparkSession) as scratch:
         distinct = scratch.save(distinct)

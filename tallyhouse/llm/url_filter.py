@@ -23,9 +23,9 @@ from tallyhouse.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Terms that mark adult, gambling, drug or piracy sites on their own.
-STRICT_TERMS = (
-    "camgirl camgirls cialis hentai keygen levitra onlinecasino porn porno pornography sexcam sportsbook viagra warez xxx"
-).split()
+STRICT_TERMS = """
+camgirl camgirls cialis hentai keygen levitra onlinecasino porn porno pornography sexcam sportsbook viagra warez xxx
+""".split()
 # Terms that such sites, and advertising and link farms, use much more than others do.
 TELLING_TERMS = (
     "ads adult bet bets betting casino casinos crack erotic escort escorts gambling jackpot lottery nude nudes payday "
