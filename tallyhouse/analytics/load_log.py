@@ -40,7 +40,8 @@ def work_entries(log: DataFrame) -> DataFrame:
     step = F.regexp_extract("log_entry", _ENTRY_PATTERN, 2)
     entries = number_rows(log.where(~step.isin(RUN_OPENED, RUN_FAILED)), ["log_id"], "entry_no")
     runs = number_rows(log.select("run_id").distinct(), ["run_id"], "run_no")
-    return entries.join(runs, "run_id").select("entry_no", F.col("run_no").cast("int"), "log_date", "log_entry", "row_count")
+    numbered = entries.join(runs, "run_id")
+    return numbered.select("entry_no", F.col("run_no").cast("int"), "log_date", "log_entry", "row_count")
 
 
 def step_durations(log: DataFrame) -> DataFrame:

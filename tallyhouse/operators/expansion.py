@@ -85,7 +85,8 @@ class RankedCounts:
         def run_of(rank: Column) -> Column:
             return divide_whole(rank, run_ranks)
 
-        chunks = _each_number(self.ranked, F.lit(0), chunk_of(count), "_chunk").withColumn("_run", run_of(F.col("_rank")))
+        chunks = self.ranked.withColumn("_run", run_of(F.col("_rank")))
+        chunks = _each_number(chunks, F.lit(0), chunk_of(count), "_chunk")
         bands = _each_number(self.bands, chunk_of(F.col("_first")), chunk_of(F.col("_last")), "_chunk")
         last_rank = F.col("_first_rank") + F.col("_reaching") - 1
         bands = _each_number(bands, run_of(F.col("_first_rank")), run_of(last_rank), "_run")

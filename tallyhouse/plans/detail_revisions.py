@@ -55,7 +55,8 @@ def revise_births(
         in_years = warehouse.read(name, years).join(changes.where(gain < 0), _KEY, "left")
         parts = {"removed": in_years.where(is_removed), "added": added}
         report = union_all(
-            rows.select(*_KEY, "birth_stamp", F.lit(status).alias("status"), "birth_id") for status, rows in parts.items()
+            rows.select(*_KEY, "birth_stamp", F.lit(status).alias("status"), "birth_id")
+            for status, rows in parts.items()
         )
         report = write_report(warehouse, "revised_births", report)
         if years:

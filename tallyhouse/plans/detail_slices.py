@@ -43,7 +43,7 @@ def load_detail_years(
     """Expand those years of the range that the table lacks, continuing its ids. Returns the years that were added.
 
     The counts are ranked once, which fixes every year's ids. Then each year is logged, added and recorded by itself and
-    in order, whatever its size. To keep the cluster busy, the drafts of ``years_at_once`` years are written side by side.
+    in order, whatever its size. To keep the cluster busy, ``years_at_once`` years are drafted side by side.
     """
     with RunLog(warehouse, version) as log, Scratch(warehouse.spark) as scratch, warehouse.drafting() as draft:
         table = _without_partial_years(warehouse, table)

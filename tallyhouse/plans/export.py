@@ -48,6 +48,6 @@ def export_year_files(warehouse: Warehouse, year_facts: DataFrame, names: DataFr
         summed = scratch.save(summed.select("fact", "file_name", line, reason))
         run_together(
             warehouse.spark,
-            lambda: write_lines(summed.where(is_good).select("file_name", "line_text").distinct(), folder, ["line_text"]),
+            lambda: write_lines(summed.where(is_good).drop("fact").distinct(), folder, ["line_text"]),
             lambda: quarantine(warehouse, "unexported_facts", summed.where(~is_good).select("fact.*", "reason")),
         )

@@ -54,7 +54,8 @@ def write_history(warehouse: Warehouse, state_facts: DataFrame, names: DataFrame
         events = sequence_rows(events, ["valid_from"], group=_KEY, previous=["name_count"])
         changes = scratch.save(events.where("NOT name_count <=> previous_name_count").drop("previous_name_count"))
         backwards = sequence_rows(changes, [F.desc("valid_from")], group=_KEY, previous=["valid_from"])
-        periods = scratch.save(backwards.withColumnRenamed("previous_valid_from", "valid_to").dropna(subset="name_count"))
+        periods = backwards.withColumnRenamed("previous_valid_from", "valid_to")
+        periods = scratch.save(periods.where("name_count IS NOT NULL"))
         versions = sequence_rows(periods, ["valid_from"], group=_KEY, position="version_no")
 
         unrevised = stored.join(revised_keys, _KEY, "left_anti").withColumn("version_no", F.lit(1))

@@ -62,7 +62,8 @@ class Strictness:
             union_all(warehouse.read(f"reports/{feed.name}_{report}") for feed in (NATIONAL, STATE))
             for report in ("files", "repeated_keys")
         )
-        missing, failed = files.agg(F.count_if("is_missing"), F.count_if(F.col("bad_lines") > self.max_bad_lines)).first()
+        has_failed = F.col("bad_lines") > self.max_bad_lines
+        missing, failed = files.agg(F.count_if("is_missing"), F.count_if(has_failed)).first()
         return DeliveryFaults(0 if self.allow_missing_files else missing, failed, repeats.count())
 
 

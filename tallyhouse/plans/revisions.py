@@ -87,7 +87,8 @@ def apply_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
         is_change = is_change.otherwise(~F.col("held.revision_id").eqNullSafe(F.col("revision_id")))
         years = distinct_values(winners.join(held, _FACT_KEY, "left").where(is_change), "report_year")
 
-        revised = facts.join(winners, _FACT_KEY, "left_anti").unionByName(table.conform(winners.where("NOT is_withdrawn")))
+        counts_set = table.conform(winners.where("NOT is_withdrawn"))
+        revised = facts.join(winners, _FACT_KEY, "left_anti").unionByName(counts_set)
         replace_years(warehouse, table, revised.where(F.col("report_year").isin(years)), years)
 
 

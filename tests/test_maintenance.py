@@ -118,9 +118,11 @@ def test_a_stale_revision_in_a_later_feed_does_not_undo_a_withdrawal(stored, tab
 
 def test_the_history_has_one_row_per_unchanged_period_and_gives_the_fact_of_any_moment(warehouse, table):
     changes = [(1, "set", 4), (2, "set", 9), (2, "set", 5), (3, "withdraw", None), (4, "set", 5), (5, "set", 5)]
-    feed = [(n, datetime(2020, month, 1), kind, "AK", "M", 2016, "bo", count) for n, (month, kind, count) in enumerate(changes)]
+    key = ("AK", "M", 2016, "bo")
+    feed = [(n, datetime(2020, month, 1), kind, *key, count) for n, (month, kind, count) in enumerate(changes)]
     facts = table("stored_state_facts", (2016, "AK", 9, "M", 4), (2015, "AK", 9, "M", -1))
-    versions = history.write_history(warehouse, facts, table("stored_names", (9, "Bo")), table("count_revisions", *feed * 2))
+    names, delivered_twice = table("stored_names", (9, "Bo")), table("count_revisions", *feed, *feed)
+    versions = history.write_history(warehouse, facts, names, delivered_twice)
     assert rows_of(versions.drop("state_code", "first_name_id", "gender")) == [
         (2015, 1, -1, None, None, None),
         (2016, 1, 4, None, datetime(2020, 2, 1), None),

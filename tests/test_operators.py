@@ -73,7 +73,8 @@ def test_computed_positions_equal_those_of_a_sort(spark, table, counts):
     )
     with Scratch(spark) as scratch:
         ranked = rank_counts(scratch, rows, "period", "size", ["id"])
-        actual, second = (rows_of(part.expand().select("position", "period", "id", "number")) for part in (ranked, ranked.only(2)))
+        expanded = [part.expand().select("position", "period", "id", "number") for part in (ranked, ranked.only(2))]
+        actual, second = map(rows_of, expanded)
     assert actual == [(position, period, index, n) for position, (period, n, _, index) in enumerate(births, start=1)]
     assert second == [row for row in actual if row[1] == 2]
 

@@ -128,7 +128,7 @@ def test_a_rerun_after_a_stop_replaces_everything(spark, source, warehouse, stat
         detail_star_report(spark, warehouse.folder.path)
 
 
-def test_a_strict_build_refuses_a_faulty_delivery_and_leaves_the_star_schema(spark, source, warehouse, states, tmp_path):
+def test_a_strict_build_refuses_a_faulty_delivery_and_replaces_nothing(spark, source, warehouse, states, tmp_path):
     def build(folder):
         root = warehouse.folder.path
         star.build_warehouse(spark, folder, root, 1968, first_year=1966, states=states, strict=intake.Strictness())

@@ -70,7 +70,7 @@ class TestWarehouse:
     def test_the_files_that_were_checked_become_the_table(self, warehouse, table):
         warehouse.write(SLICED, table(SLICED.schema, (1, 1)))
         checked = []
-        warehouse.update(SLICED, table(SLICED.schema, (1, 2)), slices=[1], check=lambda r: checked.extend(r.inputFiles()))
+        warehouse.write(SLICED, table(SLICED.schema, (1, 2)), check=lambda rows: checked.extend(rows.inputFiles()))
         stored = warehouse.read("sliced").inputFiles()
         assert [Path(file).name for file in stored] == [Path(file).name for file in checked]
 

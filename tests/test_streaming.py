@@ -92,7 +92,8 @@ def test_state_counts(warehouse, shuffled, awkward):
 def test_daily_births(warehouse, shuffled, awkward):
     detail = shuffled("stored_births")
     run_with_stops(lambda: births.follow_daily_births(warehouse, detail), ("record", births.DAILY_BIRTHS, 1))
-    assert_matches_sql(warehouse.read(births.DAILY_BIRTHS.name).drop("batch_id"), statement("stream_daily_births"), awkward)
+    days = warehouse.read(births.DAILY_BIRTHS.name).drop("batch_id")
+    assert_matches_sql(days, statement("stream_daily_births"), awkward)
 
 
 def test_small_batches_leave_a_large_table_alone_and_are_merged_among_themselves(spark, warehouse, monkeypatch):
