@@ -18,6 +18,7 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The statement for a query. A ``$part`` in its file stands for the statement in ``sql/parts/<part>.sql``."""
-    template = Template((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
-    return template.substitute({part: statement(f"parts/{part}") for part in template.get_identifiers()}).strip()
+    """The statement for a query. A ``$part`` in its file stands for that of another query, or one in ``sql/parts/``."""
+    template, queries = Template((_FOLDER / f"{name}.sql").read_text(encoding="utf-8")), statement_names()
+    parts = {part: statement(part if part in queries else f"parts/{part}") for part in template.get_identifiers()}
+    return template.substitute(parts).strip()

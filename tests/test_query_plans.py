@@ -27,7 +27,7 @@ def test_births_of_any_count_are_shuffled_once_and_a_year_reads_only_its_counts(
     plan = executed_plan(expand_births(scratch, facts).of_year(1966).births)
     after_births_are_made = plan[: plan.index("Generate")]
     assert after_births_are_made.count("Exchange") == 1 and not re.search("Join|Union", after_births_are_made)
-    assert plan.count("EqualTo(report_year,1966)") == plan.count("FileScan")
+    assert len(re.findall(r"Filter .*= 1966\).*\n.*FileScan", plan)) == plan.count("FileScan")
 
 
 @pytest.mark.parametrize("name", ["renumber_births", "name_birth_sequence", "detail_id_gaps", "name_rank_history"])
