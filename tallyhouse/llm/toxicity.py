@@ -25,8 +25,8 @@ ship_with_tasks(__name__)
 DEFAULT_THRESHOLD = 0.7
 SAMPLE_ROWS = 8_000
 SAMPLE_BYTES = 24 << 20
-# One labelled document in so many is kept out of training, for the thresholds.
-CALIBRATION_ONE_IN = 8
+# One labelled document in so many is never sampled, so that even a small corpus leaves some for the thresholds.
+RESERVED_ONE_IN = 8
 
 _BATCH_BYTES = 2 << 20
 _THRESHOLD_STEPS = 100
@@ -45,7 +45,9 @@ def judge_toxicity(
     """For each row's ``doc_id``, ``text`` and ``lang``: its ``score``, ``threshold`` and whether it is ``rejected``.
 
     ``labels`` has ``doc_id`` and ``toxic``; pass only those that may be learnt. The score runs from 0 to 1 and depends
-    on the text alone. The language only selects the threshold, at or above which the document is rejected.
+    on the text alone. The language only selects the threshold, at or above which the document is rejected. The
+    classifier learns from a sample of at most ``sample_rows`` and ``sample_bytes``, and the thresholds from all other
+    labelled documents.
 
     Every input row gives one row, with its ``document`` key, also where ids are null or rows repeat. A null or empty
     text is scored like any other. Null languages form one language. Labels other than 0 and 1 are ignored, and of
@@ -54,11 +56,12 @@ def judge_toxicity(
     scratch = Scratch(docs.sparkSession)
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     known = scratch.save(usable.groupBy(F.col("doc_id").cast("long")).agg(F.max("toxic").cast("int").alias("toxic")))
-    calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_ONE_IN)) == 0
-    model = train_classifier(docs, known.where(~calibrates), sample_rows=sample_rows, sample_bytes=sample_bytes)
+    reserved = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(RESERVED_ONE_IN)) == 0
+    sample = draw_sample(docs, known.where(~reserved), sample_rows, sample_bytes)
     keys = [document_key().alias("document"), group_key("lang").alias("language")]
-    scores = scratch.save(score_texts(docs, model, *keys))
-    thresholds = scratch.save(calibrate(scores.join(known.where(calibrates), "doc_id"), default_threshold))
+    scores = scratch.save(score_texts(docs, train_classifier(docs, sample), *keys))
+    untrained = scores.join(F.broadcast(sample), F.col("document.text_hash") == F.col("text_hash"), "left_anti")
+    thresholds = scratch.save(calibrate(untrained.join(known, "doc_id"), default_threshold))
     threshold = F.coalesce("threshold", F.lit(default_threshold))
     return scores.join(thresholds, "language", "left").select(
         "doc_id",
@@ -77,21 +80,15 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return rows.join(rejected, ["document", "language"], "left_anti").select("row.*")
 
 
-def train_classifier(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    sample_rows: int = SAMPLE_ROWS,
-    sample_bytes: int = SAMPLE_BYTES,
-    shape: Architecture = Architecture(),
-) -> TextCnn:
-    """Train on whole texts, drawn by hash from those with a label: at most ``sample_rows``, of ``sample_bytes`` in all.
+def draw_sample(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES
+) -> DataFrame:
+    """The ``text_hash`` and label of at most ``sample_rows`` whole texts, of ``sample_bytes`` in all, drawn by hash.
 
     Copies of a text count once, and neither label takes more than three quarters of the rows. ``labels`` has one row
     per ``doc_id``.
     """
-    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-    sizes = texts.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
+    sizes = _hashed(docs).select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
     sizes = sizes.where(F.col("bytes") <= sample_bytes)
     distinct = sizes.join(labels, "doc_id").groupBy("text_hash", "bytes").agg(F.max("toxic").alias("toxic"))
     with Scratch(docs.sparkSession) as scratch:
@@ -105,11 +102,16 @@ def train_classifier(
     drawn = [row for _, row in sorted(turns)][:sample_rows]
     used = accumulate(row.bytes for row in drawn)
     wanted = [(row.text_hash, row.toxic) for row, total in zip(drawn, used) if total <= sample_bytes]
-    chosen = F.broadcast(inline_table(docs.sparkSession, wanted, "text_hash long, toxic int"))
-    sample = texts.join(chosen, "text_hash").drop("doc_id").distinct().toArrow().sort_by("text_hash")
-    parts = [hash_texts(batch["text"], shape) for batch in sized_batches(sample.to_batches(), _BATCH_BYTES)]
+    return inline_table(docs.sparkSession, wanted, "text_hash long, toxic int")
+
+
+def train_classifier(docs: DataFrame, sample: DataFrame, shape: Architecture = Architecture()) -> TextCnn:
+    """Fetch the texts of a bounded ``sample`` from ``draw_sample``, and train on them."""
+    texts = _hashed(docs).join(F.broadcast(sample), "text_hash").drop("doc_id").distinct()
+    texts = texts.toArrow().sort_by("text_hash")
+    parts = [hash_texts(batch["text"], shape) for batch in sized_batches(texts.to_batches(), _BATCH_BYTES)]
     hashed = HashedTexts.join(parts or [hash_texts(pa.array([], pa.string()), shape)])
-    return text_cnn.train(hashed, sample["toxic"].to_numpy(), shape)
+    return text_cnn.train(hashed, texts["toxic"].to_numpy(), shape)
 
 
 def score_texts(docs: DataFrame, model: TextCnn, *carried: Column) -> DataFrame:
@@ -138,3 +140,7 @@ def calibrate(labelled_scores: DataFrame, default_threshold: float = DEFAULT_THR
     )
     cost = F.col("errors") + _ERRORS_PER_SHIFT * F.abs(F.col("threshold") - default_threshold)
     return errors.groupBy("language").agg(F.min(F.struct(cost, "threshold"))["threshold"].alias("threshold"))
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
