@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load runs dozens of short actions; the default cache of 100 would have them compile the same code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression costs several calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOCAL_SETTINGS = {

@@ -184,11 +184,14 @@ class Warehouse:
         The draft is noted together with the table's new properties. From then on the replacement happens exactly once:
         if it is interrupted, ``recover`` finishes it.
         """
-        table, replaced = draft.table, [_data_folder(draft.table.name)]
-        if slices is not None:
-            values = {*slices, *self._slices_in(table, draft.folder)}
-            replaced = [_slice_folder(table, value) for value in sorted(values)]
-        self._set_note(table, UPDATING, draft=draft.folder, to_empty=list(filter(self.folder.exists, replaced)))
+        table = draft.table
+        if slices is None:
+            holds_old_rows = self.folder.exists(_data_folder(table.name))
+        else:
+            affected = {*slices, *self._slices_in(table, draft.folder)}
+            slices = sorted(value for value in affected if self.folder.exists(_slice_folder(table, value)))
+            holds_old_rows = bool(slices)
+        self._set_note(table, UPDATING, draft=draft.folder, slices=slices, holds_old_rows=holds_old_rows)
         self.recover(table.name)
 
     def recover(self, name: str) -> None:
@@ -197,9 +200,9 @@ class Warehouse:
         if note.get("state") != UPDATING:
             return
         table = Table(**note["table"])
-        if note["to_empty"]:
-            self._empty(note["to_empty"])
-            self._set_note(table, UPDATING, draft=note["draft"], to_empty=[])
+        if note["holds_old_rows"]:
+            self._empty(table, note["slices"])
+            self._set_note(table, UPDATING, draft=note["draft"], holds_old_rows=False)
         self.folder.merge(note["draft"], _data_folder(name))
         self.record(table)
 
@@ -271,15 +274,20 @@ class Warehouse:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.folder.path}/{folder}", mode=mode, partitionBy=table.slice_by)
 
-    def _empty(self, folders: Sequence[str]) -> None:
-        """Overwrite tables or slices with no rows. A sliced write without rows leaves not even an empty file."""
-        nothing = inline_table(self.spark, [], "slice int, value int")
-
-        def overwrite(folder: str) -> None:
-            writer = nothing.write.options(partitionOverwriteMode="static", **PARQUET_OPTIONS)
-            writer.parquet(f"{self.folder.path}/{folder}", mode="overwrite", partitionBy="slice")
+    def _empty(self, table: Table, slices: Sequence[int] | None) -> None:
+        """Overwrite a whole table, or some ``slices``, with no rows, in one job.
 
-        run_together(self.spark, *(partial(overwrite, folder) for folder in folders))
+        Spark overwrites only the slices that get a row. So each gets a blank line, whose file is then given a name that
+        readers skip.
+        """
+        column, mode = table.slice_by or "slice", "static" if slices is None else "dynamic"
+        blanks = inline_table(self.spark, [(value, "") for value in slices or ()], f"`{column}` bigint, _line string")
+        writer = blanks.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column)
+        writer.text(self.path(table.name))
+        for value in slices or ():
+            folder = _slice_folder(table, value)
+            blank_file = next(name for name in self.folder.children(folder) if name.startswith("part-"))
+            self.folder.move(f"{folder}/{blank_file}", f"{folder}/_REPLACED")
 
     def _notes(self) -> dict[str, dict]:
         entries = self.folder.children("_tables")

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             # Some tests take shuffle output away far more often than a cluster would.
             "spark.stage.maxConsecutiveAttempts": "100",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

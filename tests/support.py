@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -100,3 +101,25 @@ def data_files(folder: str) -> dict[str, int]:
 
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def losing_shuffle_output(context):
+    """Forget all shuffle output once for each stage that is seen partly done. Yields the ids of those stages."""
+    environment, status = context._jsc.sc().env(), context.statusTracker()
+    finished, interrupted = threading.Event(), set()
+
+    def watch():
+        while not finished.wait(0.02):
+            for stage in filter(None, map(status.getStageInfo, status.getActiveStageIds())):
+                if stage.stageId not in interrupted and 0 < stage.numCompletedTasks < stage.numTasks:
+                    interrupted.add(stage.stageId)
+                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        yield interrupted
+    finally:
+        finished.set()
+        watcher.join()

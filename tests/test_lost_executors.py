@@ -1,35 +1,10 @@
 """Results must not change when shuffle output is lost in the middle of a stage, as it is with an executor."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from tallyhouse.cli import QUERIES
 from tallyhouse.queries.plain_sql import statement
-from tests.support import assert_matches_sql
-
-
-@contextmanager
-def losing_shuffle_output(context):
-    """Forget all shuffle output once for each stage that is seen partly done. Yields the ids of those stages."""
-    environment, status = context._jsc.sc().env(), context.statusTracker()
-    finished, interrupted = threading.Event(), set()
-
-    def watch():
-        while not finished.wait(0.02):
-            for stage in filter(None, map(status.getStageInfo, status.getActiveStageIds())):
-                if stage.stageId not in interrupted and 0 < stage.numCompletedTasks < stage.numTasks:
-                    interrupted.add(stage.stageId)
-                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    watcher = threading.Thread(target=watch)
-    watcher.start()
-    try:
-        yield interrupted
-    finally:
-        finished.set()
-        watcher.join()
+from tests.support import assert_matches_sql, losing_shuffle_output
 
 
 @pytest.mark.parametrize(
