@@ -145,12 +145,13 @@ def train(
     steps: int = 250,
     batch_texts: int = 32,
     learning_rate: float = 0.04,
-    table_rate: float = 0.05,
+    table_rate: float = 0.2,
     seed: int = 0,
 ) -> TextCnn:
     """Fit all layers by mini-batches: the table by plain gradient descent, and the others by Adam.
 
-    Without examples of both labels there is nothing to tell apart, and every text scores the smoothed share of label 1.
+    A rare label is drawn often enough to fill a quarter of a batch. Without examples of both labels there is nothing to
+    tell apart, and every text scores the smoothed share of label 1.
     """
     random = np.random.default_rng(seed)
     model = TextCnn(shape, random)
@@ -167,9 +168,11 @@ def train(
     model.filters[:, each_filter, each_filter % shape.dimensions] += model.used_taps[:, :, 0]
     model.weights[:] = 1 / len(model.weights)
 
+    share = np.clip(labels.mean(), 0.25, 0.75)
+    chances = np.where(labels == 1, share / positives, (1 - share) / (len(labels) - positives))
     moments = {}
     for step in range(1, steps + 1):
-        chosen = random.integers(len(labels), size=batch_texts)
+        chosen = random.choice(len(labels), size=batch_texts, p=chances)
         dense, rows, by_row = model.gradients(texts.take(chosen), labels[chosen])
         fade = 1 - (step - 1) / steps
         np.subtract.at(model.table, rows, (fade * table_rate * by_row).astype(np.float32))
