@@ -15,7 +15,10 @@ def test_a_warehouse_is_built_maintained_and_queried_from_the_command_line(spark
 
     assert main(["gate", source, root, "--file-years", "1966", "1966"]) == 1
     assert "WY.TXT" in capsys.readouterr().out
+    assert main(["build", source, root, "--file-years", "1966", "1966", "--strict"]) == 1
+    assert "50 missing files" in capsys.readouterr().out
 
+    revisions = parquet("count_revisions", (1, datetime(2020, 1, 1), "set", "AK", "F", 1966, "Ann", 1))
     commands = [
         ["gate", source, root, "--file-years", "1966", "1966", "--states", parquet("state_list", ("AK", "Alaska"))],
         ["build", source, root],
@@ -26,7 +29,10 @@ def test_a_warehouse_is_built_maintained_and_queried_from_the_command_line(spark
         ["snapshot", root, saved],
         ["add-years", parquet("national_counts", ("Al", "M", 9, 1967, "yob1967.txt")), root, "1967"],
         ["reload-years", parquet("state_counts", ("AK", "M", 1967, "Al", 6)), root, "1967", "1967"],
-        ["revise", parquet("count_revisions", (1, datetime(2020, 1, 1), "set", "AK", "F", 1966, "Ann", 1)), root],
+        ["keep-history", revisions, root],
+        ["revise", revisions, root],
+        ["revise-births", revisions, root, "--detail-years", "1966", "1967"],
+        ["as-of", root, "2019-12-31", "--output", str(tmp_path / "then")],
         ["expand", root, "--detail-years", "1966", "1967", "--reload-from", "1966"],
         ["follow", "state", source, root],
         ["sizes", root],
@@ -35,10 +41,14 @@ def test_a_warehouse_is_built_maintained_and_queried_from_the_command_line(spark
     assert "archive/births_before_1970" in capsys.readouterr().out
     assert rows_of(spark.read.parquet(result)) == [("AK", 1966, 1, "Alaska", 2, 2, 1, 1, "Ann")]
     assert rows_of(warehouse.read(STATE_FACTS.name)) == [(1966, "AK", 1, "F", 1, 1), (1967, "AK", 3, "M", 6, None)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "then"))) == [(1966, "AK", 1, "F", 2), (1967, "AK", 3, "M", 6)]
+    assert warehouse.read("detail/births_1966_1967").select("birth_id").distinct().count() == 7
     assert warehouse.read("detail/births_1966_1967").count() == 7
 
     assert main(["restore", saved, root]) == 0
     assert warehouse.read(NAMES.name).count() == 2
+    logged = {entry.log_entry.removeprefix("(ver 1_300) ") for entry in warehouse.read("load_log").collect()}
+    assert {"expand year: 1967", "copy into ranges", "restore"} <= logged
 
 
 def test_sql_runs_over_the_tables_of_a_whole_run(spark, warehouse, tmp_path):
