@@ -141,7 +141,9 @@ def search(
     queries = materialize(usable_vectors(queries).where(F.size("embedding") == index.codebooks.dimensions))
     cells = cells or cells_for_recall(index, queries, k)
     blocks = max(math.ceil(queries.count() / block_rows), 1)
-    layout = _Layout(index.codebooks, offsets_of(index.cell_sizes), shard_rows)
+    # A small index gets smaller shards, so that every core has some.
+    to_use_cores = index.cell_sizes.sum() // (2 * queries.sparkSession.sparkContext.defaultParallelism) + 1
+    layout = _Layout(index.codebooks, offsets_of(index.cell_sizes), min(shard_rows, to_use_cores))
 
     entries = index.entries.withColumn("lot", F.xxhash64("vec_id")).mapInArrow(
         partial(_place_entries, layout=layout), "vec_id long, embedding array<double>, cell int, shard long"
