@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from tallyhouse.plans.names import ids_by_key, refused_rows, to_facts, with_name
 from tallyhouse.plans.publishing import quarantine
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import STATE
-from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.scratch import Scratch, cached
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -81,22 +79,19 @@ def apply_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
     facts = warehouse.read(table.name)
     with Scratch(warehouse.spark) as scratch:
         winners = winning_revisions(warehouse, scratch, revisions, APPLIED_REVISIONS)
-        held = facts.where(F.col("report_year").isin(distinct_values(winners, "report_year")))
-        held = held.select(*_FACT_KEY, F.struct("revision_id").alias("held"))
-        is_change = F.when(F.col("is_withdrawn"), F.col("held").isNotNull())
-        is_change = is_change.otherwise(~F.col("held.revision_id").eqNullSafe(F.col("revision_id")))
-        years = distinct_values(winners.join(held, _FACT_KEY, "left").where(is_change), "report_year")
-
+        years = _years_that_change(facts, winners)
         counts_set = table.conform(winners.where("NOT is_withdrawn"))
         revised = facts.join(winners, _FACT_KEY, "left_anti").unionByName(counts_set)
-        replace_years(warehouse, table, revised.where(F.col("report_year").isin(years)), years)
+        # The write counts and samples its rows first, which would otherwise repeat the join.
+        with cached(revised.where(F.col("report_year").isin(years))) as rows:
+            replace_years(warehouse, table, rows, years)
 
 
 def winning_revisions(warehouse: Warehouse, scratch: Scratch, revisions: DataFrame, memory: Table) -> DataFrame:
     """Each key's latest revision in a feed, by name id, unless an earlier feed had a later one.
 
     Revisions that are unusable or name no known name are quarantined. New winners are appended to ``memory``. One that
-    is remembered already is returned all the same, so that a rerun completes what a stopped run began.
+    is remembered already is returned all the same, without ``is_new``, so that a rerun completes a stopped one.
     """
     warehouse.recover(memory.name)
     judged, ids = judge_revisions(revisions), ids_by_key(warehouse.read(NAMES.name))
@@ -106,14 +101,26 @@ def winning_revisions(warehouse: Warehouse, scratch: Scratch, revisions: DataFra
     is_new = F.col("known").isNull() | (F.col("known") < version)
 
     def save_and_remember() -> DataFrame:
-        current = scratch.save(winners.where(is_new | (F.col("known") == version)))
-        if not current.where(is_new).isEmpty():
-            warehouse.append(memory, current.where(is_new))
-        return current.drop("known")
-
-    refuse = partial(_quarantine_refused, warehouse, scratch, judged, ids)
-    return run_together(warehouse.spark, save_and_remember, refuse)[0]
-
-
-def _quarantine_refused(warehouse: Warehouse, scratch: Scratch, judged: DataFrame, ids: DataFrame) -> None:
-    quarantine(warehouse, "revisions", refused_rows(scratch, judged, ids))
+        current = winners.where(is_new | (F.col("known") == version)).withColumn("is_new", is_new)
+        current = scratch.save(current.drop("known"))
+        if not current.where("is_new").isEmpty():
+            warehouse.append(memory, current.where("is_new"))
+        return current
+
+    current, _ = run_together(
+        warehouse.spark,
+        save_and_remember,
+        lambda: quarantine(warehouse, "revisions", refused_rows(scratch, judged, ids)),
+    )
+    return current
+
+
+def _years_that_change(facts: DataFrame, winners: DataFrame) -> list[int]:
+    """A newly set count always changes its year. Only for the other years is the fact read to find out."""
+    year = F.col("report_year")
+    has_new_count = dict(winners.groupBy(year).agg(F.expr("any(is_new AND NOT is_withdrawn)")).collect())
+    in_doubt = year.isin([value for value, is_sure in has_new_count.items() if not is_sure])
+    held = facts.where(in_doubt).select(*_FACT_KEY, F.struct("revision_id").alias("held"))
+    is_change = "CASE WHEN is_withdrawn THEN held IS NOT NULL ELSE held.revision_id IS DISTINCT FROM revision_id END"
+    changes = winners.where(in_doubt).join(held, _FACT_KEY, "left").where(is_change)
+    return sorted([*filter(has_new_count.get, has_new_count), *distinct_values(changes, "report_year")])

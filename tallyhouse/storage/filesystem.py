@@ -41,19 +41,18 @@ class Folder:
         """Rename a file or folder. The new name must be free."""
         if self.exists(new_name):
             raise FileExistsError(f"{self.path}/{new_name}")
-        target = self._resolve(new_name)
-        self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._resolve(name), target):
-            raise OSError(f"could not move {self.path}/{name} to {self.path}/{new_name}")
+        self._fs.mkdirs(self._resolve(new_name).getParent())
+        self._rename(name, new_name)
 
     def merge(self, name: str, target: str) -> None:
         """Move everything in a folder that ``target`` lacks to the same place there. Safe to repeat."""
-        if not self.exists(name):
-            return
-        if not self.exists(target):
+        present = self.children(target)
+        if not present and self.exists(name) and not self.exists(target):
             self.move(name, target)
-        elif self._fs.getFileStatus(self._resolve(name)).isDirectory():
-            for child in self.children(name):
+        for child in self.children(name):
+            if child not in present:
+                self._rename(f"{name}/{child}", f"{target}/{child}")
+            elif self._fs.getFileStatus(self._resolve(f"{name}/{child}")).isDirectory():
                 self.merge(f"{name}/{child}", f"{target}/{child}")
 
     def size(self, name: str) -> int:
@@ -84,6 +83,10 @@ class Folder:
             stream.close()
         self._rename_over(draft, self._resolve(name))
 
+    def _rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
+            raise OSError(f"could not move {self.path}/{name} to {self.path}/{new_name}")
+
     def _rename_over(self, source, target) -> None:
         """Replace a file in one step. Only on a local disk does a plain rename do that."""
         if self._is_local and self._fs.rename(source, target):

@@ -101,7 +101,7 @@ class TestWarehouse:
             warehouse.update(FLAT, table(FLAT.schema, (2, 2)), check=refuse)
         assert rows_of(warehouse.read(FLAT.name)) == [(1, 1)]
 
-    @pytest.mark.parametrize("step", [(Warehouse, "_empty"), (Folder, "move"), (Warehouse, "record")])
+    @pytest.mark.parametrize("step", [(Warehouse, "_empty"), (Folder, "_rename"), (Warehouse, "record")])
     def test_an_interrupted_update_is_finished_exactly_once(self, warehouse, table, step):
         warehouse.write(FLAT, table(FLAT.schema, (1, 1)))
         with stopped_at(*step):
