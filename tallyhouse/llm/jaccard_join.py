@@ -136,8 +136,12 @@ def _with_texts(survivors: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _by_tile(rows: DataFrame, order: str) -> DataFrame:
-    """Small rows stand for much work here, so adaptive execution must not merge the partitions."""
-    return rows.repartition(most_shuffle_partitions(rows.sparkSession), "tile").sortWithinPartitions("tile", order)
+    """Ranges give the tasks equally many rows, where a hash would let several full tiles fall to one.
+
+    Small rows stand for much work here, so the number of tasks is not left to adaptive execution.
+    """
+    tasks = most_shuffle_partitions(rows.sparkSession)
+    return rows.repartitionByRange(tasks, "tile").sortWithinPartitions("tile", order)
 
 
 def _sign(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
