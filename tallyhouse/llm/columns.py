@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM, white space is the space and the characters 9 to 13.
+WORD = r"\S+"
 LAST_ID = 2**63 - 1
 
 
@@ -49,10 +50,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def fields_of(record: Column) -> Column:
-    """The fields of a costly struct as columns. A later filter on them is not rewritten to compute it again."""
-    return F.inline(F.array(record))
-
-
 def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

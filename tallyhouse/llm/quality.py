@@ -16,14 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import WORD, array_sum, fields_of, group_key, let, texts_of, words_of
+from tallyhouse.llm.columns import WORD, array_sum, group_key, let, texts_of, words_of
 from tallyhouse.storage.scratch import Scratch
 
 SYMBOLS = "#*$%&|<>"
 # Small and caseless letters, capitals, digits, sentence punctuation and other punctuation. White space is left out,
 # and a last class holds all other characters.
 CHARACTER_CLASSES = (
-    r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     r"\p{Lu}\p{Lt}",
     r"\p{N}",
     ".,",
@@ -66,13 +66,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     scratch = Scratch(docs.sparkSession)
     texts = texts_of(docs, group_key("lang").alias("language"))
     common = scratch.save(common_words(texts, rules.common_words))
-    profile = _profile(F.col("text"), F.coalesce("common", F.array()))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    profiles = scratch.save(
-        texts.join(common, "language", "left")
-        .select("doc_id", "language", fields_of(profile))
-        .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
-    )
+    base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
+    profiles = scratch.save(_profiles(texts.join(common, "language", "left"))).withColumn("base_failed", base_failed)
     # Junk drags the first references towards itself, so they are learnt again from the documents that they keep.
     judged = profiles.withColumn("kept", ~F.col("base_failed"))
     for _ in range(2):
@@ -99,69 +95,68 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(array_sum(F.zip_with(left, right, lambda p, q: term(p, q) + term(q, p))) / 2))
 
 
-def _profile(text: Column, common: Column) -> Column:
-    """The base counts of a text and its two histograms."""
-
-    def of(words: Column, rest: Column) -> Column:
-        word_chars = F.length(F.array_join(words, ""))
-        counts = (
-            F.size(words),
-            word_chars,
-            F.regexp_count(rest, F.lit(f"[{SYMBOLS}]")),
-            let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _repeats),
-            _repeated_window_words(words),
-        )
-        rarer = [F.regexp_count(rest, F.lit(f"[{members}]")) for members in CHARACTER_CLASSES[1:]]
-        return F.struct(
-            *[count.cast("long").alias(name) for name, count in zip(BASE_COUNTS, counts, strict=True)],
-            _shares(F.array(word_chars - F.length(rest), *rarer), word_chars).alias("characters"),
-            _shares(_occurrences(words, common), F.size(words)).alias("words"),
-        )
-
+def _profiles(texts: DataFrame) -> DataFrame:
+    """The base counts and the two histograms of each ``text``, given its language's ``common`` words."""
+    words, rest, word_chars = F.col("words"), F.col("rest"), F.col("word_chars")
     # Most characters are white space or in the first class. The other classes are counted in the little that is left.
-    rest = F.regexp_replace(text, rf"[\x20{CHARACTER_CLASSES[0]}\x09-\x0D]+", "")
-    return let(words_of(text), lambda words: let(rest, lambda rest: of(words, rest)))
+    beyond_ascii_letters = F.regexp_replace("text", "[a-z ]+", "")
+    left_over = F.regexp_replace(beyond_ascii_letters, rf"[\s{CHARACTER_CLASSES[0]}]+", "")
+    split = texts.withColumns({"words": words_of(F.col("text")), "rest": left_over})
+    measured = split.withColumns({"word_chars": F.length(F.array_join(words, "")), "windows": _sorted_windows(words)})
+
+    counts = (
+        F.size(words),
+        word_chars,
+        F.regexp_count(rest, F.lit(f"[{SYMBOLS}]")),
+        let(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)), _repeats),
+        _words_in_repeated_windows(words, F.col("windows")),
+    )
+    rarer = [F.regexp_count(rest, F.lit(f"[{members}]")) for members in CHARACTER_CLASSES[1:]]
+    return measured.select(
+        "doc_id",
+        "language",
+        *[count.cast("long").alias(name) for name, count in zip(BASE_COUNTS, counts, strict=True)],
+        _shares(F.array(word_chars - F.length(rest), *rarer), word_chars).alias("characters"),
+        _shares(_occurrences(words, F.coalesce("common", F.array())), F.size(words)).alias("words"),
+    )
 
 
 def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _repeated_window_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side, so the time stays near linear in the longest text.
+def _sorted_windows(words: Column) -> Column:
+    """Each three-word window as one integer, a short hash above its start, sorted so that equal hashes are adjacent.
 
-    All windows are sorted as one integer each, a short hash above the start. Only those whose hash repeats are sorted
-    again by their words.
+    This keeps the search for repeats near linear in the longest text.
     """
-    count = F.size(words) - 2
 
-    def window_at(start: Column) -> list[Column]:
-        return [F.get(words, start), F.get(words, start + 1), F.get(words, start + 2)]
+    def as_integer(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, F.get(words, start + 1), F.get(words, start + 2)), 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), as_integer))
 
-    def as_integer(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window_at(start)), 32).bitwiseOR(start)
 
-    def as_record(key: Column) -> Column:
-        start = key.bitwiseAND(2**32 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start"))
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    """Only the windows whose hash repeats are sorted again, and compared, by their words."""
 
-    suspects = _with_twins(F.transform(F.sequence(F.lit(0), count - 1), as_integer), lambda key: F.shiftright(key, 32))
-    repeated = _with_twins(F.transform(suspects, as_record), lambda window: window["words"])
-    covered = F.flatten(F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2)))
-    return F.when(count >= 2, F.size(F.array_distinct(covered))).otherwise(0)
+    def spelled_out(window: Column) -> Column:
+        start = window.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.array(*[F.get(words, start + step) for step in range(3)]), " "), start)
 
+    suspects = _with_twins(windows, lambda window: F.shiftright(window, 32))
+    spelled = F.sort_array(F.transform(suspects, spelled_out).cast("array<struct<words: string, start: int>>"))
+    starts = let(spelled, lambda ordered: _with_twins(ordered, lambda window: window["words"]))["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
 
-def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
-    """The values that share their ``leading_part`` with another, some of them twice."""
 
-    def among(ordered: Column) -> Column:
-        def pair_at(value: Column, place: Column) -> Column:
-            before = F.get(ordered, place - 1)
-            return F.when(leading_part(before) == leading_part(value), F.array(before, value))
+def _with_twins(ordered: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values of a sorted array that share their ``leading_part`` with another."""
 
-        return F.flatten(F.array_compact(F.transform(ordered, pair_at)))
+    def has_twin(value: Column, place: Column) -> Column:
+        return leading_part(value).isin(*[leading_part(F.get(ordered, place + step)) for step in (-1, 1)])
 
-    return let(F.sort_array(values), among)
+    return F.filter(ordered, has_twin)
 
 
 def _occurrences(words: Column, common: Column) -> Column:
