@@ -31,12 +31,7 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists a few hundred year folders faster than Spark starts a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-    # Batch jobs want throughput, not short pauses.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
-if sys.platform == "linux":
-    # Without its native library, Hadoop starts a process to set the permissions of every local file.
-    LOCAL_SETTINGS["spark.driver.extraJavaOptions"] += " -Djdk.lang.Process.launchMechanism=VFORK"
 
 _MAX_ACTIONS_AT_ONCE = 16
 
