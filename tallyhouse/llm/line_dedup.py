@@ -2,10 +2,12 @@
 
 1. Each document is reduced to the hashes of its lines. A line is a clue if it is too long to recur by chance; a
    shorter one makes a clue together with as many following lines as that takes.
-2. A rare clue pairs each holder with the one before it and with the first. A frequent clue, such as boilerplate or a
-   line of a much-copied text, pairs each holder with the first only. So pairs grow with the lines and not with the
-   square of a group, yet every clue that an earlier document holds leads to such a document.
-3. Each pair's hashes are aligned by patience diff, and the common blocks, moved ones included, are deleted from the
+2. The hashes are cut into slightly overlapping sections of a bounded number of clues. Most documents are one section.
+   A long one that overlaps thousands of others thus sends each only the part that they share a clue in.
+3. A rare clue pairs each section that holds it with the one before and with the first. A frequent clue, such as
+   boilerplate or a line of a much-copied text, pairs each with the first only. So pairs grow with the lines and not
+   with the square of a group, yet every clue that an earlier document holds leads to such a document.
+4. Each pair's hashes are aligned by patience diff, and the common blocks, moved ones included, are deleted from the
    later document.
 
 Texts are shuffled only once, to meet their deletions.
@@ -23,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import as_lists, each_list, hash_strings, offsets_of, sized_batches
+from tallyhouse.llm.batches import as_lists, each_list, hash_strings, joined_ranges, offsets_of, sized_batches
 from tallyhouse.llm.columns import document_key, keyed_rows, let, whole_text
 from tallyhouse.llm.patience import common_blocks, moved_blocks
 from tallyhouse.operators.joins import lookup
@@ -34,9 +36,11 @@ ship_with_tasks(__name__)
 
 MIN_BLOCK_CHARS = 40
 RARE_HOLDERS = 16
+SECTION_CLUES = 64
 
 _BATCH_BYTES = 4 << 20
-_KEY = "document struct<id: long, text_hash: long>"
+_DOCUMENT = "struct<id: long, text_hash: long>"
+_SECTION = f"struct<document: {_DOCUMENT}, first_line: int>"
 
 
 def remove_repeated_blocks(
@@ -46,7 +50,7 @@ def remove_repeated_blocks(
 
     Lines end at line feeds and are compared without the white space around them; ``removed_lines`` numbers them from
     0, and ``row`` holds all input columns. An aligned block goes if it has ``min_block_chars`` characters, so short
-    lines that agree by chance stay. A clue is rare if at most ``rare_holders`` documents hold it. Documents are
+    lines that agree by chance stay. A clue is rare if at most ``rare_holders`` sections hold it. Documents are
     aligned with the original text of earlier ones, so the first holder of a line always keeps it. Repeats within one
     document are left alone.
 
@@ -71,68 +75,82 @@ def remove_repeated_blocks(
 
 
 def find_repeated_blocks(
-    docs: DataFrame, *, min_block_chars: int = MIN_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS
+    docs: DataFrame,
+    *,
+    min_block_chars: int = MIN_BLOCK_CHARS,
+    rare_holders: int = RARE_HOLDERS,
+    section_clues: int = SECTION_CLUES,
 ) -> DataFrame:
     """The ``document`` key and ``removed_lines`` of each document that ``remove_repeated_blocks`` changes."""
-    if min_block_chars < 1:
-        raise ValueError("a block needs at least one character")
+    if min(min_block_chars, section_clues) < 1:
+        raise ValueError("a block needs at least one character, and a section at least one clue")
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     outlines = texts.mapInArrow(
-        partial(_outline, min_chars=min_block_chars), f"{_KEY}, lines array<long>, chars array<int>, clues array<long>"
+        partial(_outline, min_chars=min_block_chars, section_clues=section_clues),
+        f"section {_SECTION}, lines array<long>, chars array<int>, clues array<long>",
     )
     with Scratch(docs.sparkSession) as scratch:
-        outlines = scratch.save(outlines.dropDuplicates(["document"]))
-        clues = outlines.select("document", F.explode(F.array_distinct("clues")).alias("clue"))
+        outlines = scratch.save(outlines.dropDuplicates(["section"]))
+        clues = outlines.select("section", F.explode(F.array_distinct("clues")).alias("clue"))
         pairs = scratch.save(_overlapping_pairs(clues, rare_holders, scratch))
-        earlier = outlines.select(F.col("document").alias("earlier"), F.col("lines").alias("earlier_lines"))
-        both = lookup(pairs, earlier, ["earlier"]).join(outlines.drop("clues"), "document").drop("earlier")
-        aligned = both.mapInArrow(partial(_align, min_chars=min_block_chars), f"{_KEY}, line int")
+        earlier = outlines.select(F.col("section").alias("earlier"), F.col("lines").alias("earlier_lines"))
+        both = lookup(pairs, earlier, ["earlier"]).join(outlines.drop("clues"), "section").drop("earlier")
+        aligned = both.mapInArrow(partial(_align, min_chars=min_block_chars), f"document {_DOCUMENT}, line int")
         return materialize(aligned.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
 
 
 def _overlapping_pairs(clues: DataFrame, rare_holders: int, scratch: Scratch) -> DataFrame:
-    """Each ``document`` with the ``earlier`` ones to align it with. The window sees only rare clues."""
-    holders = clues.groupBy("clue").agg(F.count("*").alias("holders"), F.min("document").alias("first"))
+    """Each ``section`` with those of ``earlier`` documents to align it with. The window sees only rare clues."""
+    holders = clues.groupBy("clue").agg(F.count("*").alias("holders"), F.min("section").alias("first"))
     shared = scratch.save(lookup(clues, scratch.save(holders.where("holders > 1")), ["clue"]))
-    previous = F.lag("document").over(Window.partitionBy("clue").orderBy("document"))
-    with_previous = shared.where(F.col("holders") <= rare_holders).select("document", previous.alias("earlier"))
-    with_first = shared.select("document", F.col("first").alias("earlier"))
-    return with_first.union(with_previous).where("earlier < document").distinct()
+    previous = F.lag("section").over(Window.partitionBy("clue").orderBy("section"))
+    with_previous = shared.where(F.col("holders") <= rare_holders).select("section", previous.alias("earlier"))
+    with_first = shared.select("section", F.col("first").alias("earlier"))
+    return with_first.union(with_previous).where("earlier.document < section.document").distinct()
 
 
-def _outline(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    """Each document's line hashes, line lengths and clues."""
+def _outline(batches: Iterable[pa.RecordBatch], min_chars: int, section_clues: int) -> Iterator[pa.RecordBatch]:
+    """Each section's line hashes, line lengths and clues. A document without a clue has no section."""
     for batch in sized_batches(batches, _BATCH_BYTES):
         split = pc.split_pattern(batch["text"], "\n")
         counts = pc.list_value_length(split).to_numpy()
         lines = pc.ascii_trim_whitespace(split.flatten())
         hashes, chars = hash_strings(lines), pc.utf8_length(lines).to_numpy().astype(np.int32)
 
-        owner, chars_before = np.repeat(np.arange(len(batch)), counts), offsets_of(chars)
-        run_ends = np.searchsorted(chars_before, chars_before[:-1] + min_chars)
-        starts = np.flatnonzero((chars > 0) & (run_ends <= offsets_of(counts)[owner + 1]))
+        owner, bounds, chars_before = np.repeat(np.arange(len(batch)), counts), offsets_of(counts), offsets_of(chars)
+        run_ends = np.searchsorted(chars_before, chars_before + min_chars)
+        starts = np.flatnonzero((chars > 0) & (run_ends[:-1] <= bounds[owner + 1]))
         runs = (hashes[start:end].data for start, end in zip(starts.tolist(), run_ends[starts].tolist()))
         clues = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(starts))
+
+        # A section takes in the blank lines before its first clue, and the short lines that may follow its last.
+        place_in_document = np.arange(len(starts)) - np.searchsorted(starts, bounds[owner[starts]])
+        heads = np.flatnonzero(place_in_document % section_clues == 0)
+        clue_counts, rows = np.diff(heads, append=len(starts)), owner[starts[heads]]
+        first = np.maximum(np.searchsorted(chars_before, chars_before[starts[heads]]), bounds[rows])
+        stop = np.minimum(run_ends[run_ends[starts[heads + clue_counts - 1]]], bounds[rows + 1])
+        covered = joined_ranges(first, stop - first)
+        key = {"document": batch["document"].take(rows), "first_line": pa.array(first - bounds[rows], pa.int32())}
         yield pa.record_batch(
             {
-                "document": batch["document"],
-                "lines": as_lists(hashes.view(np.int64), counts),
-                "chars": as_lists(chars, counts),
-                "clues": as_lists(clues.view(np.int64), np.bincount(owner[starts], minlength=len(batch))),
+                "section": pa.record_batch(key).to_struct_array(),
+                "lines": as_lists(hashes[covered].view(np.int64), stop - first),
+                "chars": as_lists(chars[covered], stop - first),
+                "clues": as_lists(clues.view(np.int64), clue_counts),
             }
         )
 
 
 def _align(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    """One row for each line of a pair's later document that lies in a common block of enough characters."""
+    """One row for each line of a pair's later section that lies in a common block of enough characters."""
     for batch in batches:
         pairs, lines = [], []
         for pair, outlines in enumerate(zip(*(each_list(batch[name]) for name in ("earlier_lines", "lines", "chars")))):
             repeated = _repeated_lines(*outlines, min_chars)
             pairs += [pair] * len(repeated)
             lines += repeated
-        documents = batch["document"].take(pa.array(pairs, pa.int32()))
-        yield pa.record_batch({"document": documents, "line": pa.array(lines, pa.int32())})
+        documents, first_lines = batch["section"].take(pa.array(pairs, pa.int32())).flatten()
+        yield pa.record_batch({"document": documents, "line": pc.add(first_lines, pa.array(lines, pa.int32()))})
 
 
 def _repeated_lines(earlier: np.ndarray, later: np.ndarray, chars: np.ndarray, min_chars: int) -> list[int]:

@@ -1,8 +1,9 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import patience
-from tallyhouse.llm.line_dedup import MIN_BLOCK_CHARS, remove_repeated_blocks
+from tallyhouse.llm import line_dedup, patience
+from tallyhouse.llm.line_dedup import MIN_BLOCK_CHARS, SECTION_CLUES, find_repeated_blocks, remove_repeated_blocks
 from tallyhouse.llm.queries import deduplicated_lines
 from tests.llm.support import ODD_DOCUMENTS, in_order, prose, supplied_rows
 from tests.support import rows_of
@@ -46,6 +47,28 @@ def test_a_rare_clue_also_leads_to_the_previous_holder_and_a_frequent_one_to_the
     assert cleaned(documents, "A", "BAx", "CAx", rare_holders=2) == ["A", "Bx", "Cx"]
 
 
+@pytest.mark.parametrize("section_clues", [1, 3])
+def test_a_block_goes_whole_wherever_the_sections_cut_it(documents, section_clues):
+    docs = documents(*enumerate(map(text_of, ["A pqrB sCt u D", "EF pqrB sCt u G", "HIHIHI"])))
+    removals = find_repeated_blocks(docs, section_clues=section_clues).select("document.id", "removed_lines")
+    assert dict(removals.collect()) == {1: list(range(2, 14))}
+
+
+def test_a_long_document_sends_each_of_its_many_partners_one_section(spark, documents, monkeypatch):
+    compared, repeated_lines = spark.sparkContext.accumulator(0), line_dedup._repeated_lines
+
+    def counting(earlier, later, *more):
+        compared.add(len(earlier) + len(later))
+        return repeated_lines(earlier, later, *more)
+
+    monkeypatch.setattr(line_dedup, "_repeated_lines", counting)
+    quotes = {number: f"{number} {text_of('Q')}" for number in range(-1000, 1001) if number}
+    removals = find_repeated_blocks(documents(*quotes.items(), (0, "\n".join(quotes.values()))))
+    expected = {0: list(range(1000)), **{number: [0] for number in range(1, 1001)}}
+    assert dict(removals.select("document.id", "removed_lines").collect()) == expected
+    assert len(quotes) < compared.value <= len(quotes) * (SECTION_CLUES + 2)
+
+
 def test_odd_documents(documents):
     later = [(90, f"new\n  {prose(4)} \r"), (91, prose(5, words=60_000) + "\nend"), (None, prose(2))]
     result = remove_repeated_blocks(documents(*ODD_DOCUMENTS, *later))
