@@ -8,7 +8,8 @@ How many cells that takes depends on the data, so it is measured: some queries a
 search goes as deep as those need to reach the recall asked for.
 
 Cells are packed into shards of bounded size, and a crowded cell is spread over several. A task sees one shard and
-one bounded block of the queries that probe it.
+one bounded block of the queries that probe it. A shard is copied once for each such block, so the shuffle shrinks
+with the share of the index that a query reads.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, each_list, joined_ranges, offsets_of
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import ship_with_tasks
 from tallyhouse.storage.scratch import Scratch, materialize
 
@@ -140,7 +142,6 @@ def search(
     """
     queries = materialize(usable_vectors(queries).where(F.size("embedding") == index.codebooks.dimensions))
     cells = cells or cells_for_recall(index, queries, k)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
     # A small index gets smaller shards, so that every core has some.
     to_use_cores = index.cell_sizes.sum() // (2 * queries.sparkSession.sparkContext.defaultParallelism) + 1
     layout = _Layout(index.codebooks, offsets_of(index.cell_sizes), min(shard_rows, to_use_cores))
@@ -148,12 +149,11 @@ def search(
     entries = index.entries.withColumn("lot", F.xxhash64("vec_id")).mapInArrow(
         partial(_place_entries, layout=layout), "vec_id long, embedding array<double>, cell int, shard long"
     )
-    entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     probes = queries.mapInArrow(
         partial(_probe, layout=layout, cells=cells, k=k),
         "query_id long, query array<double>, shard long, cells array<int>",
     )
-    probes = probes.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+    entries, probes = _deal_blocks(entries, materialize(probes), block_rows)
     met = entries.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block"))
     found = met.applyInArrow(lambda shard, block: _rerank(shard, block, k), _FOUND_SCHEMA)
     return _top(found, k).drop("cell")
@@ -228,6 +228,17 @@ def _probe(batches: Iterable[pa.RecordBatch], layout: _Layout, cells: int, k: in
             yield pa.record_batch(columns, ["query_id", "query", "shard", "cells"])
 
 
+def _deal_blocks(entries: DataFrame, probes: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Split each shard's probes into blocks of about ``block_rows``, and give each ``block`` the shard's entries."""
+    demand = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    one_block = F.pmod(F.xxhash64("query_id"), "blocks")
+    return (
+        lookup(entries, demand, ["shard"]).withColumn("block", every_block).drop("blocks"),
+        lookup(probes, demand, ["shard"]).withColumn("block", one_block).drop("blocks"),
+    )
+
+
 def _rerank(shard: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` among the entries of the cells that it probes in this shard."""
     if not len(shard) or not len(probes):

@@ -65,3 +65,11 @@ def test_unusable_vectors_take_no_part_and_a_query_gets_all_candidates_if_they_a
 def test_without_a_candidate_there_is_no_row(cluttered, rows):
     vectors = cluttered(VECTORS, *rows)
     assert rows_of(search(build_index(vectors), vectors, 20)) == []
+
+
+def test_a_shard_is_copied_only_for_the_queries_that_probe_it(table):
+    entries = table("vec_id bigint, shard bigint", (10, 0), (11, 1), (12, 2))
+    probes = table("query_id bigint, shard bigint", (0, 1), *[(query_id, 0) for query_id in range(25)])
+    entries, dealt = multi_index._deal_blocks(entries, probes, block_rows=10)
+    assert sorted(entries.select("shard", "block").collect()) == [(0, 0), (0, 1), (0, 2), (1, 0)]
+    assert dealt.join(entries, ["shard", "block"]).count() == probes.count()
