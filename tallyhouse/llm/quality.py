@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import WORD, array_sum, group_key, let, texts_of, words_of
+from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import Scratch
 
 SYMBOLS = "#*$%&|<>"
@@ -68,7 +69,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     common = scratch.save(common_words(texts, rules.common_words))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    profiles = scratch.save(_profiles(texts.join(common, "language", "left"))).withColumn("base_failed", base_failed)
+    profiles = scratch.save(_profiles(lookup(texts, common, ["language"], "left")))
+    profiles = profiles.withColumn("base_failed", base_failed)
     # Junk drags the first references towards itself, so they are learnt again from the documents that they keep.
     judged = profiles.withColumn("kept", ~F.col("base_failed"))
     for _ in range(2):
@@ -205,7 +207,7 @@ def _compare(profiles: DataFrame, references: DataFrame, rules: QualityRules) ->
         by_chance = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * F.col(length))
         return F.coalesce(F.col(name) <= F.sqrt(limit**2 + rules.noise_allowance * by_chance), F.lit(True))
 
-    compared = profiles.join(references, "language", "left").withColumns(
+    compared = lookup(profiles, references, ["language"], "left").withColumns(
         {
             "character_distance": distance("characters", "word_chars", rules.min_judged_characters),
             "word_distance": distance("words", "n_words", rules.min_judged_words),

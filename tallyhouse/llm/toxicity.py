@@ -17,6 +17,7 @@ from tallyhouse.llm import text_cnn
 from tallyhouse.llm.batches import sized_batches
 from tallyhouse.llm.columns import document_key, group_key, keyed_rows, texts_of
 from tallyhouse.llm.text_cnn import Architecture, HashedTexts, TextCnn, hash_texts
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import inline_table, ship_with_tasks
 from tallyhouse.storage.scratch import Scratch
 
@@ -63,7 +64,7 @@ def judge_toxicity(
     untrained = scores.join(F.broadcast(sample), F.col("document.text_hash") == F.col("text_hash"), "left_anti")
     thresholds = scratch.save(calibrate(untrained.join(known, "doc_id"), default_threshold))
     threshold = F.coalesce("threshold", F.lit(default_threshold))
-    return scores.join(thresholds, "language", "left").select(
+    return lookup(scores, thresholds, ["language"], "left").select(
         "doc_id",
         "score",
         threshold.alias("threshold"),

@@ -7,7 +7,17 @@ from tests.support import data_dir, losing_shuffle_output, rows_of
 
 
 @pytest.mark.parametrize(
-    "query", [queries.piece_round_trip, queries.source_mix, queries.near_duplicate_classes, queries.deduplicated_lines]
+    "query",
+    [
+        queries.piece_round_trip,
+        queries.personal_data,
+        queries.toxicity_scores,
+        queries.source_mix,
+        queries.quality_verdicts,
+        queries.near_duplicate_classes,
+        queries.nearest_neighbours,
+        queries.deduplicated_lines,
+    ],
 )
 def test_rows_survive_without_any_broadcast_join(spark, query):
     session, folder = spark.newSession(), data_dir("sf0.001")
