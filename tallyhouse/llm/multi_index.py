@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, each_list, joined_ranges, offsets_of
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import ship_with_tasks
+from tallyhouse.session import most_shuffle_partitions, ship_with_tasks
 from tallyhouse.storage.scratch import Scratch, materialize
 
 ship_with_tasks(__name__)
@@ -149,7 +149,8 @@ def search(
     entries = index.entries.withColumn("lot", F.xxhash64("vec_id")).mapInArrow(
         partial(_place_entries, layout=layout), "vec_id long, embedding array<double>, cell int, shard long"
     )
-    probes = queries.mapInArrow(
+    # A query is a small row but a long walk over the cells, so the tasks are not sized by bytes.
+    probes = queries.repartition(most_shuffle_partitions(queries.sparkSession), "vec_id").mapInArrow(
         partial(_probe, layout=layout, cells=cells, k=k),
         "query_id long, query array<double>, shard long, cells array<int>",
     )
