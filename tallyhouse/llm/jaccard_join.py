@@ -3,12 +3,13 @@ Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Simila
 
 1. Documents with the same shingles collapse into one weighted node, with a MinHash signature.
 2. Nodes that agree in a band of the signature share a bucket. A large bucket is cut into slices, and each two slices
-   make a tile of bounded size.
+   make a tile of bounded size. Where such a bucket holds a clique of near copies, the links within it are proven
+   and counted without pairs, and its slices meet only those of the bucket's other nodes.
 3. Within a tile, signatures are compared a few values at a time, and a pair is dropped as soon as it is unlikely to
    reach the threshold. The survivors are a bitmap, never rows.
 4. Only the texts of survivors travel to their tiles, where the similarity is computed exactly. A tile reports each
    node's number of links and a spanning forest, so its output grows with its nodes and not with its pairs.
-5. The connected components of the forests are the classes.
+5. The connected components of the forests and cliques are the classes.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, each_group, sized_batches
+from tallyhouse.llm.cliques import VOTERS, find_cliques
 from tallyhouse.llm.columns import LAST_ID, document_key, keyed_rows, texts_of
 from tallyhouse.llm.minhash import BANDS, jaccard, least_matches, shingle_sets, signatures, surviving_pairs
 from tallyhouse.operators.components import connected_components
@@ -42,6 +44,7 @@ SLICE_BYTES = 4 << 20
 
 _BATCH_BYTES = 1 << 20
 _KEY = "struct<id: long, text_hash: long>"
+_BUCKET = ["band", "key"]
 
 
 def similarity_classes(
@@ -77,13 +80,17 @@ def similarity_classes(
                 F.first("bands").alias("bands"),
             )
         )
+        seats, node_texts = _shared_seats(nodes, slice_nodes, scratch), texts.withColumnRenamed("document", "node")
+        crowds = seats.where("is_crowded").select("node", "size", F.xxhash64(*_BUCKET).alias("crowd"))
+        cliques = find_cliques(crowds, node_texts, shingle_words, threshold, scratch)
+
         prune = partial(_prune, least=least_matches(threshold, tolerance))
-        survivors = _by_tile(_tiles(nodes, slice_nodes, scratch), "node").mapInArrow(
-            prune, f"tile binary, node {_KEY}, copies long, place int, partners binary"
-        )
+        tiles = _by_tile(_tiles(seats.join(cliques, "node", "left"), nodes, slice_nodes, scratch), "node")
+        survivors = tiles.mapInArrow(prune, f"tile binary, node {_KEY}, copies long, place int, partners binary")
         verify = partial(_verify, width=shingle_words, threshold=threshold)
-        with_texts = _by_tile(_with_texts(scratch.save(survivors), texts), "place")
-        verified = scratch.save(with_texts.mapInArrow(verify, f"node {_KEY}, root {_KEY}, links long"))
+        with_texts = _by_tile(_with_texts(scratch.save(survivors), node_texts), "place")
+        of_tiles = with_texts.mapInArrow(verify, f"node {_KEY}, root {_KEY}, links long")
+        verified = scratch.save(of_tiles.unionByName(_links_in_cliques(cliques, nodes, scratch)))
 
         roots = connected_components(verified.select("node", "root"))
         links = verified.groupBy("node").agg(F.sum("links").alias("links"))
@@ -115,23 +122,57 @@ def keep_first_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return firsts.groupBy("document").agg(F.min_by("row", others).alias("row")).select("row.*")
 
 
-def _tiles(nodes: DataFrame, slice_nodes: int, scratch: Scratch) -> DataFrame:
-    """One row for each node of each ``tile``. ``side`` tells the two slices of a tile apart."""
-    seats = nodes.select("node", "bytes", F.posexplode("bands").alias("band", "key"))
-    needed = F.ceil(F.greatest(F.count("*") / slice_nodes, F.sum("bytes") / SLICE_BYTES))
-    buckets = seats.groupBy("band", "key").agg(F.count("*").alias("size"), needed.alias("slices"))
-    shared = scratch.save(buckets.where("size > 1").select("band", "key", F.least("size", "slices").alias("slices")))
+def _slices(size: Column, text_bytes: Column, slice_nodes: int) -> Column:
+    return F.least(size, F.ceil(F.greatest(size / slice_nodes, text_bytes / SLICE_BYTES)))
+
+
+def _shared_seats(nodes: DataFrame, slice_nodes: int, scratch: Scratch) -> DataFrame:
+    """One row for each node of each bucket that has several, with its ``size`` and whether it ``is_crowded``."""
+    seats = nodes.select("node", "bytes", F.posexplode("bands").alias(*_BUCKET))
+    size = F.count("*")
+    is_crowded = (_slices(size, F.sum("bytes"), slice_nodes) > 1) & (size >= VOTERS)
+    buckets = seats.groupBy(*_BUCKET).agg(size.alias("size"), is_crowded.alias("is_crowded"))
+    return scratch.save(lookup(seats, scratch.save(buckets.where("size > 1")), _BUCKET))
+
+
+def _tiles(seats: DataFrame, nodes: DataFrame, slice_nodes: int, scratch: Scratch) -> DataFrame:
+    """One row for each node of each ``tile``. ``side`` tells the two slices of a tile apart.
+
+    A bucket's largest clique is its ``core``. The core's slices follow those of the rest, and never meet each other.
+    """
+    parts = seats.groupBy(*_BUCKET, "clique").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("size", "bytes", "clique"))).alias("largest")
+    buckets = parts.groupBy(*_BUCKET).agg(F.sum("size").alias("size"), F.sum("bytes").alias("bytes"), largest)
+    core_size, core_bytes = (F.coalesce(f"largest.{name}", F.lit(0)) for name in ("size", "bytes"))
+    sliced = buckets.select(
+        *_BUCKET,
+        F.col("largest.clique").alias("core"),
+        _slices(core_size, core_bytes, slice_nodes).alias("core_slices"),
+        _slices(F.col("size") - core_size, F.col("bytes") - core_bytes, slice_nodes).alias("rest_slices"),
+    )
+    seated = lookup(seats.select("node", "clique", *_BUCKET), scratch.save(sliced.where("rest_slices > 0")), _BUCKET)
     # Signatures join the few nodes that have company, and are not carried through all the bands.
-    seated = lookup(seats.drop("bytes"), shared, ["band", "key"]).join(nodes.select("node", "copies", "bands"), "node")
-    own, other = F.pmod(F.xxhash64("node"), "slices"), F.col("other")
-    name = F.concat_ws(",", "band", "key", F.least(own, other), F.greatest(own, other))
-    return seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
-        "node", "copies", "bands", "band", F.unhex(F.md5(name)).alias("tile"), F.sign(own - other).alias("side")
+    seated = seated.join(nodes.select("node", "copies", "bands"), "node")
+
+    in_core, lot = F.col("clique") == F.col("core"), F.xxhash64("node")
+    core_slices, rest_slices, other = F.col("core_slices"), F.col("rest_slices"), F.col("other")
+    own = F.when(in_core, rest_slices + F.pmod(lot, core_slices)).otherwise(F.pmod(lot, rest_slices))
+    slices_met = F.when(in_core, rest_slices).otherwise(rest_slices + core_slices)
+    tile = F.unhex(F.md5(F.concat_ws(",", *_BUCKET, F.least(own, other), F.greatest(own, other))))
+    return seated.withColumn("other", F.explode(F.sequence(F.lit(0), slices_met - 1))).select(
+        "node", "copies", "clique", "bands", "band", tile.alias("tile"), F.sign(own - other).alias("side")
     )
 
 
+def _links_in_cliques(cliques: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each node of a clique, the first node as ``root``, and its ``links`` to the other nodes' documents."""
+    members = cliques.join(nodes.select("node", "copies"), "node")
+    totals = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("documents"))
+    return lookup(members, scratch.save(totals), ["clique"]).selectExpr("node", "root", "documents - copies AS links")
+
+
 def _with_texts(survivors: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = texts.withColumnRenamed("document", "node").join(survivors.select("node").distinct(), "node", "left_semi")
+    wanted = texts.join(survivors.select("node").distinct(), "node", "left_semi")
     return survivors.join(wanted.dropDuplicates(["node"]), "node")
 
 
@@ -165,6 +206,9 @@ def _prune(batches: Iterable[pa.RecordBatch], least: list[int]) -> Iterator[pa.R
         sides = tile["side"].to_numpy()
         bands = tile["bands"].flatten().to_numpy().reshape(-1, BANDS)
         left, right = surviving_pairs(bands, sides, tile["band"][0].as_py(), least)
+        cliques = tile["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+        uncounted = (cliques[left] != cliques[right]) | (cliques[left] < 0)
+        left, right = left[uncounted], right[uncounted]
         if len(left):
             bitmap = np.zeros((len(tile), len(tile)), bool)
             bitmap[left, right] = True

@@ -3,8 +3,9 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm import minhash
+from tallyhouse.llm import jaccard_join, minhash
 from tallyhouse.llm.jaccard_join import keep_first_of_each_class, similarity_classes
+from tallyhouse.llm.minhash import jaccard
 from tallyhouse.llm.plain_sql import SIMILARITY_CLASSES_SQL
 from tallyhouse.llm.queries import near_duplicate_classes
 from tests.llm.support import ODD_DOCUMENTS, prose, sql_rows, words_in
@@ -41,6 +42,34 @@ def test_sliced_groups_chains_and_the_very_threshold_equal_brute_force(documents
     assert rows_of(classes.select("doc_id", "class_id", "n_links")) == by_comparing_all_pairs(texts)
 
 
+def test_overlapping_cliques_with_copies_and_outliers_equal_brute_force(documents):
+    rng = random.Random(5)
+
+    def edited(start, edits):
+        places = rng.sample(range(start, start + 300), edits)
+        return " ".join(f"x{rng.random()}" if place in places else f"w{place}" for place in range(start, start + 300))
+
+    texts = [edited(start, rng.choice([1, 1, 2, 3, 5, 9])) for start in (0, 24, 70) for _ in range(60)]
+    texts += rng.choices(texts, k=30)
+    rng.shuffle(texts)
+    classes = similarity_classes(documents(*enumerate(texts), *enumerate(texts[:9])), slice_nodes=16)
+    assert rows_of(classes.select("doc_id", "class_id", "n_links")) == by_comparing_all_pairs(texts)
+
+
+def test_the_links_of_a_crowd_of_near_copies_are_counted_without_comparing_its_pairs(spark, documents, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(sets, left, right):
+        compared.add(len(left))
+        return jaccard(sets, left, right)
+
+    monkeypatch.setattr(jaccard_join, "jaccard", counting)
+    crowd = [f"{numbered_words(0, 104)} copy{number}" for number in range(3000)]
+    classes = similarity_classes(documents(*enumerate([*crowd, numbered_words(0, 90)])))
+    assert rows_of(classes.groupBy("class_id", "n_links").count()) == [(0, 3000, 3001)]
+    assert compared.value == len(crowd)
+
+
 def test_one_row_of_each_class_of_odd_documents_stays(documents):
     copies = [(90, prose(4)), (91, prose(5, words=60_000) + " end"), (None, "word")]
     docs = documents(*ODD_DOCUMENTS, *copies)
