@@ -3,7 +3,8 @@ Classification" (2014).
 
 A word's embedding is the sum of a few rows of a hashed table, for the word and for its first letters, so that
 unseen inflections resemble seen ones. Filters of several widths slide over the embeddings, each keeps its largest
-response in the text, and a logistic layer weighs those.
+response in the text, and a logistic layer weighs those. That layer also sees the text's length, because the largest of
+many responses is high by chance.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ ship_with_tasks(__name__)
 _STRETCH = 8192
 # The table's first row is always zero. It pads the end of every text.
 _PADDING = 0
+# A text of this many words counts as half as long as any can, so that no amount of padding hides a telling word.
+_HALF_LENGTH = 512
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,12 @@ class HashedTexts(NamedTuple):
     rows: np.ndarray
     bounds: np.ndarray
 
+    @property
+    def lengthiness(self) -> np.ndarray:
+        """Each text's length on a scale from 0 to 1."""
+        lengths = np.diff(self.bounds)
+        return lengths / (lengths + _HALF_LENGTH)
+
     def take(self, texts: np.ndarray) -> HashedTexts:
         lengths = np.diff(self.bounds)[texts]
         return HashedTexts(self.rows[joined_ranges(self.bounds[texts], lengths)], offsets_of(lengths))
@@ -78,11 +88,12 @@ class TextCnn:
         self.filters = (noise * self.used_taps).astype(np.float32)
         self.filter_bias = np.zeros(len(widths), np.float32)
         self.weights = np.zeros(len(widths), np.float32)
+        self.length_weight = np.zeros(1, np.float32)
         self.bias = np.zeros(1, np.float32)
 
     def score(self, texts: HashedTexts) -> np.ndarray:
         """The probability of label 1 for each text."""
-        return self._probabilities(self._features(self._windows(texts, self._peaks(texts))[1]))
+        return self._probabilities(texts, self._features(self._windows(texts, self._peaks(texts))[1]))
 
     def _responses(self, texts: HashedTexts) -> Iterator[tuple[int, np.ndarray]]:
         """Each stretch's first position, and every filter's response to the windows that start in it."""
@@ -118,17 +129,19 @@ class TextCnn:
     def _features(self, windows: np.ndarray) -> np.ndarray:
         return np.maximum((windows * self.filters).sum(axis=(1, 3), dtype=np.float64) + self.filter_bias, 0)
 
-    def _probabilities(self, features: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh(((features * self.weights).sum(axis=1) + self.bias) / 2)
+    def _probabilities(self, texts: HashedTexts, features: np.ndarray) -> np.ndarray:
+        logits = (features * self.weights).sum(axis=1) + self.length_weight * texts.lengthiness + self.bias
+        return 0.5 + 0.5 * np.tanh(logits / 2)
 
     def gradients(self, texts: HashedTexts, labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
         """The gradient of the mean log loss: by parameter name, and for the table as its rows and their values."""
         rows, windows = self._windows(texts, self._peaks(texts))
         features = self._features(windows)
-        errors = (self._probabilities(features) - labels) / len(labels)
+        errors = (self._probabilities(texts, features) - labels) / len(labels)
         by_filter = errors[:, None] * self.weights * (features > 0)
         dense = {
             "bias": errors.sum(keepdims=True),
+            "length_weight": (errors * texts.lengthiness).sum(keepdims=True),
             "weights": errors @ features,
             "filter_bias": by_filter.sum(axis=0),
             "filters": np.einsum("nf,ntfd->tfd", by_filter, windows) * self.used_taps,
@@ -163,17 +176,26 @@ def train(
     # Pooling passes the gradient to one window in thousands, so from a random start the filters would seldom meet the
     # telling words and would memorise rare ones. So each row starts with its counted evidence in one dimension, and
     # each filter by listening to one. Different telling words then raise different filters, and add up.
-    each_row, each_filter = np.arange(shape.table_rows), np.arange(len(model.weights))
-    model.table[each_row, each_row % shape.dimensions] = _evidence(texts, labels, shape.table_rows)
+    each_filter = np.arange(len(model.weights))
     model.filters[:, each_filter, each_filter % shape.dimensions] += model.used_taps[:, :, 0]
     model.weights[:] = 1 / len(model.weights)
 
+    # A text would look surer by its own evidence than any new one can. So a batch comes from one fold, and sees only
+    # the evidence of the others.
+    folds = int(np.clip(min(positives, len(labels) - positives), 2, _FOLDS))
+    fold_of = np.argsort(np.argsort(labels, kind="stable")) % folds
+    holders = _holders(texts, labels, fold_of, shape.table_rows)
+    evidence_without = [_evidence(holders.sum(axis=0) - own, labels.mean(), shape) for own in holders]
+
     share = np.clip(labels.mean(), 0.25, 0.75)
     chances = np.where(labels == 1, share / positives, (1 - share) / (len(labels) - positives))
     moments = {}
     for step in range(1, steps + 1):
-        chosen = random.choice(len(labels), size=batch_texts, p=chances)
+        in_fold, (cells, evidence) = chances * (fold_of == step % folds), evidence_without[step % folds]
+        chosen = random.choice(len(labels), size=batch_texts, p=in_fold / in_fold.sum())
+        model.table[cells] += evidence
         dense, rows, by_row = model.gradients(texts.take(chosen), labels[chosen])
+        model.table[cells] -= evidence
         fade = 1 - (step - 1) / steps
         np.subtract.at(model.table, rows, (fade * table_rate * by_row).astype(np.float32))
         for name, gradient in dense.items():
@@ -181,20 +203,29 @@ def train(
             moments[name] = mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
             getattr(model, name)[...] -= fade * learning_rate * direction
+    cells, evidence = _evidence(holders.sum(axis=0), labels.mean(), shape)
+    model.table[cells] += evidence
     return model
 
 
-def _evidence(texts: HashedTexts, labels: np.ndarray, table_rows: int, errors: float = 2.0) -> np.ndarray:
-    """For each table row, by how much the share of label 1 among the texts that hold it surely exceeds the usual one.
+def _holders(texts: HashedTexts, labels: np.ndarray, fold_of: np.ndarray, table_rows: int) -> np.ndarray:
+    """How many texts hold a table row, by fold, label and row."""
+    holders = np.zeros((fold_of.max() + 1, 2, table_rows), np.int32)
+    for fold, label, start, stop in zip(fold_of, labels, texts.bounds, texts.bounds[1:]):
+        holders[fold, int(label), texts.rows[start:stop].ravel()] += 1
+    holders[:, :, _PADDING] = 0
+    return holders
+
+
+def _evidence(
+    holders: np.ndarray, usual_share: float, shape: Architecture, errors: float = 2.0
+) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """A cell of each table row whose ``holders`` surely have label 1 more often than usual, and by how much.
 
     "Surely" is the lower end of Wilson's interval at so many standard ``errors``, which is low for a rare word.
     """
-    holders = np.zeros((2, table_rows))
-    for label, start, stop in zip(labels, texts.bounds, texts.bounds[1:]):
-        holders[int(label), texts.rows[start:stop].ravel()] += 1
     positive, total = holders[1], np.maximum(holders.sum(axis=0), 1)
     spread = errors * np.sqrt(positive * (total - positive) / total + errors**2 / 4)
     at_least = (positive + errors**2 / 2 - spread) / (total + errors**2)
-    evidence = np.maximum(at_least - labels.mean(), 0) / (1 - labels.mean())
-    evidence[_PADDING] = 0
-    return evidence
+    rows = np.flatnonzero(at_least > usual_share)
+    return (rows, rows % shape.dimensions), ((at_least[rows] - usual_share) / (1 - usual_share)).astype(np.float32)

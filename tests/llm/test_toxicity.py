@@ -27,7 +27,7 @@ def insulting(seed):
 def random_model():
     rng = np.random.default_rng(0)
     model = text_cnn.TextCnn(text_cnn.Architecture(table_rows=512), rng)
-    for name in ("table", "filter_bias", "weights"):
+    for name in ("table", "filter_bias", "weights", "length_weight"):
         setattr(model, name, rng.normal(0, 0.3, getattr(model, name).shape))
     model.table[0], model.filters = 0, model.filters.astype(float)
     return model
@@ -43,7 +43,7 @@ def test_gradients_equal_finite_differences(random_model):
     def loss():
         return -np.log(np.abs(1 - labels - random_model.score(texts))).mean()
 
-    for name in ("table", "filters", "filter_bias", "weights"):
+    for name in ("table", "filters", "filter_bias", "weights", "length_weight"):
         steepest, before = np.abs(gradients[name]).argmax(), loss()
         getattr(random_model, name).flat[steepest] += 1e-7
         assert (loss() - before) / 1e-7 == pytest.approx(gradients[name].flat[steepest], rel=1e-3)
@@ -59,6 +59,14 @@ def test_a_score_depends_on_no_other_text_and_not_on_the_stretches(random_model,
     assert scores(*texts) == pytest.approx(alone, abs=1e-12)
 
 
+@pytest.mark.parametrize("labels", [[0, 1], [0, 0, 0, 0, 0, 0, 1], [1, 1, 1, 0]])
+def test_a_label_with_fewer_texts_than_folds_still_trains(labels):
+    shape = text_cnn.Architecture(table_rows=4096)
+    texts = text_cnn.hash_texts(pa.array([(insulting if bad else prose)(n) for n, bad in enumerate(labels)]), shape)
+    scores = text_cnn.train(texts, np.array(labels), shape, steps=20).score(texts)
+    assert ((0 <= scores) & (scores <= 1)).all()
+
+
 def test_insults_are_found_anywhere_and_odd_documents_are_kept(documents, table):
     known = [(1000 + n, insulting(n) if n % 5 == 0 else prose(n), "en") for n in range(200)]
     labels = [(1000 + n, int(n % 5 == 0)) for n in range(200)] + [(1000, 0), (1001, None), (None, 1), (1002, 7)]
