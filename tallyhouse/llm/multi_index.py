@@ -164,19 +164,12 @@ def cells_for_recall(
     index: MultiIndex, queries: DataFrame, k: int, recall: float = TARGET_RECALL, audit_queries: int = AUDIT_QUERIES
 ) -> int:
     """How many filled cells hold ``recall`` of the true neighbours of at most ``audit_queries`` of the ``queries``."""
-    audited = _sample(queries, audit_queries)
-    true_cells = dict(_brute_force(index, audited, k).groupBy("query_id").agg(F.collect_list("cell")).collect())
-    depths = []
-    for query_id, query in zip(audited["vec_id"].to_pylist(), each_list(audited["embedding"].combine_chunks())):
-        wanted, depth_of = true_cells.get(query_id, []), {}
-        missing = set(wanted)
-        for cell in index.codebooks.cells_by_distance(query):
-            if not missing:
-                break
-            if index.cell_sizes[cell]:
-                depth_of[cell] = len(depth_of) + 1
-                missing.discard(cell)
-        depths += [depth_of[cell] for cell in wanted]
+    spark, audited = queries.sparkSession, _sample(queries, audit_queries)
+    true_cells = _brute_force(index, audited, k).groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
+    walks = true_cells.join(F.broadcast(spark.createDataFrame(audited, queries.schema)), F.expr("query_id = vec_id"))
+    walk = partial(_depths, codebooks=index.codebooks, is_filled=index.cell_sizes > 0)
+    found = walks.repartition(most_shuffle_partitions(spark), "vec_id").mapInArrow(walk, "depth long")
+    depths = found.toArrow()["depth"].to_pylist()
     return int(np.quantile(depths, recall, method="higher")) if depths else 1
 
 
@@ -207,6 +200,20 @@ def _place_entries(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterat
         yield batch.drop_columns("lot").append_column("shard", pa.array(places // layout.shard_rows))
 
 
+def _depths(batches: Iterable[pa.RecordBatch], codebooks: Codebooks, is_filled: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each of a query's ``cells``, how many filled cells its walk visits up to and including that one."""
+    for batch in batches:
+        for query, wanted in zip(each_list(batch["embedding"]), batch["cells"].to_pylist()):
+            missing, depth_of = set(wanted), {}
+            for depth, cell in enumerate((cell for cell in codebooks.cells_by_distance(query) if is_filled[cell]), 1):
+                if cell in missing:
+                    depth_of[cell] = depth
+                    missing.remove(cell)
+                    if not missing:
+                        break
+            yield pa.record_batch({"depth": pa.array([depth_of[cell] for cell in wanted], pa.int64())})
+
+
 def _probe(batches: Iterable[pa.RecordBatch], layout: _Layout, cells: int, k: int) -> Iterator[pa.RecordBatch]:
     """One row for each shard that a query probes, with the cells to read there."""
     bounds, shard_rows = layout.cell_bounds, layout.shard_rows
