@@ -9,6 +9,8 @@
    with the square of a group, yet every clue that an earlier document holds leads to such a document.
 4. Each pair's hashes are aligned by patience diff, and the common blocks, moved ones included, are deleted from the
    later document.
+5. A short line that too many documents hold for it to be chance is boilerplate. It needs no alignment, and is deleted
+   from all its holders but the first.
 
 Texts are shuffled only once, to meet their deletions.
 """
@@ -50,7 +52,8 @@ def remove_repeated_blocks(
 
     Lines end at line feeds and are compared without the white space around them; ``removed_lines`` numbers them from
     0, and ``row`` holds all input columns. An aligned block goes if it has ``min_block_chars`` characters, so short
-    lines that agree by chance stay. A clue is rare if at most ``rare_holders`` sections hold it. Documents are
+    lines that agree by chance stay. A line that more than ``rare_holders`` documents hold goes however short it is,
+    unless it is blank. A clue is rare if at most ``rare_holders`` sections hold it. Documents are
     aligned with the original text of earlier ones, so the first holder of a line always keeps it. Repeats within one
     document are left alone.
 
@@ -96,7 +99,19 @@ def find_repeated_blocks(
         earlier = outlines.select(F.col("section").alias("earlier"), F.col("lines").alias("earlier_lines"))
         both = lookup(pairs, earlier, ["earlier"]).join(outlines.drop("clues"), "section").drop("earlier")
         aligned = both.mapInArrow(partial(_align, min_chars=min_block_chars), f"document {_DOCUMENT}, line int")
-        return materialize(aligned.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
+        removed = aligned.unionByName(_short_boilerplate(outlines, min_block_chars, rare_holders, scratch))
+        return materialize(removed.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
+
+
+def _short_boilerplate(outlines: DataFrame, min_chars: int, rare_holders: int, scratch: Scratch) -> DataFrame:
+    """The ``document`` and ``line`` wherever a short line with many holders stands after its first holder."""
+    lines = outlines.select("section.*", F.posexplode(F.arrays_zip("lines", "chars")).alias("place", "entry"))
+    short = lines.where(F.col("entry.chars").between(1, min_chars - 1)).select(
+        "document", (F.col("first_line") + F.col("place")).alias("line"), F.col("entry.lines").alias("hash")
+    )
+    holders = short.groupBy("hash").agg(F.count_distinct("document").alias("holders"), F.min("document").alias("first"))
+    frequent = scratch.save(holders.where(F.col("holders") > rare_holders))
+    return lookup(short, frequent, ["hash"]).where(F.col("first") < F.col("document")).select("document", "line")
 
 
 def _overlapping_pairs(clues: DataFrame, rare_holders: int, scratch: Scratch) -> DataFrame:
@@ -110,7 +125,7 @@ def _overlapping_pairs(clues: DataFrame, rare_holders: int, scratch: Scratch) ->
 
 
 def _outline(batches: Iterable[pa.RecordBatch], min_chars: int, section_clues: int) -> Iterator[pa.RecordBatch]:
-    """Each section's line hashes, line lengths and clues. A document without a clue has no section."""
+    """Each section's line hashes, line lengths and clues. Every line is in a section, even one without a clue."""
     for batch in sized_batches(batches, _BATCH_BYTES):
         split = pc.split_pattern(batch["text"], "\n")
         counts = pc.list_value_length(split).to_numpy()
@@ -123,12 +138,12 @@ def _outline(batches: Iterable[pa.RecordBatch], min_chars: int, section_clues: i
         runs = (hashes[start:end].data for start, end in zip(starts.tolist(), run_ends[starts].tolist()))
         clues = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(starts))
 
-        # A section takes in the blank lines before its first clue, and the short lines that may follow its last.
-        place_in_document = np.arange(len(starts)) - np.searchsorted(starts, bounds[owner[starts]])
-        heads = np.flatnonzero(place_in_document % section_clues == 0)
-        clue_counts, rows = np.diff(heads, append=len(starts)), owner[starts[heads]]
-        first = np.maximum(np.searchsorted(chars_before, chars_before[starts[heads]]), bounds[rows])
-        stop = np.minimum(run_ends[run_ends[starts[heads + clue_counts - 1]]], bounds[rows + 1])
+        # A section holds the clues that start in it, and reaches far enough into the next one to hold them whole.
+        filled_before = offsets_of(chars > 0)
+        part = (filled_before[:-1] - filled_before[bounds[owner]]) // section_clues
+        first = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(part, prepend=-1))
+        clue_counts, rows = np.diff(np.searchsorted(starts, first), append=len(starts)), owner[first]
+        stop = np.minimum(run_ends[np.append(first[1:], len(chars))], bounds[rows + 1])
         covered = joined_ranges(first, stop - first)
         key = {"document": batch["document"].take(rows), "first_line": pa.array(first - bounds[rows], pa.int32())}
         yield pa.record_batch(

@@ -1,9 +1,17 @@
+from string import ascii_uppercase
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import line_dedup, patience
-from tallyhouse.llm.line_dedup import MIN_BLOCK_CHARS, SECTION_CLUES, find_repeated_blocks, remove_repeated_blocks
+from tallyhouse.llm.line_dedup import (
+    MIN_BLOCK_CHARS,
+    RARE_HOLDERS,
+    SECTION_CLUES,
+    find_repeated_blocks,
+    remove_repeated_blocks,
+)
 from tallyhouse.llm.queries import deduplicated_lines
 from tests.llm.support import ODD_DOCUMENTS, in_order, prose, supplied_rows
 from tests.support import rows_of
@@ -38,6 +46,17 @@ def test_blocks_go_from_the_later_document_and_short_chance_lines_stay(documents
     assert cleaned(documents, *before) == ["AxBCy", "DE", "FxGy", "", "HpqrI", "JK", "LpqM", "NN"]
 
 
+def test_a_short_line_with_many_holders_stays_only_in_the_first(documents):
+    holders = [f"{mark}x " for mark in ascii_uppercase[: RARE_HOLDERS - 2]]
+    expected = ["xx", *(holder.replace("x", "") for holder in holders), "", "Z"]
+    assert cleaned(documents, "xx", *holders, "x", "xZx") == expected
+
+
+def test_only_distinct_documents_count_as_holders_and_blank_lines_are_no_boilerplate(documents):
+    holders = [(number, text_of(f"x{mark}x{mark} ")) for number, mark in enumerate(ascii_uppercase[:RARE_HOLDERS])]
+    assert find_repeated_blocks(documents(*holders, *holders, (99, text_of("Z "))), section_clues=1).isEmpty()
+
+
 def test_moved_and_repeated_blocks_go_too(documents):
     assert cleaned(documents, "ABxCD", "CDEABx", "FAGA") == ["ABxCD", "E", "FG"]
 
