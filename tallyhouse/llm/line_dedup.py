@@ -1,12 +1,11 @@
 """Removing repeated blocks of lines by aligning each document with the earlier ones that it overlaps.
 
 1. Each document is reduced to the hashes of its lines. A line is a clue if it is too long to recur by chance; a
-   shorter one makes a clue together with as many following lines as that takes.
-2. The hashes are cut into slightly overlapping sections of a bounded number of clues. Most documents are one section.
-   A long one that overlaps thousands of others thus sends each only the part that they share a clue in.
-3. A rare clue pairs each section that holds it with the one before and with the first. A frequent clue, such as
-   boilerplate or a line of a much-copied text, pairs each with the first only. So pairs grow with the lines and not
-   with the square of a group, yet every clue that an earlier document holds leads to such a document.
+   shorter one makes a clue with as many following lines as that takes, and another with the lines before it.
+2. The hashes are cut into slightly overlapping sections of a bounded number of non-blank lines. Most documents are one
+   section. A long one that overlaps thousands of others thus sends each only the part that they share a clue in.
+3. A clue pairs each section that holds it with its first holder, so pairs grow with the lines and not with the square
+   of a group. Nothing is lost by that: each line of a common block is part of a clue that lies within the block.
 4. Each pair's hashes are aligned by patience diff, and the common blocks, moved ones included, are deleted from the
    later document.
 5. A short line that too many documents hold for it to be chance is boilerplate. It needs no alignment, and is deleted
@@ -23,7 +22,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +39,8 @@ RARE_HOLDERS = 16
 SECTION_CLUES = 64
 
 _BATCH_BYTES = 4 << 20
+# Odd, so that it has an inverse modulo 2 ** 64.
+_HASH_BASE = 0x9E3779B97F4A7C15
 _DOCUMENT = "struct<id: long, text_hash: long>"
 _SECTION = f"struct<document: {_DOCUMENT}, first_line: int>"
 
@@ -51,11 +51,10 @@ def remove_repeated_blocks(
     """For each row's ``doc_id`` and ``text``: the remaining ``text``, ``n_lines``, ``removed_lines`` and the ``row``.
 
     Lines end at line feeds and are compared without the white space around them; ``removed_lines`` numbers them from
-    0, and ``row`` holds all input columns. An aligned block goes if it has ``min_block_chars`` characters, so short
-    lines that agree by chance stay. A line that more than ``rare_holders`` documents hold goes however short it is,
-    unless it is blank. A clue is rare if at most ``rare_holders`` sections hold it. Documents are
-    aligned with the original text of earlier ones, so the first holder of a line always keeps it. Repeats within one
-    document are left alone.
+    0, and ``row`` holds all input columns. A block that any earlier document has goes if it has ``min_block_chars``
+    characters, so short lines that agree by chance stay. A line that more than ``rare_holders`` documents hold goes
+    however short it is, unless it is blank. Documents are aligned with the original text of earlier ones, so the first
+    holder of a line always keeps it. Repeats within one document are left alone.
 
     Earlier means a smaller id; null ids come last, and different texts with one id are ordered by hash. Every input
     row gives one row. Rows that agree in id and text are one document and get the same result. A null text stays null.
@@ -95,7 +94,7 @@ def find_repeated_blocks(
     with Scratch(docs.sparkSession) as scratch:
         outlines = scratch.save(outlines.dropDuplicates(["section"]))
         clues = outlines.select("section", F.explode(F.array_distinct("clues")).alias("clue"))
-        pairs = scratch.save(_overlapping_pairs(clues, rare_holders, scratch))
+        pairs = scratch.save(_overlapping_pairs(clues, scratch))
         earlier = outlines.select(F.col("section").alias("earlier"), F.col("lines").alias("earlier_lines"))
         both = lookup(pairs, earlier, ["earlier"]).join(outlines.drop("clues"), "section").drop("earlier")
         aligned = both.mapInArrow(partial(_align, min_chars=min_block_chars), f"document {_DOCUMENT}, line int")
@@ -114,14 +113,11 @@ def _short_boilerplate(outlines: DataFrame, min_chars: int, rare_holders: int, s
     return lookup(short, frequent, ["hash"]).where(F.col("first") < F.col("document")).select("document", "line")
 
 
-def _overlapping_pairs(clues: DataFrame, rare_holders: int, scratch: Scratch) -> DataFrame:
-    """Each ``section`` with those of ``earlier`` documents to align it with. The window sees only rare clues."""
-    holders = clues.groupBy("clue").agg(F.count("*").alias("holders"), F.min("section").alias("first"))
-    shared = scratch.save(lookup(clues, scratch.save(holders.where("holders > 1")), ["clue"]))
-    previous = F.lag("section").over(Window.partitionBy("clue").orderBy("section"))
-    with_previous = shared.where(F.col("holders") <= rare_holders).select("section", previous.alias("earlier"))
-    with_first = shared.select("section", F.col("first").alias("earlier"))
-    return with_first.union(with_previous).where("earlier.document < section.document").distinct()
+def _overlapping_pairs(clues: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``section`` with those of ``earlier`` documents to align it with: the first holders of its clues."""
+    holders = clues.groupBy("clue").agg(F.count("*").alias("holders"), F.min("section").alias("earlier"))
+    shared = lookup(clues, scratch.save(holders.where("holders > 1").drop("holders")), ["clue"])
+    return shared.where("earlier.document < section.document").select("section", "earlier").distinct()
 
 
 def _outline(batches: Iterable[pa.RecordBatch], min_chars: int, section_clues: int) -> Iterator[pa.RecordBatch]:
@@ -134,9 +130,10 @@ def _outline(batches: Iterable[pa.RecordBatch], min_chars: int, section_clues: i
 
         owner, bounds, chars_before = np.repeat(np.arange(len(batch)), counts), offsets_of(counts), offsets_of(chars)
         run_ends = np.searchsorted(chars_before, chars_before + min_chars)
-        starts = np.flatnonzero((chars > 0) & (run_ends[:-1] <= bounds[owner + 1]))
-        runs = (hashes[start:end].data for start, end in zip(starts.tolist(), run_ends[starts].tolist()))
-        clues = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(starts))
+        starts, stops = _clue_runs(chars_before, run_ends, min_chars)
+        within_document = stops <= bounds[owner[starts] + 1]
+        starts, stops = starts[within_document], stops[within_document]
+        clues = _hash_runs(hashes, starts, stops)
 
         # A section holds the clues that start in it, and reaches far enough into the next one to hold them whole.
         filled_before = offsets_of(chars > 0)
@@ -156,6 +153,24 @@ def _outline(batches: Iterable[pa.RecordBatch], min_chars: int, section_clues: i
         )
 
 
+def _clue_runs(chars_before: np.ndarray, run_ends: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts, ascending, and the stops of the shortest runs of ``min_chars`` from each line on and up to each."""
+    ends = np.arange(1, len(chars_before))
+    run_starts = np.searchsorted(chars_before, chars_before[ends] - min_chars, side="right") - 1
+    further = (run_starts >= 0) & (run_ends[run_starts] != ends)
+    starts, stops = np.append(ends - 1, run_starts[further]), np.append(run_ends[:-1], ends[further])
+    order = np.argsort(starts, kind="stable")
+    return starts[order], stops[order]
+
+
+def _hash_runs(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each run. Prefix sums keep the work linear where runs span many blank lines."""
+    powers = np.cumprod(np.full(len(hashes), _HASH_BASE, np.uint64))
+    inverses = np.cumprod(np.full(len(hashes), pow(_HASH_BASE, -1, 2**64), np.uint64))
+    sums = np.insert(np.cumsum(hashes * powers), 0, 0)
+    return (sums[stops] - sums[starts]) * inverses[starts]
+
+
 def _align(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     """One row for each line of a pair's later section that lies in a common block of enough characters."""
     for batch in batches:

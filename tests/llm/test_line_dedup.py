@@ -61,9 +61,13 @@ def test_moved_and_repeated_blocks_go_too(documents):
     assert cleaned(documents, "ABxCD", "CDEABx", "FAGA") == ["ABxCD", "E", "FG"]
 
 
-def test_a_rare_clue_also_leads_to_the_previous_holder_and_a_frequent_one_to_the_first(documents):
-    assert cleaned(documents, "A", "BAx", "CAx") == ["A", "Bx", "C"]
-    assert cleaned(documents, "A", "BAx", "CAx", rare_holders=2) == ["A", "Bx", "Cx"]
+@pytest.mark.parametrize("rare_holders", [RARE_HOLDERS, 2])
+def test_a_block_that_ends_in_a_short_line_goes_whole_however_common_its_long_line_is(documents, rare_holders):
+    assert cleaned(documents, "A", "BAx", "CAx", rare_holders=rare_holders) == ["A", "Bx", "C"]
+
+
+def test_a_block_is_found_in_a_holder_that_is_neither_the_first_nor_the_previous(documents):
+    assert cleaned(documents, "A", "B Axy ", "CAz", "D Axy ") == ["A", "B xy ", "Cz", "D"]
 
 
 @pytest.mark.parametrize("section_clues", [1, 3])
