@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -185,11 +186,11 @@ def _align(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.Rec
 
 def _repeated_lines(earlier: np.ndarray, later: np.ndarray, chars: np.ndarray, min_chars: int) -> list[int]:
     """An alignment keeps the order of lines, so it passes over moved and repeated blocks. Those are added after it."""
-    earlier, later, chars = earlier.tolist(), later.tolist(), chars.tolist()
+    earlier, later, chars_before = earlier.tolist(), later.tolist(), [0, *accumulate(chars.tolist())]
 
     def long_enough(blocks: list[range]) -> list[range]:
-        return [block for block in blocks if sum(chars[block.start : block.stop]) >= min_chars]
+        return [block for block in blocks if chars_before[block.stop] - chars_before[block.start] >= min_chars]
 
     aligned = long_enough(common_blocks(earlier, later))
     moved = long_enough(moved_blocks(earlier, later, aligned))
-    return [line for block in aligned + moved for line in block]
+    return sorted(set().union(*aligned, *moved))

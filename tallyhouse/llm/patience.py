@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 from tallyhouse.session import ship_with_tasks
@@ -20,18 +20,16 @@ def common_blocks(left: Sequence[int], right: Sequence[int]) -> list[range]:
 
 
 def moved_blocks(left: Sequence[int], right: Sequence[int], aligned: Sequence[range]) -> list[range]:
-    """The runs of ``right`` outside its ``aligned`` blocks that ``left`` has too, from a line's first place on."""
-    first_place = {line: place for place, line in reversed(list(enumerate(left)))}
-    blocks = []
-    for start, end in zip([0, *(block.stop for block in aligned)], [*(block.start for block in aligned), len(right)]):
-        while start < end:
-            place, stop = first_place.get(right[start], len(left)), start
-            while stop < end and place < len(left) and left[place] == right[stop]:
-                place, stop = place + 1, stop + 1
-            if stop > start:
-                blocks.append(range(start, stop))
-            start = max(stop, start + 1)
-    return blocks
+    """The longest runs of ``right`` that ``left`` has at any place, if they hold a line outside the ``aligned`` blocks.
+
+    They may overlap those blocks and each other.
+    """
+    unaligned = sorted(set(range(len(right))).difference(*aligned))
+    if set(left).isdisjoint(right[place] for place in unaligned):
+        return []
+    stops = {stop - length: stop for stop, length in enumerate(_match_lengths(left, right), 1)}
+    runs = (range(start, stop) for start, stop in stops.items())
+    return [run for run in runs if bisect_left(unaligned, run.start) < bisect_left(unaligned, run.stop)]
 
 
 def align(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
@@ -59,6 +57,45 @@ def align(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def _match_lengths(left: Sequence[int], right: Sequence[int]) -> Iterator[int]:
+    """For each line of ``right``, the length of the longest run that ends there and that ``left`` has too."""
+    moves, links, lengths = _suffix_automaton(left)
+    state = length = 0
+    for line in right:
+        while state and line not in moves[state]:
+            state = links[state]
+            length = lengths[state]
+        if line in moves[state]:
+            state, length = moves[state][line], length + 1
+        yield length
+
+
+def _suffix_automaton(lines: Sequence[int]) -> tuple[list[dict[int, int]], list[int], list[int]]:
+    """Each state's moves, suffix link and longest run. It follows all places of a line at once, in linear time."""
+    moves, links, lengths, last = [{}], [-1], [0], 0
+
+    def add_state(own_moves: dict[int, int], link: int, length: int) -> int:
+        moves.append(own_moves)
+        links.append(link)
+        lengths.append(length)
+        return len(moves) - 1
+
+    for line in lines:
+        state, last = last, add_state({}, 0, lengths[last] + 1)
+        while state >= 0 and line not in moves[state]:
+            moves[state][line] = last
+            state = links[state]
+        if state < 0:
+            continue
+        links[last] = target = moves[state][line]
+        if lengths[target] > lengths[state] + 1:
+            links[last] = links[target] = clone = add_state(dict(moves[target]), links[target], lengths[state] + 1)
+            while state >= 0 and moves[state][line] == target:
+                moves[state][line] = clone
+                state = links[state]
+    return moves, links, lengths
+
+
 def _places(lines: Sequence[int], start: int, end: int) -> dict[int, list[int]]:
     places = defaultdict(list)
     for place in range(start, end):

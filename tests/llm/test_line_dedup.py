@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+from itertools import combinations
 from string import ascii_uppercase
 
 import pytest
@@ -41,6 +44,14 @@ def test_unique_lines_anchor_the_alignment_before_frequent_ones():
     assert patience.common_blocks([1, 0, 0, 0, 7, 8, 2], [3, 7, 8, 0, 0, 0, 4]) == [range(1, 3)]
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.text("abc"), st.text("abc"))
+def test_moved_blocks_are_all_the_common_runs_that_cannot_grow(left, right):
+    common = {(a, b) for a, b in combinations(range(len(right) + 1), 2) if right[a:b] in left}
+    longest = [range(a, b) for a, b in sorted(common) if not {(a - 1, b), (a, b + 1)} & common]
+    assert patience.moved_blocks(left.encode(), right.encode(), []) == longest
+
+
 def test_blocks_go_from_the_later_document_and_short_chance_lines_stay(documents):
     before = ["AxBCy", "DAxBE", "FxGy", "AxBCy", "HpqrI", "JpqrK", "LpqM", "NN"]
     assert cleaned(documents, *before) == ["AxBCy", "DE", "FxGy", "", "HpqrI", "JK", "LpqM", "NN"]
@@ -61,6 +72,27 @@ def test_moved_and_repeated_blocks_go_too(documents):
     assert cleaned(documents, "ABxCD", "CDEABx", "FAGA") == ["ABxCD", "E", "FG"]
 
 
+def test_a_moved_block_goes_although_its_opening_line_stands_elsewhere_too(documents):
+    assert cleaned(documents, "pzABpqr", "pqrAB", "CDEDx", "CDxF") == ["pzABpqr", "", "CDEDx", "F"]
+
+
+@pytest.mark.parametrize("section_clues", [1, 3, SECTION_CLUES])
+def test_random_documents_lose_the_same_lines_as_by_brute_force(documents, section_clues):
+    rng = random.Random(section_clues)
+    alphabets = ["ABpq ", "Ars  ", "tuv", "Cwx", "yz ", "AB12", "ABC3", "45", "D6 ", "789A"]
+    outlines = ["".join(rng.choices(marks + "-", k=rng.randint(1, 20))) for marks in alphabets * RARE_HOLDERS]
+    holders, expected = Counter(mark for outline in outlines for mark in set(outline) - {" "}), set()
+    for number, outline in enumerate(outlines):
+        earlier = "\n".join(outlines[:number])
+        for start, stop in combinations(range(len(outline) + 1), 2):
+            block = outline[start:stop]
+            long_enough = len("".join(text_of(block).split())) >= MIN_BLOCK_CHARS
+            if block in earlier and (long_enough or holders[block] > RARE_HOLDERS):
+                expected.update((number, line) for line in range(start, stop))
+    removals = find_repeated_blocks(documents(*enumerate(map(text_of, outlines))), section_clues=section_clues)
+    assert {(row.document.id, line) for row in removals.collect() for line in row.removed_lines} == expected
+
+
 @pytest.mark.parametrize("rare_holders", [RARE_HOLDERS, 2])
 def test_a_block_that_ends_in_a_short_line_goes_whole_however_common_its_long_line_is(documents, rare_holders):
     assert cleaned(documents, "A", "BAx", "CAx", rare_holders=rare_holders) == ["A", "Bx", "C"]
