@@ -15,7 +15,7 @@ from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.detail import with_progress
 from tallyhouse.plans.publishing import write_report
 from tallyhouse.plans.revisions import APPLIED_REVISIONS, winning_revisions
-from tallyhouse.storage.layout import task_count
+from tallyhouse.storage.layout import by_dense_id, task_count
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -37,7 +37,8 @@ def revise_births(
     """
     name = detail_table(first_year, last_year, namespace).name
     warehouse.recover(name)
-    table, births = warehouse.table(name), warehouse.read(name)
+    by_rows = warehouse.sized_for(name)
+    table, births = warehouse.table(name), by_rows.read(name)
     if table.slice_by != "report_year":
         raise ValueError(f"{name} must be loaded with slice_by_year, or year by year")
     loaded = dict(table.properties["complete_years"])
@@ -52,7 +53,7 @@ def revise_births(
 
         added = _added_births(scratch, changes, added_count, next_id)
         is_removed = F.coalesce(F.col("birth_stamp") > birth_stamp(F.col("report_year"), F.col("wanted")), F.lit(False))
-        in_years = warehouse.read(name, years).join(changes.where(gain < 0), _KEY, "left")
+        in_years = by_rows.read(name, years).join(changes.where(gain < 0), _KEY, "left")
         parts = {"removed": in_years.where(is_removed), "added": added}
         report = union_all(
             rows.select(*_KEY, "birth_stamp", F.lit(status).alias("status"), "birth_id")
@@ -61,11 +62,14 @@ def revise_births(
         report = write_report(warehouse, "revised_births", report)
         if years:
             loaded |= {year: loaded[year] + net_gain for year, net_gain, _ in by_year}
+            first_id = warehouse.read(name, years).agg(F.coalesce(F.min("birth_id"), F.lit(next_id))).first()[0]
+            revised = union_all(table.conform(rows) for rows in (in_years.where(~is_removed), added))
             # The new ids lie above all others, so only the rewritten years could hold one twice.
             warehouse.update(
                 with_progress(table, loaded, next_id + added_count).with_properties(revised=True),
-                union_all([in_years.where(~is_removed), added]),
+                by_dense_id(revised, "birth_id", first_id, next_id + added_count - first_id),
                 slices=years,
+                shuffle=False,
                 check=lambda written: require_unique_ids(written, "birth_id"),
             )
     return report
@@ -75,7 +79,8 @@ def _changed_counts(births: DataFrame, winners: DataFrame) -> DataFrame:
     """The revised keys for which the detail has ``held`` another number of births than is now ``wanted``."""
     wanted = clamp(F.coalesce("name_count", F.lit(0)), 0, MAX_BIRTHS_PER_COUNT).alias("wanted")
     held = births.groupBy(*_KEY).agg(F.count("*").alias("held")).join(winners, _KEY, "left_semi")
-    return winners.select(*_KEY, wanted).join(held, _KEY, "left").fillna({"held": 0}).where("held != wanted")
+    # A join runs in the session of its left side, and that of the births is sized for them.
+    return held.join(winners.select(*_KEY, wanted), _KEY, "right").fillna({"held": 0}).where("held != wanted")
 
 
 def _added_births(scratch: Scratch, changes: DataFrame, count: int, first_id: int) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import divide_whole
-from tallyhouse.session import estimated_bytes, session_with
+from tallyhouse.session import estimated_bytes, most_shuffle_partitions, session_with
 
-MAX_ROWS_PER_TASK = 16_000_000
+# A task sorts its rows in memory, where even a narrow row takes over 100 bytes.
+MAX_ROWS_PER_TASK = 2_000_000
 MIN_ROWS_PER_TASK = 50_000
 
 
@@ -37,13 +38,26 @@ def by_key_range(rows: DataFrame, order: Sequence[str], sliced: bool = False) ->
 
 
 def session_splitting_by_rows(stored: DataFrame, row_count: int) -> SparkSession:
-    """A session in which a scan of the ``stored`` table has as many tasks as its rows call for.
+    """A session in which scans and shuffles of the ``stored`` table have as many tasks as its rows call for.
 
-    Spark splits files by their bytes, and sorted narrow rows take little more than one each.
+    Spark sizes both by compressed bytes, and sorted narrow rows take little more than one each.
     """
-    split_bytes = max(1, estimated_bytes(stored) // task_count(stored.sparkSession, row_count))
-    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0}
-    return session_with(stored.sparkSession, settings)
+    spark = stored.sparkSession
+    tasks = task_count(spark, row_count)
+    split_bytes = max(1, estimated_bytes(stored) // tasks)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.shuffle.partitions": max(tasks, most_shuffle_partitions(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    return session_with(spark, settings)
+
+
+def session_sized_for(stored: DataFrame) -> SparkSession:
+    """The session in which to read a ``stored`` table again, so that no task gets too many of its rows."""
+    row_count = stored.count()
+    return session_splitting_by_rows(stored, row_count) if row_count > MAX_ROWS_PER_TASK else stored.sparkSession
 
 
 def by_dense_id(rows: DataFrame, id_column: str, first_id: int, row_count: int) -> DataFrame:

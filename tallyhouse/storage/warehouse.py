@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import arrow_table, inline_table, run_together
 from tallyhouse.storage.filesystem import Folder
-from tallyhouse.storage.layout import by_key_range
+from tallyhouse.storage.layout import by_key_range, session_sized_for
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 
@@ -100,6 +100,10 @@ class Warehouse:
         rows = self._scan(table, _data_folder(name))
         return table.combine(rows if slices is None else rows.where(rows[table.slice_by].isin(list(slices))))
 
+    def sized_for(self, name: str) -> Warehouse:
+        """This warehouse in a session that gives work on one table as many tasks as its rows call for."""
+        return type(self)(session_sized_for(self._scan(self.table(name), _data_folder(name))), self.folder.path)
+
     def create_views(self) -> None:
         """Offer every table to ``spark.sql`` as a session view, with ``_`` for the ``/`` after a namespace."""
         for name in self.names():
@@ -127,12 +131,18 @@ class Warehouse:
         self.write(table, inline_table(self.spark, [], table.schema), shuffle=False)
 
     def update(
-        self, table: Table, rows: DataFrame, *, slices: Collection[int] | None = None, check: Check | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        slices: Collection[int] | None = None,
+        shuffle: bool = True,
+        check: Check | None = None,
     ) -> None:
         """Replace an existing table, or its given ``slices``, by ``rows``, which may have been computed from it."""
         self._require_same_slices(table, sliced=slices is not None)
         with self.drafting() as draft:
-            self.install(draft(table, rows, check=check), slices)
+            self.install(draft(table, rows, shuffle=shuffle, check=check), slices)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are, creating the table if need be. Not safe to repeat; ``replace_slices`` is."""
