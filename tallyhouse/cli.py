@@ -70,7 +70,8 @@ def expand(spark: SparkSession, args: Namespace) -> None:
 def partition(spark: SparkSession, args: Namespace) -> None:
     """Copy the expanded births into yearly timestamp ranges."""
     warehouse = Warehouse(spark, args.warehouse)
-    detail.partition_births(warehouse, warehouse.read(model.detail_table(*args.detail_years).name))
+    name = model.detail_table(*args.detail_years).name
+    detail.partition_births(warehouse, warehouse.sized_for(name).read(name))
 
 
 def run_all(spark: SparkSession, args: Namespace) -> None:

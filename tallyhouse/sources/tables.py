@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import BIRTHS, LOAD_LOG, NAME_IDS, STATE_FACTS, STATES, YEAR_FACTS
+from tallyhouse.storage.layout import session_sized_for
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import TableNotReady, Warehouse
 
@@ -60,5 +61,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(data_dir, name)).select(*table.columns)
 
 
+def read_table_by_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but in a session that gives work on the table as many tasks as its rows call for."""
+    return read_table(session_sized_for(read_table(spark, data_dir, name)), data_dir, name)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]

@@ -55,4 +55,4 @@ def _require_apart(warehouse: Warehouse, snapshot_dir: str) -> None:
 
 
 def _contents(warehouse: Warehouse, names: list[str]) -> Contents:
-    return [(warehouse.table(name), warehouse.read(name)) for name in names]
+    return [(warehouse.table(name), warehouse.sized_for(name).read(name)) for name in names]

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.model import NAME_IDS, detail_table
+from tallyhouse.model import NAME_IDS, STATE_FACTS, detail_table
 from tallyhouse.plans import detail
 from tallyhouse.plans.detail_revisions import revise_births
 from tallyhouse.storage import layout
+from tallyhouse.storage.snapshots import restore_snapshot, write_snapshot
 
 DETAIL = detail_table(1966, 1967)
 
@@ -52,3 +53,11 @@ def test_births_are_counted_and_revised_in_bounded_tasks(warehouse, table, facts
     files = values_per_file(warehouse, DETAIL.name, "birth_id")
     assert max(map(len, files)) == 100
     assert [birth_id for file in files for birth_id in file] == list(range(2, 1501))
+
+
+def test_a_snapshot_is_restored_in_bounded_tasks(spark, warehouse, facts, small_tasks, tmp_path):
+    write_snapshot(spark, [(STATE_FACTS, facts)], str(tmp_path / "saved"))
+    restore_snapshot(str(tmp_path / "saved"), warehouse)
+    files = values_per_file(warehouse, STATE_FACTS.name, "first_name_id")
+    assert max(map(len, files)) <= 150
+    assert [name_id for file in files for name_id in file] == list(range(1200))
