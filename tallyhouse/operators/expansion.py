@@ -110,15 +110,12 @@ def rank_counts(scratch: Scratch, counts: DataFrame, period: str, count: str, ti
         count: The column with the number of rows to make.
         tie_order: Columns that tell the counts of one period apart.
     """
-
-    def measure() -> tuple[DataFrame, list[PeriodSize]]:
-        sizes = sorted(PeriodSize(*size) for size in counts.groupBy(period).agg(F.count("*"), F.sum(count)).collect())
-        return scratch.save(_bands(counts, period, count, sizes)), sizes
-
-    ranked, (bands, sizes) = run_together(
+    sizes = sorted(PeriodSize(*size) for size in counts.groupBy(period).agg(F.count("*"), F.sum(count)).collect())
+    tasks = task_count(counts.sparkSession, sum(size.counts for size in sizes))
+    ranked, bands = run_together(
         counts.sparkSession,
-        lambda: number_rows(counts, [period, F.desc(count), *tie_order], "_rank", scratch=scratch),
-        measure,
+        lambda: number_rows(counts, [period, F.desc(count), *tie_order], "_rank", scratch=scratch, tasks=tasks),
+        lambda: scratch.save(_bands(counts, period, count, sizes)),
     )
     return RankedCounts(ranked, bands, period, count, sizes)
 

@@ -21,13 +21,20 @@ from tallyhouse.storage.scratch import Scratch, materialize
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, scratch: Scratch | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    scratch: Scratch | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add a 64-bit number that runs from ``start`` without gaps, in an ``order`` that tells all rows apart.
 
     The result is cheap to read again. It lives in ``scratch``, or without one in a folder that is left in place.
+    The rows are sorted in ``tasks`` pieces, or without that in as many as the session gives any shuffle.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    in_order = ranges.sortWithinPartitions(*order)
     tagged = in_order.withColumns({"_piece": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
     saved = (scratch or Scratch(rows.sparkSession)).save(tagged)
 

@@ -87,4 +87,4 @@ def _added_births(scratch: Scratch, changes: DataFrame, count: int, first_id: in
     tasks = task_count(changes.sparkSession, count)
     numbers = expand_range(changes, F.col("held") + 1, F.col("wanted"), "number", tasks)
     stamped = numbers.select(*_KEY, birth_stamp(F.col("report_year"), F.col("number")).alias("birth_stamp"))
-    return number_rows(stamped, ["report_year", "birth_stamp", *_KEY[1:]], "birth_id", first_id, scratch)
+    return number_rows(stamped, ["report_year", "birth_stamp", *_KEY[1:]], "birth_id", first_id, scratch, tasks)

@@ -61,3 +61,11 @@ def test_a_snapshot_is_restored_in_bounded_tasks(spark, warehouse, facts, small_
     files = values_per_file(warehouse, STATE_FACTS.name, "first_name_id")
     assert max(map(len, files)) <= 150
     assert [name_id for file in files for name_id in file] == list(range(1200))
+
+
+def test_counts_are_ranked_and_expanded_in_bounded_tasks(scratch, facts, small_tasks):
+    expansion = detail.expand_births(scratch, facts)
+    pieces = expansion.counts.ranked.groupBy(F.input_file_name()).count()
+    assert max(piece["count"] for piece in pieces.collect()) <= 150
+    assert rows_per_task(expansion.births) == [100] * 12
+    assert dict(expansion.births.select("first_name_id", "birth_id").collect()) == {n: n + 1 for n in range(1200)}
