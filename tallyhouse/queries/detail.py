@@ -20,8 +20,9 @@ from tallyhouse.model import (
 )
 from tallyhouse.plans import detail, detail_revisions, detail_slices, end_to_end, summaries
 from tallyhouse.plans.intake import expected_files
+from tallyhouse.plans.publishing import write_report
 from tallyhouse.queries.workspace import new_warehouse, source_files, warehouse_with
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, read_table_by_rows
 from tallyhouse.storage.ranges import read_ranges
 from tallyhouse.storage.scratch import Scratch, new_folder
 from tallyhouse.storage.snapshots import write_snapshot
@@ -80,11 +81,13 @@ def slide_partition_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_expand_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore a saved star schema, expand it and partition the births; return what each range holds."""
-    star = [(table, read_table(spark, data_dir, table.name)) for table in (STATES, NAME_IDS, YEAR_FACTS, STATE_FACTS)]
+    tables = (STATES, NAME_IDS, YEAR_FACTS, STATE_FACTS)
+    star = [(table, read_table_by_rows(spark, data_dir, table.name)) for table in tables]
     with Scratch(spark) as snapshot:
         write_snapshot(spark, star, snapshot.path)
         warehouse = end_to_end.restore_expand_partition(spark, snapshot.path, new_folder(spark, "warehouse"))
-    return summaries.births_per_range(warehouse, STAMPED_BIRTHS.name)
+    per_range = summaries.births_per_range(warehouse.sized_for(STAMPED_BIRTHS.name), STAMPED_BIRTHS.name)
+    return write_report(warehouse, "births_per_range", per_range)
 
 
 def files_to_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

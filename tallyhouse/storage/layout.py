@@ -47,7 +47,8 @@ def session_splitting_by_rows(stored: DataFrame, row_count: int) -> SparkSession
     split_bytes = max(1, estimated_bytes(stored) // tasks)
     settings = {
         "spark.sql.files.maxPartitionBytes": split_bytes,
-        "spark.sql.files.openCostInBytes": 0,
+        # The files of one huge count are tiny but full of rows, so no two files may share a task.
+        "spark.sql.files.openCostInBytes": split_bytes,
         "spark.sql.shuffle.partitions": max(tasks, most_shuffle_partitions(spark)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     }

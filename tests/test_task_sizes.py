@@ -12,6 +12,7 @@ from tallyhouse.plans import detail
 from tallyhouse.plans.detail_revisions import revise_births
 from tallyhouse.storage import layout
 from tallyhouse.storage.snapshots import restore_snapshot, write_snapshot
+from tallyhouse.storage.warehouse import Warehouse
 
 DETAIL = detail_table(1966, 1967)
 
@@ -69,3 +70,11 @@ def test_counts_are_ranked_and_expanded_in_bounded_tasks(scratch, facts, small_t
     assert max(piece["count"] for piece in pieces.collect()) <= 150
     assert rows_per_task(expansion.births) == [100] * 12
     assert dict(expansion.births.select("first_name_id", "birth_id").collect()) == {n: n + 1 for n in range(1200)}
+
+
+def test_files_that_compress_far_better_than_the_rest_do_not_share_a_task(spark, warehouse, small_tasks):
+    spelling = "if(id < 600, sha2(string(id), 512), '') first_name"
+    names = spark.range(0, 1200, numPartitions=12).selectExpr("id first_name_id", spelling)
+    warehouse.write(NAME_IDS, names, shuffle=False)
+    session = layout.session_splitting_by_rows(warehouse.read(NAME_IDS.name), 1200)
+    assert rows_per_task(Warehouse(session, warehouse.folder.path).read(NAME_IDS.name)) == [100] * 12
