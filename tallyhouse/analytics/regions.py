@@ -10,6 +10,7 @@ from tallyhouse.functions.numbers import clamp, divide_whole, fraction_digits
 from tallyhouse.functions.stamps import decade
 from tallyhouse.operators.gram import dot_products
 from tallyhouse.operators.ranking import count_histogram, top_per_group
+from tallyhouse.storage.layout import by_group
 
 
 def top_names_by_state_decade(state_facts: DataFrame, names: DataFrame, states: DataFrame, limit: int = 5) -> DataFrame:
@@ -107,8 +108,7 @@ def name_spread(state_facts: DataFrame) -> DataFrame:
     year = F.col("report_year")
     # The fact's key bounds a name to years x states x genders rows, and this one shuffle serves every step below.
     by_state = (
-        reported(state_facts)
-        .repartition("first_name_id")
+        by_group(reported(state_facts), ["first_name_id"])
         .groupBy("first_name_id", "state_code", year)
         .agg(F.sum("name_count").alias("births"))
         .withColumn("arrives", year == F.min(year).over(Window.partitionBy("first_name_id", "state_code")))

@@ -1,4 +1,4 @@
-"""Ways to spread rows over files before a write. Each task then sorts what it got."""
+"""Ways to spread rows over tasks before a write or a grouping, so that none gets more than it can hold."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from tallyhouse.session import estimated_bytes, most_shuffle_partitions, session
 MAX_ROWS_PER_TASK = 2_000_000
 MIN_ROWS_PER_TASK = 50_000
 
+# Aggregates and windows that share a shuffle each hold the task's rows, all at the same time.
+COPIES_WHILE_GROUPING = 4
+
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """How many tasks should produce ``rows`` narrow rows: enough to use the cores and to bound each task."""
@@ -22,6 +25,17 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(1, to_use_cores, ceil(rows / MAX_ROWS_PER_TASK))
 
 
+def grouping_task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks should take ``rows`` narrow rows through a chain of aggregates and windows."""
+    return task_count(spark, rows * COPIES_WHILE_GROUPING)
+
+
+def by_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Give each task whole groups, in as many tasks as the rows call for. The rows are counted first."""
+    tasks = grouping_task_count(rows.sparkSession, rows.count())
+    return rows.repartition(tasks, *group) if tasks > 1 else rows.repartition(*group)
+
+
 def by_key_range(rows: DataFrame, order: Sequence[str], sliced: bool = False) -> DataFrame:
     """Give each task one range of keys, so that no file's keys overlap another's.
 

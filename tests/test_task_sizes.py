@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.regions import name_spread
 from tallyhouse.model import NAME_IDS, STATE_FACTS, detail_table
 from tallyhouse.plans import detail
 from tallyhouse.plans.detail_revisions import revise_births
@@ -78,3 +79,8 @@ def test_files_that_compress_far_better_than_the_rest_do_not_share_a_task(spark,
     warehouse.write(NAME_IDS, names, shuffle=False)
     session = layout.session_splitting_by_rows(warehouse.read(NAME_IDS.name), 1200)
     assert rows_per_task(Warehouse(session, warehouse.folder.path).read(NAME_IDS.name)) == [100] * 12
+
+
+def test_the_spread_of_names_is_traced_in_bounded_tasks(facts, small_tasks):
+    names_per_task = rows_per_task(name_spread(facts))
+    assert max(names_per_task) <= 50 and sum(names_per_task) == 1200
