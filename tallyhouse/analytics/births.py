@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import id_bits, id_block
 from tallyhouse.functions.stamps import seconds_between
 from tallyhouse.operators.ordering import number_rows, sequence_rows
+from tallyhouse.storage.layout import by_group
 
 
 def stamped(births: DataFrame) -> DataFrame:
@@ -18,11 +19,16 @@ def stamped(births: DataFrame) -> DataFrame:
 def monthly_births(births: DataFrame, names: DataFrame, states: DataFrame) -> DataFrame:
     """Births, female births, distinct names and the most given name of each state and month, with their labels."""
     group = ["state_code", "birth_year", "birth_month"]
-    by_name = (
+    dated = (
         stamped(births)
         .withColumns({"birth_year": F.year("birth_stamp"), "birth_month": F.month("birth_stamp")})
+        .select(*group, "first_name_id", (F.col("gender") == "F").alias("is_female"))
+    )
+    # Few births share a state, month and name, so counting before the shuffle would hold a whole input split in memory.
+    by_name = (
+        by_group(dated, [*group, "first_name_id"])
         .groupBy(*group, "first_name_id")
-        .agg(F.count("*").alias("bearers"), F.count_if(F.col("gender") == "F").alias("female_births"))
+        .agg(F.count("*").alias("bearers"), F.count_if("is_female").alias("female_births"))
     )
     months = by_name.groupBy(*group).agg(
         F.sum("bearers").alias("births"),

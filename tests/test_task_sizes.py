@@ -1,5 +1,6 @@
 """The rows that one task sorts or groups stay bounded as the tables grow."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.births import monthly_births
 from tallyhouse.analytics.regions import name_spread
 from tallyhouse.model import NAME_IDS, STATE_FACTS, detail_table
 from tallyhouse.plans import detail
@@ -14,6 +16,7 @@ from tallyhouse.plans.detail_revisions import revise_births
 from tallyhouse.storage import layout
 from tallyhouse.storage.snapshots import restore_snapshot, write_snapshot
 from tallyhouse.storage.warehouse import Warehouse
+from tests.support import executed_plan, rows_of
 
 DETAIL = detail_table(1966, 1967)
 
@@ -84,3 +87,11 @@ def test_files_that_compress_far_better_than_the_rest_do_not_share_a_task(spark,
 def test_the_spread_of_names_is_traced_in_bounded_tasks(facts, small_tasks):
     names_per_task = rows_per_task(name_spread(facts))
     assert max(names_per_task) <= 50 and sum(names_per_task) == 1200
+
+
+def test_monthly_births_are_spread_over_bounded_tasks_before_they_are_counted(scratch, table, facts, small_tasks):
+    births = scratch.save(facts.withColumn("birth_stamp", F.expr("TIMESTAMP_NTZ '1966-03-01 00:00:00'")))
+    report = monthly_births(births, table("stored_names", (0, "Ann")), table("state_list", ("AK", "Alaska")))
+    shuffle = re.search(r"Exchange hashpartitioning\(.*first_name_id#\w+, (\d+)\).*\n(.*)", executed_plan(report))
+    assert int(shuffle[1]) >= 12 and "Aggregate" not in shuffle[2]
+    assert rows_of(report) == [("AK", 1966, 3, "Alaska", 1200, 1200, 1200, 0, "Ann")]
