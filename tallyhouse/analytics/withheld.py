@@ -13,7 +13,7 @@ from tallyhouse.model import YEAR_FACTS
 from tallyhouse.operators.sets import union_all
 from tallyhouse.session import run_together
 from tallyhouse.sources.states import state_codes
-from tallyhouse.storage.layout import task_count
+from tallyhouse.storage.layout import grouping_task_count, task_count
 from tallyhouse.storage.scratch import cached, materialize
 
 LARGEST_WITHHELD_COUNT = 4
@@ -59,7 +59,7 @@ def rake_state_counts(year_facts: DataFrame, state_facts: DataFrame, sweeps: int
         raise ValueError("raking needs at least one sweep")
     name, state = ["first_name_id", "report_year"], ["report_year", "state_code"]
     # Adaptive execution does not size the partitions of cached rows.
-    tasks = task_count(state_facts.sparkSession, state_facts.count())
+    tasks = grouping_task_count(state_facts.sparkSession, state_facts.count() + year_facts.count())
     national, by_state = (reported(facts).repartition(tasks, *name) for facts in (year_facts, state_facts))
     cells = (
         by_state.groupBy(*name, "state_code")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.births import monthly_births
 from tallyhouse.analytics.regions import name_spread
+from tallyhouse.analytics.withheld import rake_state_counts
 from tallyhouse.model import NAME_IDS, STATE_FACTS, detail_table
 from tallyhouse.plans import detail
 from tallyhouse.plans.detail_revisions import revise_births
@@ -95,3 +96,11 @@ def test_monthly_births_are_spread_over_bounded_tasks_before_they_are_counted(sc
     shuffle = re.search(r"Exchange hashpartitioning\(.*first_name_id#\w+, (\d+)\).*\n(.*)", executed_plan(report))
     assert int(shuffle[1]) >= 12 and "Aggregate" not in shuffle[2]
     assert rows_of(report) == [("AK", 1966, 3, "Alaska", 1200, 1200, 1200, 0, "Ann")]
+
+
+def test_counts_are_raked_in_tasks_that_are_sized_for_both_facts(scratch, facts, small_tasks):
+    few = scratch.save(facts.where("first_name_id < 300"))
+    fitted = rake_state_counts(few.drop("state_code").withColumn("name_count", F.lit(2)), few, sweeps=2)
+    cells_per_task = fitted.groupBy(F.spark_partition_id()).agg(F.collect_list("fitted_count")).collect()
+    assert max(len(cells) for _, cells in cells_per_task) <= 30
+    assert [cell for _, cells in cells_per_task for cell in cells] == [2.0] * 300
