@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.publishing import write_report
 from tallyhouse.plans.summaries import births_per_group, ids_per_group
 from tallyhouse.queries.workspace import new_warehouse
 from tallyhouse.sources.tables import TABLES, read_tables, table_path
@@ -39,9 +40,10 @@ def stream_expand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand state counts into births as they arrive; return the births per year, state and gender."""
     warehouse = new_warehouse(spark)
     follow_state_counts(warehouse, _replay(spark, data_dir, "stored_state_facts")).awaitTermination()
-    births, group = warehouse.read(LIVE_BIRTHS.name), ["birth_year", "state_code", "gender"]
+    births, group = warehouse.sized_for(LIVE_BIRTHS.name).read(LIVE_BIRTHS.name), ["birth_year", "state_code", "gender"]
     totals = births_per_group(births, group).join(ids_per_group(births, group), group)
-    return totals.select(*group, "births", "distinct_ids", "distinct_names", "last_stamp")
+    totals = totals.select(*group, "births", "distinct_ids", "distinct_names", "last_stamp")
+    return write_report(warehouse, "live_births", totals)
 
 
 def stream_daily_births(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +15,11 @@ from tallyhouse.analytics.withheld import rake_state_counts
 from tallyhouse.model import NAME_IDS, STATE_FACTS, detail_table
 from tallyhouse.plans import detail
 from tallyhouse.plans.detail_revisions import revise_births
+from tallyhouse.queries import streams
 from tallyhouse.storage import layout
 from tallyhouse.storage.snapshots import restore_snapshot, write_snapshot
 from tallyhouse.storage.warehouse import Warehouse
-from tests.support import executed_plan, rows_of
+from tests.support import executed_plan, rows_of, write_data_folder
 
 DETAIL = detail_table(1966, 1967)
 
@@ -104,3 +106,11 @@ def test_counts_are_raked_in_tasks_that_are_sized_for_both_facts(scratch, facts,
     cells_per_task = fitted.groupBy(F.spark_partition_id()).agg(F.collect_list("fitted_count")).collect()
     assert max(len(cells) for _, cells in cells_per_task) <= 30
     assert [cell for _, cells in cells_per_task for cell in cells] == [2.0] * 300
+
+
+def test_streamed_births_are_summarized_in_bounded_tasks(spark, small_tasks, tmp_path):
+    folder = write_data_folder(tmp_path, {"stored_state_facts": [(1966, "AK", n, "F", 400) for n in range(3)]})
+    with mock.patch.object(streams, "births_per_group", wraps=streams.births_per_group) as summarize:
+        totals = streams.stream_expand_counts(spark, folder)
+    assert rows_per_task(summarize.call_args.args[0]) == [100] * 12
+    assert rows_of(totals) == [(1966, "AK", "F", 1200, 1200, 3, datetime(1966, 1, 2, 10))]
