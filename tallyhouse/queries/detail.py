@@ -95,8 +95,9 @@ def files_to_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     states = read_table(spark, data_dir, "state_list")
     with source_files(spark, data_dir, expected_files(states)) as source_dir:
         warehouse = end_to_end.files_to_partitions(spark, source_dir, new_folder(spark, "warehouse"), states=states)
-    births = read_ranges(warehouse, STAMPED_BIRTHS.name)
-    return summaries.births_per_group(births, ["partition_id", "state_code", "gender"])
+    births = read_ranges(warehouse.sized_for(STAMPED_BIRTHS.name), STAMPED_BIRTHS.name)
+    per_group = summaries.births_per_group(births, ["partition_id", "state_code", "gender"])
+    return write_report(warehouse, "births_per_group", per_group)
 
 
 def collapse_detail(spark: SparkSession, data_dir: str) -> DataFrame:

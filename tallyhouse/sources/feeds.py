@@ -66,15 +66,18 @@ class Feed:
 
         Neither choice depends on the order of the rows.
         """
+        # The smallest text is found by sorting, which is fast only where the first key tells most rows apart.
+        name_first = dict.fromkeys(["name_key", *self.key])
         return (
             judged.where(F.col("reason").isNull())
             .withColumn("name_key", name_key("first_name"))
-            .groupBy(*self.key)
+            .groupBy(*name_first)
             .agg(
                 F.min(F.rtrim("first_name")).alias("first_name"),
                 F.max("name_count").alias("name_count"),
                 F.count("*").alias("copies"),
             )
+            .select(*self.key, "first_name", "name_count", "copies")
         )
 
     def _with_year(self, parsed: DataFrame) -> DataFrame:

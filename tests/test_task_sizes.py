@@ -16,6 +16,7 @@ from tallyhouse.model import NAME_IDS, STATE_FACTS, detail_table
 from tallyhouse.plans import detail
 from tallyhouse.plans.detail_revisions import revise_births
 from tallyhouse.queries import streams
+from tallyhouse.sources.feeds import STATE
 from tallyhouse.storage import layout
 from tallyhouse.storage.snapshots import restore_snapshot, write_snapshot
 from tallyhouse.storage.warehouse import Warehouse
@@ -114,3 +115,10 @@ def test_streamed_births_are_summarized_in_bounded_tasks(spark, small_tasks, tmp
         totals = streams.stream_expand_counts(spark, folder)
     assert rows_per_task(summarize.call_args.args[0]) == [100] * 12
     assert rows_of(totals) == [(1966, "AK", "F", 1200, 1200, 3, datetime(1966, 1, 2, 10))]
+
+
+def test_staged_counts_are_sorted_by_their_most_varied_key_first(table):
+    rows = table("state_counts", ("AK", "F", 1966, "ann", 7), ("AK", "F", 1966, "Ann ", 5))
+    counts = STATE.counts(STATE.judge_rows(rows))
+    assert set(re.findall(r"Sort \[(\w+)#", executed_plan(counts))) == {"name_key"}
+    assert rows_of(counts) == [("AK", 1966, "ann", "F", "Ann", 7, 2)]
