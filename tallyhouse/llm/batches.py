@@ -36,6 +36,12 @@ def sized_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its Python workers, and each would keep its peak when idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class Words(NamedTuple):
     """The words of several texts, end to end, as positions in their ``vocabulary``, and how many each text has."""
 

@@ -10,13 +10,17 @@ Shuffling a row for every word would move many times the corpus, and send every
    first time that it sees it, and answers each parcel with the ids.
 3. The answers are joined to their block, which lays the ids out by position. Blocks are stored bucketed, so this
    join does not move them.
+
+Large blocks repeat few chunks, but cutting a text and laying out its ids take many times its size in memory. Both are
+therefore done for one small part of a block at a time, and only the distinct chunks are common to the whole block.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import as_lists, each_list, hash_strings, offsets_of, sized_batches
+from tallyhouse.llm.batches import as_lists, each_list, hash_strings, offsets_of, release_memory, sized_batches
 from tallyhouse.llm.columns import texts_of
 from tallyhouse.llm.vocabularies import read_vocabulary
 from tallyhouse.session import most_shuffle_partitions, ship_with_tasks
@@ -40,12 +44,26 @@ BLOCK_BYTES = 16 << 20
 # A shard that outgrows this starts afresh. That costs repeated work and changes no id; more shards avoid it.
 SHARD_BYTES = 256 << 20
 _ENTRY_BYTES = 200
+_PART_BYTES = 512 << 10
 _DECODED_ROWS = 256
 _SPARE_WORD = "a"
 
 _BLOCK_SCHEMA = (
-    "doc_ids array<long>, chunk_counts array<long>, positions binary, parcels array<struct<shard: int, chunks: binary>>"
+    "parts array<struct<doc_ids: array<long>, chunk_counts: binary, positions: binary>>, "
+    "parcels array<struct<shard: int, chunks: binary>>"
 )
+_PARTS = pa.list_(pa.struct({"doc_ids": pa.list_(pa.int64()), "chunk_counts": pa.binary(), "positions": pa.binary()}))
+_PARCELS = pa.list_(pa.struct({"shard": pa.int32(), "chunks": pa.binary()}))
+
+
+class _Part(NamedTuple):
+    """Some documents, their ``distinct`` chunks, and, packed, how many chunks each has and which one stands where."""
+
+    doc_ids: list[int | None]
+    distinct: pa.Array
+    shard_of: np.ndarray
+    chunk_counts: bytes
+    positions: bytes
 
 
 def encode(
@@ -86,6 +104,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
                 present = (ids[~np.isnan(ids)].astype(np.int32) for ids in each_list(rows["ids"]))
                 texts = [processor.decode(ids.tolist()) if len(ids) else "" for ids in present]
                 yield rows.append_column("text", pa.array(texts, pa.string()))
+            release_memory()
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return rows.mapInArrow(decode_batches, "doc_id long, ids array<int>, text string")
@@ -105,27 +124,57 @@ def _load(content: bytes) -> sentencepiece.SentencePieceProcessor:
 def _index_blocks(
     batches: Iterable[pa.RecordBatch], model: Broadcast, shards: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block. Its distinct chunks are numbered in the order of its parcels."""
-    processor = _load(model.value)
-    for block in sized_batches(batches, block_bytes):
-        marked = (processor.normalize(text.as_py()) for text in block["text"])
-        chunks, counts = _cut([text.replace(MARKER, " ").encode() for text in marked])
-        distinct = pa.table({"shard": hash_strings(chunks.dictionary) % shards, "chunk": chunks.dictionary})
-        order = pc.sort_indices(distinct, [("shard", "ascending"), ("chunk", "ascending")]).to_numpy()
-        distinct = distinct.take(order)
-        parcels = [
-            {"shard": int(shard), "chunks": _pack_chunks(distinct["chunk"].slice(start, size).to_numpy())}
-            for shard, start, size in zip(*np.unique(distinct["shard"], return_index=True, return_counts=True))
-        ]
-        parcel_type = pa.struct([("shard", pa.int32()), ("chunks", pa.binary())])
-        yield pa.record_batch(
-            {
-                "doc_ids": as_lists(block["doc_id"], [len(block)]),
-                "chunk_counts": as_lists(counts, [len(block)]),
-                "positions": [_pack_integers(np.argsort(order).astype(np.int32)[chunks.indices.to_numpy()])],
-                "parcels": pa.array([parcels], pa.list_(parcel_type)),
-            }
-        )
+    """One row per block. A part's text is let go as soon as it is cut."""
+    processor, part_bytes = _load(model.value), min(block_bytes, _PART_BYTES)
+    parts, room = [], block_bytes
+    for batch in sized_batches(batches, part_bytes):
+        parts.append(_index_part(batch, processor, shards))
+        room -= max(batch.nbytes, part_bytes)
+        if room <= 0:
+            yield _join_parts(parts)
+            parts, room = [], block_bytes
+            release_memory()
+    if parts:
+        yield _join_parts(parts)
+        parts.clear()
+    release_memory()
+
+
+def _index_part(batch: pa.RecordBatch, processor: sentencepiece.SentencePieceProcessor, shards: int) -> _Part:
+    marked = (processor.normalize(text.as_py()) for text in batch["text"])
+    chunks, counts = _cut([text.replace(MARKER, " ").encode() for text in marked])
+    shard_of = (hash_strings(chunks.dictionary) % shards).astype(np.int32)
+    positions = _pack_integers(chunks.indices.to_numpy())
+    return _Part(batch["doc_id"].to_pylist(), chunks.dictionary, shard_of, _pack_integers(counts), positions)
+
+
+def _join_parts(parts: list[_Part]) -> pa.RecordBatch:
+    """The row of a block. Its distinct chunks are numbered in the order of its parcels."""
+    parcels, numbers = _make_parcels(
+        pa.concat_arrays([part.distinct for part in parts]), np.concatenate([part.shard_of for part in parts])
+    )
+    stored = [
+        {
+            "doc_ids": part.doc_ids,
+            "chunk_counts": part.chunk_counts,
+            "positions": _pack_integers(numbers[first:][_unpack_integers(part.positions)]),
+        }
+        for part, first in zip(parts, offsets_of([len(part.distinct) for part in parts]))
+    ]
+    return pa.record_batch({"parts": pa.array([stored], _PARTS), "parcels": pa.array([parcels], _PARCELS)})
+
+
+def _make_parcels(chunks: pa.Array, shard_of: np.ndarray) -> tuple[list[dict], np.ndarray]:
+    """Each shard's distinct chunks as a parcel, and the place of every chunk when the parcels are laid end to end."""
+    parcels, numbers, first = [], np.empty(len(chunks), np.int32), 0
+    shards, sizes = np.unique(shard_of, return_counts=True)
+    for shard, members in zip(shards, np.split(np.argsort(shard_of, kind="stable"), np.cumsum(sizes))):
+        held = chunks.take(members)
+        distinct = held.unique().sort()
+        parcels.append({"shard": int(shard), "chunks": _pack_chunks(distinct.to_numpy(zero_copy_only=False))})
+        numbers[members] = first + pc.index_in(held, distinct).to_numpy()
+        first += len(distinct)
+    return parcels, numbers
 
 
 def _cut(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -154,34 +203,44 @@ def _answer(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.
                 table.update(zip(unseen, _segment(unseen, processor)))
                 table_bytes += _ENTRY_BYTES * len(unseen) + 16 * sum(map(len, unseen))
             found = [table[chunk] for chunk in chunks]
-            lengths = _pack_integers(np.fromiter(map(len, found), np.int32))
-            ids = _pack_integers(np.fromiter(chain.from_iterable(found), np.int32))
+            lengths = _pack_integers(np.fromiter(map(len, found), np.int32) // 4)
+            ids = _pack_integers(np.frombuffer(b"".join(found), np.int32))
             address = batch.slice(row, 1).select(["block", "shard"])
             yield address.append_column("lengths", pa.array([lengths])).append_column("ids", pa.array([ids]))
+    table.clear()
+    release_memory()
 
 
-def _segment(chunks: list[str], processor: sentencepiece.SentencePieceProcessor) -> list[list[int]]:
-    """The library adds a marker at the start of a text, so a chunk that has its own is encoded behind a spare word."""
+def _segment(chunks: list[str], processor: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """The ids of each chunk, as the bytes of 32-bit integers.
+
+    The library adds a marker at the start of a text, so a chunk that has its own is encoded behind a spare word.
+    """
     spare = len(processor.encode(_SPARE_WORD))
     texts = [_SPARE_WORD + chunk if chunk[0] == " " else chunk for chunk in chunks]
     encoded = processor.encode(texts, num_threads=1)
-    return [ids[spare:] if chunk[0] == " " else ids for chunk, ids in zip(chunks, encoded)]
+    return [array("i", ids[spare:] if chunk[0] == " " else ids).tobytes() for chunk, ids in zip(chunks, encoded)]
 
 
 def _lay_out(block: pa.Table, answers: pa.Table, head: list[int], tail: list[int]) -> pa.Table:
-    """Put the ids of a block's distinct chunks at every position where the chunk stands."""
+    """Put the ids of a block's distinct chunks at every position where the chunk stands, in one batch per part."""
+    release_memory()
     answers = answers.sort_by("shard")
     lengths, ids = ([_unpack_integers(part) for part in answers[name].to_pylist()] for name in ("lengths", "ids"))
     # The start and end ids are two further entries, which open and close every document.
     ids, lengths = [*ids, np.array(head + tail, np.int32)], [*lengths, [len(head), len(tail)]]
     table = as_lists(np.concatenate(ids), np.concatenate(lengths))
-    counts = block["chunk_counts"][0].values.to_numpy()
+    return pa.Table.from_batches([_lay_out_part(part, table) for part in block["parts"][0]])
+
+
+def _lay_out_part(part: pa.StructScalar, table: pa.ListArray) -> pa.RecordBatch:
+    counts = _unpack_integers(part["chunk_counts"].as_py())
     bounds = offsets_of(counts)
     edges = np.column_stack([bounds[:-1], bounds[1:]]).ravel()
     frames = np.tile([len(table) - 2, len(table) - 1], len(counts))
-    by_position = table.take(np.insert(_unpack_integers(block["positions"][0].as_py()), edges, frames))
+    by_position = table.take(np.insert(_unpack_integers(part["positions"].as_py()), edges, frames))
     by_document = pa.ListArray.from_arrays(by_position.offsets.take(offsets_of(counts + 2)), by_position.values)
-    return pa.table({"doc_id": block["doc_ids"][0].values, "ids": by_document})
+    return pa.record_batch({"doc_id": part["doc_ids"].values, "ids": by_document})
 
 
 def _pack_chunks(chunks: Iterable[bytes]) -> bytes:
@@ -195,7 +254,9 @@ def _unpack_chunks(packed: bytes) -> list[str]:
 
 def _pack_integers(values: np.ndarray) -> bytes:
     """Compress 32-bit integers byte plane by byte plane, as the high planes are nearly all zero."""
-    return zstandard.compress(values.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes())
+    packed = zstandard.compress(values.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes())
+    # Until it is copied, the result keeps a buffer as large as the input.
+    return bytes(memoryview(packed))
 
 
 def _unpack_integers(packed: bytes) -> np.ndarray:

@@ -1,12 +1,15 @@
+import tracemalloc
 from hashlib import sha256
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from tallyhouse.llm import pieces
 from tallyhouse.llm.queries import PIECE_MODEL, piece_round_trip
 from tallyhouse.llm.vocabularies import read_vocabulary
-from tests.llm.support import ODD_DOCUMENTS, in_order, supplied_rows
+from tests.llm.support import ODD_DOCUMENTS, in_order, prose, supplied_rows
 from tests.support import executed_plan, rows_of
 
 
@@ -22,6 +25,38 @@ def test_odd_documents_in_many_blocks_get_the_ids_and_texts_of_the_library(docum
     assert rows_of(pieces.decode(encoded, PIECE_MODEL)) == in_order((*row, library.decode(row[1])) for row in expected)
 
 
+def test_blocks_of_many_parts_get_the_ids_of_the_library(documents, library):
+    """The empty texts fill whole parts that have no chunk, and the longest text is larger than a part."""
+    worded = [(100 + n, prose(n, words=3000)) for n in range(120)]
+    rows = [*worded, *[(3, "")] * 17_000, (9, prose(9, words=120_000)), *ODD_DOCUMENTS, *worded[:30]]
+    encoded = pieces.encode(documents(*rows).coalesce(1), PIECE_MODEL, add_bos=True, block_bytes=4 << 20)
+    expected = [(doc_id, library.encode(text or "", add_bos=True, add_eos=True)) for doc_id, text in rows]
+    assert rows_of(encoded) == in_order(expected)
+
+
+def test_a_full_block_is_cut_and_laid_out_in_less_memory_than_its_text(library):
+    def traced(work):
+        tracemalloc.start()
+        try:
+            return work(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    texts, copies = [prose(seed, words=1000) for seed in range(100)], 27
+    batch = pa.record_batch({"doc_id": range(len(texts) * copies), "text": texts * copies})
+    model = SimpleNamespace(value=read_vocabulary(PIECE_MODEL))
+    (block,), cutting = traced(lambda: list(pieces._index_blocks([batch], model, 4, pieces.BLOCK_BYTES)))
+    parcels = pa.RecordBatch.from_pylist([{"block": 0, **parcel} for parcel in block["parcels"][0].as_py()])
+    answers = pa.Table.from_batches(pieces._answer([parcels], model))
+    encoded, laying_out = traced(lambda: pieces._lay_out(pa.table(block), answers, [], []))
+
+    assert max(cutting, laying_out) < batch.nbytes
+    assert max(sent.nbytes for sent in encoded.to_batches()) < batch.nbytes / 8
+    chunks = [chunk for packed in parcels["chunks"].to_pylist() for chunk in pieces._unpack_chunks(packed)]
+    assert len(chunks) == len(set(chunks)), "a chunk travels once for the whole block"
+    assert encoded["ids"].combine_chunks().equals(pa.array(library.encode(texts) * copies, pa.list_(pa.int32())))
+
+
 def test_digests_of_the_supplied_documents(spark, supplied, library):
     def digests(text):
         ids = library.encode(text, add_eos=True)
