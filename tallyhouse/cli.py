@@ -71,7 +71,7 @@ def partition(spark: SparkSession, args: Namespace) -> None:
     """Copy the expanded births into yearly timestamp ranges."""
     warehouse = Warehouse(spark, args.warehouse)
     name = model.detail_table(*args.detail_years).name
-    detail.partition_births(warehouse, warehouse.sized_for(name).read(name))
+    detail.partition_births(warehouse, warehouse.sized_for(name).read(name), shuffle=False)
 
 
 def run_all(spark: SparkSession, args: Namespace) -> None:

log_expansion_steps: copy births into ranges without a shuffle

Symptom: Every birth was shuffled twice: into id order when it was expanded, and again when the partition command copied it into ranges.
Evidence: At sf0.1 the copy wrote 31 of the run's 73 shuffle MB, although each detail file already holds one bounded run of ids and so feeds few ranges.
Fix: partition_births takes shuffle=False, which the partition command passes for the expanded detail; births in unknown order are still shuffled, and the key check and quarantine stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1930 -> 1793 s, shuffle 7.64 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 1.96 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 7223 -> 6451 s, shuffle 45.60 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 16.85 -> 12.94 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2548 -> 2277 s, shuffle 13.60 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.94 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -159,17 +159,20 @@ def partition_births(
     births: DataFrame,
     boundaries: Sequence[datetime] = BIRTH_BOUNDARIES,
     version: str = LOAD_VERSION,
+    *,
+    shuffle: bool = True,
 ) -> None:
     """Replace the range-partitioned births by a copy of ``births`` with the same ids; quarantine those unstamped.
 
-    If the copy has a repeated key, the earlier one stays.
+    If the copy has a repeated key, the earlier one stays. Pass ``shuffle=False`` for an expanded detail table: each of
+    its files holds a bounded run of ids, which is nearly a run of time and so feeds few ranges.
     """
     stamped = F.col("birth_stamp").isNotNull()
     with RunLog(warehouse, version) as log:
         log.step(COPY_STEP)
         run_together(
             warehouse.spark,
-            lambda: copy_into_ranges(warehouse, log, births.where(stamped), boundaries),
+            lambda: copy_into_ranges(warehouse, log, births.where(stamped), boundaries, shuffle),
             lambda: quarantine(warehouse, "unstamped_births", births.where(~stamped)),
         )
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -103,6 +103,19 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """Yields the plans of all that the enclosed job writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def keep_plan_and_write(writer, *args, **kwargs):
+        plans.append(executed_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", keep_plan_and_write):
+        yield plans
+
+
 @contextmanager
 def losing_shuffle_output(context):
     """Forget all shuffle output once for each stage that is seen partly done. Yields the ids of those stages."""

@@ -1,8 +1,12 @@
+from argparse import Namespace
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import cli
 from tallyhouse.analytics.load_log import run_summary
 from tallyhouse.analytics.quality import detail_against_facts
 from tallyhouse.model import NAME_IDS, STAMPED_BIRTHS, STATE_FACTS, detail_table
@@ -14,7 +18,7 @@ from tallyhouse.plans.end_to_end import restore_expand_partition
 from tallyhouse.queries.checks import reconcile_detail_facts
 from tallyhouse.storage.snapshots import write_snapshot
 from tallyhouse.storage.warehouse import Warehouse
-from tests.support import data_files, rows_of, stopped_at
+from tests.support import data_files, plans_written, rows_of, stopped_at
 
 DETAIL = detail_table(1966, 1969)
 
@@ -108,6 +112,37 @@ def test_partitioning_quarantines_unstamped_births_and_refuses_doubled_ones(ware
     assert [birth.birth_id for birth in warehouse.read(STAMPED_BIRTHS.name).collect()] == [7]
 
 
+def test_expanded_births_reach_the_same_ranges_without_a_shuffle(spark, warehouse, table, facts):
+    spilling = table("stored_state_facts", (1967, "AL", 1, "F", 103_400))
+    load_detail_years(warehouse, DETAIL, facts.union(spilling), 1966, 1969)
+    detail.partition_births(warehouse, warehouse.read(DETAIL.name))
+    shuffled = warehouse.read(STAMPED_BIRTHS.name).toArrow().sort_by("birth_id")
+
+    with plans_written() as plans:
+        cli.partition(spark, Namespace(warehouse=warehouse.folder.path, detail_years=(1966, 1969)))
+    [copy] = [plan for plan in plans if "Sort [range_start" in plan]
+    assert "Exchange" not in copy
+    assert warehouse.read(STAMPED_BIRTHS.name).toArrow().sort_by("birth_id").equals(shuffled)
+    for file in Path(warehouse.path(STAMPED_BIRTHS.name)).rglob("part-*.parquet"):
+        ids = pq.ParquetFile(file).read(["birth_id"])["birth_id"].to_pylist()
+        assert ids == sorted(ids)
+
+
+def test_a_copy_without_a_shuffle_still_handles_nulls_repeated_ids_and_no_births(warehouse, table):
+    early, late = datetime(1950, 5, 5), datetime(2031, 5, 5)
+    births = table("stored_births", (7, late, None, None, None), (7, early, "AK", 1, "F"), (4, None, "AK", 1, "F"))
+    detail.partition_births(warehouse, births, shuffle=False)
+    assert rows_of(warehouse.read("quarantine/unstamped_births")) == [(4, None, "AK", 1, "F")]
+    with pytest.raises(ConstraintError):
+        detail.partition_births(warehouse, births.union(births), shuffle=False)
+    assert rows_of(warehouse.read(STAMPED_BIRTHS.name)) == [
+        (7, early, "AK", 1, "F", 1950, 0),
+        (7, late, None, None, None, 2031, 20200101000000),
+    ]
+    detail.partition_births(warehouse, births.limit(0), shuffle=False)
+    assert warehouse.read(STAMPED_BIRTHS.name).isEmpty()
+
+
 def test_reconciling_finds_nothing_in_a_correct_warehouse_and_single_faults_in_a_damaged_one(spark, table, tmp_path):
     facts = table("stored_state_facts", (1965, "AK", 1, "F", 9), (1968, "AK", 1, "F", 103_400), (1969, "AK", 1, "F", 2))
     write_snapshot(spark, [(STATE_FACTS, facts)], str(tmp_path / "saved"))
