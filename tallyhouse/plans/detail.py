@@ -182,15 +182,12 @@ def copy_into_ranges(
 ) -> None:
     """Write and check the range-partitioned births, and give the log's last step their number."""
     checked = []
-    write_ranges(
-        warehouse,
-        STAMPED_BIRTHS,
-        births,
-        "birth_stamp",
-        boundaries,
-        shuffle=shuffle,
-        check=lambda written: checked.append(check_birth_key(written)),
-    )
+
+    def check(written: DataFrame) -> None:
+        checked.append(check_birth_key(written))
+        warehouse.remember_row_count(STAMPED_BIRTHS.name, written, *checked)
+
+    write_ranges(warehouse, STAMPED_BIRTHS, births, "birth_stamp", boundaries, shuffle=shuffle, check=check)
     log.wrote(*checked)
 
 

@@ -69,9 +69,12 @@ def session_splitting_by_rows(stored: DataFrame, row_count: int) -> SparkSession
     return session_with(spark, settings)
 
 
-def session_sized_for(stored: DataFrame) -> SparkSession:
-    """The session in which to read a ``stored`` table again, so that no task gets too many of its rows."""
-    row_count = stored.count()
+def session_sized_for(stored: DataFrame, row_count: int | None = None) -> SparkSession:
+    """The session in which to read a ``stored`` table again, so that no task gets too many of its rows.
+
+    The rows are counted unless their ``row_count`` is given.
+    """
+    row_count = stored.count() if row_count is None else row_count
     return session_splitting_by_rows(stored, row_count) if row_count > MAX_ROWS_PER_TASK else stored.sparkSession
 
 

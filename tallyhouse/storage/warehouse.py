@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import arrow_table, inline_table, run_together
+from tallyhouse.session import arrow_table, estimated_bytes, inline_table, run_together
 from tallyhouse.storage.filesystem import Folder
 from tallyhouse.storage.layout import by_key_range, session_sized_for
 from tallyhouse.storage.scratch import Scratch
@@ -40,6 +40,7 @@ READY, UPDATING, WITHDRAWN, DROPPED = "ready", "updating", "withdrawn", "dropped
 
 Check = Callable[[DataFrame], object]
 Contents = Sequence[tuple[Table, DataFrame]]
+Files = tuple[list[str], int]
 
 
 class TableNotReady(LookupError):
@@ -60,6 +61,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._row_counts: dict[str, tuple[Files, int]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder.path}/{_data_folder(name)}"
@@ -102,7 +104,15 @@ class Warehouse:
 
     def sized_for(self, name: str) -> Warehouse:
         """This warehouse in a session that gives work on one table as many tasks as its rows call for."""
-        return type(self)(session_sized_for(self._scan(self.table(name), _data_folder(name))), self.folder.path)
+        stored = self._scan(self.table(name), _data_folder(name))
+        return type(self)(session_sized_for(stored, self._count(name, stored)), self.folder.path)
+
+    def remember_row_count(self, name: str, stored: DataFrame, row_count: int) -> None:
+        """Spare this object a count of a table, for as long as the table consists of the files that were counted.
+
+        ``stored`` is the whole table or its draft.
+        """
+        self._row_counts[name] = _files_of(stored), row_count
 
     def create_views(self) -> None:
         """Offer every table to ``spark.sql`` as a session view, with ``_`` for the ``/`` after a namespace."""
@@ -273,6 +283,13 @@ class Warehouse:
     def _scan(self, table: Table, folder: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.folder.path}/{folder}").select(*table.columns)
 
+    def _count(self, name: str, stored: DataFrame) -> int:
+        counted_files, row_count = self._row_counts.get(name, (None, 0))
+        if counted_files != _files_of(stored):
+            row_count = stored.count()
+            self.remember_row_count(name, stored, row_count)
+        return row_count
+
     def _save(self, table: Table, rows: DataFrame, folder: str, shuffle: bool, mode: str) -> None:
         rows, order = table.conform(rows), table.storage_order
         if order and shuffle:
@@ -317,6 +334,11 @@ def _data_folder(name: str) -> str:
     return f"{name}.parquet"
 
 
+def _files_of(stored: DataFrame) -> Files:
+    """The names and total size of a scan's files. Spark names them anew in every write, and a move keeps both."""
+    return sorted(path.rpartition("/")[2] for path in stored.inputFiles()), estimated_bytes(stored)
+
+
 def _slice_folder(table: Table, value: int) -> str:
     return f"{_data_folder(table.name)}/{table.slice_by}={value:d}"
 

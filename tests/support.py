@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -116,6 +116,12 @@ def plans_written() -> Iterator[list[str]]:
         yield plans
 
 
+def watching_counts(spark: SparkSession):
+    """A context that yields a mock with the calls of ``DataFrame.count``."""
+    frame = type(spark.range(0))
+    return mock.patch.object(frame, "count", autospec=True, side_effect=frame.count)
+
+
 @contextmanager
 def losing_shuffle_output(context):
     """Forget all shuffle output once for each stage that is seen partly done. Yields the ids of those stages."""

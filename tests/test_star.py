@@ -18,11 +18,12 @@ from tallyhouse.queries.reports import detail_star_report
 from tallyhouse.sources.feeds import NATIONAL
 from tallyhouse.sources.lines import list_files, stream_lines
 from tallyhouse.sources.tables import read_tables
+from tallyhouse.storage import layout
 from tallyhouse.storage.ranges import read_ranges
 from tallyhouse.storage.snapshots import save_snapshot
 from tallyhouse.storage.warehouse import TableNotReady, Warehouse
 from tallyhouse.streaming.files import LIVE_NAMES, follow_year_files
-from tests.support import rows_of, stopped_at, write_files
+from tests.support import rows_of, stopped_at, watching_counts, write_files
 
 FILES = {
     "yob1966.txt": ["Ann,F,3", "Lee,F,1", "Lee,M,2"],
@@ -128,6 +129,17 @@ def test_a_rerun_after_a_stop_replaces_everything(spark, source, warehouse, stat
         detail_star_report(spark, warehouse.folder.path)
 
 
+def test_checked_births_are_not_counted_again_to_size_their_tasks(spark, source, tmp_path, states, monkeypatch):
+    years = {"file_years": (1966, 1968), "detail_years": (1966, 1967)}
+    built = files_to_partitions(spark, source, str(tmp_path / "built"), states=states, **years)
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_TASK", 1)
+    with watching_counts(spark) as count:
+        sized = built.sized_for(STAMPED_BIRTHS.name)
+    count.assert_not_called()
+    assert int(sized.spark.conf.get("spark.sql.shuffle.partitions")) == len(BIRTHS)
+    assert rows_of(read_ranges(sized, STAMPED_BIRTHS.name)) == BIRTHS
+
+
 def test_a_strict_build_refuses_a_faulty_delivery_and_replaces_nothing(spark, source, warehouse, states, tmp_path):
     def build(folder):
         root = warehouse.folder.path

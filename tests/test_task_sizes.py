@@ -64,6 +64,19 @@ def test_births_are_counted_and_revised_in_bounded_tasks(warehouse, table, facts
     assert [birth_id for file in files for birth_id in file] == list(range(2, 1501))
 
 
+def test_tasks_are_sized_anew_once_another_job_has_changed_the_table(spark, warehouse, facts, small_tasks):
+    def tasks():
+        return int(warehouse.sized_for(STATE_FACTS.name).spark.conf.get("spark.sql.shuffle.partitions"))
+
+    other = Warehouse(spark, warehouse.folder.path)
+    other.write(STATE_FACTS, facts)
+    assert tasks() == 12
+    other.append(STATE_FACTS, facts.union(facts.withColumn("first_name_id", F.lit(None))))
+    assert tasks() == 36
+    other.create(STATE_FACTS)
+    assert warehouse.sized_for(STATE_FACTS.name).spark is spark
+
+
 def test_a_snapshot_is_restored_in_bounded_tasks(spark, warehouse, facts, small_tasks, tmp_path):
     write_snapshot(spark, [(STATE_FACTS, facts)], str(tmp_path / "saved"))
     restore_snapshot(str(tmp_path / "saved"), warehouse)
