@@ -19,12 +19,24 @@ from tallyhouse.storage.warehouse import Warehouse
 BYTES_PER_MB = 1024 * 1024
 
 
-def storage_report(warehouse: Warehouse, names: Sequence[str] | None = None) -> DataFrame:
+def rows_per_year(warehouse: Warehouse, name: str) -> DataFrame:
+    """A fact's number of ``rows`` in each ``report_year``. The fact is scanned now, and not when the result is read."""
+    fact = warehouse.read(name)
+    years = fact.groupBy("report_year").count().collect()
+    warehouse.remember_row_count(name, fact, sum(rows for _, rows in years))
+    return inline_table(warehouse.spark, years, "report_year int, rows bigint")
+
+
+def storage_report(
+    warehouse: Warehouse, names: Sequence[str] | None = None, counted: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Rows and megabytes of every partition that holds rows, ranked from the largest. No column is read.
 
     ``partition_id`` is the range number in a table of ranges, the slice value in another sliced table, and else 1.
+    A fact whose ``rows_per_year`` are given in ``counted`` is not scanned.
     """
-    measures = union_all(_measure(warehouse, name) for name in names or warehouse.names())
+    counted = counted or {}
+    measures = union_all(_measure(warehouse, name, counted.get(name)) for name in names or warehouse.names())
     size_mb = (F.sum("bytes").cast("decimal(19,0)") / BYTES_PER_MB).cast("decimal(18,6)")
     partitions = measures.groupBy("table_name", "partition_id").agg(
         F.sum("rows").alias("row_count"), size_mb.alias("size_mb")
@@ -110,12 +122,15 @@ def _partition_id(table: Table) -> Column:
     return (F.col(table.slice_by).cast("int") if table.slice_by else F.lit(1)).alias("partition_id")
 
 
-def _measure(warehouse: Warehouse, name: str) -> DataFrame:
-    """Per partition, one row with its ``rows`` and one for each file with its ``bytes``."""
+def _measure(warehouse: Warehouse, name: str, per_year: DataFrame | None) -> DataFrame:
+    """Per partition, rows that add up to its ``rows``, and one for each file with its ``bytes``."""
     table = warehouse.table(name)
     place = [F.lit(name).alias("table_name"), _partition_id(table)]
     files = warehouse.spark.read.format("binaryFile").load(warehouse.path(name))
-    counts = warehouse.read(name).groupBy(*place).agg(F.count("*").alias("rows"))
+    if per_year is None:
+        counts = warehouse.read(name).groupBy(*place).agg(F.count("*").alias("rows"))
+    else:
+        counts = per_year.select(*place, "rows")
     if table.slice_by and table.slice_by not in files.columns:
         return counts.withColumn("bytes", F.lit(0))
     return union_all([counts, files.select(*place, F.col("length").alias("bytes"))])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.model import FIRST_YEAR, LAST_YEAR, LOAD_LOG, NAMES, STATE_FACTS, STATES, YEAR_FACTS
 from tallyhouse.operators.sets import union_all
 from tallyhouse.plans.intake import DeliveryRefused, Strictness, expected_files
-from tallyhouse.plans.inventory import storage_report, year_coverage
+from tallyhouse.plans.inventory import rows_per_year, storage_report, year_coverage
 from tallyhouse.plans.names import assign_ids, summarize_names, to_facts
 from tallyhouse.plans.publishing import publish, write_report
 from tallyhouse.plans.run_log import LOAD_VERSION, RunLog
@@ -55,11 +55,14 @@ def build_warehouse(
     with RunLog(warehouse, version) as log:
         load_star_from_files(warehouse, log, source_dir, first_year, last_year, states, slice_by_year, strict)
         log.step("report sizes and years")
-        facts = {table.name: warehouse.read(table.name) for table in (YEAR_FACTS, STATE_FACTS)}
+        facts = [YEAR_FACTS.name, STATE_FACTS.name]
+        per_year = run_together(spark, *(partial(rows_per_year, warehouse, name) for name in facts))
+        counted = dict(zip(facts, per_year, strict=True))
+        sizes = storage_report(warehouse, [STATES.name, NAMES.name, *facts], counted)
         _, coverage = run_together(
             spark,
-            lambda: write_report(warehouse, "storage", storage_report(warehouse, [STATES.name, NAMES.name, *facts])),
-            lambda: write_report(warehouse, "year_coverage", year_coverage(facts)).collect(),
+            lambda: write_report(warehouse, "storage", sizes),
+            lambda: write_report(warehouse, "year_coverage", year_coverage(counted)).collect(),
         )
         for fact in coverage:
             log.remark("years covered", fact.summary or f"{fact.table_name}: none")

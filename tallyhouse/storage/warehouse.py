@@ -107,6 +107,10 @@ class Warehouse:
         stored = self._scan(self.table(name), _data_folder(name))
         return type(self)(session_sized_for(stored, self._count(name, stored)), self.folder.path)
 
+    def row_count(self, name: str) -> int:
+        """The number of rows that a readable table stores. They are counted again only if its files have changed."""
+        return self._count(name, self._scan(self.table(name), _data_folder(name)))
+
     def remember_row_count(self, name: str, stored: DataFrame, row_count: int) -> None:
         """Spare this object a count of a table, for as long as the table consists of the files that were counted.
 

@@ -1,5 +1,6 @@
 """A hand-checked file set, from source files to partitioned births. The bad lines are made up for the tests."""
 
+import re
 from datetime import datetime
 from unittest import mock
 
@@ -12,6 +13,7 @@ from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.plans import intake, run_log, star
 from tallyhouse.plans.end_to_end import files_to_partitions, restore_expand_partition
 from tallyhouse.plans.export import export_year_files
+from tallyhouse.plans.inventory import storage_report, year_coverage
 from tallyhouse.plans.names import to_facts
 from tallyhouse.plans.staging import NATIONAL_STAGING, load_year_files
 from tallyhouse.queries.reports import detail_star_report
@@ -23,7 +25,7 @@ from tallyhouse.storage.ranges import read_ranges
 from tallyhouse.storage.snapshots import save_snapshot
 from tallyhouse.storage.warehouse import TableNotReady, Warehouse
 from tallyhouse.streaming.files import LIVE_NAMES, follow_year_files
-from tests.support import rows_of, stopped_at, watching_counts, write_files
+from tests.support import plans_written, rows_of, stopped_at, watching_counts, write_files
 
 FILES = {
     "yob1966.txt": ["Ann,F,3", "Lee,F,1", "Lee,M,2"],
@@ -74,6 +76,26 @@ def test_build_writes_the_star_schema_its_reports_and_its_log(build, warehouse):
     assert "(ver 7) years covered: stored_state_facts: 1966 to 1968" in entries
 
 
+@pytest.mark.parametrize(
+    ("slice_by_year", "state_lines"),
+    [(False, ["AK,F,1966,Ann,2", "AK,F,1966,ANN,3", "AK,M,-7,Bo,1", "AK,M,,Bo,1", ""]), (True, [])],
+)
+def test_reports_and_row_counts_share_one_scan_of_each_fact(spark, states, tmp_path, slice_by_year, state_lines):
+    source = write_files(tmp_path / "odd", {**FILES, "AK.TXT": state_lines, "AL.TXT": []})
+    with plans_written() as plans:
+        built = star.build_warehouse(spark, source, str(tmp_path / "built"), states=states, slice_by_year=slice_by_year)
+    reports = [plan for plan in plans if re.search("size_rank|year_count", plan)]
+    assert sum(plan.count("FileScan parquet") for plan in reports) == 2, "only the two dimensions are scanned"
+
+    facts = {table.name: built.read(table.name) for table in (YEAR_FACTS, STATE_FACTS)}
+    assert rows_of(built.read("reports/year_coverage")) == rows_of(year_coverage(facts))
+    assert rows_of(built.read("reports/storage")) == rows_of(storage_report(built, ["state_list", NAMES.name, *facts]))
+    with watching_counts(spark) as count:
+        row_counts = [built.row_count(name) for name in facts]
+    count.assert_not_called()
+    assert row_counts == [rows.count() for rows in facts.values()]
+
+
 def test_build_accounts_for_bad_lines_repeated_keys_and_missing_files(build, warehouse, tmp_path):
     dirty = {"yob1968.txt": ["Lee,M,2147483647", "LEE,M,4", "Lee;M;1"], "yob1970.txt": ["Late,F,1"]}
     write_files(tmp_path / "source", dirty)

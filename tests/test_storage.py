@@ -15,7 +15,7 @@ from tallyhouse.storage.scratch import Scratch, shared_folder
 from tallyhouse.storage.snapshots import restore_snapshot, save_snapshot
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import TableNotReady, Warehouse
-from tests.support import data_files, executed_plan, rows_of, stopped_at
+from tests.support import data_files, executed_plan, rows_of, stopped_at, watching_counts
 
 FLAT = Table("space/flat", {"year": "int", "value": "bigint"}, key=["year", "value"])
 SLICED = FLAT.named("sliced").sliced_by("year")
@@ -34,6 +34,18 @@ class TestWarehouse:
         assert warehouse.read("t").dtypes == [("value", "bigint"), ("twice", "int")]
         assert rows_of(warehouse.read("t")) == [(4, 8)]
 
+    def test_row_counts_are_reused_only_while_the_table_is_unchanged_and_readable(self, spark, warehouse, table):
+        other = Warehouse(spark, warehouse.folder.path)
+        other.write(SLICED, table(FLAT.schema, (1, 1), (1, 1), (None, None)))
+        with watching_counts(spark) as count:
+            assert [warehouse.row_count(SLICED.name) for _ in range(2)] == [3, 3]
+        count.assert_called_once()
+        other.replace_slices(SLICED, table(FLAT.schema, (1, 1), (1, 1), (1, 1)))
+        assert warehouse.row_count(SLICED.name) == 4
+        other.withdraw(SLICED.name)
+        with pytest.raises(TableNotReady):
+            warehouse.row_count(SLICED.name)
+
     def test_files_are_compressed_and_in_key_order_and_divide_a_hot_key(self, spark, warehouse):
         hot = F.col("id") % 2 == 0
         rows = spark.range(8000).select(F.lit(1).alias("year"), F.when(hot, 4000).otherwise(F.col("id")).alias("value"))
